@@ -1,0 +1,38 @@
+"""Pairing within groups, for the results that are defined on pairs, without any large task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.sources.scratch import materialize
+
+BLOCK_SIZE = 512
+
+
+def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The ordered pairs of each group's rows; columns outside ``group`` get the suffixes ``_a`` and ``_b``.
+
+    A group is cut into blocks of about ``block_size`` rows by a hash of ``member``, which must be unique
+    within it. Two blocks meet in a tile, and tiles are the join key, so a large group becomes many small
+    keys. A filter that the caller adds runs inside the join, before any pair is passed on.
+    """
+    group = list(group)
+    stored = materialize(rows)
+    blocks = stored.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
+    placed = stored.join(blocks, group).withColumns(
+        {
+            "_own": F.pmod(F.xxhash64(member), "_blocks"),
+            "_other": F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)),
+        }
+    )
+
+    def side(suffix: str, block_a: str, block_b: str) -> DataFrame:
+        values = (F.col(name).alias(name + suffix) for name in rows.columns if name not in group)
+        return placed.select(*group, F.col(block_a).alias("_block_a"), F.col(block_b).alias("_block_b"), *values)
+
+    tile = [*group, "_block_a", "_block_b"]
+    # A fixed number of tasks keeps Spark from merging tiles that are small in bytes but large in pairs.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = side("_a", "_own", "_other").repartition(tasks, *tile)
+    return left.join(side("_b", "_other", "_own"), tile).drop("_block_a", "_block_b")
