@@ -34,7 +34,8 @@ def attribute(line: Column, name: str) -> Column:
     back for the white space before it, which lets the matcher skip through long post bodies.
     """
     opening = f'{re.escape(name)}="'
-    return F.get(F.regexp_extract_all(line, F.lit(rf'{opening}(?<=\s{opening})([^"]*+)"'), 1), 0)
+    match = F.regexp_extract(line, rf'{opening}(?<=\s{opening})[^"]*+"', 0)
+    return F.get(F.split(match, '"'), 1)
 
 
 def unescaped(text: Column) -> Column:
@@ -72,6 +73,12 @@ def leading_month(date: Column) -> Column:
     return F.when(date.rlike(r"\A[0-9]{4}-(?:0[1-9]|1[0-2])"), F.substring(date, 1, 7))
 
 
+def leading_time(date: Column) -> Column:
+    """The ``YYYY-MM-DDThh:mm:ss`` that a date text starts with, without a zone; null if that is no real time."""
+    is_complete = date.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}")
+    return F.when(is_complete, F.substring(date, 1, 19).try_cast("timestamp_ntz"))
+
+
 def evaluated_once(value: Column) -> Column:
     """The value itself, as a one-row generator.
 

@@ -1,114 +1,143 @@
-"""Weighted PageRank of the tags."""
+"""Weighted PageRank of the tags.
+
+The links are partitioned once and stay in place, so a step moves only one number per tag. Steps are over-
+and under-relaxed by the roots of a Chebyshev polynomial, which takes a third of the steps that plain
+iteration does.
+"""
 
 import math
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import TagUsage, both_directions, tag_usage
+from tagtide.operators.joins import join_aggregate, spread_by
 from tagtide.operators.questions import QUESTION
-from tagtide.sources.scratch import materialize, materialize_measured
+from tagtide.sources.scratch import materialize, materialize_counted
 
-MAX_LINKS_PER_TASK = 1_000_000
-MAX_CYCLES = 100
+MAX_BROADCAST_TAGS = 1_000_000
 
-# The roots of a Chebyshev polynomial of degree 8, in an order that keeps intermediate values small.
-_ROOT_ORDER = (1, 15, 7, 9, 3, 13, 5, 11)
+# A long first cycle nearly reaches the default tolerance; short ones do the rest.
+_CYCLE_LENGTHS = (32, *[8] * 100)
+_STEPS_PER_CUT = 4
 
 
 def tag_centrality(
-    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_links_per_task: int = MAX_LINKS_PER_TASK
+    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_broadcast: int = MAX_BROADCAST_TAGS
 ) -> DataFrame:
     """Every linked tag's ``degree``, ``strength`` and PageRank ``centrality``; links weigh shared questions.
 
-    The links are partitioned once and stay in place, so a step moves only one number per tag. Steps are
-    over- and under-relaxed in Chebyshev cycles, which needs a third of the steps of plain iteration. It
-    ends when every tag's own equation holds to the relative ``tolerance``.
+    Iteration ends when every tag's own equation holds to the relative ``tolerance``. Up to ``max_broadcast``
+    tags, scores are broadcast to the links. Beyond that they are shuffled to them, and a tag with more links
+    than that has them cut into parts, so that no task gets more.
     """
     usage = tag_usage(events)
-    tags, measured = materialize_measured(_linked_tags(usage), n_tags=F.count("*"), top_degree=F.max("degree"))
-    if measured["n_tags"] == 0:
-        return tags.select("tag", "degree", "strength", F.lit(0.0).alias("centrality"))
-    teleport = (1 - damping) / measured["n_tags"]
-
-    # The links of a tag with too many for one task are cut into parts, and its score is copied to each.
-    key = ["tag", "part"] if measured["top_degree"] > max_links_per_task else ["tag"]
-    tags = tags.withColumn("parts", F.ceil(F.col("degree") / max_links_per_task))
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = materialize(_transitions(usage, tags)).repartition(tasks, *key).persist()
-    wide = None if usage.wide is None else materialize(usage.wide.join(tags.select("tag", "strength"), "tag"))
-
-    def step(scores: DataFrame, relaxation: float) -> DataFrame:
-        if wide is not None:
-            scores = materialize(scores)
-        copies = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) if "part" in key else scores
-        flows = links.join(copies.hint("shuffle_hash"), key).select(
-            F.col("neighbour").alias("tag"),
-            (F.col("share") * F.col("centrality")).alias("inflow"),
-            F.when(F.col("is_loop"), F.col("centrality")).alias("before"),
-            F.when(F.col("is_loop"), F.col("parts")).alias("parts"),
-        )
-        if wide is not None:
-            flows = flows.unionByName(_flows_through(wide, scores), allowMissingColumns=True)
-        residual = teleport + damping * F.sum("inflow") - F.max("before")
-        return flows.groupBy("tag").agg(
-            (F.max("before") + relaxation * residual).alias("centrality"),
-            residual.alias("residual"),
-            F.max("parts").alias("parts"),
+    tags, n_tags = materialize_counted(
+        _linked_tags(usage).withColumns(
+            {"id": F.monotonically_increasing_id(), "parts": F.ceil(F.col("degree") / max_broadcast)}
         )
-
-    cycle = [1 / (1 - damping * math.cos(math.pi * root / (2 * len(_ROOT_ORDER)))) for root in _ROOT_ORDER]
-    error = F.max(F.abs("residual") / F.greatest("centrality", F.lit(teleport)))
-    scores = tags.select("tag", "parts", F.lit(1 / measured["n_tags"]).alias("centrality"))
-    try:
-        for _ in range(MAX_CYCLES):
-            scores, progress = materialize_measured(reduce(step, cycle, scores), error=error)
-            if progress["error"] <= tolerance:
-                return tags.join(scores.select("tag", "centrality"), "tag").select("tag", "degree", "strength", "centrality")
-    finally:
-        links.unpersist()
-    raise RuntimeError(f"centrality did not reach a tolerance of {tolerance} in {MAX_CYCLES} cycles")
+    )
+    scores = tags.select("id", F.lit(1 / max(n_tags, 1)).alias("centrality"))
+    if n_tags > 0:
+        broadcast = n_tags <= max_broadcast
+        links = spread_by(materialize(_transitions(usage, tags)), ["target"] if broadcast else ["id", "part"]).persist()
+        wide = None if usage.wide is None else materialize(usage.wide.join(tags, "tag"))
+        try:
+            scores = _Walk(tags, links, wide, damping, (1 - damping) / n_tags, broadcast).settle(scores, tolerance)
+        finally:
+            links.unpersist()
+    return tags.join(scores, "id").select("tag", "degree", "strength", "centrality")
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The random walk over the links, applied to ``(id, centrality)`` scores."""
+
+    tags: DataFrame
+    links: DataFrame
+    wide: DataFrame | None
+    damping: float
+    teleport: float
+    broadcast: bool
+
+    def settle(self, scores: DataFrame, tolerance: float) -> DataFrame:
+        for length in _CYCLE_LENGTHS:
+            before = self._run(scores, _chebyshev_relaxations(length, self.damping))
+            scores = self._run(before, [1.0])
+            both = scores.join(before.toDF("id", "before"), "id")
+            if both.where(F.abs(F.col("centrality") - F.col("before")) > tolerance * F.col("centrality")).isEmpty():
+                return scores
+        raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
+
+    def _run(self, scores: DataFrame, relaxations: Sequence[float]) -> DataFrame:
+        # With wide questions a step reads the scores twice, so a chain of steps would double each time.
+        steps_per_cut = _STEPS_PER_CUT if self.wide is None else 1
+        for done, relaxation in enumerate(relaxations, 1):
+            scores = self._step(scores, relaxation)
+            if done % steps_per_cut == 0 or done == len(relaxations):
+                scores = materialize(scores)
+        return scores
+
+    def _step(self, scores: DataFrame, relaxation: float) -> DataFrame:
+        if self.broadcast:
+            sent = self.links.join(F.broadcast(scores), "id")
+        else:
+            parts = self.tags.select("id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+            sent = self.links.join(scores.join(parts, "id").hint("shuffle_hash"), ["id", "part"])
+        # A literal number would be compiled into the code. Looked up in an array, all steps share their code.
+        factor = f"array({relaxation!r}D, {relaxation!r}D)[is_loop]"
+        residual = f"{self.damping!r}D * share * centrality + is_loop * ({self.teleport!r}D - centrality)"
+        flows = sent.selectExpr("target AS id", f"is_loop * centrality + {factor} * ({residual}) AS flow")
+        if self.wide is not None:
+            # A wide question pools what its tags send and hands the pool to each, in time linear in its tags.
+            pool = relaxation * self.damping * F.sum(F.col("centrality") / F.col("strength"))
+            pools = self.wide.join(scores, "id").groupBy(*QUESTION).agg(pool.alias("flow"))
+            flows = flows.unionByName(self.wide.join(pools, QUESTION).select("id", "flow"))
+        return flows.groupBy("id").agg(F.sum("flow").alias("centrality"))
+
+
+def _chebyshev_relaxations(length: int, damping: float) -> list[float]:
+    """The factors of a cycle whose length is a power of two, in an order that keeps rounding errors small."""
+    roots = [1]
+    while len(roots) < length:
+        roots = [twin for root in roots for twin in (root, 4 * len(roots) - root)]
+    return [1 / (1 - damping * math.cos(math.pi * root / (2 * length))) for root in roots]
 
 
 def _linked_tags(usage: TagUsage) -> DataFrame:
     """The tags with their degree, their strength and the number ``n_wide`` of their wide questions.
 
-    A wide question of n tags adds n - 1 to the strength of each, with no need to list its pairs. The
-    degree falls short of the strength only through pairs that share several questions, which are known.
+    A wide question of n tags adds n - 1 to the strength of each, with no need to list its pairs. The degree
+    falls short of the strength only through pairs that share several questions, and those are known.
     """
-    weight = F.col("n_both")
+    strength = F.sum("n_both")
     links = both_directions(usage.narrow_pairs, "tag", "neighbour")
     if usage.wide is None:
-        return links.groupBy("tag").agg(F.count("*").alias("degree"), F.sum(weight).alias("strength"), F.lit(0).alias("n_wide"))
-    widths = usage.wide.groupBy(*QUESTION).agg((F.count("*") - 1).alias("n_both"))
-    repeats = both_directions(usage.pairs(), "tag", "neighbour").select("tag", (weight - 1).alias("repeats"))
-    parts = links.unionByName(usage.wide.join(widths, QUESTION), True).unionByName(repeats, True)
-    tags = parts.groupBy("tag").agg(
-        (F.sum(weight) - F.coalesce(F.sum("repeats"), F.lit(0))).alias("degree"),
-        F.sum(weight).alias("strength"),
-        F.count("post_id").alias("n_wide"),
-    )
+        degree, n_wide = F.count("*"), F.lit(0)
+    else:
+        widths = usage.wide.groupBy(*QUESTION).agg((F.count("*") - 1).alias("n_both"))
+        repeats = both_directions(usage.pairs(), "tag", "neighbour").selectExpr("tag", "n_both - 1 AS repeats")
+        for extra in (join_aggregate(usage.wide, widths, QUESTION), repeats):
+            links = links.unionByName(extra, allowMissingColumns=True)
+        degree, n_wide = strength - F.coalesce(F.sum("repeats"), F.lit(0)), F.count("post_id")
+    tags = links.groupBy("tag").agg(degree.alias("degree"), strength.alias("strength"), n_wide.alias("n_wide"))
     return tags.where(F.col("strength") > 0)
 
 
 def _transitions(usage: TagUsage, tags: DataFrame) -> DataFrame:
-    """The ``share`` of its score that a tag passes to each neighbour, and a loop that carries its own.
+    """The ``share`` of its score that a tag passes to each ``target``, and a loop that carries its own score.
 
     Wide questions hand a tag's score back to the tag itself too; the loop's share takes that out again.
     """
-    links = both_directions(usage.narrow_pairs, "tag", "neighbour").join(tags, "tag")
-    loops = tags.withColumns({"neighbour": F.col("tag"), "n_both": -F.col("n_wide")})
-    return links.unionByName(loops).select(
-        "tag",
-        F.pmod(F.xxhash64("neighbour"), "parts").alias("part"),
-        "neighbour",
+    targets = tags.select(F.col("tag").alias("neighbour"), F.col("id").alias("target"))
+    links = both_directions(usage.narrow_pairs, "tag", "neighbour").join(tags, "tag").join(targets, "neighbour")
+    loops = tags.withColumns({"target": F.col("id"), "n_both": -F.col("n_wide")})
+    return links.unionByName(loops, allowMissingColumns=True).select(
+        "id",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
         (F.col("n_both") / F.col("strength")).alias("share"),
-        (F.col("tag") == F.col("neighbour")).alias("is_loop"),
+        (F.col("id") == F.col("target")).cast("int").alias("is_loop"),
     )
-
-
-def _flows_through(wide: DataFrame, scores: DataFrame) -> DataFrame:
-    """A wide question pools what its tags send and passes the pool to each, in time linear in its tags."""
-    sent = wide.join(scores, "tag").groupBy(*QUESTION).agg(F.sum(F.col("centrality") / F.col("strength")).alias("inflow"))
-    return wide.join(sent, QUESTION).select("tag", "inflow")

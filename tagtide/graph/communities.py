@@ -1,26 +1,15 @@
-"""Topic communities in each year's network of tags, and what becomes of them from year to year.
+"""Topic communities in each year's network of tags, and what becomes of them from year to year."""
 
-Communities are found by raising modularity in the manner of the Louvain method (Blondel et al., 2008),
-for all years at once. Every group joins its best heavier neighbour, the network is contracted, and so on;
-at the end each tag may still change sides. When all groups move at the same time they tend to pile up on
-the hubs, so the first levels use a higher resolution, under which only close ties are worth joining.
-"""
+from collections.abc import Sequence
 
-from itertools import chain, islice, repeat
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cooccurrence import both_directions, tag_usage
-from tagtide.operators.popularity import join_yearly
+from tagtide.graph.modularity import dense_groups
+from tagtide.operators.cooccurrence import PAIR, both_directions, tag_usage
+from tagtide.operators.joins import join_yearly
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize, materialize_measured
-
-WARM_UP_RESOLUTIONS = (4.0, 2.0, 1.5)
-MAX_LEVELS = 30
-
-# Levels end once no join adds more than this to a year's modularity.
-MIN_GAIN = 0.002
+from tagtide.sources.scratch import materialize
 
 # The part of a community that must come from, or go to, another one for that to count.
 MIN_FLOW = 0.2
@@ -28,6 +17,9 @@ MIN_FLOW = 0.2
 # A community is stable while its share of the year's tag use changes by less than this factor.
 GROWTH_FACTOR = 1.1
 
+_COMMUNITY = ["year", "community"]
+_PREVIOUS = ["year", "previous_community"]
+
 
 def tag_communities(events: DataFrame) -> DataFrame:
     """One row per year and tag, with its community and that community's history.
@@ -36,29 +28,24 @@ def tag_communities(events: DataFrame) -> DataFrame:
     """
     membership = yearly_communities(events)
     history = community_history(membership)
-    return membership.join(history, ["year", "community"]).select("year", "tag", *history.columns[1:])
+    return membership.join(history, _COMMUNITY).select("year", "tag", *history.drop("year").columns)
 
 
 def yearly_communities(events: DataFrame) -> DataFrame:
-    """Every (year, tag) with its ``n_questions`` and its ``community``, named after the most used member."""
-    usage = tag_usage(events, yearly=True)
-    network = both_directions(usage.pairs(), "node", "other").withColumnRenamed("n_both", "weight")
-    totals = materialize(network.groupBy("year").agg(F.sum("weight").alias("total")))
-    groups = usage.tags.withColumn("group", F.col("tag"))
-
-    contracted = network
-    for resolution in islice(chain(WARM_UP_RESOLUTIONS, repeat(1.0)), MAX_LEVELS):
-        joins, level = materialize_measured(_best_joins(contracted, totals, resolution), gain=F.max("gain"))
-        groups = _relabel(groups, "group", joins)
-        if resolution == 1.0 and (level["gain"] or 0) < MIN_GAIN:
-            break
-        relabelled = _relabel(_relabel(contracted, "node", joins), "other", joins)
-        contracted = materialize(relabelled.groupBy("year", "node", "other").agg(F.sum("weight").alias("weight")))
+    """Every (year, tag) with its ``n_questions`` and its ``community``, named after the most used member.
 
-    groups = materialize(_refine(network, materialize(groups), totals))
-    leaders = top_per_group(groups, ["year", "group"], [F.desc("n_questions"), "tag"], 1)
-    named = groups.join(leaders.select("year", "group", F.col("tag").alias("community")), ["year", "group"])
-    return materialize(named.select("year", "tag", "n_questions", "community"))
+    A link weighs the questions that two tags share. Meeting only in the year's widest question, if that is
+    wide, makes no link: such a question is a placeholder id and says nothing about topics. A tag without
+    links is a community of its own.
+    """
+    usage = tag_usage(events, yearly=True)
+    pairs = usage.pairs().withColumns({name: F.xxhash64("year", name) for name in PAIR})
+    groups = dense_groups(both_directions(pairs, "node", "other").withColumnRenamed("n_both", "weight"))
+    tags = usage.tags.withColumn("node", F.xxhash64("year", "tag")).join(groups, "node", "left")
+    placed = materialize(tags.withColumn("group", F.coalesce("group", "node")))
+    leaders = top_per_group(placed, ["group"], [F.desc("n_questions"), "tag"], 1)
+    names = materialize(leaders.select("group", F.col("tag").alias("community")))
+    return materialize(placed.join(names, "group").select("year", "tag", "n_questions", "community"))
 
 
 def community_history(membership: DataFrame) -> DataFrame:
@@ -68,90 +55,46 @@ def community_history(membership: DataFrame) -> DataFrame:
     ``change`` is ``new`` if there is none, ``merged`` if several make up a good part, ``split`` if a good
     part of the previous one went elsewhere, and otherwise ``grew``, ``shrank`` or ``stable``.
     """
-    sizes = membership.groupBy("year", "community").agg(F.count("*").alias("community_size"), F.sum("n_questions").alias("use"))
-    yearly_use = membership.groupBy("year").agg(F.sum("n_questions").alias("yearly_use"))
-    communities = materialize(join_yearly(sizes, yearly_use).withColumn("community_share", F.col("use") / F.col("yearly_use")))
+    sizes = membership.groupBy(*_COMMUNITY).agg(F.count("*").alias("community_size"), F.sum("n_questions").alias("use"))
+    years = membership.groupBy("year").agg(F.sum("n_questions").alias("yearly_use"))
+    communities = materialize(join_yearly(sizes, years).withColumn("community_share", F.col("use") / F.col("yearly_use")))
 
-    flows = materialize(
-        membership.join(_as_previous(membership, "community", "n_questions", key=["tag"]), ["year", "tag"])
-        .groupBy("year", "community", "previous_community")
-        .agg(F.sum("n_questions").alias("received"), F.sum("previous_n_questions").alias("sent"))
-        .join(communities, ["year", "community"])
-        .join(_as_previous(communities, "community", "use", "community_share"), ["year", "previous_community"])
-        .withColumn("is_main_heir", F.col("sent") >= MIN_FLOW * F.col("previous_use"))
-    )
-    heirs = flows.groupBy("year", "previous_community").agg(F.count_if("is_main_heir").alias("main_heirs"))
-    has_rival_heir = (F.col("main_heirs") > F.col("is_main_heir").cast("int")).alias("has_rival_heir")
-    main_source = F.max(F.struct("received", "previous_community", "previous_community_share", has_rival_heir))
-    origins = (
-        flows.where(F.col("received") >= MIN_FLOW * F.col("use"))
-        .join(heirs, ["year", "previous_community"])
-        .groupBy("year", "community")
-        .agg(F.count("*").alias("n_sources"), main_source.alias("source"))
-    )
     growth = F.col("community_share") / F.col("source.previous_community_share")
     change = (
         F.when(F.isnull("source"), "new")
         .when(F.col("n_sources") > 1, "merged")
-        .when(F.col("source.has_rival_heir"), "split")
+        .when(F.col("source.has_other_heir"), "split")
         .when(growth > GROWTH_FACTOR, "grew")
         .when(growth < 1 / GROWTH_FACTOR, "shrank")
         .otherwise("stable")
     )
-    return communities.join(origins, ["year", "community"], "left").select(
-        "year", "community", "community_size", "community_share", "source.previous_community", change.alias("change")
+    history = communities.join(_origins(membership, communities), _COMMUNITY, "left").withColumn("change", change)
+    return materialize(
+        history.select(*_COMMUNITY, "community_size", "community_share", "source.previous_community", "change")
     )
 
 
-def _best_joins(network: DataFrame, totals: DataFrame, resolution: float) -> DataFrame:
-    """For each ``node``, the heavier neighbour ``target`` that it gains most by joining, if there is one."""
-    strengths = _strengths(network)
-    other_strengths = strengths.withColumnsRenamed({"node": "other", "strength": "other_strength"})
-    options = (
-        join_yearly(network, totals)
-        .join(strengths, ["year", "node"])
-        .join(other_strengths, ["year", "other"])
-        .where(F.struct("other_strength", "other") > F.struct("strength", "node"))
-        .withColumn("gain", _gain(resolution * F.col("other_strength")))
-        .where(F.col("gain") > 0)
+def _origins(membership: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per community, the ``n_sources`` that gave it a good part of its use, and the main ``source``."""
+    flows = materialize(
+        membership.join(_as_previous(membership, ["community", "n_questions"], ["tag"]), ["year", "tag"])
+        .groupBy(*_COMMUNITY, "previous_community")
+        .agg(F.sum("n_questions").alias("received"), F.sum("previous_n_questions").alias("sent"))
+        .join(communities, _COMMUNITY)
+        .join(_as_previous(communities, ["community", "use", "community_share"]), _PREVIOUS)
+        .withColumn("is_heir", F.col("sent") >= MIN_FLOW * F.col("previous_use"))
     )
-    best = top_per_group(options, ["year", "node"], [F.desc("gain"), "other"], 1)
-    return best.select("year", "node", F.col("other").alias("target"), "gain")
-
-
-def _refine(network: DataFrame, groups: DataFrame, totals: DataFrame) -> DataFrame:
-    """Move each tag to the group that suits it best, unless it carries half of its own group."""
-    nodes = groups.select("year", F.col("tag").alias("node"), "group")
-    placed = materialize(_strengths(network).join(nodes, ["year", "node"]))
-    volumes = placed.groupBy("year", F.col("group").alias("target")).agg(F.sum("strength").alias("volume"))
-    ties = network.join(nodes.toDF("year", "other", "target"), ["year", "other"]).drop("other")
-    staying = placed.select("year", "node", F.col("group").alias("target"), F.lit(0).alias("weight"))
-    stays = F.col("target") == F.col("group")
-    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    options = (
-        join_yearly(ties.unionByName(staying).groupBy("year", "node", "target").agg(F.sum("weight").alias("weight")), totals)
-        .join(placed, ["year", "node"])
-        .join(volumes, ["year", "target"])
+    heirs = flows.groupBy(*_PREVIOUS).agg(F.count_if("is_heir").alias("n_heirs"))
+    has_other_heir = (F.col("n_heirs") > F.col("is_heir").cast("int")).alias("has_other_heir")
+    source = F.struct("received", "previous_community", "previous_community_share", has_other_heir)
+    return (
+        flows.where(F.col("received") >= MIN_FLOW * F.col("use"))
+        .join(heirs, _PREVIOUS)
+        .groupBy(*_COMMUNITY)
+        .agg(F.count("*").alias("n_sources"), F.max(source).alias("source"))
     )
-    preference = [(stays & (others_volume <= F.col("strength"))).desc(), _gain(others_volume).desc(), stays.desc(), "target"]
-    best = top_per_group(options, ["year", "node"], preference, 1).select("year", F.col("node").alias("tag"), "target")
-    return groups.join(best, ["year", "tag"], "left").withColumn("group", F.coalesce("target", "group")).drop("target")
-
-
-def _gain(volume: Column) -> Column:
-    """What modularity gains when a node of ``strength`` joins a group of that volume, tied by ``weight``."""
-    return 2 * (F.col("weight") - F.col("strength") / F.col("total") * volume) / F.col("total")
-
-
-def _strengths(network: DataFrame) -> DataFrame:
-    return network.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
-
-
-def _relabel(rows: DataFrame, column: str, joins: DataFrame) -> DataFrame:
-    targets = joins.select("year", F.col("node").alias(column), "target")
-    return rows.join(targets, ["year", column], "left").withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def _as_previous(rows: DataFrame, *columns: str, key: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    renamed = (F.col(name).alias(f"previous_{name}") for name in columns)
-    return rows.select(F.try_add("year", F.lit(1)).alias("year"), *key, *renamed)
+def _as_previous(rows: DataFrame, renamed: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    previous = (F.col(name).alias(f"previous_{name}") for name in renamed)
+    return rows.select(F.try_add("year", F.lit(1)).alias("year"), *kept, *previous)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import PAIR, tag_usage
+from tagtide.operators.joins import join_aggregate
 from tagtide.sources.scratch import materialize_measured
 
 
@@ -18,7 +19,8 @@ def tag_ecosystems(events: DataFrame, min_shared: int = 2, min_overlap: float =
     stars = connected_components(pairs.where(F.col("jaccard") >= min_overlap))
     followers = stars.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("ecosystem"))
     sizes = followers.groupBy("ecosystem").agg((F.count("*") + 1).alias("ecosystem_size"))
-    linked = followers.join(sizes, "ecosystem").unionByName(sizes.withColumn("tag", F.col("ecosystem")))
+    leaders = sizes.withColumn("tag", F.col("ecosystem"))
+    linked = join_aggregate(followers, sizes, ["ecosystem"]).unionByName(leaders)
     return usage.tags.join(linked, "tag", "left").select(
         "tag",
         F.coalesce("ecosystem", "tag").alias("ecosystem"),
@@ -43,7 +45,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its smaller tag to that tag's smallest neighbour, if this is smaller still."""
     lowest = links.groupBy(F.col("tag_b").alias("via")).agg(F.min("tag_a").alias("lowest"))
-    moved = links.withColumnRenamed("tag_a", "via").join(lowest, "via", "left")
+    moved = join_aggregate(links.withColumnRenamed("tag_a", "via"), lowest, ["via"], "left")
     return moved.select(F.coalesce("lowest", "via").alias("tag_a"), "tag_b")
 
 
@@ -51,4 +53,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each tag and all its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("tag_b").agg(F.min("tag_a").alias("lowest"))
     other = F.when(F.col("tag_a") == F.col("lowest"), F.col("tag_b")).otherwise(F.col("tag_a"))
-    return links.join(lowest, "tag_b").select(F.col("lowest").alias("tag_a"), other.alias("tag_b")).distinct()
+    moved = join_aggregate(links, lowest, ["tag_b"]).select(F.col("lowest").alias("tag_a"), other.alias("tag_b"))
+    return moved.distinct()

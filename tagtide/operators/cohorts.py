@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.popularity import join_yearly, year_totals
+from tagtide.operators.joins import join_yearly, tiled_pairs
+from tagtide.operators.popularity import year_totals
 from tagtide.operators.stats import beside_previous_year, distinct_tags
-from tagtide.operators.tiles import tiled_pairs
 from tagtide.sources.tables import cohort_table
 
 _BANDS_PER_DOUBLING = 2

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tagtide import presets
 from tagtide.functions.arrays import after, rows_of
 from tagtide.operators.cohorts import members
-from tagtide.operators.popularity import join_yearly
+from tagtide.operators.joins import join_yearly, tiled_pairs
 from tagtide.operators.questions import QUESTION, gather_questions, identified
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.tiles import tiled_pairs
 from tagtide.sources.scratch import materialize
 
 PAIR = ["tag_a", "tag_b"]
@@ -206,10 +205,9 @@ def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: in
             F.get("tags", size - 2).alias("tag_a"),
             F.get("tags", size - 1).alias("tag_b"),
         )
-        pairs = _wide_pairs(offers, ["prefix"], known, min_questions)
+        pairs = _wide_pairs(materialize(offers), ["prefix"], known, min_questions)
         support = materialize(pairs.select(*QUESTION, F.concat("prefix", F.array(*PAIR)).alias("tags")))
-        year = F.col("year")
-        counted = support.select("tags", F.lit(1).alias("n_questions"), year.alias("first_year"), year.alias("last_year"))
+        counted = support.selectExpr("tags", "1 AS n_questions", "year AS first_year", "year AS last_year")
         frequent = materialize(
             narrow.unionByName(counted)
             .groupBy("tags")

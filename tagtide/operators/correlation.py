@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tagtide.functions import arrays
 from tagtide.functions.text import evaluated_once
 from tagtide.operators.cohorts import cohort_series, select_tags
-from tagtide.operators.popularity import join_yearly
+from tagtide.operators.joins import join_yearly, tiled_pairs
 from tagtide.operators.ranking import first_rows
-from tagtide.operators.tiles import tiled_pairs
 from tagtide.sources.tables import cohort_table
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide import presets, schemas
 from tagtide.functions import numbers
 from tagtide.operators.cohorts import members
-from tagtide.operators.popularity import join_yearly
+from tagtide.operators.joins import join_yearly
 from tagtide.operators.questions import QUESTION, figures, identified, tagged_questions
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.stats import YEAR_TAG, event_totals

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.arrays import integer_array
+from tagtide.operators.joins import join_yearly
 from tagtide.operators.posts import explode_tags, filter_questions, parse_tag_lists
 from tagtide.sources.scratch import materialize
 
@@ -30,15 +31,6 @@ class YearlySeries:
     rows: DataFrame
 
 
-def join_yearly(rows: DataFrame, yearly: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table that has one row per year.
-
-    The calendar bounds that table, whatever the size of the data, so it is broadcast. Shuffling ``rows``
-    by year instead would put each year into a single task.
-    """
-    return rows.join(F.broadcast(yearly), "year", how)
-
-
 def year_totals(stats: DataFrame) -> DataFrame:
     """Per year, the summed count and the number of tags."""
     return stats.groupBy("year").agg(F.sum("count").alias("total_year_count"), F.count("*").alias("n_tags"))
@@ -88,12 +80,14 @@ def yearly_series(stats: DataFrame) -> YearlySeries:
 
 
 def fold_other_tags(stats: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """The counts of the given tags, and one row per year with a null tag for all others together.
+    """Count and popularity of the given tags, and one row per year with a null tag for all others together.
 
-    Year totals stay the same, so any share of these tags can be had from this small table.
+    Year totals stay the same, so any share of these tags can be had from this table, whose size depends only
+    on the number of tags asked for.
     """
     chosen = F.when(F.col("tag").isin(list(tags)), F.col("tag")).alias("tag")
-    return stats.groupBy("year", chosen).agg(F.sum("count").alias("count"))
+    folded = stats.groupBy("year", chosen).agg(F.sum("count").alias("count"))
+    return folded.withColumn("popularity", F.try_divide("count", F.sum("count").over(Window.partitionBy("year"))))
 
 
 def monthly_tag_popularity(posts: DataFrame, trailing_months: int = 12) -> DataFrame:

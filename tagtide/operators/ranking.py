@@ -26,6 +26,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
+    if not group:
+        return first_rows(rows, k, order).select(*rows.columns, F.col("position").alias("rank"))
     if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
         rows = first_k(rows, [*group, salt]).drop("rank")
@@ -35,10 +37,10 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
 def first_rows(rows: DataFrame, n: int = 5, order: Order = ("year", "tag")) -> DataFrame:
     """The first ``n`` rows in the given order, with their ``position`` from 1 in front.
 
-    A sorted limit leaves one ordered partition of ``n`` rows, whose row ids are their places.
+    Each task keeps only its own first ``n``. In the one ordered partition that is left, row ids are places.
     """
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(max(n, 0)).select(position.alias("position"), "*")
+    first = rows.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def latest_years(series: DataFrame, n: int = 5) -> DataFrame:

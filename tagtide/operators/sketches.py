@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cohorts import members
+from tagtide.operators.joins import tiled_pairs
 from tagtide.operators.questions import QUESTION, identified
-from tagtide.operators.tiles import tiled_pairs
 
 # Sketches with 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide import presets, schemas
 from tagtide.functions import numbers
 from tagtide.functions.arrays import rows_of
-from tagtide.operators.popularity import join_yearly
+from tagtide.operators.joins import join_yearly
 from tagtide.operators.ranking import top_per_group, with_position
 
 YEAR_TAG = ["year", "tag"]

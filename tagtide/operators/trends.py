@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tagtide import presets
 from tagtide.functions.arrays import after, integer_array
 from tagtide.operators.cohorts import members, select_tags
-from tagtide.operators.popularity import active_years, join_yearly, popularity_points, yearly_series
+from tagtide.operators.joins import join_yearly
+from tagtide.operators.popularity import active_years, popularity_points, tag_popularity, yearly_series
 from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.operators.stats import beside_previous_year, distinct_tags
 
 _PEAK = ("peak_year", "peak_popularity")
+_SHIFT_INPUTS = ("year", "count", "total_year_count", "popularity")
 
 
 def trend_matrix(points: DataFrame, tags: Sequence[str] | Mapping[str, str]) -> DataFrame:
@@ -118,16 +120,50 @@ def yearly_risers_and_fallers(stats: DataFrame, k: int = presets.TOP_K) -> DataF
     return top.select("year", "direction", "rank", "tag", "popularity", "previous_popularity", "change")
 
 
+def significant_shifts(stats: DataFrame, min_z: float = 3.0) -> DataFrame:
+    """The changes in popularity on the year before that are too large to be counting noise.
+
+    ``z_score`` is that of the pooled two-proportion test, positive for a rise. Only tags with a row in both
+    years are tested, since a missing row may stand for any count below the noise threshold.
+    """
+    in_time = Window.partitionBy("tag").orderBy("year")
+    defined = tag_popularity(stats).where(F.isnotnull("popularity"))
+    steps = defined.withColumn("previous", F.lag(F.struct(*_SHIFT_INPUTS)).over(in_time))
+    total, previous_total = F.col("total_year_count"), F.col("previous.total_year_count")
+    pooled = F.try_divide(F.col("count") + F.col("previous.count"), total + previous_total)
+    noise = F.sqrt(F.greatest(pooled * (1 - pooled) * (1 / total + 1 / previous_total), F.lit(0.0)))
+    tested = steps.where(F.col("previous.year") + 1 == F.col("year")).select(
+        "year",
+        "tag",
+        "popularity",
+        F.col("previous.popularity").alias("previous_popularity"),
+        F.try_divide(F.col("popularity") - F.col("previous.popularity"), noise).alias("z_score"),
+    )
+    return tested.where(F.abs("z_score") >= min_z)
+
+
+def tag_survival(stats: DataFrame) -> DataFrame:
+    """Of the tags that made their debut in a year, how many are in use at each ``age``, and with what volume.
+
+    As in :func:`emerging_tags`, the table's earliest year has no debuts. An age without survivors has no row.
+    """
+    ages = (
+        _with_known_debut(stats)
+        .groupBy("debut_year", (F.col("year") - F.col("debut_year")).alias("age"))
+        .agg(F.count("*").alias("n_active"), F.sum("count").alias("count"))
+    )
+    newcomers = F.max("n_active").over(Window.partitionBy("debut_year"))
+    return ages.withColumn("active_share", F.col("n_active") / newcomers)
+
+
 def emerging_tags(stats: DataFrame, k: int = presets.TOP_K, early_years: int = 3) -> DataFrame:
     """Per debut year, the ``k`` new tags with the most volume in their first calendar years.
 
     Tags of the table's earliest year are left out, since their real debut is unknown.
     """
-    debut = F.col("debut_year")
     early = (
-        stats.withColumn("debut_year", F.min("year").over(Window.partitionBy("tag")))
-        .where(debut > stats.agg(F.min("year")).scalar())
-        .where(F.col("year") < debut.cast("bigint") + early_years)
+        _with_known_debut(stats)
+        .where(F.col("year") < F.col("debut_year").cast("bigint") + early_years)
         .groupBy("debut_year", "tag")
         .agg(F.min_by("count", "year").alias("debut_count"), F.sum("count").alias("early_count"))
     )
@@ -193,6 +229,11 @@ def tag_mix_shift(points: DataFrame) -> DataFrame:
     )
 
 
+def _with_known_debut(stats: DataFrame) -> DataFrame:
+    debuts = stats.withColumn("debut_year", F.min("year").over(Window.partitionBy("tag")))
+    return debuts.where(F.col("debut_year") > stats.agg(F.min("year")).scalar())
+
+
 def _year_pairs(one_row_per_year: GroupedData, *values: str) -> DataFrame:
     entries = one_row_per_year.agg(F.sort_array(F.collect_list(F.struct("year", *values))).alias("entries"))
     earlier = entries.select("entries", F.posexplode("entries").alias("index", "a"))

@@ -4,6 +4,7 @@ Each link is a job from an input path to a new output path, and two jobs run sev
 Every job returns its result as stored, so using the result doesn't parse the input again.
 """
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tagtide.operators.posts import emit_tag_events
 from tagtide.operators.trends import tag_summary
 from tagtide.plans.steps import RestartableOutput
 from tagtide.sources import text_files
+from tagtide.sources.folders import Folder
 from tagtide.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -56,11 +58,15 @@ def clean_stats(
     year_max: int = presets.YEAR_MAX,
     min_count: int = presets.MIN_COUNT,
 ) -> DataFrame:
-    """Clean statistics files into headed tab-separated files, and log how much was kept."""
+    """Clean statistics files into headed tab-separated files.
+
+    The number of kept rows and their earliest years are logged, and stored beside the files as ``_report.json``.
+    """
     raw = text_files.read_yearly_raw(spark, stats_path)
     clean = materialize(cleaning.clean_raw_stats(raw, year_min, year_max, min_count))
     text_files.write_clean_stats(clean, output_path)
     report = cleaning.clean_report(clean).first()
+    Folder(spark, output_path).write_text("_report.json", json.dumps(report.asDict()))
     logger.info("Kept %d rows in %s; the earliest years are %s", report.n_rows, output_path, report.first_years)
     return clean
 

@@ -15,7 +15,7 @@ from tagtide import presets
 from tagtide.models.forecast import back_test_errors, popularity_forecast
 from tagtide.operators import cohorts as cohort_operators
 from tagtide.operators.correlation import anchor_correlation
-from tagtide.operators.popularity import fold_other_tags, popularity_points
+from tagtide.operators.popularity import fold_other_tags
 from tagtide.operators.ranking import latest_years
 from tagtide.operators.trends import cohort_summaries, trend_matrix
 from tagtide.sources.scratch import materialize
@@ -30,8 +30,7 @@ Report = dict[str, DataFrame]
 def ecosystem_tables(clean: DataFrame, cohorts: Mapping[str, Sequence[str]] = presets.ECOSYSTEM_COHORTS) -> Report:
     """How the members of each cohort rose or fell, and how reactjs fared among the frontend frameworks."""
     followed = [*presets.FRONTEND, *(tag for tags in cohorts.values() for tag in tags)]
-    counts = materialize(fold_other_tags(clean, followed))
-    points = popularity_points(counts)
+    counts, points = _extract(clean, followed)
     react_share = cohort_operators.tag_ratio(counts, ["reactjs"], presets.FRONTEND, "react_share")
     return {
         "summary": cohort_summaries(points, cohort_table(clean.sparkSession, cohorts)),
@@ -44,8 +43,7 @@ def ecosystem_tables(clean: DataFrame, cohorts: Mapping[str, Sequence[str]] = pr
 def ai_adoption_tables(clean: DataFrame) -> Report:
     """The yearly share of AI and LLM tags, the contest of the learning frameworks, their tie to python."""
     spark = clean.sparkSession
-    counts = materialize(fold_other_tags(clean, ["python", *presets.AI_ALL]))
-    points = popularity_points(counts)
+    counts, points = _extract(clean, ["python", *presets.AI_ALL])
     shares = (
         cohort_operators.cohort_split(counts, presets.AI_ALL, "ai")
         .join(cohort_operators.head_to_head(counts, *presets.TF_VS_PYTORCH), "year", "left")
@@ -81,6 +79,15 @@ def report_forecast(spark: SparkSession, clean_path: str, output_path: str, back
     return {"forecast": forecast, "errors": errors}
 
 
+def _extract(clean: DataFrame, tags: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The counts and the popularity points of a report's tags.
+
+    These are a row per year and listed tag at most. Read as one partition, they need no further shuffle.
+    """
+    counts = materialize(fold_other_tags(clean, tags)).coalesce(1)
+    return counts, counts.dropna(subset="popularity")
+
+
 def _deliver(spark: SparkSession, report: Report, output_path: str) -> Report:
     """Store the parts side by side, since each is far too small to occupy the cluster."""
     with ThreadPoolExecutor() as pool:

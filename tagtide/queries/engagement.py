@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import engagement, sketches
+from tagtide.operators import answers, engagement, sketches
 from tagtide.plans.loads import build_sketches
 from tagtide.queries import sql_parts as sql
 from tagtide.sources.scratch import scratch_path
@@ -101,6 +101,31 @@ FRACTIONAL_TAG_CREDIT_SQL = f"""
     JOIN ({sql.QUESTION_TAGS}) USING (year, post_id) GROUP BY year, tag"""
 
 
+def answer_speed_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each year's questions on a tag waited for their first answer, a sign of a living community."""
+    return answers.answer_speed_by_tag(load_table(spark, data_dir, "dump_lines"))
+
+
+ANSWER_SPEED_BY_TAG_SQL = f"""
+    WITH timed AS (
+        SELECT *, try_strptime(creation_date[:19], '%Y-%m-%dT%H:%M:%S') AS time FROM ({sql.DUMP_FIELDS})
+        WHERE is_row AND regexp_matches(creation_date, '^[0-9]{{4}}(-[0-9]{{2}}){{2}}T[0-9]{{2}}(:[0-9]{{2}}){{2}}')
+          AND time IS NOT NULL),
+    asked AS (
+        SELECT DISTINCT {sql.integer(sql.trim("post_id"))} AS question, time, unnest({sql.TAGS}) AS tag
+        FROM timed WHERE post_type = '1' AND question IS NOT NULL),
+    answered AS (
+        SELECT {sql.integer(sql.trim(sql.attribute("ParentId")))} AS question, min(time) AS answer_time
+        FROM timed WHERE post_type = '2' GROUP BY question)
+    SELECT year(time)::INT AS year, tag, count(*) AS n_questions, count(hours) AS n_answered,
+           count(*) FILTER (hours <= 1) / n_questions AS within_hour_share,
+           count(*) FILTER (hours <= 24) / n_questions AS within_day_share,
+           avg(if(hours < 0, 0, hours)) AS mean_wait_hours
+    FROM (SELECT *, date_diff('second', time, answer_time) / 3600 AS hours
+          FROM asked LEFT JOIN answered USING (question))
+    GROUP BY year(time), tag"""
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each year, and estimate the distinct questions and tags per year and overall."""
     return build_sketches(spark, table_path(data_dir, "tag_events"), scratch_path(spark, "sketches"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.queries import sql_parts as sql
 from tagtide.sources.scratch import scratch_path
-from tagtide.sources.tables import load_table, table_path
+from tagtide.sources.tables import table_path
 from tagtide.streaming import changes, events, statistics
 from tagtide.streaming.feeds import Feed
 
@@ -49,7 +49,7 @@ STREAM_TOP_TAGS_SQL = sql.top_tags(sql.yearly_stats(sql.LINE_EVENTS))
 
 def stream_cohort_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every cohort's share of each year's events current."""
-    feed, cohorts = Feed(table_path(data_dir, "tag_events")), load_table(spark, data_dir, "cohort_tags")
+    feed, cohorts = Feed(table_path(data_dir, "tag_events")), table_path(data_dir, "cohort_tags")
     return statistics.stream_cohort_shares(spark, feed, cohorts, scratch_path(spark, "stream")).result()
 
 
@@ -58,8 +58,8 @@ STREAM_COHORT_SHARES_SQL = sql.cohort_shares(sql.yearly_stats())
 
 def stream_live_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly tag counts right while posts are edited and deleted."""
-    posts, feed = load_table(spark, data_dir, "posts"), Feed(table_path(data_dir, "post_updates"))
-    return changes.stream_live_tag_counts(spark, posts, feed, scratch_path(spark, "stream")).result()
+    posts, feed = table_path(data_dir, "posts"), Feed(table_path(data_dir, "post_updates"))
+    return changes.stream_live_tag_counts(spark, feed, posts, scratch_path(spark, "stream")).result()
 
 
 STREAM_LIVE_TAG_COUNTS_SQL = f"""

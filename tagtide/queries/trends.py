@@ -134,6 +134,36 @@ EMERGING_TAGS_SQL = """
     FROM early QUALIFY rank <= 20"""
 
 
+def tag_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new tags are still in use one, two and more years later."""
+    return trends.tag_survival(_clean(spark, data_dir))
+
+
+TAG_SURVIVAL_SQL = """
+    WITH debuts AS (
+        SELECT tag, min(year) AS debut_year, count(*) OVER (PARTITION BY min(year)) AS newcomers
+        FROM yearly_clean GROUP BY tag HAVING debut_year > (SELECT min(year) FROM yearly_clean))
+    SELECT debut_year, year - debut_year AS age, count(*) AS n_active, sum(count)::BIGINT AS count,
+           n_active / max(newcomers) AS active_share
+    FROM yearly_clean JOIN debuts USING (tag) GROUP BY debut_year, year"""
+
+
+def significant_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly changes in popularity that chance cannot explain, for small tags as for big ones."""
+    return trends.significant_shifts(_clean(spark, data_dir))
+
+
+SIGNIFICANT_SHIFTS_SQL = f"""
+    WITH points AS (FROM ({sql.with_popularity()}) WHERE popularity IS NOT NULL),
+    steps AS (
+        SELECT a.year, a.tag, a.popularity, b.popularity AS previous_popularity,
+               (a.count + b.count) / (a.total_year_count + b.total_year_count) AS pooled,
+               pooled * (1 - pooled) * (1 / a.total_year_count + 1 / b.total_year_count) AS variance
+        FROM points a JOIN points b ON a.tag = b.tag AND a.year = b.year + 1)
+    SELECT * EXCLUDE (pooled, variance), (popularity - previous_popularity) / sqrt(variance) AS z_score
+    FROM steps WHERE variance > 0 AND abs(z_score) >= 3"""
+
+
 def faded_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that stand at half their peak or less, and how many years the fall took."""
     return trends.faded_tags(_clean(spark, data_dir))

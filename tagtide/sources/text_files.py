@@ -20,6 +20,7 @@ _HEADED_TSV = {
     "sep": "\t",
     "header": True,
     "quote": "",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -87,7 +88,8 @@ def read_clean_stats(spark: SparkSession, path: str) -> DataFrame:
     """Clean statistics from headed tab-separated files, or from a table if the path ends in ``.parquet``."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.YEARLY_STATS)
-    return spark.read.csv(path, schemas.YEARLY_STATS, mode="FAILFAST", enforceSchema=False, **_HEADED_TSV)
+    clean = spark.read.csv(path, schemas.YEARLY_STATS, mode="FAILFAST", enforceSchema=False, **_HEADED_TSV)
+    return clean.fillna("", ["tag"])
 
 
 def fits_event_line(tag: Column) -> Column:

@@ -11,18 +11,20 @@ from tagtide.functions import numbers
 from tagtide.operators.posts import filter_questions, parse_tag_lists, tag_occurrences
 from tagtide.operators.stats import YEAR_TAG
 from tagtide.operators.updates import add_rows, as_versions, changed_ids, newest_updates
+from tagtide.sources.tables import read_parquet
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.feeds import Feed, LiveTable, first_arrivals
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def stream_live_tag_counts(spark: SparkSession, posts: DataFrame, updates: Feed, output_path: str) -> LiveTable:
-    """Keep ``tag_counts`` right while posts are edited and deleted, starting from the stored ``posts``.
+def stream_live_tag_counts(spark: SparkSession, updates: Feed, posts_path: str, output_path: str) -> LiveTable:
+    """Keep ``tag_counts`` right while posts are edited and deleted, starting from the stored posts.
 
-    An update counts only if it is newer than the post's current version, which is looked up in ``posts``
+    An update counts only if it is newer than the post's current version, which is looked up in those posts
     and in ``versions``, the log of accepted updates. It then takes back what that version had added.
     """
+    posts = read_parquet(spark, posts_path, schemas.POSTS)
     versions = VersionedTable(spark, f"{output_path}/versions", schemas.POST_UPDATES)
     initial = _signed_counts(posts.withColumn("sign", F.lit(1)))
     counts = VersionedTable(spark, f"{output_path}/tag_counts", initial.schema, partition_by="year")

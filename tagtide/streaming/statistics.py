@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from tagtide import presets, schemas
 from tagtide.operators.cohorts import members
+from tagtide.operators.joins import join_yearly
 from tagtide.operators.lines import parse_event_lines
-from tagtide.operators.popularity import join_yearly
 from tagtide.operators.stats import YEAR_TAG, top_tags_per_year, yearly_tag_stats
 from tagtide.operators.updates import add_rows, replace_rows
+from tagtide.sources.tables import read_parquet
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.feeds import Feed, LiveTable
 
@@ -43,12 +44,13 @@ def stream_top_tags(spark: SparkSession, event_lines: Feed, output_path: str, k:
     return event_lines.maintain(stats, output_path, table, publish)
 
 
-def stream_cohort_shares(spark: SparkSession, events: Feed, cohorts: DataFrame, output_path: str) -> LiveTable:
+def stream_cohort_shares(spark: SparkSession, events: Feed, cohorts_path: str, output_path: str) -> LiveTable:
     """Publish every cohort's share of each year's events as ``cohort_shares`` after every batch.
 
     A batch is counted per year and tag before it meets the cohorts, so a hot tag is one row in that join.
     The running sums are kept in ``counts``, where a null cohort stands for all events.
     """
+    cohorts = read_parquet(spark, cohorts_path, schemas.COHORT_TAGS)
     counts = VersionedTable(spark, f"{output_path}/counts", StructType.fromDDL("cohort string, year int, count bigint"))
     shares = VersionedTable(
         spark,
