@@ -4,11 +4,13 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,6 +104,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, cursor.fetchall())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is written within a block, intermediate results included."""
+    plans = []
+    writer = ClassicDataFrame.write.fget
+
+    def record(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(record)):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Run a block with other session settings."""
