@@ -7,7 +7,8 @@ iteration does.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,37 +35,44 @@ def tag_centrality(
     than that has them cut into parts, so that no task gets more.
     """
     usage = tag_usage(events)
-    tags, n_tags = materialize_counted(
-        _linked_tags(usage).withColumns(
-            {"id": F.monotonically_increasing_id(), "parts": F.ceil(F.col("degree") / max_broadcast)}
-        )
-    )
+    parts = F.greatest(F.ceil(F.col("degree") / max_broadcast), F.lit(1))
+    serial = F.monotonically_increasing_id()
+    tags, n_tags = materialize_counted(_linked_tags(usage).withColumns({"id": serial, "parts": parts}))
     scores = tags.select("id", F.lit(1 / max(n_tags, 1)).alias("centrality"))
     if n_tags > 0:
-        broadcast = n_tags <= max_broadcast
-        links = spread_by(materialize(_transitions(usage, tags)), ["target"] if broadcast else ["id", "part"]).persist()
-        wide = None if usage.wide is None else materialize(usage.wide.join(tags, "tag"))
-        try:
-            scores = _Walk(tags, links, wide, damping, (1 - damping) / n_tags, broadcast).settle(scores, tolerance)
-        finally:
-            links.unpersist()
+        nodes, stages, n_pools = tags.select("id", "parts"), [_links(usage, tags)], 0
+        if usage.wide is not None:
+            widths = usage.wide.groupBy(*QUESTION).agg(F.count("*").alias("degree"))
+            pools, n_pools = materialize_counted(widths.withColumns({"id": -1 - serial, "parts": parts}))
+            inward, outward = _pool_links(usage.wide, tags, pools)
+            nodes, stages = nodes.union(pools.select("id", "parts")), [inward, stages[0].union(outward)]
+        with _Walk(nodes, stages, damping, n_tags, broadcast=n_tags + n_pools <= max_broadcast) as walk:
+            scores = walk.settle(scores, tolerance)
     return tags.join(scores, "id").select("tag", "degree", "strength", "centrality")
 
 
-@dataclass(frozen=True)
-class _Walk:
-    """The random walk over the links, applied to ``(id, centrality)`` scores."""
+class _Walk(AbstractContextManager):
+    """The random walk, applied to ``(id, centrality)`` scores. Its links stay cached while it is open.
+
+    A step sends the scores along each table of ``stages`` in turn; the last one leads back to the tags.
+    """
+
+    def __init__(self, nodes: DataFrame, stages: list[DataFrame], damping: float, n_tags: int, broadcast: bool):
+        self._parts = nodes.select("id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        placement = ["target"] if broadcast else ["id", "part"]
+        self._stages = [spread_by(materialize(links), placement).persist() for links in stages]
+        self._damping = damping
+        self._teleport = (1 - damping) / n_tags
+        self._broadcast = broadcast
 
-    tags: DataFrame
-    links: DataFrame
-    wide: DataFrame | None
-    damping: float
-    teleport: float
-    broadcast: bool
+    def __exit__(self, *_) -> None:
+        for links in self._stages:
+            links.unpersist()
 
     def settle(self, scores: DataFrame, tolerance: float) -> DataFrame:
+        """Step until a plain step changes no score by more than the relative tolerance."""
         for length in _CYCLE_LENGTHS:
-            before = self._run(scores, _chebyshev_relaxations(length, self.damping))
+            before = self._run(scores, _chebyshev_relaxations(length, self._damping))
             scores = self._run(before, [1.0])
             both = scores.join(before.toDF("id", "before"), "id")
             if both.where(F.abs(F.col("centrality") - F.col("before")) > tolerance * F.col("centrality")).isEmpty():
@@ -72,30 +80,24 @@ class _Walk:
         raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
 
     def _run(self, scores: DataFrame, relaxations: Sequence[float]) -> DataFrame:
-        # With wide questions a step reads the scores twice, so a chain of steps would double each time.
-        steps_per_cut = _STEPS_PER_CUT if self.wide is None else 1
-        for done, relaxation in enumerate(relaxations, 1):
-            scores = self._step(scores, relaxation)
-            if done % steps_per_cut == 0 or done == len(relaxations):
-                scores = materialize(scores)
+        for start in range(0, len(relaxations), _STEPS_PER_CUT):
+            scores = materialize(reduce(self._step, relaxations[start : start + _STEPS_PER_CUT], scores))
         return scores
 
     def _step(self, scores: DataFrame, relaxation: float) -> DataFrame:
-        if self.broadcast:
-            sent = self.links.join(F.broadcast(scores), "id")
-        else:
-            parts = self.tags.select("id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-            sent = self.links.join(scores.join(parts, "id").hint("shuffle_hash"), ["id", "part"])
+        for links in self._stages[:-1]:
+            scores = self._send(scores, links, "share * centrality")
         # A literal number would be compiled into the code. Looked up in an array, all steps share their code.
-        factor = f"array({relaxation!r}D, {relaxation!r}D)[is_loop]"
-        residual = f"{self.damping!r}D * share * centrality + is_loop * ({self.teleport!r}D - centrality)"
-        flows = sent.selectExpr("target AS id", f"is_loop * centrality + {factor} * ({residual}) AS flow")
-        if self.wide is not None:
-            # A wide question pools what its tags send and hands the pool to each, in time linear in its tags.
-            pool = relaxation * self.damping * F.sum(F.col("centrality") / F.col("strength"))
-            pools = self.wide.join(scores, "id").groupBy(*QUESTION).agg(pool.alias("flow"))
-            flows = flows.unionByName(self.wide.join(pools, QUESTION).select("id", "flow"))
-        return flows.groupBy("id").agg(F.sum("flow").alias("centrality"))
+        factor = f"array({relaxation}D, {relaxation}D)[is_loop]"
+        residual = f"{self._damping}D * share * centrality + is_loop * ({self._teleport}D - centrality)"
+        return self._send(scores, self._stages[-1], f"is_loop * centrality + {factor} * ({residual})")
+
+    def _send(self, scores: DataFrame, links: DataFrame, flow: str) -> DataFrame:
+        if self._broadcast:
+            sent = links.join(F.broadcast(scores), "id")
+        else:
+            sent = links.join(scores.join(self._parts, "id").hint("shuffle_hash"), ["id", "part"])
+        return sent.groupBy("target").agg(F.expr(f"sum({flow})")).toDF("id", "centrality")
 
 
 def _chebyshev_relaxations(length: int, damping: float) -> list[float]:
@@ -126,18 +128,32 @@ def _linked_tags(usage: TagUsage) -> DataFrame:
     return tags.where(F.col("strength") > 0)
 
 
-def _transitions(usage: TagUsage, tags: DataFrame) -> DataFrame:
-    """The ``share`` of its score that a tag passes to each ``target``, and a loop that carries its own score.
+def _links(usage: TagUsage, tags: DataFrame) -> DataFrame:
+    """The links of narrow questions, and for each tag a loop that carries its own score through a step.
 
-    Wide questions hand a tag's score back to the tag itself too; the loop's share takes that out again.
+    Pools hand a tag's score back to the tag itself too; the loop's share takes that out again.
     """
     targets = tags.select(F.col("tag").alias("neighbour"), F.col("id").alias("target"))
     links = both_directions(usage.narrow_pairs, "tag", "neighbour").join(tags, "tag").join(targets, "neighbour")
-    loops = tags.withColumns({"target": F.col("id"), "n_both": -F.col("n_wide")})
-    return links.unionByName(loops, allowMissingColumns=True).select(
+    return _shares(links, "target", "n_both / strength").union(_shares(tags, "id", "-n_wide / strength"))
+
+
+def _pool_links(wide: DataFrame, tags: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links into and out of the pools, in which wide questions collect what their tags send.
+
+    That takes two links per tag instead of one per pair. On the way in, every tag also keeps its score.
+    """
+    pooled = wide.join(tags, "tag").join(pools.selectExpr(*QUESTION, "id AS pool", "parts AS pool_parts"), QUESTION)
+    inward = _shares(pooled, "pool", "1 / strength").union(_shares(tags, "id", "1D"))
+    return inward, _shares(pooled.selectExpr("pool AS id", "pool_parts AS parts", "id AS target"), "target", "1D")
+
+
+def _shares(sources: DataFrame, target: str, share: str) -> DataFrame:
+    """Links on which the node ``id`` passes a ``share`` of its score to a ``target``."""
+    return sources.selectExpr(
         "id",
-        F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        "target",
-        (F.col("n_both") / F.col("strength")).alias("share"),
-        (F.col("id") == F.col("target")).cast("int").alias("is_loop"),
+        f"pmod(xxhash64({target}), parts) AS part",
+        f"{target} AS target",
+        f"{share} AS share",
+        f"int(id = {target}) AS is_loop",
     )

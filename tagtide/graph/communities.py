@@ -57,7 +57,8 @@ def community_history(membership: DataFrame) -> DataFrame:
     """
     sizes = membership.groupBy(*_COMMUNITY).agg(F.count("*").alias("community_size"), F.sum("n_questions").alias("use"))
     years = membership.groupBy("year").agg(F.sum("n_questions").alias("yearly_use"))
-    communities = materialize(join_yearly(sizes, years).withColumn("community_share", F.col("use") / F.col("yearly_use")))
+    share = F.col("use") / F.col("yearly_use")
+    communities = materialize(join_yearly(sizes, years).withColumn("community_share", share))
 
     growth = F.col("community_share") / F.col("source.previous_community_share")
     change = (

@@ -7,37 +7,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cohorts import select_tags
-from tagtide.operators.cooccurrence import TagUsage, both_directions, tag_usage
+from tagtide.operators.cooccurrence import both_directions, tag_usage
 from tagtide.operators.questions import QUESTION
-from tagtide.sources.scratch import scratch_path
+from tagtide.sources.scratch import materialize, scratch_path
 from tagtide.sources.tables import store_parquet
 
+_HOPS_PER_PRUNING = 4
+
 
 def hops_from(events: DataFrame, start_tags: Sequence[str]) -> DataFrame:
     """Every tag with the fewest ``hops`` from any start tag; null if no path leads to it.
 
     This is a breadth-first search that stores one ring of tags per distance. Links go both ways, so the
-    neighbours of a ring can only be new or lie in that ring or the one before it.
+    neighbours of a ring are new unless they lie in that ring or the one before it. Most tags are reached
+    within a few hops; links to them are then dropped, so the long thin paths that remain cost little.
     """
     spark = events.sparkSession
     usage = tag_usage(events)
     rings = scratch_path(spark, "rings")
+
+    def reached() -> DataFrame:
+        return spark.read.schema("tag string, hops int").parquet(rings)
+
+    links = both_directions(usage.narrow_pairs, "tag", "neighbour").drop("n_both")
     ring, inner = select_tags(usage.tags, start_tags).select("tag"), None
     for hops in count():
         ring = store_parquet(ring, f"{rings}/hops={hops}")
         if ring.isEmpty():
             break
-        known = ring if inner is None else ring.unionByName(inner)
-        ring, inner = _neighbours(usage, ring).subtract(known), ring
-    reached = spark.read.schema("tag string, hops int").parquet(rings)
-    return usage.tags.select("tag").join(reached, "tag", "left")
+        if (hops + 1) % _HOPS_PER_PRUNING == 0:
+            links = materialize(links.join(reached().withColumnRenamed("tag", "neighbour"), "neighbour", "left_anti"))
+        known = ring if inner is None else ring.union(inner)
+        ring, inner = _neighbours(ring, links, usage.wide).subtract(known), ring
+    return usage.tags.select("tag").join(reached(), "tag", "left")
 
 
-def _neighbours(usage: TagUsage, ring: DataFrame) -> DataFrame:
+def _neighbours(ring: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFrame:
     """A wide question is entered from any of its tags and left by all, so its pairs are never listed."""
-    links = both_directions(usage.narrow_pairs, "tag", "neighbour")
     neighbours = links.join(ring, "tag", "left_semi").select(F.col("neighbour").alias("tag"))
-    if usage.wide is None:
+    if wide is None:
         return neighbours
-    entered = usage.wide.join(ring, "tag", "left_semi").select(*QUESTION).distinct()
-    return neighbours.unionByName(usage.wide.join(entered, QUESTION, "left_semi").select("tag"))
+    entered = materialize(wide.join(ring, "tag", "left_semi").select(*QUESTION).distinct())
+    return neighbours.union(wide.join(entered, QUESTION, "left_semi").select("tag"))

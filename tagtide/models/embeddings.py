@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide import presets
 from tagtide.models.neighbours import nearest_neighbours
 from tagtide.operators.cooccurrence import PAIR, both_directions, tag_usage
 from tagtide.sources.scratch import materialize, materialize_measured
@@ -24,60 +25,69 @@ POWER_STEPS = 2
 _CONTEXT_SMOOTHING = 0.75
 
 
-def tag_embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Every tag with its ``vector``, and its most similar ``substitute`` and ``successor``, if it has any.
+def tag_embeddings(events: DataFrame, dimensions: int = DIMENSIONS, min_years_later: float = 1.5) -> DataFrame:
+    """Every tag of a question with its ``vector``, and its most similar ``substitute`` and ``successor``.
 
-    A tag that is never used with another has no vector. See :func:`find_substitutes` for the relations.
+    A successor is a substitute whose ``mean_year`` is at least ``min_years_later`` after the tag's own. A tag
+    without company has no vector. As for communities, meeting only in the widest question of a year, if that
+    is wide, doesn't count as company.
     """
-    tags, pairs = embed_tags(events, dimensions)
+    usage = tag_usage(events, yearly=True)
+    pairs = materialize(usage.pairs().groupBy(*PAIR).agg(F.sum("n_both").alias("n_both")))
+    questions = F.sum("n_questions")
+    mean_year = F.sum(F.col("n_questions") * F.col("year").cast("double")) / questions
+    use = usage.tags.groupBy("tag").agg(questions.alias("n_questions"), mean_year.alias("mean_year"))
+    tags = materialize(use.join(embed_tags(pairs, dimensions), "tag", "left"))
+
     match = F.struct("similarity", "substitute")
-    best = find_substitutes(tags, pairs).groupBy("tag").agg(
-        F.max(match).alias("any"), F.max(F.when(F.col("relation") == "successor", match)).alias("later")
-    )
-    return tags.join(best, "tag", "left").select(
+    later_match = F.when(F.col("years_later") >= min_years_later, match)
+    substitutes = find_substitutes(tags, pairs)
+    best = substitutes.groupBy("tag").agg(F.max(match).alias("any"), F.max(later_match).alias("later"))
+    return tags.join(best, "tag", "left").selectExpr(
         *tags.columns,
-        F.col("any.substitute").alias("substitute"),
-        F.col("any.similarity").alias("substitute_similarity"),
-        F.col("later.substitute").alias("successor"),
-        F.col("later.similarity").alias("successor_similarity"),
+        "any.substitute AS substitute",
+        "any.similarity AS substitute_similarity",
+        "later.substitute AS successor",
+        "later.similarity AS successor_similarity",
     )
 
 
-def embed_tags(events: DataFrame, dimensions: int = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
-    """All tags with their ``count``, ``mean_year`` and unit ``vector``, and the pairs these were learned from."""
-    pairs = tag_usage(events).pairs()
+def embed_tags(pairs: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """A unit ``vector`` for every ``tag`` that meets some other more often than by chance."""
     company = materialize(_mutual_information(pairs))
     coordinates = [f"x{index}" for index in range(dimensions)]
-    noise = (F.expr(f"xxhash64(context, {index}) / 1e19").alias(name) for index, name in enumerate(coordinates))
-    basis = _weighted_sums(company.select("*", *noise), coordinates)
+    noise = (f"xxhash64(context, {index}) / 1e19 AS {name}" for index, name in enumerate(coordinates))
+    basis = _weighted_sums(company.selectExpr("*", *noise), coordinates)
     for _ in range(POWER_STEPS):
         basis = _multiply(company, basis, coordinates)
     projections = _multiply(company, basis, coordinates).select("tag", F.array(*coordinates).alias("vector"))
-    vectors = _unit_vectors(projections, _orthonormalizer(basis, coordinates))
-    use = events.groupBy("tag").agg(F.count("*").alias("count"), F.avg("year").alias("mean_year"))
-    return materialize(use.join(vectors, "tag", "left")), pairs
+    return _unit_vectors(projections, _orthonormalizer(basis, coordinates))
 
 
 def find_substitutes(
-    tags: DataFrame, pairs: DataFrame, k: int = 10, max_overlap: float = 0.05, min_years_apart: float = 2.0
+    tags: DataFrame, pairs: DataFrame, k: int = 10, max_overlap: float = 0.2, min_questions: int = presets.MIN_COUNT
 ) -> DataFrame:
-    """Of each tag's ``k`` nearest vectors, those that it rarely shares a question with.
+    """Each tag's ``k`` most similar tags that are not its companions, and how many ``years_later`` they are used.
 
-    Rarely means in at most ``max_overlap`` of the rarer tag's uses. The ``relation`` is ``successor`` or
-    ``predecessor`` if the substitute's mean year is ``min_years_apart`` later or earlier, else ``rival``.
+    Two tags are companions if one stands on more than ``max_overlap`` of the other's questions, which is true
+    of only a few for any tag. Tags with fewer than ``min_questions`` are too little known to take part.
     """
-    nearest = nearest_neighbours(tags.where(F.isnotnull("vector")), k).withColumnRenamed("neighbour", "substitute")
-    facts = tags.select("tag", "count", "mean_year")
-    years_later = F.col("its_mean_year") - F.col("mean_year")
-    relation = F.when(years_later >= min_years_apart, "successor").when(years_later <= -min_years_apart, "predecessor")
+    known = tags.where(F.isnotnull("vector") & (F.col("n_questions") >= min_questions))
+    companions = (
+        both_directions(pairs, "tag", "companion")
+        .join(known, "tag")
+        .where(F.col("n_both") > max_overlap * F.col("n_questions"))
+        .groupBy("tag")
+        .agg(F.collect_list("companion").alias("avoid"))
+    )
+    seekers = known.join(companions, "tag", "left").withColumn("avoid", F.coalesce("avoid", F.array()))
+    years = known.select("tag", "mean_year")
     return (
-        nearest.withColumns(dict(zip(PAIR, (F.least("tag", "substitute"), F.greatest("tag", "substitute")))))
-        .join(pairs, PAIR, "left")
-        .fillna(0, ["n_both"])
-        .join(facts, "tag")
-        .join(facts.toDF("substitute", "its_count", "its_mean_year"), "substitute")
-        .where((F.col("similarity") > 0) & (F.col("n_both") <= max_overlap * F.least("count", "its_count")))
-        .select("tag", "substitute", "similarity", "n_both", years_later.alias("years_later"), relation.otherwise("rival").alias("relation"))
+        nearest_neighbours(seekers, k)
+        .where(F.col("similarity") > 0)
+        .join(years, "tag")
+        .join(years.toDF("neighbour", "its_mean_year"), "neighbour")
+        .selectExpr("tag", "rank", "neighbour AS substitute", "similarity", "its_mean_year - mean_year AS years_later")
     )
 
 
@@ -85,8 +95,10 @@ def _mutual_information(pairs: DataFrame) -> DataFrame:
     """``tag``, ``context`` and their ``weight``, for the pairs that meet more often than by chance."""
     links = both_directions(pairs, "tag", "context")
     smoothed = F.pow("strength", _CONTEXT_SMOOTHING)
-    strengths, sums = materialize_measured(links.groupBy("tag").agg(F.sum("n_both").alias("strength")), smoothed=F.sum(smoothed))
-    chances = strengths.select(F.col("tag").alias("context"), (smoothed / (sums["smoothed"] or 1)).alias("chance"))
+    strengths, sums = materialize_measured(
+        links.groupBy("tag").agg(F.sum("n_both").alias("strength")), smoothed=F.sum(smoothed)
+    )
+    chances = strengths.select(F.col("tag").alias("context"), (smoothed / (sums.smoothed or 1)).alias("chance"))
     weight = F.log(F.col("n_both") / F.col("strength") / F.col("chance"))
     weighted = links.join(strengths, "tag").join(chances, "context").select("tag", "context", weight.alias("weight"))
     return weighted.where(F.col("weight") > 0)
@@ -102,10 +114,11 @@ def _weighted_sums(rows: DataFrame, coordinates: list[str]) -> DataFrame:
 
 def _orthonormalizer(basis: DataFrame, coordinates: list[str]) -> np.ndarray:
     """The matrix that makes the basis orthonormal; directions that the data doesn't span are zeroed."""
-    rows = basis.select("*", F.posexplode(F.array(*coordinates)).alias("index", "value")).groupBy("index")
+    entries = basis.select("*", F.posexplode(F.array(*coordinates)).alias("index", "value"))
+    products = F.array(*(F.expr(f"sum(value * {name})") for name in coordinates))
     gram = np.zeros((len(coordinates), len(coordinates)))
-    for index, products in rows.agg(F.expr(f"array({', '.join(f'sum(value * {name})' for name in coordinates)})")).collect():
-        gram[index] = products
+    for index, row in entries.groupBy("index").agg(products).collect():
+        gram[index] = row
     spreads, directions = np.linalg.eigh(gram)
     spanned = spreads > 1e-12 * spreads[-1]
     return directions[:, spanned] / np.sqrt(spreads[spanned]) @ directions[:, spanned].T

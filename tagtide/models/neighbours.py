@@ -3,7 +3,7 @@
 Vectors are sorted by the order in which they see a few pivot vectors (a permutation prefix; Esuli, 2012),
 which puts similar ones next to each other. The sorted list is cut into blocks of equal size, so that no
 crowd of near-equal vectors can overload a task, and each block is searched exactly. Several orderings make
-up for the cuts, and more are added until a check against an exact search of some probes is passed.
+up for the cuts, and more are added until the result passes a check against an exact search for some probes.
 
 The functions that run in tasks are nested and use only NumPy and Arrow, so executors need no copy of this
 package.
@@ -11,15 +11,16 @@ package.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cohorts import select_tags
 from tagtide.operators.correlation import standardize
+from tagtide.operators.joins import spread_by
 from tagtide.operators.popularity import yearly_series
 from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.sources.scratch import materialize, materialize_counted
@@ -27,13 +28,14 @@ from tagtide.sources.scratch import materialize, materialize_counted
 logger = logging.getLogger(__name__)
 
 BLOCK_SIZE = 1024
+PROBES = 256
 MAX_PIVOTS = 256
+PIVOTS_PER_BLOCK = 6
 PREFIX_LENGTH = 7
 ORDERINGS_PER_ATTEMPT = 4
 MAX_ATTEMPTS = 8
-PROBES = 256
 
-_NEIGHBOURS = "tag string, neighbour string, similarity double"
+_MATCHES = "tag string, neighbour string, similarity double"
 
 
 def similar_trends(stats: DataFrame, k: int = 5, min_years: int = 5) -> DataFrame:
@@ -49,37 +51,37 @@ def nearest_neighbours(
     """For each ``tag`` with a unit ``vector``: ``k`` times a ``rank``, a ``neighbour`` and their ``similarity``.
 
     Similarities are exact inner products; the choice of neighbours is approximate. The search goes on until
-    the share ``target`` of the probes' neighbours is within ``tolerance`` of their true k-th best.
+    the share ``target`` of the probes' neighbours is within ``tolerance`` of their true k-th best. If there
+    is a column ``avoid``, a tag and those in its list are never each other's neighbours.
     """
-    stored, n_vectors = materialize_counted(vectors.select("tag", "vector"))
+    avoid = F.array_append("avoid", F.col("tag")) if "avoid" in vectors.columns else F.array("tag")
+    stored, n_vectors = materialize_counted(vectors.select("tag", "vector", avoid.alias("avoid")))
     n_blocks = math.ceil(n_vectors / max(block_size, 2 * k + 2))
     if n_blocks <= 1:
         return _best(_search_blocks(stored.withColumn("block", F.lit(0)), k), k)
 
     sample = stored.orderBy(F.xxhash64("tag")).limit(PROBES + MAX_PIVOTS * ORDERINGS_PER_ATTEMPT).toArrow()
-    points = np.array(sample["vector"].to_pylist())
-    probe_tags = sample["tag"].to_pylist()[:PROBES]
-    bars = _best(_search_exactly(stored, probe_tags, points[:PROBES], k), k).groupBy("tag").agg(F.min("similarity").alias("bar"))
-    is_good = (F.col("similarity") >= F.col("bar") - tolerance).cast("int")
+    exact = _search_everywhere(sample.slice(0, PROBES), stored, k)
+    bars = materialize(exact.groupBy("tag").agg((F.min("similarity") - tolerance).alias("bar")))
 
-    random = np.random.default_rng(0)
-    n_pivots = min(MAX_PIVOTS, 6 * n_blocks, len(points))
+    random, points = np.random.default_rng(0), np.array(sample["vector"].to_pylist())
+    n_pivots = min(MAX_PIVOTS, PIVOTS_PER_BLOCK * n_blocks, len(points))
+    block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {n_blocks} DIV {n_vectors}")
     best = None
     for _ in range(MAX_ATTEMPTS):
         pivots = np.stack([random.choice(points, n_pivots, replace=False) for _ in range(ORDERINGS_PER_ATTEMPT)])
         ordered = with_position(_with_prefixes(stored, pivots), ["ordering", "prefix", "closeness", "tag"])
-        block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {n_blocks} DIV {n_vectors}")
-        found = _search_blocks(ordered.select("tag", "vector", block.alias("block")), k)
+        found = _search_blocks(ordered.select(*stored.columns, block.alias("block")), k)
         best = materialize(_best(found if best is None else found.unionByName(best.drop("rank")), k))
-        quality = select_tags(best, probe_tags).join(bars, "tag").agg(F.avg(is_good)).first()[0]
-        if quality >= target:
+        quality = best.join(bars, "tag").selectExpr("avg(int(similarity >= bar))").first()[0]
+        if quality is None or quality >= target:
             return best
     logger.warning("Only %.0f%% of the probed neighbours are within %s of the best", 100 * quality, tolerance)
     return best
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    distinct = found.groupBy("tag", "neighbour").agg(F.max("similarity").alias("similarity"))
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    distinct = matches.repartition("tag").groupBy("tag", "neighbour").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(distinct, ["tag"], [F.desc("similarity"), "neighbour"], k)
     return best.select("tag", "rank", "neighbour", "similarity")
 
@@ -94,55 +96,54 @@ def _with_prefixes(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             points = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             for ordering, its_pivots in enumerate(pivots):
                 closeness = points @ its_pivots.T
-                yield pa.record_batch(
-                    {
-                        "tag": batch["tag"],
-                        "vector": batch["vector"],
-                        "ordering": np.full(len(batch), ordering, dtype=np.int32),
-                        "prefix": np.argsort(-closeness, axis=1)[:, :length] @ place_values,
-                        "closeness": closeness.max(axis=1),
-                    }
-                )
+                keys = {
+                    "ordering": np.full(len(batch), ordering, dtype=np.int32),
+                    "prefix": np.argsort(-closeness, axis=1)[:, :length] @ place_values,
+                    "closeness": closeness.max(axis=1),
+                }
+                yield pa.record_batch({**dict(zip(batch.column_names, batch.columns)), **keys})
 
-    return vectors.mapInArrow(add_prefixes, "tag string, vector array<double>, ordering int, prefix bigint, closeness double")
+    return vectors.mapInArrow(add_prefixes, f"{vectors.schema.toDDL()}, ordering int, prefix bigint, closeness double")
 
 
 def _search_blocks(vectors: DataFrame, k: int) -> DataFrame:
     """Each vector's ``k`` nearest within its ``block``."""
+    match = _matcher(k)
+    return spread_by(vectors, ["block"]).groupBy("block").applyInArrow(lambda block: match(block, block), _MATCHES)
 
-    def search(block: pa.Table) -> pa.Table:
-        points = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        similarity = points @ points.T
-        np.fill_diagonal(similarity, -np.inf)
-        wanted = min(k, len(block) - 1)
-        rows = np.repeat(np.arange(len(block)), wanted)
-        nearest = np.argpartition(-similarity, wanted, axis=1)[:, :wanted].ravel()
-        return pa.table(
-            {
-                "tag": block["tag"].take(rows),
-                "neighbour": block["tag"].take(nearest),
-                "similarity": similarity[rows, nearest].clip(-1, 1),
-            }
-        )
 
-    return vectors.groupBy("block").applyInArrow(search, _NEIGHBOURS)
-
-
-def _search_exactly(vectors: DataFrame, probe_tags: list[str], probes: np.ndarray, k: int) -> DataFrame:
-    """The probes' nearest in every batch of all vectors, which include their ``k`` nearest overall."""
+def _search_everywhere(probes: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+    """The probes' ``k`` nearest among all vectors."""
+    match = _matcher(k)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similarity = probes @ batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T
-            wanted = min(k + 1, len(batch))
-            rows = np.repeat(np.arange(len(probes)), wanted)
-            nearest = np.argpartition(-similarity, wanted - 1, axis=1)[:, :wanted].ravel()
-            yield pa.record_batch(
-                {
-                    "tag": pa.array(probe_tags).take(rows),
-                    "neighbour": batch["tag"].take(nearest),
-                    "similarity": similarity[rows, nearest],
-                }
-            )
+            yield from match(probes, pa.table(batch)).to_batches()
+
+    return top_per_group(vectors.mapInArrow(search, _MATCHES), ["tag"], [F.desc("similarity"), "neighbour"], k)
+
+
+def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each of some seekers its ``k`` nearest among some candidates."""
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+    def strike_out(similarity: np.ndarray, rows: pa.Table, columns: pa.Table) -> None:
+        avoid = rows["avoid"].combine_chunks()
+        places = pc.index_in(avoid.flatten(), columns["tag"])
+        owners = pc.list_parent_indices(avoid).filter(places.is_valid())
+        similarity[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
+
+    def match(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        similarity = (matrix(seekers) @ matrix(candidates).T).clip(-1, 1)
+        strike_out(similarity, seekers, candidates)
+        strike_out(similarity.T, candidates, seekers)
+        wanted = min(k, len(candidates))
+        rows = np.repeat(np.arange(len(seekers)), wanted)
+        columns = np.argpartition(-similarity, wanted - 1, axis=1)[:, :wanted].ravel()
+        values = similarity[rows, columns]
+        matches = {"tag": seekers["tag"].take(rows), "neighbour": candidates["tag"].take(columns), "similarity": values}
+        return pa.table(matches).filter(np.isfinite(values))
 
-    return vectors.mapInArrow(search, _NEIGHBOURS).where(F.col("tag") != F.col("neighbour"))
+    return match

@@ -55,11 +55,11 @@ def trend_shape_clusters(stats: DataFrame, k: int = 6, max_unexplained: float =
         if best.unexplained == 0 or (len(best.means) == k and best.unexplained <= max_unexplained):
             break
 
-    in_time = sorted(best.means, key=lambda group: np.dot(best.means[group], tags.years) / np.abs(best.means[group]).sum())
+    in_time = sorted(best.means, key=lambda group: np.average(tags.years, weights=np.abs(best.means[group])))
     cluster = F.array_position(F.lit(in_time), F.col("prediction")).cast("int") - 1
     mean = F.get(F.array(*(F.lit(best.means[group]) for group in in_time)), cluster)
-    squares = F.zip_with("shape", mean, lambda value, centre: (value - centre) * (value - centre))
-    return best.rows.select("tag", "peak_year", cluster.alias("cluster"), F.sqrt(arrays.total(squares)).alias("distance"))
+    distance = F.sqrt(arrays.total(F.zip_with("shape", mean, lambda value, centre: F.pow(value - centre, 2))))
+    return best.rows.select("tag", "peak_year", cluster.alias("cluster"), distance.alias("distance"))
 
 
 def _group(shapes: DataFrame, k: int, start: int) -> _Grouping:

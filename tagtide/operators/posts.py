@@ -104,8 +104,10 @@ def emit_tag_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Nothing is de-duplicated, and a question whose id is no integer stays, with a null ``post_id``.
     ``keep`` names columns to put in front: ``tag_no``, or any column of ``lines``.
     """
-    posts = typed_questions(extract_post_fields(lines))
-    posts = posts.withColumn("post_id", numbers.padded_integer(F.col("post_id")))
+    posts = filter_questions(extract_post_fields(lines))
+    for key in ("post_id", "creation_date"):
+        posts = posts.withColumn(key, text.evaluated_once(F.col(key)))
+    posts = typed_questions(posts).withColumn("post_id", numbers.padded_integer(F.col("post_id")))
     return explode_tags(parse_tag_lists(posts)).select(*keep, *schemas.TAG_EVENTS.names)
 
 

@@ -5,6 +5,8 @@ Each update carries a post's whole new state, so only a post's newest one matter
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +51,8 @@ def stats_change_after_updates(posts: DataFrame, updates: DataFrame) -> DataFram
     changed = changed_ids(updates).withColumn("after", F.lit(0))
     stored = posts.join(changed, "post_id", "left").fillna(1, ["after"]).withColumn("before", F.lit(1))
     incoming = _live_versions(updates).select(*_POST_COLUMNS, F.lit(1).alias("after"), F.lit(0).alias("before"))
-    changes = {f"{name}_change": (F.col("after") - F.col("before")) * F.col(name) for name in ("views", "score", "answers")}
+    sign = F.col("after") - F.col("before")
+    changes = {f"{name}_change": sign * F.col(name) for name in ("views", "score", "answers")}
     restated = (
         tag_occurrences(stored.select(*incoming.columns).unionByName(incoming))
         .withColumns(changes)
@@ -60,7 +63,8 @@ def stats_change_after_updates(posts: DataFrame, updates: DataFrame) -> DataFram
             *(numbers.checked_sum(name).alias(name) for name in changes),
         )
     )
-    return restated.where(F.greatest(F.col("count_before") != F.col("count_after"), *(F.col(c) != 0 for c in changes)))
+    differences = [F.col("count_after") - F.col("count_before"), *map(F.col, changes)]
+    return restated.where(reduce(or_, (difference != 0 for difference in differences)))
 
 
 def retag_flows(posts: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -109,13 +110,14 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
-    """The physical plans of all that is written within a block, intermediate results included."""
-    plans = []
+def recorded_plans() -> Iterator[threading.local]:
+    """Add the plan of all that a thread writes, intermediate results too, to its list ``of_this_thread``."""
+    plans = threading.local()
     writer = ClassicDataFrame.write.fget
 
     def record(rows: DataFrame):
-        plans.append(physical_plan(rows))
+        if hasattr(plans, "of_this_thread"):
+            plans.of_this_thread.append(physical_plan(rows))
         return writer(rows)
 
     with mock.patch.object(ClassicDataFrame, "write", property(record)):

@@ -141,7 +141,8 @@ def test_summaries_divide_by_the_counts_that_cleaning_kept(spark, tmp_path, dump
 
 
 def test_every_event_line_is_either_loaded_or_quarantined(spark, tmp_path):
-    path = write_lines(tmp_path / "events.txt", ["go 2020 1 3 2 9 extra", "go 2020 1 3 2", "", "a b 2020 1 1 1", "Go\t2021 x 1.5  2 9"])
+    lines = ["go 2020 1 3 2 9 extra", "go 2020 1 3 2", "", "a b 2020 1 1 1", "Go\t2021 x 1.5  2 9"]
+    path = write_lines(tmp_path / "events.txt", lines)
     events = loads.load_event_lines(spark, path, str(tmp_path / "out"))
     assert_rows(events, [(1, "go", 2020, 1, 3, 2, 9), (5, "Go", 2021, None, 0, 2, 9)])
     assert (tmp_path / "out" / "events" / "year=2021").is_dir()

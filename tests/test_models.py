@@ -88,15 +88,15 @@ def test_each_of_few_shapes_gets_its_own_cluster_however_rare_it_is(spark, n_sha
 
 def test_the_forecast_beats_carrying_forward_and_cannot_see_the_tested_year(spark, tmp_path, data_dir):
     matrix = popularity_matrix(data_dir)
-    latest = matrix.columns.max()
+    latest = int(matrix.columns.max())
     report = report_forecast(spark, table_path(data_dir, "yearly_clean"), str(tmp_path), back_tests=3)
     forecast, errors = report["forecast"], report["errors"].toPandas().set_index("target_year")
 
     tested = matrix[matrix[latest - 1].notna()].fillna(0)
     assert_rows(
         forecast.where(F.col("target_year") >= latest).drop("predicted_popularity"),
-        [(int(latest), tag, *values) for tag, values in zip(tested.index, tested[[latest - 1, latest]].to_numpy().tolist())]
-        + [(int(latest) + 1, tag, value, None) for tag, value in matrix[latest].dropna().items()],
+        [(latest, *row) for row in tested[[latest - 1, latest]].itertuples()]
+        + [(latest + 1, tag, value, None) for tag, value in matrix[latest].dropna().items()],
     )
     assert errors.carry_forward_error[latest] == pytest.approx((tested[latest] - tested[latest - 1]).abs().sum())
     assert len(errors) == 3 and (errors.model_error < 0.98 * errors.carry_forward_error).all()
@@ -118,7 +118,8 @@ def test_the_forecast_is_defined_without_history_and_on_awkward_rows(spark, awkw
 
 def test_answer_chances_beat_views_alone_and_ignore_the_scored_answers(spark, data_dir):
     events = load_table(spark, data_dir, "tag_events")
-    questions = pd.read_parquet(table_path(data_dir, "tag_events")).query("year >= 2023").groupby(["year", "post_id"]).max()
+    recent = pd.read_parquet(table_path(data_dir, "tag_events")).query("year >= 2023")
+    questions = recent.groupby(["year", "post_id"]).max()
     result = score_unanswered(events).toPandas().set_index(["year", "post_id"]).sort_index()
     assert result.unanswered.to_dict() == (questions.answers == 0).to_dict()
     by_views = area_under_curve(-questions.views, questions.answers == 0)

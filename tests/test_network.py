@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import numpy as np
-import pytest
 
 from tagtide import presets
 from tagtide.graph.centrality import tag_centrality
@@ -38,15 +37,16 @@ def assert_is_pagerank(result, events):
     np.testing.assert_allclose(scores, np.linalg.solve(walk, np.full(len(index), 0.15 / len(index))), rtol=1e-7)
 
 
-def test_centrality_solves_its_equations_also_through_wide_questions(spark, awkward_dir):
-    result = tag_centrality(load_table(spark, awkward_dir, "tag_events"))
-    assert_is_pagerank(result, table_rows(awkward_dir, "tag_events"))
+def test_centrality_solves_its_equations_on_the_networks_that_mix_slowest(spark):
+    star = [["hub", f"leaf-{leaf}"] for leaf in range(40)]
+    path = [[f"step-{step}", f"step-{step + 1}"] for step in range(9)]
+    events = event_rows([*star, *path, ["hub", "leaf-0"], ["alone"]])
+    assert_is_pagerank(tag_centrality(events_frame(spark, events)), events)
 
 
-def test_centrality_is_the_same_when_scores_are_too_many_to_broadcast(spark):
-    star_and_path = [["hub", f"leaf-{leaf}"] for leaf in range(40)] + [[f"p{step}", f"p{step + 1}"] for step in range(9)]
-    events = event_rows([*star_and_path, ["hub", "leaf-0"], ["alone"]])
-    assert_is_pagerank(tag_centrality(events_frame(spark, events), max_broadcast=7), events)
+def test_centrality_holds_through_wide_questions_and_without_a_broadcast(spark, awkward_dir):
+    result = tag_centrality(load_table(spark, awkward_dir, "tag_events"), max_broadcast=20)
+    assert_is_pagerank(result, table_rows(awkward_dir, "tag_events"))
 
 
 def test_hops_agree_with_a_plain_search(spark, awkward_dir):

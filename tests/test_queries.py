@@ -1,12 +1,13 @@
-"""Every query that SQL can state gives what its SQL gives, and all plans have a shape that scales."""
+"""Every query that SQL can state gives what its SQL gives, and its plans have a shape that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tagtide.catalog import all_queries
 from tests.awkward_data import write_empty_data
-from tests.support import assert_matches_sql, physical_plan, recorded_plans, settings
+from tests.support import assert_matches_sql, physical_plan, recorded_plans
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -21,6 +22,7 @@ DATA_DEPENDENT = [
     "tag_centrality",
     "tag_ecosystems",
     "hops_from_llm_tags",
+    "tag_communities",
     "similar_trend_search",
     "popularity_forecast",
     "trend_shape_clusters",
@@ -30,27 +32,69 @@ DATA_DEPENDENT = [
     "stream_live_tag_counts",
 ]
 
-# Cross joins, row-by-row Python, and windows without a partition key.
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)")
+CROSS_JOIN = "CartesianProduct|BroadcastNestedLoopJoin"
+ROW_BY_ROW_PYTHON = "BatchEvalPython"
+WINDOW_OVER_ALL_ROWS = r"windowspecdefinition\((\S+ (ASC|DESC)|specified)"
 
 # Results must not depend on how the session treats errors or on where its clock stands.
-UNUSUAL_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"}
+UNUSUAL_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Kiritimati"}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run a test's check for all its selected queries at once, since tiny jobs leave most cores idle."""
+    started = {}
+
+    def outcome(test, name, check):
+        if test not in started:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            started[test] = {selected: pool.submit(check, QUERIES[selected]) for selected in names}
+        return started[test][name].result()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield outcome
+
+
+@pytest.fixture(scope="module")
+def written_plans():
     with recorded_plans() as plans:
-        result = QUERIES[name].run(spark, awkward_dir)
-    assert not UNSCALABLE.search("".join([*plans, physical_plan(result)]))
-    assert_matches_sql(result, QUERIES[name].sql, awkward_dir)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def unusual_spark(spark):
+    session = spark.newSession()
+    for name, value in UNUSUAL_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_empty_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_awkward_rows(spark, awkward_dir, written_plans, side_by_side, name):
+    def check(query):
+        written_plans.of_this_thread = plans = []
+        result = query.run(spark, awkward_dir)
+        del written_plans.of_this_thread
+        assert_matches_sql(result, query.sql, awkward_dir)
+        return "\n".join([*plans, physical_plan(result)])
+
+    plans = side_by_side(test_awkward_rows, name, check)
+    assert not [shape for shape in (CROSS_JOIN, ROW_BY_ROW_PYTHON, WINDOW_OVER_ALL_ROWS) if re.search(shape, plans)]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_sample_data(unusual_spark, data_dir, side_by_side, name):
+    def check(query):
+        assert_matches_sql(query.run(unusual_spark, data_dir), query.sql, data_dir)
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if QUERIES[name].topic != "steps"])
-def test_query_matches_its_sql_on_the_sample_data(spark, data_dir, name):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir)
+    side_by_side(test_sample_data, name, check)
 
 
 @pytest.mark.parametrize("name", DATA_DEPENDENT)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert QUERIES[name].run(spark, write_empty_data(tmp_path)).collect() == []
+def test_empty_tables(spark, empty_dir, side_by_side, name):
+    assert side_by_side(test_empty_tables, name, lambda query: query.run(spark, empty_dir).collect()) == []

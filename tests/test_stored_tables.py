@@ -76,7 +76,8 @@ def test_an_older_change_in_a_later_feed_neither_overwrites_nor_revives(spark, t
         path = write_rows(tmp_path / f"feed-{number}.parquet", feed, schemas.POST_UPDATES)
         result = maintenance.upsert_posts(spark, posts, path, str(tmp_path / "store"))
     assert_rows(
-        result.select("post_id", "tags_raw", "last_update_id"), [(1, "newest", 1), (3, "stored", None), (4, "revived", 6)]
+        result.select("post_id", "tags_raw", "last_update_id"),
+        [(1, "newest", 1), (3, "stored", None), (4, "revived", 6)],
     )
 
 

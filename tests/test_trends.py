@@ -83,7 +83,12 @@ def test_the_ai_report_delivers_all_its_tables_from_headed_files(spark, tmp_path
     assert {path.name for path in (tmp_path / "report").iterdir()} == set(report)
     assert_rows(
         report["shares"],
-        [(2020, 0.1, 1.0, None, None), (2021, 0.25, 0.6, 0.4, None), (2022, 0.4, 1 / 3, 2 / 3, 0.1), (2023, 0.0, None, None, None)],
+        [
+            (2020, 0.1, 1.0, None, None),
+            (2021, 0.25, 0.6, 0.4, None),
+            (2022, 0.4, 1 / 3, 2 / 3, 0.1),
+            (2023, 0.0, None, None, None),
+        ],
     )
     assert report["coverage"].count() == len(presets.AI_ALL)
     assert_rows(report["coverage"].where("found").select("tag"), [("tensorflow",), ("pytorch",), ("chatgpt",)])
@@ -97,7 +102,11 @@ def test_the_ai_report_delivers_all_its_tables_from_headed_files(spark, tmp_path
 
 def test_the_ecosystem_report_delivers_matrices_and_the_last_five_react_shares(spark, tmp_path):
     years = range(2015, 2022)
-    counts = {"reactjs": dict.fromkeys(years[1:], 30), "vue.js": dict.fromkeys(years, 10), "c#": dict.fromkeys(years, 40)}
+    counts = {
+        "reactjs": dict.fromkeys(years[1:], 30),
+        "vue.js": dict.fromkeys(years, 10),
+        "c#": dict.fromkeys(years, 40),
+    }
     write_clean_stats(stats_frame(spark, counts), str(tmp_path / "clean"))
     report = reports.report_ecosystems(spark, str(tmp_path / "clean"), str(tmp_path / "report"))
 
