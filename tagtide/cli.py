@@ -31,6 +31,7 @@ JOBS = (
     maintenance.add_events,
     maintenance.rebuild_year,
     maintenance.upsert_posts,
+    maintenance.compact_table,
     events.stream_tag_events,
     events.stream_distinct_events,
     statistics.stream_yearly_stats,

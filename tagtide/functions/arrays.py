@@ -26,6 +26,11 @@ def after(values: Column, index: Column) -> Column:
     return F.slice(values, index + 2, F.size(values))
 
 
+def with_null(texts: Column) -> Column:
+    """An array of texts with a null at its end. Exploded, that gives each row one extra, for a total."""
+    return F.array_append(texts, F.lit(None).cast("string"))
+
+
 def integer_array(values: Sequence[int]) -> Column:
     """A literal array of 64-bit integers, sent to Spark as one expression however long it is."""
     return F.expr(f"CAST(array({', '.join(str(int(value)) for value in values)}) AS ARRAY<BIGINT>)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.modularity import dense_groups
 from tagtide.operators.cooccurrence import PAIR, both_directions, tag_usage
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def community_history(membership: DataFrame) -> DataFrame:
     sizes = membership.groupBy(*_COMMUNITY).agg(F.count("*").alias("community_size"), F.sum("n_questions").alias("use"))
     years = membership.groupBy("year").agg(F.sum("n_questions").alias("yearly_use"))
     share = F.col("use") / F.col("yearly_use")
-    communities = materialize(join_yearly(sizes, years).withColumn("community_share", share))
+    communities = materialize(join_periods(sizes, years).withColumn("community_share", share))
 
     growth = F.col("community_share") / F.col("source.previous_community_share")
     change = (

@@ -14,7 +14,7 @@ from itertools import chain, islice, repeat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_aggregate, join_yearly
+from tagtide.operators.joins import join_aggregate, join_periods
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def dense_groups(network: DataFrame) -> DataFrame:
 def _strengths(network: DataFrame, totals: DataFrame) -> DataFrame:
     """Each node's ``strength`` and the ``total`` strength of its year."""
     strengths = network.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
-    return join_yearly(strengths, totals).drop("year")
+    return join_periods(strengths, totals).drop("year")
 
 
 def _best_joins(network: DataFrame, strengths: DataFrame, resolution: float) -> DataFrame:

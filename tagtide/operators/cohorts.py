@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_yearly, tiled_pairs
+from tagtide.operators.joins import join_periods, tiled_pairs
 from tagtide.operators.popularity import year_totals
 from tagtide.operators.stats import beside_previous_year, distinct_tags
 from tagtide.sources.tables import cohort_table
@@ -97,7 +97,7 @@ def head_to_head(
 def cohort_shares(stats: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Every cohort's count and share of all volume, in the years in which one of its members occurs."""
     counts = stats.join(members(cohorts), "tag").groupBy("cohort", "year").agg(F.sum("count").alias("cohort_count"))
-    return join_yearly(counts, year_totals(stats)).select(
+    return join_periods(counts, year_totals(stats)).select(
         "cohort",
         "year",
         "cohort_count",
@@ -150,7 +150,7 @@ def cohort_overtakes(stats: DataFrame, cohorts: DataFrame) -> DataFrame:
     """
     membership = members(cohorts)
     steps = beside_previous_year(stats.join(membership, "tag", "left_semi"), "count")
-    steps = join_yearly(steps, year_totals(stats), "left_semi").fillna(0, ["count", "previous_count"])
+    steps = join_periods(steps, year_totals(stats), "left_semi").fillna(0, ["count", "previous_count"])
     banded = (
         steps.join(membership, "tag")
         .withColumn("lowest", _size_band(F.least("count", "previous_count")))

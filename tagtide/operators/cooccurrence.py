@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide import presets
-from tagtide.functions.arrays import after, rows_of
+from tagtide.functions.arrays import after, rows_of, with_null
 from tagtide.operators.cohorts import members
-from tagtide.operators.joins import join_yearly, tiled_pairs
-from tagtide.operators.questions import QUESTION, gather_questions, identified
+from tagtide.operators.joins import join_periods, tiled_pairs
+from tagtide.operators.questions import QUESTION, gather_questions
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def tag_cooccurrence(events: DataFrame, min_shared: int = presets.MIN_COUNT) ->
     usage = tag_usage(events, yearly=True)
     pairs = usage.with_tag_counts(usage.pairs(min_shared).where(F.col("n_both") >= min_shared))
     lift = F.col("n_both").cast("double") * F.col("all_questions") / (F.col("n_a").cast("double") * F.col("n_b"))
-    return join_yearly(pairs, usage.totals).select("year", *PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
+    return join_periods(pairs, usage.totals).select("year", *PAIR, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
 def related_tags(events: DataFrame, k: int = 5) -> DataFrame:
@@ -139,22 +139,29 @@ def cohort_candidates(
     events: DataFrame, cohorts: DataFrame, min_shared: int = presets.MIN_COUNT, min_affinity: float = 0.5
 ) -> DataFrame:
     """Tags outside a cohort whose questions mostly carry one of its members; ``affinity`` is that share."""
-    membership = members(cohorts)
-    tagged = identified(events).select(*QUESTION, "tag").distinct()
-    reached = identified(events).join(membership, "tag").select(*QUESTION, "cohort").distinct()
-    together = (
-        tagged.join(reached, QUESTION)
-        .groupBy("cohort", "tag")
+    membership, questions = members(cohorts), gather_questions(events)
+    # Each tag of a question is counted once per cohort that the question reaches, and once under a null cohort.
+    meetings = (
+        questions.narrow_events.join(membership, "tag", "left")
+        .groupBy(*QUESTION)
+        .agg(F.collect_set("tag").alias("tags"), F.collect_set("cohort").alias("cohorts"))
+        .select("tags", F.explode(with_null(F.col("cohorts"))).alias("cohort"))
+        .select(F.explode("tags").alias("tag"), "cohort")
+    )
+    if (wide := questions.wide) is not None:
+        reached = wide.join(membership, "tag").select(*QUESTION, "cohort").distinct()
+        for more in (wide.join(reached, QUESTION).select("tag", "cohort"), wide.select("tag")):
+            meetings = meetings.unionByName(more, allowMissingColumns=True)
+    candidates = (
+        meetings.groupBy("cohort", "tag")
         .agg(F.count("*").alias("n_with_cohort"))
         .where(F.col("n_with_cohort") >= min_shared)
+        .withColumn("n_questions", F.max("n_with_cohort").over(Window.partitionBy("tag")))
+        .withColumn("affinity", F.col("n_with_cohort") / F.col("n_questions"))
+        .where(F.isnotnull("cohort") & (F.col("affinity") >= min_affinity))
         .join(membership, ["cohort", "tag"], "left_anti")
     )
-    affinity = F.col("n_with_cohort") / F.col("n_questions")
-    return (
-        together.join(tagged.groupBy("tag").agg(F.count("*").alias("n_questions")), "tag")
-        .where(affinity >= min_affinity)
-        .select("cohort", "tag", "n_questions", "n_with_cohort", affinity.alias("affinity"))
-    )
+    return candidates.select("cohort", "tag", "n_questions", "n_with_cohort", "affinity")
 
 
 def _subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> DataFrame:
@@ -162,7 +169,7 @@ def _subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> DataFra
     rows = narrow.withColumnRenamed("tags", "rest")
     for filled, place in enumerate(places):
         may_stop = filled >= min_size
-        options = F.concat("rest", F.array(F.lit(None).cast("string"))) if may_stop else F.col("rest")
+        options = with_null(F.col("rest")) if may_stop else F.col("rest")
         rows = rows.select("year", *places[:filled], "rest", F.posexplode(options).alias("index", place))
         rows = rows.withColumn("rest", after(F.col("rest"), F.col("index")))
     return rows.select("year", *places)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import arrays
 from tagtide.functions.text import evaluated_once
 from tagtide.operators.cohorts import cohort_series, select_tags
-from tagtide.operators.joins import join_yearly, tiled_pairs
+from tagtide.operators.joins import join_periods, tiled_pairs
 from tagtide.operators.ranking import first_rows
 from tagtide.sources.tables import cohort_table
 
@@ -55,7 +55,7 @@ def correlations_with(points: DataFrame, anchor: str) -> DataFrame:
     """
     popularity = F.col("popularity")
     per_tag = (
-        join_yearly(points, _standardized_anchor(points, anchor))
+        join_periods(points, _standardized_anchor(points, anchor))
         .groupBy("tag", "n_years")
         .agg(
             F.count("*").cast("int").alias("n_observed"),

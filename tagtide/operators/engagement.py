@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide import presets, schemas
+from tagtide import schemas
 from tagtide.functions import numbers
+from tagtide.functions.arrays import with_null
 from tagtide.operators.cohorts import members
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, figures, identified, tagged_questions
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.stats import YEAR_TAG, event_totals
 from tagtide.sources.scratch import materialize
 
-_MEDIAN_METRICS = ("views", "score", "answers")
-
-# Neighbouring bands of values differ by about 3%, which gives fewer than 3,000 bands for 64 bits.
-_BANDS_PER_E_FOLD = 32
-
 
 def repeated_event_audit(events: DataFrame) -> DataFrame:
     """The (year, tag) counts that are inflated by a tag repeated on a question or a repeated question."""
-    audited = events.groupBy(*YEAR_TAG).agg(
-        F.count("*").alias("count"),
-        F.count_if(F.isnull("post_id")).alias("n_without_id"),
-        F.count_distinct("post_id").alias("n_questions"),
+    per_post = events.groupBy(*YEAR_TAG, "post_id").count()
+    audited = per_post.groupBy(*YEAR_TAG).agg(
+        F.sum("count").alias("count"),
+        F.sum(F.when(F.isnull("post_id"), F.col("count")).otherwise(0)).alias("n_without_id"),
+        F.count("post_id").alias("n_questions"),
     )
     return (
         audited.withColumn("n_repeats", F.col("count") - F.col("n_without_id") - F.col("n_questions"))
@@ -35,68 +32,27 @@ def repeated_event_audit(events: DataFrame) -> DataFrame:
 def engagement_rollup(events: DataFrame) -> DataFrame:
     """Events, totals and distinct questions at the levels ``year_tag``, ``year``, ``tag`` and ``all``.
 
-    A question lies in one year, so distinct counts add up over years. Only the two yearly levels are
-    taken from the events; the other two are sums of those.
+    A question lies in one year, so distinct counts add up over years. The events are therefore reduced to yearly
+    figures first, and only those are multiplied by the cube.
     """
-    measures = [*event_totals(), F.count_distinct("post_id").alias("n_questions")]
-    by_tag = events.groupBy(*YEAR_TAG).agg(*measures).withColumn("by_tag", F.lit(True))
-    by_year = events.groupBy("year").agg(*measures).withColumn("by_tag", F.lit(False))
-    yearly = F.grouping("year") == 0
-    level = F.when(F.col("by_tag") & yearly, "year_tag").when(F.col("by_tag"), "tag").when(yearly, "year")
-    summed = ("count", *schemas.TOTALS, "n_questions")
+    totals = events.groupBy(*YEAR_TAG).agg(*event_totals())
+    of_tags = identified(events).groupBy(*YEAR_TAG).agg(F.count_distinct("post_id").alias("tag_questions"))
+    of_years = identified(events).groupBy("year").agg(F.count_distinct("post_id").alias("year_questions"))
+    by_year, by_tag = F.grouping("year") == 0, F.grouping("tag") == 0
+    level = F.when(by_year & by_tag, "year_tag").when(by_year, "year").when(by_tag, "tag").otherwise("all")
+    summed = ("count", *schemas.TOTALS)
     return (
-        by_tag.unionByName(by_year, allowMissingColumns=True)
-        .groupingSets([("by_tag", "tag", "year"), ("by_tag", "tag")], "by_tag", "tag", "year")
-        .agg(level.otherwise("all").alias("level"), *(numbers.checked_sum(name).alias(name) for name in summed))
-        .select("level", *YEAR_TAG, *summed)
-    )
-
-
-def median_engagement(events: DataFrame, min_count: int = presets.MIN_COUNT) -> DataFrame:
-    """Exact medians of views, score and answers for every (year, tag) with at least ``min_count`` events.
-
-    No group is ever sorted whole. Equal values are counted first; running sums over coarse bands of
-    values find the band that holds the middle; and only that band's distinct values are put in order.
-    """
-    series = [*YEAR_TAG, "metric"]
-    value, n, before = F.col("value"), F.col("n"), F.col("before")
-    band = F.coalesce((F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _BANDS_PER_E_FOLD).cast("int"), F.lit(0))
-    histogram = (
-        events.select(*YEAR_TAG, F.posexplode(F.array(*_MEDIAN_METRICS)).alias("metric", "value"))
-        .groupBy(*series, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("band", band)
-    )
-    touches_middle = (2 * before <= F.col("count")) & (2 * (before + n) >= F.col("count"))
-
-    whole = Window.partitionBy(*series)
-    middle_bands = (
-        histogram.groupBy(*series, "band")
-        .agg(F.sum(n).alias("n"), F.max(value).alias("largest"))
-        .withColumns(
-            {
-                "count": F.sum(n).over(whole),
-                "largest": F.max("largest").over(whole),
-                "before": F.sum(n).over(whole.orderBy("band")) - n,
-            }
+        totals.unionByName(of_tags, allowMissingColumns=True)
+        .unionByName(of_years, allowMissingColumns=True)
+        .cube(*YEAR_TAG)
+        .agg(
+            level.alias("level"),
+            *(numbers.checked_sum(name).alias(name) for name in summed),
+            F.when(by_tag, F.sum("tag_questions")).otherwise(F.sum("year_questions")).alias("n_questions"),
         )
-        .where((F.col("count") >= min_count) & touches_middle)
-        .drop("n")
-    )
-    in_band = Window.partitionBy(*series, "band").orderBy(value)
-    middle_values = (
-        histogram.join(middle_bands, [*series, "band"])
-        .withColumn("before", before + F.sum(n).over(in_band) - n)
-        .where(touches_middle)
-    )
-
-    def median(index: int, name: str):
-        middle = F.when(F.col("metric") == index, value)
-        return (F.min(middle) / 2 + F.max(middle) / 2).alias(f"median_{name}")
-
-    return middle_values.groupBy(*YEAR_TAG, "count").agg(
-        *(median(index, name) for index, name in enumerate(_MEDIAN_METRICS)),
-        F.max(F.when(F.col("metric") == _MEDIAN_METRICS.index("views"), F.col("largest"))).alias("max_views"),
+        .where(F.col("count") > 0)
+        .fillna(0, ["n_questions"])
+        .select("level", *YEAR_TAG, *summed, "n_questions")
     )
 
 
@@ -120,7 +76,7 @@ def fractional_tag_credit(events: DataFrame) -> DataFrame:
     # Every question hands out a credit of 1, so a year's credits add up to its number of questions.
     years = credits.groupBy("year").agg(F.rint(F.sum("credit")).alias("all_questions"))
     share = F.col("credit") / F.col("all_questions")
-    return join_yearly(credits, years).select(*credits.columns, share.alias("credit_share"))
+    return join_periods(credits, years).select(*credits.columns, share.alias("credit_share"))
 
 
 def cohort_question_share(events: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -168,4 +124,4 @@ def _questions_by_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
         .groupBy(*QUESTION)
         .agg(F.collect_set("cohort").alias("cohorts"), *figures())
     )
-    return questions.withColumn("cohort", F.explode(F.array_append("cohorts", F.lit(None).cast("string"))))
+    return questions.withColumn("cohort", F.explode(with_null(F.col("cohorts"))))

@@ -2,21 +2,34 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 200_000
 BLOCK_SIZE = 512
 
 
-def join_yearly(rows: DataFrame, yearly: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table that has one short row per year.
+def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """Compute a table whose rows are a few numbers each, and return it unless it has more than ``max_rows``."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    return fetched if len(fetched) <= max_rows else None
 
-    Years have four digits, so that table has at most 10,000 rows whatever the size of the data, and it is
-    broadcast. Shuffling ``rows`` by year instead would put each year into a single task.
+
+def join_periods(
+    rows: DataFrame, periods: DataFrame, how: str = "inner", key: str = "year", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join a table that has one row of numbers per year or month. That table is computed right away.
+
+    It is broadcast after a check of its size, so that ``rows`` need not be shuffled by so coarse a key. Only
+    if stray values make it too long for that is it joined by a shuffle.
     """
-    return rows.join(F.broadcast(yearly), "year", how)
+    fetched = fetch_if_small(periods, max_rows)
+    if fetched is None:
+        return join_aggregate(rows, periods, [key], how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(fetched, periods.schema)), key, how)
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

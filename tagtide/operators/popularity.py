@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.arrays import integer_array
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.posts import explode_tags, filter_questions, parse_tag_lists
 from tagtide.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def year_totals(stats: DataFrame) -> DataFrame:
 def tag_popularity(stats: DataFrame) -> DataFrame:
     """Add ``total_year_count`` and ``popularity``, which is null in a year whose counts sum to 0."""
     popularity = F.try_divide("count", "total_year_count").alias("popularity")
-    return join_yearly(stats, year_totals(stats)).select(*stats.columns, "total_year_count", popularity)
+    return join_periods(stats, year_totals(stats)).select(*stats.columns, "total_year_count", popularity)
 
 
 def popularity_points(stats: DataFrame) -> DataFrame:
@@ -111,16 +111,12 @@ def monthly_tag_popularity(posts: DataFrame, trailing_months: int = 12) -> DataF
         )
     )
     trailing = Window.partitionBy("tag").orderBy("month_no").rangeBetween(1 - trailing_months, 0)
-    # Four-digit years bound both the table of months and a tag's window to 120,000 rows.
-    return (
-        counts.withColumn("trailing_count", F.sum("count").over(trailing))
-        .join(F.broadcast(months), "month_no")
-        .select(
-            "month",
-            "tag",
-            "count",
-            (F.col("count") / F.col("total")).alias("popularity"),
-            "trailing_count",
-            (F.col("trailing_count") / F.col("trailing_total")).alias("trailing_popularity"),
-        )
+    summed = counts.withColumn("trailing_count", F.sum("count").over(trailing))
+    return join_periods(summed, months, key="month_no").select(
+        "month",
+        "tag",
+        "count",
+        (F.col("count") / F.col("total")).alias("popularity"),
+        "trailing_count",
+        (F.col("trailing_count") / F.col("trailing_total")).alias("trailing_popularity"),
     )

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.sources.scratch import materialize, materialize_counted
+from tagtide.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_aggregate
+from tagtide.sources.scratch import materialize
 
 QUESTION = ["year", "post_id"]
 
 MAX_NARROW_TAGS = 10
 MAX_NARROW_EVENTS = 64
-MAX_BROADCAST_QUESTIONS = 1_000_000
 _SALTS = 64
 
 
@@ -28,13 +28,19 @@ _SALTS = 64
 class Questions:
     """All questions of an event table.
 
-    ``narrow`` has a row per question, with its figures and sorted ``tags``. ``wide`` has a row per
-    question and ``tag``, with the question's figures and ``n_tags``; it is None if no question is wide.
+    ``narrow_events`` are the events of the narrow questions, at most ``MAX_NARROW_EVENTS`` for each. ``wide``
+    has a row per wide question and ``tag``, with the question's figures and ``n_tags``; it is None if no
+    question is wide.
     """
 
-    narrow: DataFrame
+    narrow_events: DataFrame
     wide: DataFrame | None
 
+    @property
+    def narrow(self) -> DataFrame:
+        """A row per narrow question, with its figures and its sorted ``tags``."""
+        return self.narrow_events.groupBy(*QUESTION).agg(F.sort_array(F.collect_set("tag")).alias("tags"), *figures())
+
 
 def identified(events: DataFrame) -> DataFrame:
     """The events that belong to a question."""
@@ -46,27 +52,28 @@ def figures() -> list[Column]:
     return [F.max(name).alias(name) for name in schemas.METRICS]
 
 
-def gather_questions(events: DataFrame, max_broadcast: int = MAX_BROADCAST_QUESTIONS) -> Questions:
+def gather_questions(events: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> Questions:
     """Split the questions into narrow and wide ones. This counts the events of every question first.
 
     The keys of the wide ones are broadcast if there are at most ``max_broadcast``; otherwise they are
     joined by a shuffle that is salted by tag.
     """
     rows = identified(events)
-    wide_keys, n_wide = materialize_counted(_wide_question_keys(rows))
-    if n_wide == 0:
-        return Questions(_one_row_each(rows), None)
-    if n_wide <= max_broadcast:
-        wide_keys, key = F.broadcast(wide_keys), QUESTION
+    wide_keys = _wide_question_keys(rows)
+    fetched = fetch_if_small(wide_keys, max_broadcast)
+    if fetched is not None and len(fetched) == 0:
+        return Questions(rows, None)
+    if fetched is not None:
+        wide_keys, key = F.broadcast(events.sparkSession.createDataFrame(fetched, wide_keys.schema)), QUESTION
     else:
         rows = _one_row_per_tag(rows).withColumn("salt", F.pmod(F.hash("tag"), F.lit(_SALTS)))
-        wide_keys = wide_keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        wide_keys = materialize(wide_keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         key = [*QUESTION, "salt"]
     wide = materialize(_one_row_per_tag(rows.join(wide_keys, key, "left_semi")))
     settled = wide.groupBy(*QUESTION).agg(F.count("*").alias("n_tags"), *figures())
     return Questions(
-        _one_row_each(rows.join(wide_keys, key, "left_anti")),
-        materialize(wide.select(*QUESTION, "tag").join(materialize(settled), QUESTION)),
+        rows.join(wide_keys, key, "left_anti").drop("salt"),
+        materialize(join_aggregate(wide.select(*QUESTION, "tag"), settled, QUESTION)),
     )
 
 
@@ -85,9 +92,5 @@ def _wide_question_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*QUESTION).agg(is_wide.alias("is_wide")).where("is_wide").select(*QUESTION)
 
 
-def _one_row_each(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*QUESTION).agg(F.sort_array(F.collect_set("tag")).alias("tags"), *figures())
-
-
 def _one_row_per_tag(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*QUESTION, "tag").agg(*figures())

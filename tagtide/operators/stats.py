@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide import presets, schemas
 from tagtide.functions import numbers
 from tagtide.functions.arrays import rows_of
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.ranking import top_per_group, with_position
 
 YEAR_TAG = ["year", "tag"]
@@ -67,9 +67,9 @@ def top_tag_rank_moves(stats: DataFrame, k: int = presets.TOP_K) -> DataFrame:
     placed = with_position(stats.select(*YEAR_TAG, "count", "total_views"), ["year", *_by_volume()])
     years = placed.groupBy("year").agg(F.min("position").alias("first"))
     rank = (F.col("position") - F.col("first") + 1).cast("int")
-    ranked = join_yearly(placed, years).select(*YEAR_TAG, rank.alias("rank"))
+    ranked = join_periods(placed, years).select(*YEAR_TAG, rank.alias("rank"))
     contenders = ranked.join(ranked.where(F.col("rank") <= k).select("tag"), "tag", "left_semi")
-    paired = join_yearly(beside_previous_year(contenders, "rank"), years, "left_semi")
+    paired = join_periods(beside_previous_year(contenders, "rank"), years, "left_semi")
     is_top, was_top = F.col("rank") <= k, F.col("previous_rank") <= k
     return paired.where(is_top | was_top).withColumns(
         {

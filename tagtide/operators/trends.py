@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtide import presets
 from tagtide.functions.arrays import after, integer_array
 from tagtide.operators.cohorts import members, select_tags
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.popularity import active_years, popularity_points, tag_popularity, yearly_series
 from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.operators.stats import beside_previous_year, distinct_tags
@@ -110,7 +110,7 @@ def yearly_risers_and_fallers(stats: DataFrame, k: int = presets.TOP_K) -> DataF
     with_predecessor = years.groupBy("year").count().where(F.col("count") == 2)
     change = F.col("change")
     changes = (
-        join_yearly(beside_previous_year(popularity_points(stats), "popularity"), with_predecessor, "left_semi")
+        join_periods(beside_previous_year(popularity_points(stats), "popularity"), with_predecessor, "left_semi")
         .fillna(0.0, ["popularity", "previous_popularity"])
         .withColumn("change", F.col("popularity") - F.col("previous_popularity"))
         .where(change != 0)

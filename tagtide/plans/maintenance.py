@@ -65,3 +65,10 @@ def upsert_posts(spark: SparkSession, posts_path: str, updates_path: str, store_
     store.replace(updates.apply_updates(current, feed), f"upsert-{uuid.uuid4().hex}")
     live = store.read().where(~F.col("deleted"))
     return live.select(*schemas.POSTS.names, F.col("update_id").alias("last_update_id"))
+
+
+def compact_table(spark: SparkSession, store_path: str) -> DataFrame:
+    """Merge the many small files that a stream has appended to a stored table. Run it while the stream rests."""
+    store = VersionedTable.open(spark, store_path)
+    store.compact()
+    return store.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import answers, engagement, sketches
+from tagtide.operators import answers, engagement, medians, sketches
 from tagtide.plans.loads import build_sketches
 from tagtide.queries import sql_parts as sql
 from tagtide.sources.scratch import scratch_path
@@ -68,7 +68,7 @@ ENGAGEMENT_ROLLUP_SQL = f"""
 
 def median_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians per year and tag, which a few viral questions cannot distort."""
-    return engagement.median_engagement(_events(spark, data_dir))
+    return medians.median_engagement(_events(spark, data_dir))
 
 
 MEDIAN_ENGAGEMENT_SQL = """

@@ -92,6 +92,10 @@ class VersionedTable:
         finally:
             changes.unpersist()
 
+    def compact(self) -> None:
+        """Rewrite the current rows into one version of well-sized files, as is worthwhile after many appends."""
+        self.replace(self.read().hint("rebalance"), f"compact-{uuid.uuid4().hex}")
+
     def _commit(self, rows: DataFrame, batch: str, kept: list[str]) -> None:
         if self.holds(batch):
             return

@@ -10,11 +10,14 @@ from tagtide import schemas
 from tagtide.functions import numbers
 from tagtide.operators.posts import filter_questions, parse_tag_lists, tag_occurrences
 from tagtide.operators.stats import YEAR_TAG
-from tagtide.operators.updates import add_rows, as_versions, changed_ids, newest_updates
+from tagtide.operators.updates import add_rows, apply_updates, as_versions, changed_ids, newest_updates
 from tagtide.sources.tables import read_parquet
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.feeds import Feed, LiveTable, first_arrivals
 
+# After this many batches the log of accepted updates is reduced to each post's newest.
+MAX_LOG_FOLDERS = 32
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -39,7 +42,10 @@ def stream_live_tag_counts(spark: SparkSession, updates: Feed, posts_path: str,
             added = accepted.select("new.*", F.lit(1).alias("sign"))
             taken_back = accepted.select("old.*", F.lit(-1).alias("sign"))
             counts.merge(_signed_counts(added.unionByName(taken_back).where(~F.col("deleted"))), batch, add_counts)
-            versions.append(accepted.select("new.*"), batch)
+            if len(versions.current_folders()) < MAX_LOG_FOLDERS:
+                versions.append(accepted.select("new.*"), batch)
+            else:
+                versions.replace(apply_updates(versions.read(), accepted.select("new.*")).hint("rebalance"), batch)
         finally:
             accepted.unpersist()
 

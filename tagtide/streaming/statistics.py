@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tagtide import presets, schemas
 from tagtide.operators.cohorts import members
-from tagtide.operators.joins import join_yearly
+from tagtide.operators.joins import join_periods
 from tagtide.operators.lines import parse_event_lines
 from tagtide.operators.stats import YEAR_TAG, top_tags_per_year, yearly_tag_stats
 from tagtide.operators.updates import add_rows, replace_rows
@@ -64,7 +64,7 @@ def stream_cohort_shares(spark: SparkSession, events: Feed, cohorts_path: str, o
         counts.replace(add_rows(counts.read(), added, ["cohort", "year"]), batch)
         current = counts.read()
         totals = current.where(F.isnull("cohort")).select("year", F.col("count").alias("total_count"))
-        joined = join_yearly(current.where(F.isnotnull("cohort")).withColumnRenamed("count", "cohort_count"), totals)
+        joined = join_periods(current.where(F.isnotnull("cohort")).withColumnRenamed("count", "cohort_count"), totals)
         shares.replace(joined.withColumn("share", F.col("cohort_count") / F.col("total_count")), batch)
 
     return events.maintain(events.table(spark, schemas.TAG_EVENTS).select(*YEAR_TAG), output_path, shares, publish)

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import cleaning, lines, posts, stats
-from tagtide.operators.joins import join_aggregate, tiled_pairs
+from tagtide.operators.joins import join_aggregate, join_periods, tiled_pairs
+from tagtide.operators.medians import median_engagement
 from tagtide.operators.questions import MAX_NARROW_EVENTS, gather_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
 from tagtide.queries import cohorts as cohort_queries
 from tagtide.queries import trends as trend_queries
+from tagtide.queries.engagement import MEDIAN_ENGAGEMENT_SQL
 from tagtide.sources.tables import load_table
-from tests.support import assert_rows, frame, physical_plan, rows_of, settings
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, settings
 
 # With these, even tiny tables are shuffled into several partitions, as large ones would be.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -44,6 +46,14 @@ def test_top_rows_are_exact_for_small_and_large_k(spark, k):
     assert_rows(top_per_group(rows, ["hot"], [F.desc("id")], k), hot + others)
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(3, True), (2, False)])
+def test_yearly_figures_are_broadcast_only_while_they_are_few(spark, max_rows, is_broadcast):
+    rows = frame(spark, [(2020,), (2020,), (-5,), (2**31 - 1,)], "year int")
+    joined = join_periods(rows, rows.groupBy("year").count(), max_rows=max_rows)
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert_rows(joined, [(2020, 2), (2020, 2), (-5, 1), (2**31 - 1, 1)])
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     rows = spark.range(0, 60_000, numPartitions=12).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])
@@ -76,6 +86,13 @@ def test_wide_questions_are_split_off_alike_by_broadcast_and_by_shuffle(spark, a
     assert max(len(row[2]) for row in narrow) <= MAX_NARROW_EVENTS
 
 
+@pytest.mark.parametrize(("max_small_group", "max_broadcast"), [(40, 1000), (0, 0)])
+def test_medians_of_large_groups_are_exact_too(spark, awkward_dir, max_small_group, max_broadcast):
+    events = load_table(spark, awkward_dir, "tag_events")
+    result = median_engagement(events, max_small_group=max_small_group, max_broadcast=max_broadcast)
+    assert_matches_sql(result, MEDIAN_ENGAGEMENT_SQL, awkward_dir)
+
+
 def test_parsing_and_cleaning_never_shuffle_or_repeat_the_costly_parts(spark, data_dir):
     extraction = physical_plan(posts.emit_tag_events(load_table(spark, data_dir, "dump_lines")))
     parsing = physical_plan(lines.parse_event_lines(load_table(spark, data_dir, "tag_event_lines")))
@@ -94,7 +111,7 @@ def test_ranking_shrinks_the_data_before_both_of_its_shuffles(spark, data_dir):
     assert "post_id" not in plan
 
 
-def test_popularity_shuffles_only_year_totals_and_tag_filters_reach_the_scan(spark, data_dir):
+def test_popularity_shuffles_no_statistics_and_tag_filters_reach_the_scan(spark, data_dir):
     popularity = physical_plan(trend_queries.tag_popularity(spark, data_dir))
-    assert "BroadcastHashJoin" in popularity and popularity.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in popularity and "Exchange hashpartitioning" not in popularity
     assert "PushedFilters: [In(tag" in physical_plan(cohort_queries.react_share(spark, data_dir))

@@ -81,6 +81,16 @@ def test_an_older_change_in_a_later_feed_neither_overwrites_nor_revives(spark, t
     )
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_their_batches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema)
+    for number in range(3):
+        table.append(spark.range(number, number + 2), f"batch-{number}")
+    maintenance.compact_table(spark, str(tmp_path))
+    table.append(spark.range(9), "batch-0")
+    assert len(table.current_folders()) == 1
+    assert_rows(table.read(), [(0,), (1,), (1,), (2,), (2,), (3,)])
+
+
 def test_publishing_never_replaces_an_entry(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_text("note", "première")

@@ -41,6 +41,7 @@ def stop_at_the_next_commit(after_it: bool):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@mock.patch.object(changes, "MAX_LOG_FOLDERS", 1)
 def test_shuffled_pieces_with_stops_in_between_give_the_whole_result(spark, tmp_path, awkward_dir, job):
     table, static_tables, sql = JOBS[job]
     rows = table_rows(awkward_dir, table)
