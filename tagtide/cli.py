@@ -76,10 +76,12 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = int if parameter.annotation is int else str
+    option = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=kind)
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
     else:
-        option = "--" + parameter.name.replace("_", "-")
         command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
     if parameter.annotation is Feed:
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, help="default: %(default)s")

@@ -34,9 +34,3 @@ def with_null(texts: Column) -> Column:
 def integer_array(values: Sequence[int]) -> Column:
     """A literal array of 64-bit integers, sent to Spark as one expression however long it is."""
     return F.expr(f"CAST(array({', '.join(str(int(value)) for value in values)}) AS ARRAY<BIGINT>)")
-
-
-def rows_of(*rows: dict[str, Column]) -> Column:
-    """A generator that turns each input row into the given rows, which must have the same columns."""
-    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
-    return F.inline(F.array(*structs))

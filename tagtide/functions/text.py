@@ -79,14 +79,5 @@ def leading_time(date: Column) -> Column:
     return F.when(is_complete, F.substring(date, 1, 19).try_cast("timestamp_ntz"))
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value itself, as a one-row generator.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, so a costly
-    parse would run again for every condition on its result. Filters cannot pass a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def _has_angles(text: Column) -> Column:
     return text.contains("<") & text.contains(">")

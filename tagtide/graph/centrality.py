@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cooccurrence import TagUsage, both_directions, tag_usage
 from tagtide.operators.joins import join_aggregate, spread_by
 from tagtide.operators.questions import QUESTION
+from tagtide.operators.usage import TagUsage, both_directions, tag_usage
 from tagtide.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_TAGS = 1_000_000

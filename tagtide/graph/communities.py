@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.modularity import dense_groups
-from tagtide.operators.cooccurrence import PAIR, both_directions, tag_usage
 from tagtide.operators.joins import join_periods
 from tagtide.operators.ranking import top_per_group
+from tagtide.operators.usage import PAIR, both_directions, tag_usage
 from tagtide.sources.scratch import materialize
 
 # The part of a community that must come from, or go to, another one for that to count.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cooccurrence import PAIR, tag_usage
 from tagtide.operators.joins import join_aggregate
+from tagtide.operators.usage import PAIR, tag_usage
 from tagtide.sources.scratch import materialize_measured
 
 

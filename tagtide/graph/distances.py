@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cohorts import select_tags
-from tagtide.operators.cooccurrence import both_directions, tag_usage
 from tagtide.operators.questions import QUESTION
+from tagtide.operators.usage import both_directions, tag_usage
 from tagtide.sources.scratch import materialize, scratch_path
 from tagtide.sources.tables import store_parquet
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.models.neighbours import nearest_neighbours
-from tagtide.operators.cooccurrence import PAIR, both_directions, tag_usage
+from tagtide.operators.usage import PAIR, both_directions, tag_usage
 from tagtide.sources.scratch import materialize, materialize_measured
 
 DIMENSIONS = 32

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import arrays
-from tagtide.functions.text import evaluated_once
+from tagtide.functions.generators import evaluated_once
 from tagtide.operators.popularity import yearly_series
 from tagtide.sources.scratch import materialize_counted
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import presets, schemas
-from tagtide.functions import numbers, text
-from tagtide.functions.arrays import rows_of
+from tagtide.functions import numbers
+from tagtide.functions.generators import as_rows, evaluated_once
 from tagtide.operators.lines import split_stat_lines
 
 WHOLE_COLUMNS = {"year": "int", "count": "bigint", **dict.fromkeys(schemas.TOTALS, "bigint")}
@@ -25,7 +25,8 @@ def coerce_numeric(
     """Turn text columns into whole numbers of the given types and into doubles; the unreadable is null."""
     whole = {name: numbers.whole_number(F.col(name), data_type) for name, data_type in whole_columns.items()}
     others = [name for name in rows.columns if name not in whole]
-    typed = rows.select(*others, rows_of(whole)) if whole else rows
+    # As a generator of one row, the parsing isn't copied into the filters that follow.
+    typed = rows.select(*others, as_rows(whole)) if whole else rows
     reals = {name: numbers.real_number(F.col(name)) for name in real_columns}
     return typed.withColumns(reals).select(*rows.columns)
 
@@ -87,7 +88,7 @@ def rejected_stat_lines(
         .when(~F.col("year").between(year_min, year_max), "year_out_of_range")
         .when(F.col("count") < min_count, "low_count")
     )
-    judged = typed.select("line_no", text.evaluated_once(reason).alias("reason"), F.col("original").alias("line"))
+    judged = typed.select("line_no", evaluated_once(reason).alias("reason"), F.col("original").alias("line"))
     return judged.where(F.isnotnull("reason"))
 
 

@@ -1,91 +1,17 @@
-"""Which tags are used together: pairs, companions, larger sets and candidates for cohorts.
-
-A narrow question lists its few pairs itself. For wide questions that would be quadratic, so they rely on
-a pigeonhole argument instead: a pair that shares ``m`` questions shares one outside the ``m - 1`` widest.
-Those widest never list pairs; they are only asked whether they hold a pair that was found elsewhere.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+"""Which tags go together: frequent pairs, each tag's companions, and candidates for cohorts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide import presets
-from tagtide.functions.arrays import after, rows_of, with_null
+from tagtide.functions.arrays import with_null
 from tagtide.operators.cohorts import members
-from tagtide.operators.joins import join_periods, tiled_pairs
+from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, gather_questions
 from tagtide.operators.ranking import top_per_group
+from tagtide.operators.usage import PAIR, both_directions, tag_usage
 from tagtide.sources.scratch import materialize
 
-PAIR = ["tag_a", "tag_b"]
-
-
-@dataclass(frozen=True)
-class TagUsage:
-    """How often tags are used, alone and together, within each ``scope`` (a year, or everything).
-
-    ``tags`` holds every ``tag`` with its ``n_questions``, and ``totals`` the number of ``all_questions``.
-    ``narrow_pairs`` holds ``tag_a < tag_b`` with ``n_both``, counted over narrow questions only. ``wide``
-    holds the tags of the wide questions, if there are any.
-    """
-
-    scope: list[str]
-    tags: DataFrame
-    totals: DataFrame
-    narrow_pairs: DataFrame
-    wide: DataFrame | None
-
-    def pairs(self, complete_from: int = 2, wanted: DataFrame | None = None) -> DataFrame:
-        """Pairs with their exact ``n_both``, counted over all questions.
-
-        Every pair that shares a narrow question is there, as is every pair that shares at least
-        ``complete_from`` questions, and every ``wanted`` pair, which must share a wide one.
-        """
-        if self.wide is None:
-            return self.narrow_pairs
-        key = [*self.scope, *PAIR]
-        known = self.narrow_pairs.select(*key)
-        if wanted is not None:
-            known = known.unionByName(wanted)
-        in_wide = _wide_pairs(self.wide, self.scope, known, complete_from).select(*key, F.lit(1).alias("n_both"))
-        return materialize(self.narrow_pairs.unionByName(in_wide).groupBy(*key).agg(F.sum("n_both").alias("n_both")))
-
-    def with_tag_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_a`` and ``n_b``, the two tags' questions, and ``jaccard``, the overlap of those."""
-        for side in "ab":
-            counts = self.tags.withColumnsRenamed({"tag": f"tag_{side}", "n_questions": f"n_{side}"})
-            pairs = pairs.join(counts, [*self.scope, f"tag_{side}"])
-        return pairs.withColumn("jaccard", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))
-
-
-def tag_usage(events: DataFrame, yearly: bool = False) -> TagUsage:
-    """Count questions, tags and pairs of tags in one aggregation, per year or over all years."""
-    scope = ["year"] if yearly else []
-    questions = gather_questions(events)
-    used = _subsets(questions.narrow, PAIR, min_size=0).select(*scope, *PAIR)
-    if questions.wide is not None:
-        singles = questions.wide.select(*scope, F.col("tag").alias("tag_a"))
-        whole = questions.wide.select(*QUESTION).distinct().select(*scope, F.lit(None).alias("tag_a"))
-        used = used.unionByName(singles.unionByName(whole), allowMissingColumns=True)
-    counts = materialize(used.groupBy(*scope, *PAIR).count())
-    count, has_a, has_b = F.col("count"), F.isnotnull("tag_a"), F.isnotnull("tag_b")
-    return TagUsage(
-        scope,
-        tags=counts.where(has_a & ~has_b).select(*scope, F.col("tag_a").alias("tag"), count.alias("n_questions")),
-        totals=counts.where(~has_a).select(*scope, count.alias("all_questions")),
-        narrow_pairs=counts.where(has_b).select(*scope, *PAIR, count.alias("n_both")),
-        wide=None if questions.wide is None else questions.wide.select(*QUESTION, "tag"),
-    )
-
-
-def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Every pair twice, with each of its tags once as ``first`` and the other as ``second``."""
-    a, b = (F.col(name) for name in PAIR)
-    return pairs.select("*", rows_of({first: a, second: b}, {first: b, second: a})).drop(*PAIR)
-
 
 def tag_cooccurrence(events: DataFrame, min_shared: int = presets.MIN_COUNT) -> DataFrame:
     """Per year, the pairs that share at least ``min_shared`` questions, and their ``lift`` over chance."""
@@ -114,27 +40,6 @@ def related_tags(events: DataFrame, k: int = 5) -> DataFrame:
     return closest.select("tag", "rank", "related_tag", "n_both", "jaccard")
 
 
-def frequent_tag_sets(events: DataFrame, min_questions: int = presets.MIN_COUNT, max_size: int = 5) -> DataFrame:
-    """All sets of two to ``max_size`` tags that at least ``min_questions`` questions have in common.
-
-    Narrow questions list their subsets in one pass. Wide ones are added size by size, and only ever
-    extend sets that are frequent already.
-    """
-    questions = gather_questions(events)
-    places = [f"tag_{place}" for place in range(max_size)]
-    sets = (
-        _subsets(questions.narrow, places, min_size=2)
-        .groupBy(*places)
-        .agg(F.count("*").alias("n_questions"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-        .withColumn("tags", F.array_compact(F.array(*places)))
-        .drop(*places)
-    )
-    if questions.wide is not None:
-        sets = _add_wide_support(materialize(sets), questions.wide, min_questions, max_size)
-    frequent = sets.where(F.col("n_questions") >= min_questions)
-    return frequent.select("tags", F.size("tags").alias("size"), "n_questions", "first_year", "last_year")
-
-
 def cohort_candidates(
     events: DataFrame, cohorts: DataFrame, min_shared: int = presets.MIN_COUNT, min_affinity: float = 0.5
 ) -> DataFrame:
@@ -162,71 +67,3 @@ def cohort_candidates(
         .join(membership, ["cohort", "tag"], "left_anti")
     )
     return candidates.select("cohort", "tag", "n_questions", "n_with_cohort", "affinity")
-
-
-def _subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> DataFrame:
-    """A row per subset of each question's tags: ``places`` are filled in order, the unused ones null."""
-    rows = narrow.withColumnRenamed("tags", "rest")
-    for filled, place in enumerate(places):
-        may_stop = filled >= min_size
-        options = with_null(F.col("rest")) if may_stop else F.col("rest")
-        rows = rows.select("year", *places[:filled], "rest", F.posexplode(options).alias("index", place))
-        rows = rows.withColumn("rest", after(F.col("rest"), F.col("index")))
-    return rows.select("year", *places)
-
-
-def _wide_pairs(wide: DataFrame, scope: list[str], known: DataFrame, min_shared: int) -> DataFrame:
-    """A row per wide question and pair of its tags that is ``known`` or could share ``min_shared`` questions."""
-    group = [*scope, *(name for name in QUESTION if name not in scope)]
-    key = [*scope, *PAIR]
-    widths = wide.groupBy(*group).count()
-    widest = materialize(top_per_group(widths, scope, [F.desc("count"), *QUESTION], min_shared - 1).select(*group))
-    listed = tiled_pairs(wide.join(widest, group, "left_anti"), group, "tag").where(F.col("tag_a") < F.col("tag_b"))
-
-    # Each tag is in fewer than min_shared of the widest questions, which bounds these lists.
-    holders = materialize(
-        wide.join(widest, group, "left_semi")
-        .groupBy(*scope, "tag")
-        .agg(F.collect_list(F.struct(*QUESTION)).alias("questions"))
-    )
-    candidates = known.unionByName(listed.select(*key)).distinct()
-    for side in "ab":
-        renamed = holders.withColumnsRenamed({"tag": f"tag_{side}", "questions": f"questions_{side}"})
-        candidates = candidates.join(renamed, [*scope, f"tag_{side}"])
-    held = F.inline(F.array_intersect("questions_a", "questions_b"))
-    return listed.unionByName(candidates.select(*(name for name in key if name not in QUESTION), held))
-
-
-def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: int, max_size: int) -> DataFrame:
-    """The frequent sets over narrow and wide questions together.
-
-    A set is a prefix and a last pair of tags. The wide questions that support a frequent set offer its
-    last tag under its prefix, and the next larger sets are the pairs of those offers.
-    """
-    offers = wide.select(F.array().cast("array<string>").alias("prefix"), *QUESTION, "tag")
-    found = []
-    for size in range(2, max_size + 1):
-        narrow = narrow_sets.where(F.size("tags") == size)
-        known = narrow.select(
-            F.slice("tags", 1, size - 2).alias("prefix"),
-            F.get("tags", size - 2).alias("tag_a"),
-            F.get("tags", size - 1).alias("tag_b"),
-        )
-        pairs = _wide_pairs(materialize(offers), ["prefix"], known, min_questions)
-        support = materialize(pairs.select(*QUESTION, F.concat("prefix", F.array(*PAIR)).alias("tags")))
-        counted = support.selectExpr("tags", "1 AS n_questions", "year AS first_year", "year AS last_year")
-        frequent = materialize(
-            narrow.unionByName(counted)
-            .groupBy("tags")
-            .agg(
-                F.sum("n_questions").alias("n_questions"),
-                F.min("first_year").alias("first_year"),
-                F.max("last_year").alias("last_year"),
-            )
-            .where(F.col("n_questions") >= min_questions)
-        )
-        found.append(frequent)
-        offers = support.join(frequent, "tags", "left_semi").select(
-            F.slice("tags", 1, size - 1).alias("prefix"), *QUESTION, F.get("tags", size - 1).alias("tag")
-        )
-    return reduce(DataFrame.unionByName, found)

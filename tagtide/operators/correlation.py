@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import arrays
-from tagtide.functions.text import evaluated_once
+from tagtide.functions.generators import evaluated_once
 from tagtide.operators.cohorts import cohort_series, select_tags
 from tagtide.operators.joins import join_periods, tiled_pairs
 from tagtide.operators.ranking import first_rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions import numbers, text
+from tagtide.functions.generators import evaluated_once
 
 _EVENT_FIELDS = schemas.TAG_EVENTS.names
 _STAT_FIELDS = schemas.YEARLY_STATS.names
@@ -18,7 +19,7 @@ def judge_event_lines(lines: DataFrame) -> DataFrame:
     """
     split = _with_fields(lines, F.split(text.trimmed(F.col("line")), r"\s+"))
     field = _fields_by_name(_EVENT_FIELDS)
-    typed = split.withColumn("year", text.evaluated_once(numbers.integer(field["year"], "int"))).withColumns(
+    typed = split.withColumn("year", evaluated_once(numbers.integer(field["year"], "int"))).withColumns(
         {
             "tag": field["tag"],
             "post_id": numbers.integer(field["post_id"]),
@@ -62,7 +63,7 @@ def split_stat_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
-    return lines.withColumn("fields", text.evaluated_once(fields))
+    return lines.withColumn("fields", evaluated_once(fields))
 
 
 def _fields_by_name(names: list[str]) -> dict[str, Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.arrays import integer_array
+from tagtide.functions.generators import evaluated_once
 from tagtide.operators.joins import join_periods
 from tagtide.operators.posts import explode_tags, filter_questions, parse_tag_lists
 from tagtide.sources.scratch import materialize
@@ -75,7 +76,7 @@ def yearly_series(stats: DataFrame) -> YearlySeries:
         integer_array(list(totals.values())),
         lambda year, total: F.coalesce(F.try_element_at("counts", year) / total, F.lit(0.0)),
     )
-    rows = per_tag.select("tag", F.size("counts").alias("n_observed"), text.evaluated_once(series).alias("series"))
+    rows = per_tag.select("tag", F.size("counts").alias("n_observed"), evaluated_once(series).alias("series"))
     return YearlySeries(list(totals), rows)
 
 
@@ -93,7 +94,7 @@ def fold_other_tags(stats: DataFrame, tags: Sequence[str]) -> DataFrame:
 def monthly_tag_popularity(posts: DataFrame, trailing_months: int = 12) -> DataFrame:
     """Count and popularity per (month, tag) of raw posts, alone and over the trailing calendar months."""
     dated = filter_questions(posts).select(
-        text.evaluated_once(text.leading_month(F.col("creation_date"))).alias("month"), "tags_raw"
+        evaluated_once(text.leading_month(F.col("creation_date"))).alias("month"), "tags_raw"
     )
     month_no = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
     occurrences = explode_tags(parse_tag_lists(dated.where(F.isnotnull("month"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions import numbers, text
+from tagtide.functions.generators import evaluated_once
 
 QUESTION_TYPE = "1"
 
@@ -106,7 +107,7 @@ def emit_tag_events(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     posts = filter_questions(extract_post_fields(lines))
     for key in ("post_id", "creation_date"):
-        posts = posts.withColumn(key, text.evaluated_once(F.col(key)))
+        posts = posts.withColumn(key, evaluated_once(F.col(key)))
     posts = typed_questions(posts).withColumn("post_id", numbers.padded_integer(F.col("post_id")))
     return explode_tags(parse_tag_lists(posts)).select(*keep, *schemas.TAG_EVENTS.names)
 
@@ -122,7 +123,7 @@ def rejected_dump_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("tags") == 0, "no_tags")
     )
     posts = parse_tag_lists(derive_year(lines.withColumns(_attributes())))
-    judged = posts.select("line_no", text.evaluated_once(reason).alias("reason"), "line")
+    judged = posts.select("line_no", evaluated_once(reason).alias("reason"), "line")
     return judged.where(F.col("reason").isNotNull())
 
 

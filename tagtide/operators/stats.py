@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide import presets, schemas
 from tagtide.functions import numbers
-from tagtide.functions.arrays import rows_of
+from tagtide.functions.generators import as_rows
 from tagtide.operators.joins import join_periods
 from tagtide.operators.ranking import top_per_group, with_position
 
@@ -88,7 +88,7 @@ def beside_previous_year(rows: DataFrame, column: str) -> DataFrame:
     value, year = F.col(column), F.col("year")
     both = rows.select(
         "tag",
-        rows_of(
+        as_rows(
             {"year": year, column: value, previous: F.lit(None)},
             {"year": F.try_add(year, F.lit(1)), column: F.lit(None), previous: value},
         ),

@@ -6,6 +6,7 @@ Every job returns its result as stored, so using the result doesn't parse the in
 
 import json
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,7 @@ def extract_events(spark: SparkSession, dump_path: str, output_path: str) -> Dat
     so they go to ``quarantine`` as JSON instead. The result holds both.
     """
     events = materialize(emit_tag_events(text_files.read_lines(spark, dump_path)))
-    fits = text_files.fits_event_line(F.col("tag"))
-    text_files.write_tag_events(events.where(fits), f"{output_path}/events")
-    events.where(~fits).hint("rebalance").write.json(f"{output_path}/quarantine")
+    _write_event_files(events, output_path)
     return events
 
 
@@ -71,15 +70,23 @@ def clean_stats(
     return clean
 
 
-def rank_dump(spark: SparkSession, dump_path: str, output_path: str, k: int = presets.TOP_K) -> DataFrame:
+def rank_dump(
+    spark: SparkSession, dump_path: str, output_path: str, k: int = presets.TOP_K, export_text: bool = False
+) -> DataFrame:
     """Go from an XML dump to each year's top tags; run it again after a stop to finish the missing steps.
 
-    The steps are stored as the Parquet tables ``tag_events``, ``yearly_stats`` and ``top_tags``.
+    The steps are stored as the Parquet tables ``tag_events``, ``yearly_stats`` and ``top_tags``. With
+    ``export_text`` each is also written in its text format, to a folder of the same name plus ``_text``.
     """
     output = RestartableOutput(spark, output_path, dump=dump_path, k=k)
     events = output.table("tag_events", emit_tag_events(text_files.read_lines(spark, dump_path)))
     yearly = output.table("yearly_stats", stats.yearly_tag_stats(events))
-    return output.table("top_tags", stats.top_tags_per_year(yearly, k))
+    top = output.table("top_tags", stats.top_tags_per_year(yearly, k))
+    if export_text:
+        output.step("tag_events_text", partial(_write_event_files, events))
+        output.step("yearly_stats_text", partial(text_files.write_yearly_stats, yearly))
+        output.step("top_tags_text", partial(text_files.write_top_tags, top))
+    return top
 
 
 def summarize_dump(
@@ -100,5 +107,11 @@ def summarize_dump(
     )
     yearly = stats.yearly_tag_stats(emit_tag_events(text_files.read_lines(spark, dump_path)))
     clean = output.table("yearly_clean.parquet", cleaning.clean_typed_stats(yearly, year_min, year_max, min_count))
-    output.step("yearly_clean", lambda path: text_files.write_clean_stats(clean, path))
+    output.step("yearly_clean", partial(text_files.write_clean_stats, clean))
     return output.table("tag_summaries", tag_summary(popularity_points(clean)))
+
+
+def _write_event_files(events: DataFrame, path: str) -> None:
+    fits = text_files.fits_event_line(F.col("tag"))
+    text_files.write_tag_events(events.where(fits), f"{path}/events")
+    events.where(~fits).hint("rebalance").write.json(f"{path}/quarantine")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import presets
 from tagtide.graph import centrality, communities, components, distances
-from tagtide.operators import cooccurrence
+from tagtide.operators import cooccurrence, tag_sets
 from tagtide.queries import sql_parts as sql
 from tagtide.sources.tables import load_table
 
@@ -54,7 +54,7 @@ COHORT_CANDIDATES_SQL = f"""
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technology stacks: the sets of two to five tags that ten or more questions have in common."""
-    return cooccurrence.frequent_tag_sets(_events(spark, data_dir))
+    return tag_sets.frequent_tag_sets(_events(spark, data_dir))
 
 
 FREQUENT_TAG_SETS_SQL = f"""

@@ -134,6 +134,13 @@ def test_a_stopped_run_resumes_without_redoing_or_trusting_partial_steps(spark,
         chain.rank_dump(spark, dump, str(output), k=3)
 
 
+def test_the_whole_chain_exports_its_steps_as_text_on_request(spark, tmp_path, dump):
+    main(["rank-dump", dump, str(tmp_path), "--k", "2", "--export-text"])
+    assert len(written_lines(tmp_path / "tag_events_text" / "events")) == 7
+    assert len(written_lines(tmp_path / "yearly_stats_text")) == 6
+    assert written_lines(tmp_path / "top_tags_text") == ["\t".join(map(str, row)) for row in TOP]
+
+
 def test_summaries_divide_by_the_counts_that_cleaning_kept(spark, tmp_path, dump):
     summary = chain.summarize_dump(spark, dump, str(tmp_path / "out"), year_min=2021, min_count=2)
     assert_rows(summary, [("java", 2021, 2021, 1.0, 1.0, 0.0, 0.0, 2021, 1.0)])

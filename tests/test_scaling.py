@@ -12,8 +12,7 @@ from tagtide.operators.joins import join_aggregate, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
 from tagtide.operators.questions import MAX_NARROW_EVENTS, gather_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
-from tagtide.queries import cohorts as cohort_queries
-from tagtide.queries import trends as trend_queries
+from tagtide.queries import cohorts as cohort_queries, trends as trend_queries
 from tagtide.queries.engagement import MEDIAN_ENGAGEMENT_SQL
 from tagtide.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, settings
