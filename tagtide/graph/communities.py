@@ -54,6 +54,9 @@ def community_history(membership: DataFrame) -> DataFrame:
     ``previous_community`` is the community of the calendar year before whose tags make up most of it.
     ``change`` is ``new`` if there is none, ``merged`` if several make up a good part, ``split`` if a good
     part of the previous one went elsewhere, and otherwise ``grew``, ``shrank`` or ``stable``.
+
+    ``lineage``, such as ``2009/python``, follows a community through changes of its name. It passes from a
+    community to its biggest heir; every other community starts a lineage of its own.
     """
     sizes = membership.groupBy(*_COMMUNITY).agg(F.count("*").alias("community_size"), F.sum("n_questions").alias("use"))
     years = membership.groupBy("year").agg(F.sum("n_questions").alias("yearly_use"))
@@ -69,10 +72,27 @@ def community_history(membership: DataFrame) -> DataFrame:
         .when(growth < 1 / GROWTH_FACTOR, "shrank")
         .otherwise("stable")
     )
-    history = communities.join(_origins(membership, communities), _COMMUNITY, "left").withColumn("change", change)
-    return materialize(
-        history.select(*_COMMUNITY, "community_size", "community_share", "source.previous_community", "change")
+    explained = communities.join(_origins(membership, communities), _COMMUNITY, "left")
+    history = materialize(explained.select(*communities.columns, "source.*", change.alias("change")))
+    return history.join(_lineages(history), _COMMUNITY).select(
+        *_COMMUNITY, "lineage", "community_size", "community_share", "previous_community", "change"
+    )
+
+
+def _lineages(history: DataFrame) -> DataFrame:
+    """Trace every community back to its founder; each pass doubles the number of years that are looked back."""
+    heirs = top_per_group(history.dropna(subset="received"), _PREVIOUS, [F.desc("received"), "community"], 1)
+    own, parent = F.concat_ws("/", *_COMMUNITY), F.concat_ws("/", F.col("year") - 1, "previous_community")
+    parents = materialize(heirs.select(*_COMMUNITY, parent.alias("parent")))
+    traced = history.join(parents, _COMMUNITY, "left").select(
+        *_COMMUNITY, own.alias("own"), F.coalesce("parent", own).alias("lineage")
     )
+    longest_chain = parents.select("year").distinct().count()
+    for _ in range(max(longest_chain - 1, 0).bit_length()):
+        traced = materialize(traced)
+        ancestors = traced.select(F.col("own").alias("lineage"), F.col("lineage").alias("earlier"))
+        traced = traced.join(ancestors, "lineage").select(*_COMMUNITY, "own", F.col("earlier").alias("lineage"))
+    return traced.drop("own")
 
 
 def _origins(membership: DataFrame, communities: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cleaning of yearly statistics: typing, missing keys, the year range and the noise threshold.
 
-Every row is judged on its own, so cleaning needs no shuffle and repeated rows stay.
+Every row is checked on its own, so cleaning needs no shuffle and repeated rows stay.
 """
 
 from collections.abc import Mapping, Sequence
@@ -88,8 +88,8 @@ def rejected_stat_lines(
         .when(~F.col("year").between(year_min, year_max), "year_out_of_range")
         .when(F.col("count") < min_count, "low_count")
     )
-    judged = typed.select("line_no", evaluated_once(reason).alias("reason"), F.col("original").alias("line"))
-    return judged.where(F.isnotnull("reason"))
+    classified = typed.select("line_no", evaluated_once(reason).alias("reason"), F.col("original").alias("line"))
+    return classified.where(F.isnotnull("reason"))
 
 
 def clean_report(clean: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def cohort_overtakes(stats: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The years in which a member's count passed that of a rival which had been present and not behind.
 
     Two members can only swap places if the spans between their old and new counts overlap. So members
-    meet only within the size bands that their span touches, and a pair is judged in the lowest it shares.
+    meet only within the size bands that their span touches, and a pair is compared in the lowest it shares.
     """
     membership = members(cohorts)
     steps = beside_previous_year(stats.join(membership, "tag", "left_semi"), "count")

@@ -11,7 +11,7 @@ _EVENT_FIELDS = schemas.TAG_EVENTS.names
 _STAT_FIELDS = schemas.YEARLY_STATS.names
 
 
-def judge_event_lines(lines: DataFrame) -> DataFrame:
+def classify_event_lines(lines: DataFrame) -> DataFrame:
     """Add the typed event columns to every line, and a ``reason`` that is null unless it is malformed.
 
     Fields are separated by runs of white space and extra ones are ignored. Tags stay as written. An
@@ -32,12 +32,12 @@ def judge_event_lines(lines: DataFrame) -> DataFrame:
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """The well-formed event lines, with ``line`` replaced by the typed event columns."""
-    return judge_event_lines(lines).where(F.isnull("reason")).drop("line", "reason")
+    return classify_event_lines(lines).where(F.isnull("reason")).drop("line", "reason")
 
 
 def rejected_event_lines(lines: DataFrame) -> DataFrame:
     """The malformed event lines, each with its ``reason``."""
-    return judge_event_lines(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    return classify_event_lines(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
 
 
 def parse_stat_lines(lines: DataFrame) -> DataFrame:

@@ -123,8 +123,8 @@ def rejected_dump_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("tags") == 0, "no_tags")
     )
     posts = parse_tag_lists(derive_year(lines.withColumns(_attributes())))
-    judged = posts.select("line_no", evaluated_once(reason).alias("reason"), "line")
-    return judged.where(F.col("reason").isNotNull())
+    classified = posts.select("line_no", evaluated_once(reason).alias("reason"), "line")
+    return classified.where(F.col("reason").isNotNull())
 
 
 def _attributes() -> dict[str, Column]:

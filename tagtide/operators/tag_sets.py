@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.operators.questions import QUESTION, gather_questions
-from tagtide.operators.usage import PAIR, narrow_subsets, wide_pairs
+from tagtide.operators.usage import PAIR, narrow_subsets, split_wide
 from tagtide.sources.scratch import materialize
 
 
@@ -42,13 +42,7 @@ def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: in
     found = []
     for size in range(2, max_size + 1):
         narrow = narrow_sets.where(F.size("tags") == size)
-        known = narrow.select(
-            F.slice("tags", 1, size - 2).alias("prefix"),
-            F.get("tags", size - 2).alias("tag_a"),
-            F.get("tags", size - 1).alias("tag_b"),
-        )
-        pairs = wide_pairs(materialize(offers), ["prefix"], known, min_questions)
-        support = materialize(pairs.select(*QUESTION, F.concat("prefix", F.array(*PAIR)).alias("tags")))
+        support = _wide_support(materialize(offers), narrow, size, min_questions)
         counted = support.selectExpr("tags", "1 AS n_questions", "year AS first_year", "year AS last_year")
         frequent = materialize(
             narrow.unionByName(counted)
@@ -65,3 +59,12 @@ def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: in
             F.slice("tags", 1, size - 1).alias("prefix"), *QUESTION, F.get("tags", size - 1).alias("tag")
         )
     return reduce(DataFrame.unionByName, found)
+
+
+def _wide_support(offers: DataFrame, narrow: DataFrame, size: int, min_questions: int) -> DataFrame:
+    """A row per wide question and set ``tags`` of that size which it supports, if the set could be frequent."""
+    wide = split_wide(offers, ["prefix"], min_questions)
+    known = narrow.select(F.slice("tags", 1, size - 2), F.get("tags", size - 2), F.get("tags", size - 1))
+    candidates = wide.listed.select("prefix", *PAIR).union(known).distinct()
+    pairs = wide.listed.unionByName(wide.look_up(candidates).select("prefix", *PAIR, F.inline("held_by")))
+    return materialize(pairs.select(*QUESTION, F.concat("prefix", F.array(*PAIR)).alias("tags")))

@@ -44,12 +44,12 @@ class TagUsage:
         """
         if self.wide is None:
             return self.narrow_pairs
-        key = [*self.scope, *PAIR]
-        known = self.narrow_pairs.select(*key)
+        wide = split_wide(self.wide, self.scope, complete_from)
+        found = self.narrow_pairs.union(wide.listed.select(*self.scope, *PAIR, F.lit(1)))
         if wanted is not None:
-            known = known.unionByName(wanted)
-        in_wide = wide_pairs(self.wide, self.scope, known, complete_from).select(*key, F.lit(1).alias("n_both"))
-        return materialize(self.narrow_pairs.unionByName(in_wide).groupBy(*key).agg(F.sum("n_both").alias("n_both")))
+            found = found.union(wanted.select(*self.scope, *PAIR, F.lit(0)))
+        counted = wide.look_up(found.groupBy(*self.scope, *PAIR).agg(F.sum("n_both").alias("n_both")))
+        return materialize(counted.select(*self.scope, *PAIR, (F.col("n_both") + F.size("held_by")).alias("n_both")))
 
     def with_tag_counts(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_a`` and ``n_b``, the two tags' questions, and ``jaccard``, the overlap of those."""
@@ -97,23 +97,36 @@ def narrow_subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> D
     return rows.select("year", *places)
 
 
-def wide_pairs(wide: DataFrame, scope: list[str], known: DataFrame, min_shared: int) -> DataFrame:
-    """A row per wide question and pair of its tags that is ``known`` or could share ``min_shared`` questions."""
-    group = [*scope, *(name for name in QUESTION if name not in scope)]
-    key = [*scope, *PAIR]
-    widths = wide.groupBy(*group).count()
-    widest = materialize(top_per_group(widths, scope, [F.desc("count"), *QUESTION], min_shared - 1).select(*group))
-    listed = tiled_pairs(wide.join(widest, group, "left_anti"), group, "tag").where(F.col("tag_a") < F.col("tag_b"))
+@dataclass(frozen=True)
+class WidePairs:
+    """The pairs of the wide questions, within each ``scope``.
+
+    ``listed`` has a row per question and pair, for all questions but the widest. Those are kept as ``holders``:
+    per ``tag``, the few of them that it stands on.
+    """
 
-    # Each tag is in fewer than min_shared of the widest questions, which bounds these lists.
-    holders = materialize(
-        wide.join(widest, group, "left_semi")
-        .groupBy(*scope, "tag")
-        .agg(F.collect_list(F.struct(*QUESTION)).alias("questions"))
+    scope: list[str]
+    listed: DataFrame
+    holders: DataFrame
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add ``held_by``, the list of the widest questions that have both tags of a pair."""
+        for side in "ab":
+            renamed = self.holders.withColumnsRenamed({"tag": f"tag_{side}", "questions": f"questions_{side}"})
+            pairs = pairs.join(renamed, [*self.scope, f"tag_{side}"], "left")
+        held_by = F.coalesce(F.array_intersect("questions_a", "questions_b"), F.array())
+        return pairs.withColumn("held_by", held_by).drop("questions_a", "questions_b")
+
+
+def split_wide(wide: DataFrame, scope: list[str], min_shared: int) -> WidePairs:
+    """Set the ``min_shared - 1`` widest questions of each scope aside, and list the pairs of the others."""
+    question = [*scope, *(name for name in QUESTION if name not in scope)]
+    widths = wide.groupBy(*question).count()
+    widest = materialize(top_per_group(widths, scope, [F.desc("count"), *QUESTION], min_shared - 1).select(*question))
+    pairs = tiled_pairs(wide.join(widest, question, "left_anti"), question, "tag")
+    set_aside = wide.join(widest, question, "left_semi").groupBy(*scope, "tag")
+    return WidePairs(
+        scope,
+        listed=pairs.where(F.col("tag_a") < F.col("tag_b")),
+        holders=materialize(set_aside.agg(F.collect_list(F.struct(*QUESTION)).alias("questions"))),
     )
-    candidates = known.unionByName(listed.select(*key)).distinct()
-    for side in "ab":
-        renamed = holders.withColumnsRenamed({"tag": f"tag_{side}", "questions": f"questions_{side}"})
-        candidates = candidates.join(renamed, [*scope, f"tag_{side}"])
-    held = F.inline(F.array_intersect("questions_a", "questions_b"))
-    return listed.unionByName(candidates.select(*(name for name in key if name not in QUESTION), held))

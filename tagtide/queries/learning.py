@@ -1,4 +1,4 @@
-"""Queries that learn from the data. Their results are judged by their accuracy, not against SQL."""
+"""Queries that learn from the data. Their results are tested for accuracy, not against SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -39,8 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The columns ``line_no`` and ``line``. Text files are numbered from 1, in the order of their names.
 
-    Numbering shuffles no line. It fetches one count per file split, a list as long as the one that
-    Spark holds anyway to schedule the scan.
+    Numbering needs no sort. It fetches one count per file split, a list as long as the one that Spark
+    holds anyway to schedule the scan.
     """
     if is_parquet(path):
         return read_parquet(spark, path, schemas.LINES)

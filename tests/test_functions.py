@@ -87,7 +87,7 @@ def test_integers_are_signed_ascii_digits_within_64_bits(spark):
     assert evaluate(spark, numbers.padded_integer, [*expected, "\0 5\n"]) == {**expected, "\0 5\n": 5}
 
 
-def test_whole_numbers_are_judged_on_their_digits(spark):
+def test_whole_numbers_are_decided_on_their_digits(spark):
     whole = {"12.0": 12, " 1e2 ": 100, "150e-1": 15, "-.5e1": -5, "0e999999999999": 0, f"{LARGEST}.000": LARGEST}
     others = ["10.5", "1." + "0" * 40 + "1", "1e-999999999", "1e999999999", f"{LARGEST + 1}.0", "NaN", ".", "1d"]
     assert evaluate(spark, numbers.whole_number, [*whole, *others]) == whole | dict.fromkeys(others)

@@ -8,7 +8,7 @@ import numpy as np
 
 from tagtide import presets
 from tagtide.graph.centrality import tag_centrality
-from tagtide.graph.communities import tag_communities, yearly_communities
+from tagtide.graph.communities import community_history, tag_communities, yearly_communities
 from tagtide.graph.components import connected_components
 from tagtide.graph.distances import hops_from
 from tagtide.operators import cooccurrence
@@ -112,6 +112,18 @@ def test_planted_communities_are_found_and_followed(spark):
     }
 
 
+def test_a_lineage_outlives_every_member_and_ends_at_a_missing_year(spark):
+    years = [*range(2010, 2016), 2017]
+    drifting = [(year, f"t{year + step}", 10, f"t{year}") for year in years for step in range(3)]
+    offshoot = [(2011, "t2010", 5, "t2010"), (2012, "t2010", 5, "t2010")]
+    membership = frame(spark, drifting + offshoot, "year int, tag string, n_questions bigint, community string")
+    assert_rows(
+        community_history(membership).select("year", "community", "lineage"),
+        [(year, f"t{year}", "2010/t2010") for year in years[:-1]]
+        + [(2017, "t2017", "2017/t2017"), (2011, "t2010", "2011/t2010"), (2012, "t2010", "2011/t2010")],
+    )
+
+
 def test_communities_of_the_sample_data_are_dense_and_cover_every_tag(spark, data_dir):
     events = table_rows(data_dir, "tag_events")
     found = rows_of(yearly_communities(load_table(spark, data_dir, "tag_events")), "year", "tag", "community")
