@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.numbers import checked_sum
 from tagtide.operators.joins import join_aggregate, spread_by
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import TagUsage, both_directions, tag_usage
@@ -111,20 +112,21 @@ def _chebyshev_relaxations(length: int, damping: float) -> list[float]:
 def _linked_tags(usage: TagUsage) -> DataFrame:
     """The tags with their degree, their strength and the number ``n_wide`` of their wide questions.
 
-    A wide question of n tags adds n - 1 to the strength of each, with no need to list its pairs. The degree
-    falls short of the strength only through pairs that share several questions, and those are known.
+    A wide question of n tags adds n - 1 to the strength of each, with no need to list its pairs.
     """
-    strength = F.sum("n_both")
-    links = both_directions(usage.narrow_pairs, "tag", "neighbour")
-    if usage.wide is None:
-        degree, n_wide = F.count("*"), F.lit(0)
+    pairs, twins = usage.pairs_and_twins()
+    parts = both_directions(usage.narrow_pairs, "tag", "neighbour").selectExpr("tag", "n_both AS strength")
+    if twins is None:
+        parts = parts.selectExpr("*", "1 AS degree", "0 AS n_wide")
     else:
-        widths = usage.wide.groupBy(*QUESTION).agg((F.count("*") - 1).alias("n_both"))
-        repeats = both_directions(usage.pairs(), "tag", "neighbour").selectExpr("tag", "n_both - 1 AS repeats")
-        for extra in (join_aggregate(usage.wide, widths, QUESTION), repeats):
-            links = links.unionByName(extra, allowMissingColumns=True)
-        degree, n_wide = strength - F.coalesce(F.sum("repeats"), F.lit(0)), F.count("post_id")
-    tags = links.groupBy("tag").agg(degree.alias("degree"), strength.alias("strength"), n_wide.alias("n_wide"))
+        widths = usage.wide.groupBy(*QUESTION).agg((F.count("*") - 1).alias("strength"))
+        for more in (
+            join_aggregate(usage.wide, widths, QUESTION).selectExpr("tag", "strength", "1 AS n_wide"),
+            both_directions(pairs.where("n_giants = 0"), "tag", "neighbour").selectExpr("tag", "1 AS degree"),
+            twins.degrees(),
+        ):
+            parts = parts.unionByName(more, allowMissingColumns=True)
+    tags = parts.groupBy("tag").agg(*(checked_sum(name).alias(name) for name in ("degree", "strength", "n_wide")))
     return tags.where(F.col("strength") > 0)
 
 

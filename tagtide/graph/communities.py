@@ -39,7 +39,7 @@ def yearly_communities(events: DataFrame) -> DataFrame:
     links is a community of its own.
     """
     usage = tag_usage(events, yearly=True)
-    pairs = usage.pairs().withColumns({name: F.xxhash64("year", name) for name in PAIR})
+    pairs = usage.pairs(complete_from=2).withColumns({name: F.xxhash64("year", name) for name in PAIR})
     groups = dense_groups(both_directions(pairs, "node", "other").withColumnRenamed("n_both", "weight"))
     tags = usage.tags.withColumn("node", F.xxhash64("year", "tag")).join(groups, "node", "left")
     placed = materialize(tags.withColumn("group", F.coalesce("group", "node")))

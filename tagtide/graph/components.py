@@ -15,8 +15,12 @@ def tag_ecosystems(events: DataFrame, min_shared: int = 2, min_overlap: float =
     ``min_overlap`` of the questions that have either. A tag without links is an ecosystem of its own.
     """
     usage = tag_usage(events)
-    pairs = usage.with_tag_counts(usage.pairs(min_shared).where(F.col("n_both") >= min_shared))
-    stars = connected_components(pairs.where(F.col("jaccard") >= min_overlap))
+    pairs, twins = usage.pairs_and_twins()
+    overlaps = usage.with_tag_counts(pairs.where(F.col("n_both") >= min_shared))
+    links = overlaps.where(F.col("jaccard") >= min_overlap).select(*PAIR)
+    if twins is not None:
+        links = links.union(twins.connecting_pairs(min_shared, min_overlap))
+    stars = connected_components(links)
     followers = stars.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("ecosystem"))
     sizes = followers.groupBy("ecosystem").agg((F.count("*") + 1).alias("ecosystem_size"))
     leaders = sizes.withColumn("tag", F.col("ecosystem"))

@@ -33,7 +33,7 @@ def tag_embeddings(events: DataFrame, dimensions: int = DIMENSIONS, min_years_la
     is wide, doesn't count as company.
     """
     usage = tag_usage(events, yearly=True)
-    pairs = materialize(usage.pairs().groupBy(*PAIR).agg(F.sum("n_both").alias("n_both")))
+    pairs = materialize(usage.pairs(complete_from=2).groupBy(*PAIR).agg(F.sum("n_both").alias("n_both")))
     questions = F.sum("n_questions")
     mean_year = F.sum(F.col("n_questions") * F.col("year").cast("double")) / questions
     use = usage.tags.groupBy("tag").agg(questions.alias("n_questions"), mean_year.alias("mean_year"))

@@ -10,7 +10,6 @@ from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, gather_questions
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.usage import PAIR, both_directions, tag_usage
-from tagtide.sources.scratch import materialize
 
 
 def tag_cooccurrence(events: DataFrame, min_shared: int = presets.MIN_COUNT) -> DataFrame:
@@ -22,20 +21,13 @@ def tag_cooccurrence(events: DataFrame, min_shared: int = presets.MIN_COUNT) ->
 
 
 def related_tags(events: DataFrame, k: int = 5) -> DataFrame:
-    """Each tag's ``k`` closest companions, by the Jaccard overlap of their questions.
-
-    Among tags that share just one wide question with a tag, the rarest overlap most. So only a wide
-    question's ``k + 1`` rarest tags can rank on the strength of that question alone.
-    """
+    """Each tag's ``k`` closest companions, by the Jaccard overlap of their questions."""
     usage = tag_usage(events)
-    wanted = None
-    if usage.wide is not None:
-        rarest = top_per_group(usage.wide.join(usage.tags, "tag"), QUESTION, ["n_questions", "tag"], k + 1)
-        offers = usage.wide.join(materialize(rarest.select(*QUESTION, F.col("tag").alias("rare"))), QUESTION)
-        wanted = offers.where(F.col("tag") != F.col("rare")).select(
-            F.least("tag", "rare").alias("tag_a"), F.greatest("tag", "rare").alias("tag_b")
-        )
-    companions = both_directions(usage.with_tag_counts(usage.pairs(wanted=wanted)), "tag", "related_tag")
+    pairs, twins = usage.pairs_and_twins()
+    if twins is not None:
+        both = pairs.drop("n_giants").unionByName(twins.closest_pairs(k))
+        pairs = both.groupBy(*PAIR).agg(F.max("n_both").alias("n_both"))
+    companions = both_directions(usage.with_tag_counts(pairs), "tag", "related_tag")
     closest = top_per_group(companions, ["tag"], [F.desc("jaccard"), F.desc("n_both"), "related_tag"], k)
     return closest.select("tag", "rank", "related_tag", "n_both", "jaccard")
 

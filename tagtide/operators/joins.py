@@ -62,11 +62,11 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str, block_size:
         .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     )
+    tile = [*group, "_block_a", "_block_b"]
 
     def side(suffix: str, block_a: str, block_b: str) -> DataFrame:
         values = (F.col(name).alias(name + suffix) for name in rows.columns if name not in group)
-        return placed.select(*group, F.col(block_a).alias("_block_a"), F.col(block_b).alias("_block_b"), *values)
+        corner = F.col(block_a).alias("_block_a"), F.col(block_b).alias("_block_b")
+        return spread_by(placed.select(*group, *corner, *values), tile)
 
-    tile = [*group, "_block_a", "_block_b"]
-    pairs = spread_by(side("_a", "_own", "_other"), tile).join(side("_b", "_other", "_own"), tile)
-    return pairs.drop("_block_a", "_block_b")
+    return side("_a", "_own", "_other").join(side("_b", "_other", "_own"), tile).drop("_block_a", "_block_b")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.operators.questions import QUESTION, gather_questions
-from tagtide.operators.usage import PAIR, narrow_subsets, split_wide
+from tagtide.operators.usage import PAIR, narrow_subsets
+from tagtide.operators.wide_pairs import WidePairs
 from tagtide.sources.scratch import materialize
 
 
@@ -62,9 +63,13 @@ def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: in
 
 
 def _wide_support(offers: DataFrame, narrow: DataFrame, size: int, min_questions: int) -> DataFrame:
-    """A row per wide question and set ``tags`` of that size which it supports, if the set could be frequent."""
-    wide = split_wide(offers, ["prefix"], min_questions)
+    """A row per wide question and set ``tags`` of that size which it supports, if the set could be frequent.
+
+    A frequent set needs more questions than the giants that are set aside, so some other question lists it.
+    """
+    wide = WidePairs(offers, ["prefix"], n_giants=min_questions - 1)
     known = narrow.select(F.slice("tags", 1, size - 2), F.get("tags", size - 2), F.get("tags", size - 1))
     candidates = wide.listed.select("prefix", *PAIR).union(known).distinct()
-    pairs = wide.listed.unionByName(wide.look_up(candidates).select("prefix", *PAIR, F.inline("held_by")))
+    held = wide.look_up(candidates).join(wide.giants, "prefix").where("(shared_bits & bit) != 0")
+    pairs = wide.listed.unionByName(held.drop("shared_bits", "bit"))
     return materialize(pairs.select(*QUESTION, F.concat("prefix", F.array(*PAIR)).alias("tags")))

@@ -1,8 +1,6 @@
 """Counts of how often tags are used alone and in pairs, the basis of all co-occurrence and network analyses.
 
-A narrow question lists its few pairs itself. For wide questions that would be quadratic, so they rely on
-a pigeonhole argument instead: a pair that shares ``m`` questions shares one outside the ``m - 1`` widest.
-Those widest never list pairs; they are only asked whether they hold a pair that was found elsewhere.
+A narrow question lists its few pairs itself. For wide ones see :mod:`~tagtide.operators.wide_pairs`.
 """
 
 from collections.abc import Sequence
@@ -13,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import after, with_null
 from tagtide.functions.generators import as_rows
-from tagtide.operators.joins import tiled_pairs
 from tagtide.operators.questions import QUESTION, gather_questions
-from tagtide.operators.ranking import top_per_group
+from tagtide.operators.twins import Twins, jaccard
+from tagtide.operators.wide_pairs import MAX_GIANTS, WidePairs
 from tagtide.sources.scratch import materialize
 
 PAIR = ["tag_a", "tag_b"]
@@ -36,27 +34,38 @@ class TagUsage:
     narrow_pairs: DataFrame
     wide: DataFrame | None
 
-    def pairs(self, complete_from: int = 2, wanted: DataFrame | None = None) -> DataFrame:
-        """Pairs with their exact ``n_both``, counted over all questions.
+    def pairs(self, complete_from: int) -> DataFrame:
+        """Pairs with their exact ``n_both``: all that share a narrow question, or ``complete_from`` of any kind.
 
-        Every pair that shares a narrow question is there, as is every pair that shares at least
-        ``complete_from`` questions, and every ``wanted`` pair, which must share a wide one.
+        Fewer giants than that are set aside, so such a pair also meets on a question that lists it.
         """
         if self.wide is None:
             return self.narrow_pairs
-        wide = split_wide(self.wide, self.scope, complete_from)
-        found = self.narrow_pairs.union(wide.listed.select(*self.scope, *PAIR, F.lit(1)))
-        if wanted is not None:
-            found = found.union(wanted.select(*self.scope, *PAIR, F.lit(0)))
-        counted = wide.look_up(found.groupBy(*self.scope, *PAIR).agg(F.sum("n_both").alias("n_both")))
-        return materialize(counted.select(*self.scope, *PAIR, (F.col("n_both") + F.size("held_by")).alias("n_both")))
+        return self._count_pairs(WidePairs(self.wide, self.scope, complete_from - 1)).drop("n_giants")
+
+    def pairs_and_twins(self) -> tuple[DataFrame, Twins | None]:
+        """All pairs of a count over all years: those that meet outside the giants, and twins that stand for the rest.
+
+        The listed pairs have their exact ``n_both``, of which ``n_giants`` are giants.
+        """
+        if self.wide is None:
+            return self.narrow_pairs.withColumn("n_giants", F.lit(0)), None
+        wide = WidePairs(self.wide, self.scope, MAX_GIANTS)
+        return self._count_pairs(wide), Twins(wide.signatures.join(self.tags, "tag"))
 
     def with_tag_counts(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_a`` and ``n_b``, the two tags' questions, and ``jaccard``, the overlap of those."""
         for side in "ab":
             counts = self.tags.withColumnsRenamed({"tag": f"tag_{side}", "n_questions": f"n_{side}"})
             pairs = pairs.join(counts, [*self.scope, f"tag_{side}"])
-        return pairs.withColumn("jaccard", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))
+        return pairs.withColumn("jaccard", jaccard("n_a", "n_b"))
+
+    def _count_pairs(self, wide: WidePairs) -> DataFrame:
+        key = [*self.scope, *PAIR]
+        found = self.narrow_pairs.union(wide.listed.select(*key, F.lit(1)))
+        counted = wide.look_up(found.groupBy(*key).agg(F.sum("n_both").alias("n_both")))
+        giants = F.bit_count("shared_bits")
+        return materialize(counted.select(*key, (F.col("n_both") + giants).alias("n_both"), giants.alias("n_giants")))
 
 
 def tag_usage(events: DataFrame, yearly: bool = False) -> TagUsage:
@@ -95,38 +104,3 @@ def narrow_subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> D
         rows = rows.select("year", *places[:filled], "rest", F.posexplode(options).alias("index", place))
         rows = rows.withColumn("rest", after(F.col("rest"), F.col("index")))
     return rows.select("year", *places)
-
-
-@dataclass(frozen=True)
-class WidePairs:
-    """The pairs of the wide questions, within each ``scope``.
-
-    ``listed`` has a row per question and pair, for all questions but the widest. Those are kept as ``holders``:
-    per ``tag``, the few of them that it stands on.
-    """
-
-    scope: list[str]
-    listed: DataFrame
-    holders: DataFrame
-
-    def look_up(self, pairs: DataFrame) -> DataFrame:
-        """Add ``held_by``, the list of the widest questions that have both tags of a pair."""
-        for side in "ab":
-            renamed = self.holders.withColumnsRenamed({"tag": f"tag_{side}", "questions": f"questions_{side}"})
-            pairs = pairs.join(renamed, [*self.scope, f"tag_{side}"], "left")
-        held_by = F.coalesce(F.array_intersect("questions_a", "questions_b"), F.array())
-        return pairs.withColumn("held_by", held_by).drop("questions_a", "questions_b")
-
-
-def split_wide(wide: DataFrame, scope: list[str], min_shared: int) -> WidePairs:
-    """Set the ``min_shared - 1`` widest questions of each scope aside, and list the pairs of the others."""
-    question = [*scope, *(name for name in QUESTION if name not in scope)]
-    widths = wide.groupBy(*question).count()
-    widest = materialize(top_per_group(widths, scope, [F.desc("count"), *QUESTION], min_shared - 1).select(*question))
-    pairs = tiled_pairs(wide.join(widest, question, "left_anti"), question, "tag")
-    set_aside = wide.join(widest, question, "left_semi").groupBy(*scope, "tag")
-    return WidePairs(
-        scope,
-        listed=pairs.where(F.col("tag_a") < F.col("tag_b")),
-        holders=materialize(set_aside.agg(F.collect_list(F.struct(*QUESTION)).alias("questions"))),
-    )

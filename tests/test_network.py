@@ -3,17 +3,30 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from unittest import mock
 
 import numpy as np
+import pytest
 
-from tagtide import presets
+from tagtide import presets, schemas
+from tagtide.catalog import all_queries
 from tagtide.graph.centrality import tag_centrality
 from tagtide.graph.communities import community_history, tag_communities, yearly_communities
 from tagtide.graph.components import connected_components
 from tagtide.graph.distances import hops_from
-from tagtide.operators import cooccurrence
+from tagtide.operators import cooccurrence, wide_pairs
+from tagtide.operators.twins import Twins
 from tagtide.sources.tables import load_table
-from tests.support import assert_rows, event_rows, events_frame, frame, rows_of, table_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    event_rows,
+    events_frame,
+    frame,
+    rows_of,
+    table_rows,
+    write_rows,
+)
 
 
 def link_weights(events) -> Counter:
@@ -79,6 +92,45 @@ def test_a_question_with_twenty_thousand_tags_counts_without_its_pairs_being_lis
     )
 
 
+@pytest.fixture(scope="module")
+def placeholder_dir(tmp_path_factory):
+    """Made-up events in which the id 0 collects tags in each of nine years, beside some ordinary questions."""
+    rng = random.Random(13)
+    tags = [f"tag-{number}" for number in range(160)]
+    rows = [(tag, year, 0, 1, 1, 10) for tag in tags for year in rng.sample(range(2010, 2019), rng.randint(1, 4))]
+    rows += event_rows([tag] for tag in tags for _ in range(rng.choice([0, 12, 20, 20, 30, 30, 45])))
+    rows += event_rows((rng.sample(tags[:40], 3) for _ in range(60)), first_id=100_000)
+    folder = tmp_path_factory.mktemp("placeholder")
+    write_rows(folder / "tag_events.parquet", rows, schemas.TAG_EVENTS)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["related_tags", "tag_ecosystems"])
+@mock.patch.object(wide_pairs, "MAX_GIANTS", 5)
+def test_twins_stand_exactly_for_the_pairs_of_giants(spark, placeholder_dir, name):
+    query = all_queries()[name]
+    assert_matches_sql(query.run(spark, placeholder_dir), query.sql, placeholder_dir)
+
+
+def test_twins_give_the_degrees_and_components_that_all_pairs_would(spark):
+    rng = random.Random(17)
+    tags = {f"t{number}": (rng.randint(4, 9), set(rng.sample(range(13), rng.randint(1, 3)))) for number in range(300)}
+    rows = [(tag, n, sum(1 << giant for giant in giants)) for tag, (n, giants) in tags.items()]
+    twins = Twins(frame(spark, rows, "tag string, n_questions bigint, signature bigint"))
+    shared = {(a, b): len(tags[a][1] & tags[b][1]) for a, b in permutations(tags, 2)}
+    assert_rows(twins.degrees(), Counter(a for (a, _), n in shared.items() if n).items())
+
+    def components(links):
+        groups = {tag: frozenset([tag]) for tag in tags}
+        for a, b in links:
+            groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
+        return set(groups.values())
+
+    strong = [(a, b) for (a, b), n in shared.items() if n >= 2 and n / (tags[a][0] + tags[b][0] - n) >= 0.25]
+    assert sum(len(group) > 2 for group in components(strong)) > 1
+    assert components(rows_of(twins.connecting_pairs(2, 0.25))) == components(strong)
+
+
 def topic_questions(rng, topics: dict[str, int]) -> list[list[str]]:
     """A topic is named by its letters, and each letter stands for six tags. The first tag leads the topic."""
     questions = []

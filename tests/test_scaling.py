@@ -66,7 +66,9 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     assert len({task for key, count, task, _ in placed if key == 0 and count == 20_000}) > 1
 
 
-def test_tiles_hold_every_pair_once_and_spread_a_large_group(spark):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_tiles_hold_every_pair_once_and_spread_a_large_group(spark, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = frame(spark, [*(("large", member) for member in range(60)), ("small", 0)], "team string, member int")
     pairs = rows_of(tiled_pairs(rows, ["team"], "member", block_size=6).withColumn("task", F.spark_partition_id()))
     assert_rows([pair[:3] for pair in pairs], [("small", 0, 0), *product(["large"], range(60), range(60))])
