@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import join_by_frequency
 from tagtide.operators.questions import QUESTION, tagged_questions
 from tagtide.sources.scratch import materialize, materialize_measured
 
@@ -23,19 +24,18 @@ def score_unanswered(events: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     """
     learned, unanswered = F.col("year") < first_scored_year, F.col("unanswered")
     tagged = materialize(tagged_questions(events).withColumn("unanswered", F.col("answers") == 0))
-    records, overall = materialize_measured(
-        tagged.where(learned).groupBy("tag").agg(F.count("*").alias("asked"), F.count_if(unanswered).alias("missed")),
-        rate=F.sum("missed") / F.sum("asked"),
+    per_tag = tagged.groupBy("tag").agg(
+        F.count("*").alias("uses"), F.count_if(learned).alias("asked"), F.count_if(learned & unanswered).alias("missed")
     )
-    rate = overall["rate"]
+    records, (rate,) = materialize_measured(per_tag, rate=F.try_divide(F.sum("missed"), F.sum("asked")))
     if rate in (None, 0, 1):
         scored = tagged.where(~learned).select(*QUESTION, unanswered).distinct()
         return scored.withColumn("probability", F.lit(0.5 if rate is None else rate))
 
-    asked = F.coalesce("asked", F.lit(0)) - learned.cast("int")
-    missed = F.coalesce("missed", F.lit(0)) - (learned & unanswered).cast("int")
+    asked = F.col("asked") - learned.cast("int")
+    missed = F.col("missed") - (learned & unanswered).cast("int")
     questions = materialize(
-        tagged.join(records, "tag", "left")
+        join_by_frequency(tagged, records, "tag", "uses")
         .groupBy(*QUESTION, unanswered, "n_tags", "score", "views")
         .agg(F.avg((missed - rate * asked) / (asked + _PRIOR_QUESTIONS)).alias("tag_effect"))
     )

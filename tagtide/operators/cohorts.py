@@ -1,8 +1,7 @@
 """Shares, ratios and contests of cohorts, which are named lists of tags. Tags always match exactly.
 
 Operators for one list take it as an argument and need no join. Operators for many take a
-``(cohort, place, tag)`` table. That table gets no broadcast hint: Spark broadcasts it while its size
-allows, and shuffles beyond that.
+``(cohort, place, tag)`` table, which is broadcast only while its size allows.
 """
 
 from collections.abc import Sequence
@@ -15,6 +14,9 @@ from tagtide.operators.popularity import year_totals
 from tagtide.operators.stats import beside_previous_year, distinct_tags
 from tagtide.sources.tables import cohort_table
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 _BANDS_PER_DOUBLING = 2
 
 
@@ -23,6 +25,16 @@ def members(cohorts: DataFrame) -> DataFrame:
     return cohorts.select("cohort", "tag").distinct()
 
 
+def join_members(events: DataFrame, cohorts: DataFrame, how: str = "inner") -> DataFrame:
+    """Each event once per ``cohort`` that lists its tag.
+
+    Events are too many to shuffle on a guess, so the cohort table is measured first and broadcast if it fits.
+    """
+    row_bytes = F.octet_length("cohort") + F.octet_length("tag") + _ROW_OVERHEAD_BYTES
+    fits = (cohorts.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return events.join(F.broadcast(members(cohorts)) if fits else members(cohorts), "tag", how)
+
+
 def select_tags(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
     """The rows of the given tags."""
     return rows.where(_is_one_of(tags))

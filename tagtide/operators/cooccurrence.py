@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.functions.arrays import with_null
-from tagtide.operators.cohorts import members
+from tagtide.operators.cohorts import join_members, members
 from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, gather_questions
 from tagtide.operators.ranking import top_per_group
@@ -39,7 +39,7 @@ def cohort_candidates(
     membership, questions = members(cohorts), gather_questions(events)
     # Each tag of a question is counted once per cohort that the question reaches, and once under a null cohort.
     meetings = (
-        questions.narrow_events.join(membership, "tag", "left")
+        join_members(questions.narrow_events, cohorts, "left")
         .groupBy(*QUESTION)
         .agg(F.collect_set("tag").alias("tags"), F.collect_set("cohort").alias("cohorts"))
         .select("tags", F.explode(with_null(F.col("cohorts"))).alias("cohort"))

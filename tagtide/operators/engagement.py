@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.functions import numbers
 from tagtide.functions.arrays import with_null
-from tagtide.operators.cohorts import members
+from tagtide.operators.cohorts import join_members
 from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, figures, identified, tagged_questions
 from tagtide.operators.ranking import top_per_group
@@ -119,8 +119,7 @@ def _questions_by_cohort(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     A question gathers only cohort names, so its row stays small however many events and tags it has.
     """
     questions = (
-        identified(events)
-        .join(members(cohorts), "tag", "left")
+        join_members(identified(events), cohorts, "left")
         .groupBy(*QUESTION)
         .agg(F.collect_set("cohort").alias("cohorts"), *figures())
     )

@@ -41,6 +41,20 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: Sequence[str], ho
     return rows.join(aggregate.hint("rebalance"), list(key), how)
 
 
+def join_by_frequency(
+    rows: DataFrame, lookup: DataFrame, key: str, frequency: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner join to a stored table of a few numbers per key, one of which tells how frequent the key is.
+
+    The ``max_rows`` most frequent keys are broadcast. Only the rows of the others are shuffled, and none of
+    those keys can be hot.
+    """
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), key)
+    frequent = F.broadcast(materialize(lookup.orderBy(F.desc(frequency), key).limit(max_rows)))
+    return rows.join(frequent, key).unionByName(rows.join(frequent, key, "left_anti").join(lookup, key))
+
+
 def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by a key into a fixed number of tasks, which Spark won't merge for being small in bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

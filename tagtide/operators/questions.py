@@ -39,7 +39,8 @@ class Questions:
     @property
     def narrow(self) -> DataFrame:
         """A row per narrow question, with its figures and its sorted ``tags``."""
-        return self.narrow_events.groupBy(*QUESTION).agg(F.sort_array(F.collect_set("tag")).alias("tags"), *figures())
+        tags = F.sort_array(F.collect_set("tag")).alias("tags")
+        return self.narrow_events.groupBy(*QUESTION).agg(tags, *figures())
 
 
 def identified(events: DataFrame) -> DataFrame:

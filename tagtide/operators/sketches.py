@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cohorts import members
+from tagtide.operators.cohorts import join_members
 from tagtide.operators.joins import tiled_pairs
 from tagtide.operators.questions import QUESTION, identified
 
@@ -61,8 +61,7 @@ def approx_heavy_tags(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 def approx_cohort_overlap(events: DataFrame, cohorts: DataFrame) -> DataFrame:
     """For every two cohorts, the estimated questions in either and in both, from one theta sketch each."""
     sketches = (
-        identified(events)
-        .join(members(cohorts), "tag")
+        join_members(identified(events), cohorts)
         .groupBy("cohort")
         .agg(F.theta_sketch_agg(F.xxhash64(*QUESTION), SKETCH_BITS).alias("sketch"))
     )

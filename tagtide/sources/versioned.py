@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tagtide.sources.folders import Folder
 from tagtide.sources.tables import literal_table, write_parquet
 
+logger = logging.getLogger(__name__)
+
 _NOTES = "_batches"
 _ANY_NOTE = "*@*.json"
 
@@ -98,6 +101,7 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, batch: str, kept: list[str]) -> None:
         if self.holds(batch):
+            logger.info("%s holds the batch %s already, so it is not applied again", self._data.path, batch)
             return
         latest = self._latest_note()
         number = int(latest.partition("@")[0]) + 1 if latest else 1

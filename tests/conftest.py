@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_data
+from tests.support import settings
 
 # The tests run thousands of tiny jobs, so compiling quickly matters more than running quickly.
 _QUICK_START = {
@@ -36,6 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def few_tasks(spark: SparkSession) -> Iterator[None]:
+    """For tests of hundreds of stages, whose time goes into starting tasks."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -28,6 +28,8 @@ from tests.support import (
     write_rows,
 )
 
+pytestmark = pytest.mark.usefixtures("few_tasks")
+
 
 def link_weights(events) -> Counter:
     questions = defaultdict(set)

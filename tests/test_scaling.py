@@ -7,14 +7,14 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.operators import cleaning, lines, posts, stats
-from tagtide.operators.joins import join_aggregate, join_periods, tiled_pairs
+from tagtide.operators import cleaning, cohorts, lines, posts, stats
+from tagtide.operators.joins import join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
 from tagtide.operators.questions import MAX_NARROW_EVENTS, gather_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
 from tagtide.queries import cohorts as cohort_queries, trends as trend_queries
 from tagtide.queries.engagement import MEDIAN_ENGAGEMENT_SQL
-from tagtide.sources.tables import load_table
+from tagtide.sources.tables import cohort_table, load_table
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, settings
 
 # With these, even tiny tables are shuffled into several partitions, as large ones would be.
@@ -53,6 +53,22 @@ def test_yearly_figures_are_broadcast_only_while_they_are_few(spark, max_rows, i
     assert_rows(joined, [(2020, 2), (2020, 2), (-5, 1), (2**31 - 1, 1)])
 
 
+def test_frequent_keys_are_broadcast_and_only_the_others_shuffled(spark):
+    rows = frame(spark, [(tag,) for tag in "aaaabbcd"], "tag string")
+    joined = join_by_frequency(rows, rows.groupBy("tag").count(), "tag", "count", max_rows=1)
+    assert "BroadcastHashJoin" in physical_plan(joined)
+    assert_rows(joined, [("a", 4)] * 4 + [("b", 2)] * 2 + [("c", 1), ("d", 1)])
+
+
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (100, False)])
+def test_cohorts_are_broadcast_only_while_they_are_small(spark, monkeypatch, max_bytes, is_broadcast):
+    monkeypatch.setattr(cohorts, "MAX_BROADCAST_BYTES", max_bytes)
+    events = frame(spark, [("a",), ("b",)], "tag string")
+    joined = cohorts.join_members(events, cohort_table(spark, {"first": ["a", "a"], "second": ["a"]}))
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert_rows(joined, [("a", "first"), ("a", "second")])
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     rows = spark.range(0, 60_000, numPartitions=12).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])

@@ -16,6 +16,8 @@ from tagtide.streaming import changes, events, statistics
 from tagtide.streaming.feeds import Feed
 from tests.support import assert_matches_sql, assert_rows, event_rows, table_rows, write_lines, write_rows
 
+pytestmark = pytest.mark.usefixtures("few_tasks")
+
 # Per job: the table that arrives, the tables that stand still, and the SQL of the final result.
 JOBS = {
     events.stream_tag_events: ("dump_lines", [], streams.STREAM_DUMP_TO_TAG_EVENTS_SQL),
