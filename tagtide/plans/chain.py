@@ -78,7 +78,7 @@ def rank_dump(
     The steps are stored as the Parquet tables ``tag_events``, ``yearly_stats`` and ``top_tags``. With
     ``export_text`` each is also written in its text format, to a folder of the same name plus ``_text``.
     """
-    output = RestartableOutput(spark, output_path, dump=dump_path, k=k)
+    output = RestartableOutput(spark, output_path, dump_path, k=k)
     events = output.table("tag_events", emit_tag_events(text_files.read_lines(spark, dump_path)))
     yearly = output.table("yearly_stats", stats.yearly_tag_stats(events))
     top = output.table("top_tags", stats.top_tags_per_year(yearly, k))
@@ -102,9 +102,7 @@ def summarize_dump(
     The clean statistics are stored as ``yearly_clean.parquet`` and as headed tab-separated files in
     ``yearly_clean``, and the summaries as the Parquet table ``tag_summaries``.
     """
-    output = RestartableOutput(
-        spark, output_path, dump=dump_path, year_min=year_min, year_max=year_max, min_count=min_count
-    )
+    output = RestartableOutput(spark, output_path, dump_path, year_min=year_min, year_max=year_max, min_count=min_count)
     yearly = stats.yearly_tag_stats(emit_tag_events(text_files.read_lines(spark, dump_path)))
     clean = output.table("yearly_clean.parquet", cleaning.clean_typed_stats(yearly, year_min, year_max, min_count))
     output.step("yearly_clean", partial(text_files.write_clean_stats, clean))

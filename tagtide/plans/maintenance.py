@@ -14,24 +14,31 @@ from tagtide import presets, schemas
 from tagtide.operators import updates
 from tagtide.operators.cleaning import clean_typed_stats
 from tagtide.operators.stats import yearly_tag_stats
+from tagtide.sources.folders import file_stamps
 from tagtide.sources.tables import read_parquet
 from tagtide.sources.versioned import VersionedTable
 
 MERGED_STATS = StructType([*schemas.YEARLY_STATS, StructField("action", StringType())])
 
 
-def add_events(
-    spark: SparkSession, stats_path: str, events_path: str, store_path: str, batch: str | None = None
-) -> DataFrame:
-    """Add a batch of typed events to stored yearly statistics, exactly once and without rereading history.
+def add_events(spark: SparkSession, stats_path: str, events_path: str, store_path: str) -> DataFrame:
+    """Add typed events to stored yearly statistics, exactly once and without rereading history.
 
-    The batch is named after its path unless ``batch`` is given. In the stored table, ``action`` tells
-    what the latest batch did to each row.
+    Events are known by their files. Those that the store holds already are skipped, however the path is spelled,
+    so a folder can be offered again whenever it has grown. A file that has changed since it was added is an error.
+    In the stored table, ``action`` tells what the latest batch did to each row.
     """
     store = VersionedTable(spark, store_path, MERGED_STATS)
-    current = store.read() if store.exists() else read_parquet(spark, stats_path, schemas.YEARLY_STATS)
-    events = read_parquet(spark, events_path, schemas.TAG_EVENTS)
-    store.replace(updates.add_events_to_stats(current, events), batch or events_path.rstrip("/"))
+    held = {file: stamp for files in store.sources() for file, stamp in files.items()}
+    offered = file_stamps(spark, events_path)
+    if changed := [file for file, stamp in offered.items() if held.get(file, stamp) != stamp]:
+        raise ValueError(f"{changed[0]} has changed since it was added to {store_path}")
+    new = {file: stamp for file, stamp in offered.items() if file not in held}
+    if new or not store.exists():
+        current = store.read() if store.exists() else read_parquet(spark, stats_path, schemas.YEARLY_STATS)
+        events = spark.read.schema(schemas.TAG_EVENTS).parquet(events_path)
+        merged = updates.add_events_to_stats(current, events.where(F.col("_metadata.file_path").isin(list(new))))
+        store.replace(merged, f"events-{uuid.uuid4().hex}", sources=new)
     return store.read()
 
 

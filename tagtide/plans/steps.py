@@ -1,12 +1,13 @@
 """An output folder that a job fills step by step, and can take up again after a stop."""
 
+import hashlib
 import json
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.sources.folders import Folder
+from tagtide.sources.folders import Folder, file_stamps
 from tagtide.sources.tables import read_parquet, write_parquet
 
 _SETTINGS_FILE = "_settings.json"
@@ -15,17 +16,19 @@ _SETTINGS_FILE = "_settings.json"
 class RestartableOutput:
     """Gives each step a subfolder that appears only once it is complete, and skips the steps that have one.
 
-    The job's settings are kept in the folder, so that a run with other settings cannot mistake these
-    outputs for its own. Like a streaming checkpoint, the folder needs storage with atomic renames.
+    The job's settings and a digest of its input files are kept in the folder, so that a run with other settings,
+    or on a replaced input, cannot mistake these outputs for its own. Like a streaming checkpoint, the folder
+    needs storage with atomic renames.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **settings: Any):
+    def __init__(self, spark: SparkSession, path: str, input_path: str, **settings: Any):
         self._folder = Folder(spark, path)
-        wanted = json.dumps(settings, sort_keys=True)
+        files = hashlib.sha256(json.dumps(file_stamps(spark, input_path)).encode()).hexdigest()
+        wanted = json.dumps({"input_files": files, **settings}, sort_keys=True)
         if not self._folder.has(_SETTINGS_FILE):
             self._folder.write_text(_SETTINGS_FILE, wanted)
         elif (found := self._folder.read_text(_SETTINGS_FILE)) != wanted:
-            raise ValueError(f"{path} holds a run with other settings: {found}")
+            raise ValueError(f"{path} holds a run with other settings or other input files: {found}")
 
     def step(self, name: str, write: Callable[[str], None]) -> str:
         """Run ``write`` for the step's subfolder unless the step is finished, and return that subfolder."""

@@ -8,6 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and the time of last change of every data file that a path names, by its full address.
+
+    Unlike the text of a path, this is the same for every way to spell it and changes with the content.
+    """
+    files = spark.read.format("binaryFile").load(path).select("_metadata.*")
+    stamps = files.selectExpr("file_path", "array(file_size, unix_millis(file_modification_time))")
+    return dict(sorted(stamps.collect()))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 

@@ -54,9 +54,14 @@ class VersionedTable:
         """Whether the named batch has been applied."""
         return self._notes.last_name(f"*@{_digest(batch)}.json") is not None
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first batch."""
-        paths = [self._data / folder for folder in self.current_folders()]
+    def sources(self) -> list[dict]:
+        """What each batch so far has noted about where its rows came from."""
+        return [json.loads(self._notes.read_text(note)).get("sources") or {} for note in self._notes.names(_ANY_NOTE)]
+
+    def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
+        """The current rows, or only those of the given partitions; none before the first batch."""
+        folders = self.current_folders() if partitions is None else self._folders_of(partitions)
+        paths = [self._data / folder for folder in folders]
         if not paths:
             return literal_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
@@ -71,14 +76,13 @@ class VersionedTable:
         """Add the rows."""
         self._commit(rows, batch, kept=self.current_folders())
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
+    def replace(self, rows: DataFrame, batch: str, sources: dict | None = None) -> None:
         """Make the rows the table's whole content."""
-        self._commit(rows, batch, kept=[])
+        self._commit(rows, batch, kept=[], sources=sources)
 
     def replace_partitions(self, rows: DataFrame, batch: str, partitions: Iterable[int | str]) -> None:
         """Put the rows in the place of the given partitions. A partition without new rows ends up empty."""
-        replaced = tuple(f"/{self._partition_by}={value}" for value in partitions)
-        self._commit(rows, batch, kept=[name for name in self.current_folders() if not name.endswith(replaced)])
+        self._commit(rows, batch, kept=sorted(set(self.current_folders()) - set(self._folders_of(partitions))))
 
     def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that the changes fall into, as ``combine(stored rows, changes)``."""
@@ -89,17 +93,24 @@ class VersionedTable:
             return
         changes.persist()
         try:
-            partitions = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
-            stored = self.read().where(F.col(self._partition_by).isin(partitions))
-            self.replace_partitions(combine(stored, changes), batch, partitions)
+            partitions = self.partitions_of(changes)
+            self.replace_partitions(combine(self.read(partitions), changes), batch, partitions)
         finally:
             changes.unpersist()
 
+    def partitions_of(self, rows: DataFrame) -> list[int | str]:
+        """The partitions that the rows fall into."""
+        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
+
     def compact(self) -> None:
         """Rewrite the current rows into one version of well-sized files, as is worthwhile after many appends."""
         self.replace(self.read().hint("rebalance"), f"compact-{uuid.uuid4().hex}")
 
-    def _commit(self, rows: DataFrame, batch: str, kept: list[str]) -> None:
+    def _folders_of(self, partitions: Iterable[int | str]) -> list[str]:
+        wanted = {f"{self._partition_by}={value}" for value in partitions}
+        return [folder for folder in self.current_folders() if folder.rpartition("/")[2] in wanted]
+
+    def _commit(self, rows: DataFrame, batch: str, kept: list[str], sources: dict | None = None) -> None:
         if self.holds(batch):
             logger.info("%s holds the batch %s already, so it is not applied again", self._data.path, batch)
             return
@@ -118,6 +129,7 @@ class VersionedTable:
             "schema": self._schema.jsonValue(),
             "partition_by": self._partition_by,
             "folders": kept + added,
+            "sources": sources,
         }
         self._notes.write_text(f"{number:010d}@{_digest(batch)}.json", json.dumps(note))
 

@@ -54,6 +54,22 @@ def test_a_batch_is_added_once_even_after_a_stop_or_a_later_batch(spark, tmp_pat
     assert Path(stats_path).read_bytes() == original
 
 
+def test_events_are_known_by_their_files_and_not_by_the_text_of_their_path(spark, tmp_path, stats_path):
+    inbox = tmp_path / "in box"
+
+    def added(path):
+        merged = maintenance.add_events(spark, stats_path, path, str(tmp_path / "store"))
+        return merged.where("tag = 'new'").first()["count"]
+
+    first = events_file(inbox / "first 100%.parquet", ["new"], 2024)
+    assert [added(path) for path in (str(inbox), f"file://{inbox}/", f"{inbox}/../in box/*", first)] == [1] * 4
+    events_file(inbox / "second.parquet", ["new"] * 2, 2024)
+    assert added(str(inbox)) == added(str(inbox)) == 3
+    events_file(inbox / "second.parquet", ["new", "other"], 2024)
+    with pytest.raises(ValueError, match="has changed"):
+        added(str(inbox))
+
+
 def test_rebuilding_a_year_leaves_the_files_of_other_years_alone(spark, tmp_path, stats_path):
     store = tmp_path / "store"
     events = events_file(tmp_path / "events.parquet", ["a"] * 11 + ["rare"] * 9 + ["null"] * 12, 2024)
