@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.functions import numbers
 from tagtide.operators import lines as line_operators
 from tagtide.operators.posts import post_rows
+from tagtide.sources.quoted_files import is_marked_quoted, read_quoted_fields, unquoted, write_quoted
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import is_parquet, literal_table, read_parquet
 
-_HEADED_TSV = {
-    "sep": "\t",
-    "header": True,
-    "quote": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# What stands in a tab-separated file for the characters that would end a field or a line.
+# What stands in an unquoted tab-separated file for the characters that would end a field or a line.
 _FIELD_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
@@ -80,16 +73,38 @@ def read_yearly_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_yearly_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The nine columns of statistics files as text, for cleaning."""
-    return line_operators.split_stat_lines(read_lines(spark, path))
+    """The nine columns of statistics files as text, for cleaning.
+
+    Quotes are ordinary characters, except in a folder of clean statistics, which can so be cleaned again.
+    """
+    if not is_marked_quoted(spark, path):
+        return line_operators.split_stat_lines(read_lines(spark, path))
+    fields = read_quoted_fields(spark, path, schemas.YEARLY_STATS.names)
+    return fields.select(*(unquoted(F.col(name)).alias(name) for name in fields.columns))
 
 
 def read_clean_stats(spark: SparkSession, path: str) -> DataFrame:
     """Clean statistics from headed tab-separated files, or from a table if the path ends in ``.parquet``."""
     if is_parquet(path):
         return read_parquet(spark, path, schemas.YEARLY_STATS)
-    clean = spark.read.csv(path, schemas.YEARLY_STATS, mode="FAILFAST", enforceSchema=False, **_HEADED_TSV)
-    return clean.fillna("", ["tag"])
+    return read_quoted_stats(spark, path).drop("tag_field")
+
+
+def read_quoted_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Clean statistics from headed, quoted files of any tool, and in ``tag_field`` each tag as it was written.
+
+    A tag is never trimmed or null. An empty number is null, and one that is no number fails the job.
+    """
+
+    def typed(name: str) -> Column:
+        text, data_type = unquoted(F.col(name)), schemas.YEARLY_STATS[name].dataType.simpleString()
+        if data_type == "string":
+            return text
+        value = text.try_cast(data_type) if data_type == "double" else numbers.whole_number(text, data_type)
+        return F.when(text != "", F.coalesce(value, F.raise_error(F.concat(F.lit(f"{name} is no number: "), text))))
+
+    fields = read_quoted_fields(spark, path, schemas.YEARLY_STATS.names)
+    return fields.select(*(typed(name).alias(name) for name in fields.columns), F.col("tag").alias("tag_field"))
 
 
 def fits_event_line(tag: Column) -> Column:
@@ -129,8 +144,12 @@ def write_top_tags(top: DataFrame, path: str) -> None:
 
 
 def write_clean_stats(clean: DataFrame, path: str) -> None:
-    """Write clean statistics as tab-separated files with a header, nulls as empty fields."""
-    clean.select(*schemas.YEARLY_STATS.names).withColumn("tag", _tag_field()).write.csv(path, **_HEADED_TSV)
+    """Write clean statistics as tab-separated files with a header, quoting the tags that need it.
+
+    Nulls, and averages that are NaN or infinite, are empty fields.
+    """
+    finite = {name: F.when(F.abs(name) < float("inf"), F.col(name)) for name in schemas.AVERAGES}
+    write_quoted(clean.select(*schemas.YEARLY_STATS.names).withColumns(finite), path)
 
 
 def _tab_separated(*fields: Column) -> Column:

@@ -104,7 +104,7 @@ def test_cleaning_keeps_sound_rows_and_is_idempotent(spark, tmp_path, caplog):
     assert written_lines(tmp_path / "once") == [
         "\t".join(schemas.YEARLY_STATS.names),
         "2008\ta\t10\t1\t2\t3\t0.5\t0.25\t10.0",
-        '2024\t "b" \t12\t\t2\t3\t0.5\t0.25\t10.0',
+        '2024\t" ""b"" "\t12\t\t2\t3\t0.5\t0.25\t10.0',
     ]
     assert_rows(text_files.read_clean_stats(spark, str(tmp_path / "once")), expected)
     assert_rows(chain.clean_stats(spark, str(tmp_path / "once"), str(tmp_path / "twice")), expected)
@@ -134,6 +134,15 @@ def test_a_stopped_run_resumes_without_redoing_or_trusting_partial_steps(spark,
         chain.rank_dump(spark, dump, str(output), k=3)
 
 
+@pytest.mark.parametrize("job", [chain.rank_dump, chain.summarize_dump])
+def test_a_rerun_knows_its_dump_under_any_name_and_refuses_a_replaced_one(spark, tmp_path, dump, job):
+    first = rows_of(job(spark, dump, str(tmp_path / "out")))
+    assert_rows(job(spark, f"file://{dump}", str(tmp_path / "out")), first)
+    write_lines(tmp_path / "dump.xml", DUMP[:4])
+    with pytest.raises(ValueError, match="other input files"):
+        job(spark, dump, str(tmp_path / "out"))
+
+
 def test_the_whole_chain_exports_its_steps_as_text_on_request(spark, tmp_path, dump):
     main(["rank-dump", dump, str(tmp_path), "--k", "2", "--export-text"])
     assert len(written_lines(tmp_path / "tag_events_text" / "events")) == 7
