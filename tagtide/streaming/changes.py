@@ -8,15 +8,19 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.functions import numbers
+from tagtide.functions.generators import as_rows
 from tagtide.operators.posts import filter_questions, parse_tag_lists, tag_occurrences
 from tagtide.operators.stats import YEAR_TAG
 from tagtide.operators.updates import add_rows, apply_updates, as_versions, changed_ids, newest_updates
+from tagtide.sources.folders import Folder
 from tagtide.sources.tables import read_parquet
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.feeds import Feed, LiveTable, first_arrivals
 
-# After this many batches the log of accepted updates is reduced to each post's newest.
-MAX_LOG_FOLDERS = 32
+# Posts are stored in buckets of about this size. Neighbouring ids share one, since recent posts change most.
+POSTS_PER_BUCKET = 1 << 18
+MIN_BUCKETS = 16
+_NEIGHBOUR_BITS = 10
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -24,11 +28,15 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 def stream_live_tag_counts(spark: SparkSession, updates: Feed, posts_path: str, output_path: str) -> LiveTable:
     """Keep ``tag_counts`` right while posts are edited and deleted, starting from the stored posts.
 
-    An update counts only if it is newer than the post's current version, which is looked up in those posts
-    and in ``versions``, the log of accepted updates. It then takes back what that version had added.
+    The first run copies the posts into ``versions``, a table in buckets by id that holds each post's current
+    version. A batch reads and rewrites only the buckets of its own posts, so its cost doesn't follow the size of the
+    table. An update counts only if it is newer than that version, and then takes back what the version had added.
     """
     posts = read_parquet(spark, posts_path, schemas.POSTS)
-    versions = VersionedTable(spark, f"{output_path}/versions", schemas.POST_UPDATES)
+    bucket = F.pmod(F.xxhash64(F.shiftright("post_id", _NEIGHBOUR_BITS)), F.lit(_n_buckets(posts, output_path)))
+    originals = as_versions(posts).withColumn("bucket", bucket.cast("int"))
+    versions = VersionedTable(spark, f"{output_path}/versions", originals.schema, partition_by="bucket")
+    versions.replace(originals, "initial")
     initial = _signed_counts(posts.withColumn("sign", F.lit(1)))
     counts = VersionedTable(spark, f"{output_path}/tag_counts", initial.schema, partition_by="year")
     counts.replace(initial, "initial")
@@ -37,17 +45,14 @@ def stream_live_tag_counts(spark: SparkSession, updates: Feed, posts_path: str,
         return add_rows(stored, changes, YEAR_TAG).where(F.col("count") != 0)
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        accepted = _accepted_updates(arrived, as_versions(posts).unionByName(versions.read())).persist()
+        newest = newest_updates(arrived).withColumn("bucket", bucket.cast("int")).persist()
         try:
-            added = accepted.select("new.*", F.lit(1).alias("sign"))
-            taken_back = accepted.select("old.*", F.lit(-1).alias("sign"))
-            counts.merge(_signed_counts(added.unionByName(taken_back).where(~F.col("deleted"))), batch, add_counts)
-            if len(versions.current_folders()) < MAX_LOG_FOLDERS:
-                versions.append(accepted.select("new.*"), batch)
-            else:
-                versions.replace(apply_updates(versions.read(), accepted.select("new.*")).hint("rebalance"), batch)
+            buckets = versions.partitions_of(newest)
+            stored = versions.read(buckets)
+            counts.merge(_signed_counts(_replacements(newest, stored)), batch, add_counts)
+            versions.replace_partitions(apply_updates(stored, newest), batch, buckets)
         finally:
-            accepted.unpersist()
+            newest.unpersist()
 
     live = updates.maintain(updates.table(spark, schemas.POST_UPDATES), output_path, versions, apply)
     return LiveTable(live.query, counts.read)
@@ -63,7 +68,8 @@ def stream_weekly_tag_activity(spark: SparkSession, updates: Feed, output_path:
     table = VersionedTable(spark, f"{output_path}/tag_activity", schema, partition_by="month")
 
     def apply(edits: DataFrame, batch: str) -> None:
-        daily = edits.select("day", F.explode("tags").alias("tag")).groupBy("day", "tag").count()
+        tag = F.explode(F.array_distinct("tags")).alias("tag")
+        daily = parse_tag_lists(edits).select("day", tag).groupBy("day", "tag").count()
         windows = daily.withColumn("first_day", F.explode(F.sequence(F.col("day") - (days - 1), "day")))
         start = F.date_from_unix_date("first_day")
         added = windows.select(
@@ -77,18 +83,29 @@ def stream_weekly_tag_activity(spark: SparkSession, updates: Feed, output_path:
     # Days are counted from the epoch, which keeps the session's time zone out of it.
     moment = F.unix_micros("changed_at")
     day = ((moment - F.pmod(moment, F.lit(_MICROSECONDS_PER_DAY))) / _MICROSECONDS_PER_DAY).cast("int")
-    questions = parse_tag_lists(filter_questions(updates.table(spark, schemas.POST_UPDATES).where(~F.col("deleted"))))
-    edits = first_arrivals(questions.select("update_id", day.alias("day"), F.array_distinct("tags").alias("tags")))
+    questions = filter_questions(updates.table(spark, schemas.POST_UPDATES).where(~F.col("deleted")))
+    edits = first_arrivals(questions.select("update_id", day.alias("day"), "tags_raw"))
     return LiveTable(updates.maintain(edits, output_path, table, apply).query, lambda: table.read().drop("month"))
 
 
-def _accepted_updates(arrived: DataFrame, history: DataFrame) -> DataFrame:
-    """The updates that supersede their post's current version, as the structs ``new`` and ``old``."""
-    current = newest_updates(history.join(changed_ids(arrived), "post_id", "left_semi"))
-    new = newest_updates(arrived).select("post_id", F.struct("*").alias("new"))
-    both = new.join(current.select("post_id", F.struct("*").alias("old")), "post_id", "left")
+def _n_buckets(posts: DataFrame, output_path: str) -> int:
+    """The number of buckets, which the first run chooses and all later ones must keep."""
+    folder = Folder(posts.sparkSession, output_path)
+    if not folder.has("_buckets"):
+        folder.write_text("_buckets", str(max(MIN_BUCKETS, posts.count() // POSTS_PER_BUCKET)))
+    return int(folder.read_text("_buckets"))
+
+
+def _replacements(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """With a ``sign`` of 1 the updates that supersede their post's stored version, and with -1 those versions."""
+    version = F.struct(*stored.columns)
+    current = stored.join(changed_ids(newest), "post_id", "left_semi").select("post_id", version.alias("old"))
+    both = newest.select("post_id", version.alias("new")).join(current, "post_id", "left")
     new_stamp, old_stamp = (F.struct(f"{side}.changed_at", f"{side}.update_id") for side in ("new", "old"))
-    return both.where(F.isnull("old.changed_at") | (new_stamp > old_stamp))
+    signed = both.where(F.isnull("old.changed_at") | (new_stamp > old_stamp)).select(
+        as_rows({"version": F.col("new"), "sign": F.lit(1)}, {"version": F.col("old"), "sign": F.lit(-1)})
+    )
+    return signed.select("version.*", "sign").where(~F.col("deleted"))
 
 
 def _signed_counts(posts: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from tagtide.streaming.feeds import Feed, LiveTable, first_arrivals
 def stream_tag_events(spark: SparkSession, dump: Feed, output_path: str) -> LiveTable:
     """Extract the events of arriving dump pieces and append them to a Parquet table partitioned by year.
 
-    Each event carries its ``line_no`` and its place ``tag_no`` among the line's tags. Spark's file sink
-    logs the files of every batch, so readers see each event exactly once.
+    Each event carries its ``line_no``, or for text pieces its ``source_file``, and its place ``tag_no`` among the
+    line's tags. Spark's file sink logs the files of every batch, so readers see each event exactly once.
     """
-    path = f"{output_path}/events"
-    events = emit_tag_events(dump.lines(spark), keep=["line_no", "tag_no"])
+    path, lines = f"{output_path}/events", dump.lines(spark)
+    events = emit_tag_events(lines, keep=[*lines.drop("line").columns, "tag_no"])
     writer = events.writeStream.format("parquet").option("path", path).partitionBy("year")
     return LiveTable(dump.start(spark, writer, output_path), lambda: read_parquet(spark, path, events.schema))
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips files dated over a week before the newest one, as a backfill that kept its times is.
+_ANY_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -58,11 +62,14 @@ class Feed:
         return self._reader(spark).schema(schema).parquet(self._pattern(spark)).select(*schema.names)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The arriving lines: numbered ones if the path ends in ``.parquet``, else text with a null number."""
+        """The arriving lines: numbered ones if the path ends in ``.parquet``, else text.
+
+        A line of text has a null ``line_no``, and the ``source_file`` that it came from instead.
+        """
         if is_parquet(self.path):
             return self.table(spark, schemas.LINES)
         text = self._reader(spark).text(self._pattern(spark))
-        return text.select(F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+        return text.selectExpr("_metadata.file_path AS source_file", "bigint(NULL) AS line_no", "value AS line")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output_path: str) -> StreamingQuery:
         """Start a stream over this feed, with its checkpoint in the job's output folder."""
@@ -90,7 +97,7 @@ class Feed:
         return LiveTable(self.start(rows.sparkSession, writer, output_path), table.read)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
 
     def _pattern(self, spark: SparkSession) -> str:
         """Spark streams from a single file only if it is named by a glob pattern."""
@@ -99,14 +106,16 @@ class Feed:
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """The distinct rows of a stream in update mode, each in the batch in which it first comes.
+    """The distinct rows of a stream, each in the batch in which it first comes. Columns must not be nested.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle; a row is new as long as the first and the last batch that brought it are the same.
+    ``dropDuplicates`` alone would send all copies of a row to one task, so every task thins out its own first.
     """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates()
 
 
 @contextmanager

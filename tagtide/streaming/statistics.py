@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide import presets, schemas
+from tagtide.functions.arrays import with_null
 from tagtide.operators.cohorts import members
 from tagtide.operators.joins import join_periods
 from tagtide.operators.lines import parse_event_lines
@@ -59,8 +60,9 @@ def stream_cohort_shares(spark: SparkSession, events: Feed, cohorts_path: str, o
     )
 
     def publish(arrived: DataFrame, batch: str) -> None:
-        by_cohort = arrived.groupBy(*YEAR_TAG).count().join(members(cohorts), "tag").drop("tag")
-        added = by_cohort.unionByName(arrived.groupBy("year").count(), allowMissingColumns=True)
+        lists = members(cohorts).groupBy("tag").agg(F.collect_list("cohort").alias("cohorts"))
+        cohort = F.explode_outer(with_null(F.col("cohorts"))).alias("cohort")
+        added = arrived.groupBy(*YEAR_TAG).count().join(lists, "tag", "left").select(cohort, "year", "count")
         counts.replace(add_rows(counts.read(), added, ["cohort", "year"]), batch)
         current = counts.read()
         totals = current.where(F.isnull("cohort")).select("year", F.col("count").alias("total_count"))

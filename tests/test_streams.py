@@ -1,6 +1,9 @@
 """Streams end at the same result whatever the order of arrival, the batches and the stops on the way."""
 
+import os
 import random
+import time
+from datetime import datetime, timezone
 from unittest import mock
 
 import pytest
@@ -43,16 +46,17 @@ def stop_at_the_next_commit(after_it: bool):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-@mock.patch.object(changes, "MAX_LOG_FOLDERS", 1)
-def test_shuffled_pieces_with_stops_in_between_give_the_whole_result(spark, tmp_path, awkward_dir, job):
+@mock.patch.multiple(changes, MIN_BUCKETS=3, _NEIGHBOUR_BITS=2)
+def test_shuffled_and_backdated_pieces_with_stops_in_between_give_the_whole_result(spark, tmp_path, awkward_dir, job):
     table, static_tables, sql = JOBS[job]
     rows = table_rows(awkward_dir, table)
     random.Random(3).shuffle(rows)
     inbox = tmp_path / "inbox.parquet"
     static_paths = [table_path(awkward_dir, name) for name in static_tables]
 
-    def deliver(piece):
-        write_rows(inbox / f"{piece}.parquet", rows[piece::3], TABLE_SCHEMAS[table])
+    def deliver(piece, days_old=0):
+        path = write_rows(inbox / f"{piece}.parquet", rows[piece::3], TABLE_SCHEMAS[table])
+        os.utime(path, (time.time() - 86_400 * days_old,) * 2)
 
     def run():
         return job(spark, Feed(str(inbox), files_per_batch=1), *static_paths, str(tmp_path / "out")).result()
@@ -60,7 +64,7 @@ def test_shuffled_pieces_with_stops_in_between_give_the_whole_result(spark, tmp_
     deliver(0)
     run()
     deliver(1)
-    deliver(2)
+    deliver(2, days_old=365)
     if job is not events.stream_tag_events:
         for after_it in (False, True):
             with stop_at_the_next_commit(after_it), pytest.raises(StreamingQueryException, match="on purpose"):
@@ -92,3 +96,33 @@ def test_a_batch_rewrites_only_the_years_that_it_changes(spark, tmp_path):
     stored = VersionedTable.open(spark, str(table)).read()
     assert_rows(stored.select("year", "tag", "count"), [(2010, "a", 1), (2020, "a", 2), (2020, "b", 1)])
     assert len(list(table.glob("*/year=2010"))) == 1
+
+
+def test_a_batch_of_updates_touches_only_the_stored_posts_near_its_own(spark, tmp_path):
+    inbox, versions = tmp_path / "inbox", tmp_path / "out" / "versions"
+    stored = [(post_id, "1", "2020-01-01", "0", "0", "1", "old") for post_id in range(0, 100_000, 500)]
+    posts = write_rows(tmp_path / "posts.parquet", stored, schemas.POSTS)
+
+    def retag(post_id):
+        update = (post_id, post_id, datetime(2025, 4, 1, tzinfo=timezone.utc), False, *stored[0][1:-1], "new")
+        write_rows(inbox / f"{post_id}.parquet", [update], schemas.POST_UPDATES)
+        return changes.stream_live_tag_counts(spark, Feed(str(inbox)), posts, str(tmp_path / "out")).result()
+
+    retag(0)
+    (rewritten,) = versions.glob("version=0000000002-*/bucket=*")
+    others = [file for file in versions.glob("*/bucket=*/part-*") if file.parent.name != rewritten.name]
+    assert len(others) > 10
+    # The posts and all other buckets are corrupted on purpose, so the next batch fails if it reads them.
+    for file in [tmp_path / "posts.parquet", *others]:
+        file.write_bytes(b"unreadable")
+    assert_rows(retag(500), [(2020, "old", 198, 198), (2020, "new", 2, 2)])
+
+
+def test_events_from_text_pieces_name_their_file(spark, tmp_path):
+    for piece in ("first", "second"):
+        write_lines(tmp_path / "inbox" / piece, ['<row Id="1" PostTypeId="1" CreationDate="2020" Tags="go" />'])
+    found = events.stream_tag_events(spark, Feed(str(tmp_path / "inbox")), str(tmp_path / "out")).result()
+    assert_rows(
+        found.selectExpr("substring_index(source_file, '/', -1)", "line_no", "tag_no", "tag"),
+        [("first", None, 1, "go"), ("second", None, 1, "go")],
+    )
