@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.graph.affinity import Network, yearly_network
 from tagtide.graph.modularity import dense_groups
 from tagtide.operators.joins import join_periods
 from tagtide.operators.ranking import top_per_group
-from tagtide.operators.usage import PAIR, both_directions, tag_usage
 from tagtide.sources.scratch import materialize
 
 # The part of a community that must come from, or go to, another one for that to count.
@@ -34,14 +34,13 @@ def tag_communities(events: DataFrame) -> DataFrame:
 def yearly_communities(events: DataFrame) -> DataFrame:
     """Every (year, tag) with its ``n_questions`` and its ``community``, named after the most used member.
 
-    A link weighs the questions that two tags share. Meeting only in the year's widest question, if that is
-    wide, makes no link: such a question is a placeholder id and says nothing about topics. A tag without
-    links is a community of its own.
+    Links are weighted as in :mod:`~tagtide.graph.affinity`. A tag without links is a community of its own.
     """
-    usage = tag_usage(events, yearly=True)
-    pairs = usage.pairs(complete_from=2).withColumns({name: F.xxhash64("year", name) for name in PAIR})
-    groups = dense_groups(both_directions(pairs, "node", "other").withColumnRenamed("n_both", "weight"))
-    tags = usage.tags.withColumn("node", F.xxhash64("year", "tag")).join(groups, "node", "left")
+    tags, network = yearly_network(events)
+    numbers = {name: F.xxhash64("year", name) for name in ("node", "other")}
+    pools = None if network.pools is None else network.pools.withColumn("node", numbers["node"])
+    groups = dense_groups(Network(network.links.withColumns(numbers), pools))
+    tags = tags.withColumn("node", F.xxhash64("year", "tag")).join(groups, "node", "left")
     placed = materialize(tags.withColumn("group", F.coalesce("group", "node")))
     leaders = top_per_group(placed, ["group"], [F.desc("n_questions"), "tag"], 1)
     names = materialize(leaders.select("group", F.col("tag").alias("community")))

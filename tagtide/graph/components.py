@@ -1,61 +1,38 @@
-"""Ecosystems: groups of tags that are connected by strong co-occurrence."""
+"""Connected components of a graph of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_aggregate
-from tagtide.operators.usage import PAIR, tag_usage
 from tagtide.sources.scratch import materialize_measured
 
 
-def tag_ecosystems(events: DataFrame, min_shared: int = 2, min_overlap: float = 0.05) -> DataFrame:
-    """Every tag with its ``ecosystem``, named after its smallest tag, and the ``ecosystem_size``.
-
-    Two tags are linked if they share at least ``min_shared`` questions and those are at least
-    ``min_overlap`` of the questions that have either. A tag without links is an ecosystem of its own.
-    """
-    usage = tag_usage(events)
-    pairs, twins = usage.pairs_and_twins()
-    overlaps = usage.with_tag_counts(pairs.where(F.col("n_both") >= min_shared))
-    links = overlaps.where(F.col("jaccard") >= min_overlap).select(*PAIR)
-    if twins is not None:
-        links = links.union(twins.connecting_pairs(min_shared, min_overlap))
-    stars = connected_components(links)
-    followers = stars.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("ecosystem"))
-    sizes = followers.groupBy("ecosystem").agg((F.count("*") + 1).alias("ecosystem_size"))
-    leaders = sizes.withColumn("tag", F.col("ecosystem"))
-    linked = join_aggregate(followers, sizes, ["ecosystem"]).unionByName(leaders)
-    return usage.tags.join(linked, "tag", "left").select(
-        "tag",
-        F.coalesce("ecosystem", "tag").alias("ecosystem"),
-        F.coalesce("ecosystem_size", F.lit(1)).alias("ecosystem_size"),
-    )
-
-
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Rewire links ``tag_a < tag_b`` until every ``tag_b`` has one, to the smallest tag of its component.
+    """Rewire links from a smaller to a larger node until each larger one has a single link, from its component's least.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They halve long paths in every iteration and never add to the links.
+    The two columns may have any names and any ordered type. This alternates the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They halve long paths in every iteration
+    and never add to the links.
     """
-    links, previous = pairs.select(*PAIR), None
+    links, previous = pairs.toDF("low", "high"), None
     while True:
-        links, fingerprint = materialize_measured(links, n_links=F.count("*"), digest=F.bit_xor(F.xxhash64(*PAIR)))
-        if fingerprint == previous:
-            return links
+        digest = F.bit_xor(F.xxhash64("low", "high"))
+        links, fingerprint = materialize_measured(links, n_links=F.count("*"), digest=digest)
+        if fingerprint == previous or fingerprint.n_links == 0:
+            return links.toDF(*pairs.columns)
         links, previous = _small_star(_large_star(links)), fingerprint
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its smaller tag to that tag's smallest neighbour, if this is smaller still."""
-    lowest = links.groupBy(F.col("tag_b").alias("via")).agg(F.min("tag_a").alias("lowest"))
-    moved = join_aggregate(links.withColumnRenamed("tag_a", "via"), lowest, ["via"], "left")
-    return moved.select(F.coalesce("lowest", "via").alias("tag_a"), "tag_b")
+    """Move each link from its smaller node to that node's smallest neighbour, if this is smaller still."""
+    lowest = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
+    moved = join_aggregate(links.withColumnRenamed("low", "via"), lowest, ["via"], "left")
+    return moved.select(F.coalesce("lowest", "via").alias("low"), "high")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each tag and all its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("tag_b").agg(F.min("tag_a").alias("lowest"))
-    other = F.when(F.col("tag_a") == F.col("lowest"), F.col("tag_b")).otherwise(F.col("tag_a"))
-    moved = join_aggregate(links, lowest, ["tag_b"]).select(F.col("lowest").alias("tag_a"), other.alias("tag_b"))
+    """Link each node and all its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    moved = join_aggregate(links, lowest, ["high"]).select(F.col("lowest").alias("low"), other.alias("high"))
     return moved.distinct()

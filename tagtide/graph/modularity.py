@@ -1,78 +1,121 @@
 """Dense groups in weighted networks, found by raising modularity, for one network per year at once.
 
-The method follows Louvain (Blondel et al., 2008): every group joins its best heavier neighbour, the network
-is contracted, and so on; at the end each node may still change sides. When all groups move at the same time
-they tend to pile up on the hubs, so the first levels use a higher resolution, under which only close ties
-are worth joining.
+The method follows Louvain (Blondel et al., 2008): every group joins its best heavier neighbour, the network is
+contracted, and so on until no join gains anything. When all groups move at the same time they tend to pile up on
+the hubs, so the first levels use a higher resolution, under which only close ties are worth joining. At the end
+each node may still change sides, and a group that has come apart is split into its connected parts.
 
-A ``network`` holds ``year``, ``node``, ``other`` and ``weight``, with every link in both directions. Nodes
-are 64-bit numbers that no two years share.
+The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share.
 """
 
-from itertools import chain, islice, repeat
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.graph.affinity import Network
+from tagtide.graph.components import connected_components
 from tagtide.operators.joins import join_aggregate, join_periods
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize
 
-WARM_UP_RESOLUTIONS = (4.0, 2.0, 1.5)
-MAX_LEVELS = 30
+WARM_UP_RESOLUTIONS = (4.0, 3.0, 2.0, 1.5, 1.2)
 
-# Levels end once no join adds this much to a year's modularity.
-MIN_GAIN = 0.002
 
-
-def dense_groups(network: DataFrame) -> DataFrame:
-    """Every linked ``node`` with the ``group`` that it belongs to."""
-    totals = materialize(network.groupBy("year").agg(F.sum("weight").alias("total")))
-    nodes = materialize(_strengths(network, totals))
-    placed = nodes.withColumn("group", F.col("node"))
-    contracted, strengths = network, nodes
-    for resolution in islice(chain(WARM_UP_RESOLUTIONS, repeat(1.0)), MAX_LEVELS):
+def dense_groups(network: Network) -> DataFrame:
+    """Every linked ``node`` with the ``group`` that it belongs to. Each group is connected."""
+    nodes = materialize(_strengths(network))
+    placed, contracted, strengths = nodes.withColumn("group", F.col("node")), network, nodes
+    for resolution in chain(WARM_UP_RESOLUTIONS, repeat(1.0)):
         joins = materialize(_best_joins(contracted, strengths, resolution))
-        placed = _relabel(placed, "group", joins)
-        if resolution == 1.0 and joins.where(F.col("gain") >= MIN_GAIN).isEmpty():
-            break
-        relabelled = _relabel(_relabel(contracted, "node", joins), "other", joins)
-        contracted = materialize(relabelled.groupBy("year", "node", "other").agg(F.sum("weight").alias("weight")))
-        strengths = _strengths(contracted, totals)
-    return _refine(network, materialize(placed))
+        if resolution == 1.0 and joins.isEmpty():
+            return _connected_parts(network, materialize(_refine(network, placed, contracted)))
+        placed, contracted = materialize(_relabel(placed, "group", joins)), _contract(contracted, joins)
+        strengths = _volumes(placed)
 
 
-def _strengths(network: DataFrame, totals: DataFrame) -> DataFrame:
+def _strengths(network: Network) -> DataFrame:
     """Each node's ``strength`` and the ``total`` strength of its year."""
-    strengths = network.groupBy("year", "node").agg(F.sum("weight").alias("strength"))
-    return join_periods(strengths, totals).drop("year")
+    strengths = materialize(network.strengths("year", "node"))
+    return join_periods(strengths, strengths.groupBy("year").agg(F.sum("strength").alias("total"))).drop("year")
+
+
+def _volumes(placed: DataFrame) -> DataFrame:
+    """The groups as nodes."""
+    return placed.groupBy(F.col("group").alias("node"), "total").agg(F.sum("strength").alias("strength"))
+
+
+def _contract(network: Network, joins: DataFrame) -> Network:
+    """The network between the groups that the joins make."""
+    links = _relabel(_relabel(network.links, "node", joins), "other", joins).where("node != other")
+    links = materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+    if network.pools is None:
+        return Network(links, None)
+    pools = _relabel(network.pools, "node", joins).groupBy("pool", "node", "pair_weight")
+    return Network(links, materialize(pools.agg(F.sum("mass").alias("mass"))))
 
 
-def _best_joins(network: DataFrame, strengths: DataFrame, resolution: float) -> DataFrame:
-    """For each ``node``, the heavier neighbour ``target`` that it gains most by joining, if there is one."""
+def _best_joins(network: Network, strengths: DataFrame, resolution: float) -> DataFrame:
+    """For each ``node``, the heavier neighbour ``target`` that it gains most by joining, if there is one.
+
+    A node whose target would rather move on itself waits for a later level, so that none is left behind alone.
+    """
     options = (
-        network.join(strengths, "node")
-        .join(strengths.select(F.col("node").alias("other"), F.col("strength").alias("volume")), "other")
+        _weighed_options(network.links, network, network, strengths)
+        .join(strengths, "node")
+        .join(strengths.selectExpr("node AS other", "strength AS volume"), "other")
         .where(F.struct("volume", "other") > F.struct("strength", "node"))
         .select("node", F.col("other").alias("target"), _gain(resolution * F.col("volume")).alias("gain"))
         .where(F.col("gain") > 0)
     )
-    return top_per_group(options, ["node"], [F.desc("gain"), "target"], 1).drop("rank")
+    wishes = materialize(top_per_group(options, ["node"], [F.desc("gain"), F.desc("target")], 1))
+    return wishes.join(wishes.selectExpr("node AS target"), "target", "left_anti").select("node", "target")
+
+
+def _weighed_options(ties: DataFrame, network: Network, groups: Network, volumes: DataFrame) -> DataFrame:
+    """The listed ``ties`` of nodes to groups, and those through pools, each with its whole weight.
+
+    A pool links a node to all its groups alike, so it puts forward the heaviest group of every size class.
+    """
+    if network.pools is None:
+        return ties
+    size_class = F.floor(F.log(4.0, "strength"))
+    heads = groups.pools.join(volumes, "node").groupBy("pool", size_class)
+    heads = materialize(heads.agg(F.max(F.struct("strength", "node"))["node"].alias("other")).select("pool", "other"))
+    offered = network.pools.join(heads, "pool").selectExpr("node", "other", "0D AS weight")
+    options = ties.select(*offered.columns).union(offered).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    return network.with_pooled_weight(materialize(options), groups.pools)
 
 
-def _refine(network: DataFrame, placed: DataFrame) -> DataFrame:
+def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
     """Move each node to the group that suits it best, unless it carries half of its own group."""
-    volumes = placed.groupBy(F.col("group").alias("target")).agg(F.sum("strength").alias("volume"))
-    homes = placed.select("node", F.col("group").alias("target"))
-    ties = network.join(homes.withColumnRenamed("node", "other"), "other").select("node", "target", "weight")
+    volumes, homes = materialize(_volumes(placed)), placed.selectExpr("node", "group AS target")
+    ties = _relabel(network.links, "other", homes).select("node", "other", "weight")
     staying = homes.withColumn("weight", F.lit(0))
-    summed = ties.unionByName(staying).groupBy("node", "target").agg(F.sum("weight").alias("weight"))
-    options = join_aggregate(summed.join(placed, "node"), volumes, ["target"])
-    stays = F.col("target") == F.col("group")
+    ties = ties.union(staying).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    options = _weighed_options(ties, network, groups, volumes).join(placed, "node")
+    options = options.join(volumes.selectExpr("node AS other", "strength AS volume"), "other")
+    stays = F.col("other") == F.col("group")
+    if network.pools is not None:
+        to_itself = network.pools.groupBy("node").agg(F.expr("sum(pair_weight * mass * mass)").alias("to_itself"))
+        without_itself = F.col("weight") - F.zeroifnull(F.when(stays, F.col("to_itself")))
+        options = options.join(to_itself, "node", "left").withColumn("weight", without_itself)
     volume_of_others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     is_pillar = stays & (volume_of_others <= F.col("strength"))
-    preference = [is_pillar.desc(), _gain(volume_of_others).desc(), stays.desc(), "target"]
-    return top_per_group(options, ["node"], preference, 1).select("node", F.col("target").alias("group"))
+    preference = [is_pillar.desc(), _gain(volume_of_others).desc(), stays.desc(), "other"]
+    return top_per_group(options, ["node"], preference, 1).selectExpr("node", "other AS group")
+
+
+def _connected_parts(network: Network, placed: DataFrame) -> DataFrame:
+    """Make each connected part of a group a group of its own, which can only raise modularity."""
+    inner = network.links.where("node < other").join(placed, "node")
+    inner = inner.join(placed.withColumnRenamed("node", "other"), ["other", "group"]).select("node", "other")
+    if network.pools is not None:
+        members = network.pools.join(placed, "node")
+        firsts = members.groupBy("pool", "group").agg(F.min("node").alias("first"))
+        inner = inner.union(join_aggregate(members, firsts, ["pool", "group"]).select("first", "node"))
+    parts = connected_components(inner.where("node < other")).toDF("part", "node")
+    return placed.join(parts, "node", "left").select("node", F.coalesce("part", "node").alias("group"))
 
 
 def _gain(volume: Column) -> Column:

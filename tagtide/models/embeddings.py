@@ -1,9 +1,10 @@
 """A vector for every tag, learned from the company it keeps, and the substitutes that this reveals.
 
-Rival technologies are seldom used on the same question, but they are used with the same other tags. A
-tag's company is its row of positive pointwise mutual information (Levy and Goldberg, 2014). The rows are
-reduced to their main directions by subspace iteration (Halko et al., 2011): each step is a join and a sum
-over the pairs of tags, and only a dimensions-by-dimensions matrix is ever fetched.
+Rival technologies are seldom used on the same question, but they are used with the same other tags. A tag's company
+is its row of link weights, scaled by the strengths of both ends as in regularized spectral embedding (Qin and Rohe,
+2013). The rows are reduced to their main directions by subspace iteration (Halko et al., 2011). Each step is linear,
+so it passes through the pools of wide questions exactly as it would through their pairs, and only a
+dimensions-by-dimensions matrix is ever fetched.
 """
 
 from collections.abc import Iterator
@@ -13,103 +14,101 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide import presets
+from tagtide.graph.affinity import MAX_LISTED_TAGS, Network, yearly_network
 from tagtide.models.neighbours import nearest_neighbours
-from tagtide.operators.usage import PAIR, both_directions, tag_usage
+from tagtide.operators.joins import join_aggregate, join_by_frequency
 from tagtide.sources.scratch import materialize, materialize_measured
 
 DIMENSIONS = 32
 POWER_STEPS = 2
+MAX_BROADCAST_VECTORS = 20_000
 
-# Flattening the frequencies of companions keeps very rare ones from dominating.
-_CONTEXT_SMOOTHING = 0.75
+# A vector that rests on so many questions is taken to be half signal and half noise.
+_NOISE_QUESTIONS = 10
 
 
-def tag_embeddings(events: DataFrame, dimensions: int = DIMENSIONS, min_years_later: float = 1.5) -> DataFrame:
+def tag_embeddings(
+    events: DataFrame,
+    dimensions: int = DIMENSIONS,
+    min_years_later: float = 1.5,
+    min_similarity: float = 0.5,
+    max_link_share: float = 0.05,
+) -> DataFrame:
     """Every tag of a question with its ``vector``, and its most similar ``substitute`` and ``successor``.
 
-    A successor is a substitute whose ``mean_year`` is at least ``min_years_later`` after the tag's own. A tag
-    without company has no vector. As for communities, meeting only in the widest question of a year, if that
-    is wide, doesn't count as company.
+    A substitute is any tag with ``min_similarity`` that is no companion. Two tags are companions if their link
+    carries more than ``max_link_share`` of either's weight. The successor is sought, in a search of its own, among
+    the substitutes whose ``mean_year`` is at least ``min_years_later`` after the tag's. All tags take part, however
+    rare, but a candidate's similarity counts for less the fewer questions vouch for it. Only a tag that is always
+    alone has no vector.
     """
-    usage = tag_usage(events, yearly=True)
-    pairs = materialize(usage.pairs(complete_from=2).groupBy(*PAIR).agg(F.sum("n_both").alias("n_both")))
+    if max_link_share * MAX_LISTED_TAGS < 1:
+        raise ValueError(f"max_link_share must be at least 1/{MAX_LISTED_TAGS}")
+    yearly_tags, yearly = yearly_network(events)
+    links = materialize(yearly.links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+    network = Network(links, yearly.pools)
+    strengths = materialize(network.strengths("node"))
+
     questions = F.sum("n_questions")
     mean_year = F.sum(F.col("n_questions") * F.col("year").cast("double")) / questions
-    use = usage.tags.groupBy("tag").agg(questions.alias("n_questions"), mean_year.alias("mean_year"))
-    tags = materialize(use.join(embed_tags(pairs, dimensions), "tag", "left"))
-
-    match = F.struct("similarity", "substitute")
-    later_match = F.when(F.col("years_later") >= min_years_later, match)
-    substitutes = find_substitutes(tags, pairs)
-    best = substitutes.groupBy("tag").agg(F.max(match).alias("any"), F.max(later_match).alias("later"))
-    return tags.join(best, "tag", "left").selectExpr(
-        *tags.columns,
-        "any.substitute AS substitute",
-        "any.similarity AS substitute_similarity",
-        "later.substitute AS successor",
-        "later.similarity AS successor_similarity",
-    )
-
-
-def embed_tags(pairs: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """A unit ``vector`` for every ``tag`` that meets some other more often than by chance."""
-    company = materialize(_mutual_information(pairs))
+    use = yearly_tags.groupBy("tag").agg(questions.alias("n_questions"), mean_year.alias("mean_year"))
+    tags = materialize(use.join(embed_nodes(network, strengths, dimensions), "tag", "left"))
+    seekers = tags.where(F.isnotnull("vector")).join(_companions(network, strengths, max_link_share), "tag", "left")
+    weight = f"sqrt(n_questions / (n_questions + {_NOISE_QUESTIONS})) AS weight"
+    seekers = seekers.selectExpr("tag", "vector", "coalesce(avoid, array()) AS avoid", "mean_year AS time", weight)
+
+    result, seekers = tags, materialize(seekers)
+    for name, min_lead in (("substitute", None), ("successor", min_years_later)):
+        nearest = nearest_neighbours(seekers, 1, min_similarity=min_similarity, min_lead=min_lead)
+        weighed = join_by_frequency(nearest, seekers.selectExpr("tag AS neighbour", "weight"), "neighbour", "weight")
+        found = weighed.selectExpr("tag", f"neighbour AS {name}", f"similarity / weight AS {name}_similarity")
+        result = result.join(found, "tag", "left")
+    return result
+
+
+def embed_nodes(network: Network, strengths: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """A unit ``vector`` for every linked node, as ``tag``.
+
+    The mean strength is added to each before scaling, so that tiny islands of rare tags don't take up the directions.
+    """
+    nodes, (mean,) = materialize_measured(strengths.withColumnRenamed("node", "tag"), mean=F.avg("strength"))
+    scales = nodes.withColumn("scale", 1 / F.sqrt(F.col("strength") + (mean or 0)))
     coordinates = [f"x{index}" for index in range(dimensions)]
-    noise = (f"xxhash64(context, {index}) / 1e19 AS {name}" for index, name in enumerate(coordinates))
-    basis = _weighted_sums(company.selectExpr("*", *noise), coordinates)
-    for _ in range(POWER_STEPS):
-        basis = _multiply(company, basis, coordinates)
-    projections = _multiply(company, basis, coordinates).select("tag", F.array(*coordinates).alias("vector"))
+    noise = (f"xxhash64(tag, {index}) / 1e19 AS {name}" for index, name in enumerate(coordinates))
+    basis = scales.selectExpr("*", *noise)
+    for _ in range(POWER_STEPS + 1):
+        basis = _multiply(network, basis, coordinates)
+    projections = _multiply(network, basis, coordinates).select("tag", F.array(*coordinates).alias("vector"))
     return _unit_vectors(projections, _orthonormalizer(basis, coordinates))
 
 
-def find_substitutes(
-    tags: DataFrame, pairs: DataFrame, k: int = 10, max_overlap: float = 0.2, min_questions: int = presets.MIN_COUNT
-) -> DataFrame:
-    """Each tag's ``k`` most similar tags that are not its companions, and how many ``years_later`` they are used.
+def _companions(network: Network, strengths: DataFrame, max_link_share: float) -> DataFrame:
+    """For each ``tag``, the few others to ``avoid``. Pools alone give a pair too little weight to be among them."""
+    links = join_by_frequency(network.with_pooled_weight(network.links), strengths, "node", "strength")
+    close = links.where(F.col("weight") > max_link_share * F.col("strength"))
+    return close.groupBy(F.col("node").alias("tag")).agg(F.collect_list("other").alias("avoid"))
+
+
+def _multiply(network: Network, vectors: DataFrame, coordinates: list[str]) -> DataFrame:
+    """Give each tag the weighted sum of its neighbours' vectors, scaled at both ends.
 
-    Two tags are companions if one stands on more than ``max_overlap`` of the other's questions, which is true
-    of only a few for any tag. Tags with fewer than ``min_questions`` are too little known to take part.
+    A pool hands each of its tags the sum of them all, less the tag's own part.
     """
-    known = tags.where(F.isnotnull("vector") & (F.col("n_questions") >= min_questions))
-    companions = (
-        both_directions(pairs, "tag", "companion")
-        .join(known, "tag")
-        .where(F.col("n_both") > max_overlap * F.col("n_questions"))
-        .groupBy("tag")
-        .agg(F.collect_list("companion").alias("avoid"))
-    )
-    seekers = known.join(companions, "tag", "left").withColumn("avoid", F.coalesce("avoid", F.array()))
-    years = known.select("tag", "mean_year")
-    return (
-        nearest_neighbours(seekers, k)
-        .where(F.col("similarity") > 0)
-        .join(years, "tag")
-        .join(years.toDF("neighbour", "its_mean_year"), "neighbour")
-        .selectExpr("tag", "rank", "neighbour AS substitute", "similarity", "its_mean_year - mean_year AS years_later")
-    )
-
-
-def _mutual_information(pairs: DataFrame) -> DataFrame:
-    """``tag``, ``context`` and their ``weight``, for the pairs that meet more often than by chance."""
-    links = both_directions(pairs, "tag", "context")
-    smoothed = F.pow("strength", _CONTEXT_SMOOTHING)
-    strengths, sums = materialize_measured(
-        links.groupBy("tag").agg(F.sum("n_both").alias("strength")), smoothed=F.sum(smoothed)
-    )
-    chances = strengths.select(F.col("tag").alias("context"), (smoothed / (sums.smoothed or 1)).alias("chance"))
-    weight = F.log(F.col("n_both") / F.col("strength") / F.col("chance"))
-    weighted = links.join(strengths, "tag").join(chances, "context").select("tag", "context", weight.alias("weight"))
-    return weighted.where(F.col("weight") > 0)
-
-
-def _multiply(company: DataFrame, vectors: DataFrame, coordinates: list[str]) -> DataFrame:
-    return _weighted_sums(company.join(vectors.withColumnRenamed("tag", "context"), "context"), coordinates)
-
-
-def _weighted_sums(rows: DataFrame, coordinates: list[str]) -> DataFrame:
-    return materialize(rows.groupBy("tag").agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in coordinates)))
+    sent = vectors.selectExpr("tag AS other", "strength", *(f"scale * {name} AS {name}" for name in coordinates))
+    parts = join_by_frequency(network.links, sent, "other", "strength", MAX_BROADCAST_VECTORS)
+    parts = parts.select("node", "weight", *coordinates)
+    if network.pools is not None:
+        members = network.pools.join(sent.withColumnRenamed("other", "node"), "node")
+        pooled = join_aggregate(network.pools, _weighted_sums(members, "pool", "mass", coordinates), ["pool"])
+        parts = parts.union(pooled.selectExpr("node", "pair_weight * mass", *coordinates))
+        parts = parts.union(members.selectExpr("node", "-pair_weight * mass * mass", *coordinates))
+    received = _weighted_sums(parts, "node", "weight", coordinates).withColumnRenamed("node", "tag")
+    scaled = {name: F.col("scale") * F.col(name) for name in coordinates}
+    return materialize(vectors.drop(*coordinates).join(received, "tag").withColumns(scaled))
+
+
+def _weighted_sums(rows: DataFrame, key: str, weight: str, coordinates: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.expr(f"sum({weight} * {name}) AS {name}") for name in coordinates))
 
 
 def _orthonormalizer(basis: DataFrame, coordinates: list[str]) -> np.ndarray:

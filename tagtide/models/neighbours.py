@@ -9,7 +9,6 @@ The functions that run in tasks are nested and use only NumPy and Arrow, so exec
 package.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 
@@ -23,19 +22,20 @@ from tagtide.operators.correlation import standardize
 from tagtide.operators.joins import spread_by
 from tagtide.operators.popularity import yearly_series
 from tagtide.operators.ranking import top_per_group, with_position
-from tagtide.sources.scratch import materialize, materialize_counted
-
-logger = logging.getLogger(__name__)
+from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured
 
 BLOCK_SIZE = 1024
-PROBES = 256
+MAX_BLOCK_SIZE = 1 << 16
+PROBES = 512
 MAX_PIVOTS = 256
 PIVOTS_PER_BLOCK = 6
 PREFIX_LENGTH = 7
 ORDERINGS_PER_ATTEMPT = 4
-MAX_ATTEMPTS = 8
 
 _MATCHES = "tag string, neighbour string, similarity double"
+_SIMILARITIES_AT_ONCE = 1 << 22
+
+Matcher = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def similar_trends(stats: DataFrame, k: int = 5, min_years: int = 5) -> DataFrame:
@@ -46,38 +46,53 @@ def similar_trends(stats: DataFrame, k: int = 5, min_years: int = 5) -> DataFram
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, tolerance: float = 0.01, target: float = 0.96, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    k: int,
+    tolerance: float = 0.01,
+    target: float = 0.96,
+    block_size: int = BLOCK_SIZE,
+    min_similarity: float = -1.0,
+    min_lead: float | None = None,
 ) -> DataFrame:
-    """For each ``tag`` with a unit ``vector``: ``k`` times a ``rank``, a ``neighbour`` and their ``similarity``.
+    """For each ``tag`` with a unit ``vector``: up to ``k`` times a ``rank``, a ``neighbour`` and their ``similarity``.
+
+    Similarities are exact inner products of at least ``min_similarity``; the choice of neighbours is approximate.
+    The search goes on, with ever larger blocks, until it has found the share ``target`` of the probes' true
+    neighbours or others within ``tolerance`` of the worst of those. If there is a column ``avoid``, a tag and those
+    in its list are never each other's neighbours. With ``min_lead``, a neighbour's ``time`` must be so much later.
 
-    Similarities are exact inner products; the choice of neighbours is approximate. The search goes on until
-    the share ``target`` of the probes' neighbours is within ``tolerance`` of their true k-th best. If there
-    is a column ``avoid``, a tag and those in its list are never each other's neighbours.
+    If there is a column ``weight``, from 0 to 1, similarities are multiplied by that of the neighbour. The heaviest
+    vectors are then often the nearest, so every vector is also compared with them.
     """
     avoid = F.array_append("avoid", F.col("tag")) if "avoid" in vectors.columns else F.array("tag")
-    stored, n_vectors = materialize_counted(vectors.select("tag", "vector", avoid.alias("avoid")))
-    n_blocks = math.ceil(n_vectors / max(block_size, 2 * k + 2))
-    if n_blocks <= 1:
-        return _best(_search_blocks(stored.withColumn("block", F.lit(0)), k), k)
+    more = [name for name in ("time", "weight") if name in vectors.columns]
+    stored, n_vectors = materialize_counted(vectors.select("tag", "vector", avoid.alias("avoid"), *more))
+    match, block_size = _matcher(k, min_similarity, min_lead), max(block_size, 2 * k + 2)
+    if n_vectors <= block_size:
+        return _best(_search_blocks(stored.withColumn("block", F.lit(0)), match), k)
 
     sample = stored.orderBy(F.xxhash64("tag")).limit(PROBES + MAX_PIVOTS * ORDERINGS_PER_ATTEMPT).toArrow()
-    exact = _search_everywhere(sample.slice(0, PROBES), stored, k)
-    bars = materialize(exact.groupBy("tag").agg((F.min("similarity") - tolerance).alias("bar")))
-
-    random, points = np.random.default_rng(0), np.array(sample["vector"].to_pylist())
-    n_pivots = min(MAX_PIVOTS, PIVOTS_PER_BLOCK * n_blocks, len(points))
-    block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {n_blocks} DIV {n_vectors}")
-    best = None
-    for _ in range(MAX_ATTEMPTS):
+    probes = sample.slice(0, PROBES)
+    exact = _best(_search_batches(stored, lambda candidates: match(probes, candidates)), k)
+    bars, (n_wanted,) = materialize_measured(
+        exact.groupBy("tag").agg((F.min("similarity") - tolerance).alias("bar"), F.count("*").alias("n")), n=F.sum("n")
+    )
+
+    random, points, best = np.random.default_rng(0), np.array(sample["vector"].to_pylist()), None
+    if "weight" in more:
+        heaviest = stored.orderBy(F.desc("weight"), "tag").limit(BLOCK_SIZE).toArrow()
+        best = _best(_search_batches(stored, lambda seekers: match(seekers, heaviest)), k)
+    while True:
+        n_blocks = math.ceil(n_vectors / block_size)
+        n_pivots = min(MAX_PIVOTS, PIVOTS_PER_BLOCK * n_blocks, len(points))
         pivots = np.stack([random.choice(points, n_pivots, replace=False) for _ in range(ORDERINGS_PER_ATTEMPT)])
         ordered = with_position(_with_prefixes(stored, pivots), ["ordering", "prefix", "closeness", "tag"])
-        found = _search_blocks(ordered.select(*stored.columns, block.alias("block")), k)
+        block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {n_blocks} DIV {n_vectors}")
+        found = _search_blocks(ordered.select(*stored.columns, block.alias("block")), match)
         best = materialize(_best(found if best is None else found.unionByName(best.drop("rank")), k))
-        quality = best.join(bars, "tag").selectExpr("avg(int(similarity >= bar))").first()[0]
-        if quality is None or quality >= target:
+        if n_blocks == 1 or best.join(bars, "tag").where("similarity >= bar").count() >= target * (n_wanted or 0):
             return best
-    logger.warning("Only %.0f%% of the probed neighbours are within %s of the best", 100 * quality, tolerance)
-    return best
+        block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -106,24 +121,22 @@ def _with_prefixes(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(add_prefixes, f"{vectors.schema.toDDL()}, ordering int, prefix bigint, closeness double")
 
 
-def _search_blocks(vectors: DataFrame, k: int) -> DataFrame:
-    """Each vector's ``k`` nearest within its ``block``."""
-    match = _matcher(k)
+def _search_blocks(vectors: DataFrame, match: Matcher) -> DataFrame:
+    """Each vector's nearest within its ``block``."""
     return spread_by(vectors, ["block"]).groupBy("block").applyInArrow(lambda block: match(block, block), _MATCHES)
 
 
-def _search_everywhere(probes: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
-    """The probes' ``k`` nearest among all vectors."""
-    match = _matcher(k)
+def _search_batches(vectors: DataFrame, match_batch: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The matches between all vectors, batch by batch, and a few that the function holds."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from match(probes, pa.table(batch)).to_batches()
+            yield from match_batch(pa.table(batch)).to_batches()
 
-    return top_per_group(vectors.mapInArrow(search, _MATCHES), ["tag"], [F.desc("similarity"), "neighbour"], k)
+    return vectors.mapInArrow(search, _MATCHES)
 
 
-def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _matcher(k: int, min_similarity: float, min_lead: float | None) -> Matcher:
     """A function that gives each of some seekers its ``k`` nearest among some candidates."""
 
     def matrix(rows: pa.Table) -> np.ndarray:
@@ -135,10 +148,16 @@ def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         owners = pc.list_parent_indices(avoid).filter(places.is_valid())
         similarity[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
 
-    def match(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+    def match_some(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
         similarity = (matrix(seekers) @ matrix(candidates).T).clip(-1, 1)
+        is_too_far = similarity < min_similarity
+        if "weight" in candidates.column_names:
+            similarity *= candidates["weight"].to_numpy()
+        similarity[is_too_far] = -np.inf
         strike_out(similarity, seekers, candidates)
         strike_out(similarity.T, candidates, seekers)
+        if min_lead is not None:
+            similarity[candidates["time"].to_numpy() - seekers["time"].to_numpy()[:, None] < min_lead] = -np.inf
         wanted = min(k, len(candidates))
         rows = np.repeat(np.arange(len(seekers)), wanted)
         columns = np.argpartition(-similarity, wanted - 1, axis=1)[:, :wanted].ravel()
@@ -146,4 +165,8 @@ def _matcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         matches = {"tag": seekers["tag"].take(rows), "neighbour": candidates["tag"].take(columns), "similarity": values}
         return pa.table(matches).filter(np.isfinite(values))
 
+    def match(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        step, candidates = max(1, _SIMILARITIES_AT_ONCE // len(candidates)), candidates.combine_chunks()
+        return pa.concat_tables(match_some(seekers.slice(at, step), candidates) for at in range(0, len(seekers), step))
+
     return match

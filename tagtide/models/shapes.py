@@ -1,12 +1,13 @@
 """Life-cycle shapes: tags grouped by how their popularity ran over the years, whatever their size."""
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import arrays
@@ -14,7 +15,9 @@ from tagtide.functions.generators import evaluated_once
 from tagtide.operators.popularity import yearly_series
 from tagtide.sources.scratch import materialize_counted
 
-MAX_STARTS = 12
+# So many fresh starts in a row must fail to improve a grouping before it is taken for the best there is.
+PATIENCE = 8
+MIN_SETTLED_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,9 @@ def trend_shape_clusters(stats: DataFrame, k: int = 6, max_unexplained: float =
     """Every tag with its ``peak_year``, its ``cluster`` and its ``distance`` to that cluster's mean shape.
 
     A shape is a tag's gap-filled series divided by its peak. Clusters are numbered from the one whose
-    activity lies earliest to the one whose activity lies latest. K-means is started afresh while it leaves
-    a cluster empty or more than ``max_unexplained`` of the spread, and the best start is kept.
+    activity lies earliest to the one whose activity lies latest. K-means is started afresh while it leaves more
+    than ``max_unexplained`` of the spread and new starts still improve on that, since not all data allow it. A
+    cluster that stays empty although there are ``k`` different shapes is an error.
     """
     tags = yearly_series(stats)
     peak = F.col("peak")
@@ -48,23 +52,43 @@ def trend_shape_clusters(stats: DataFrame, k: int = 6, max_unexplained: float =
     if n_shapes == 0:
         return shapes.select("tag", "peak_year", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    groupings = []
-    for start in range(MAX_STARTS):
-        groupings.append(_group(shapes, k, start))
-        best = min(groupings, key=lambda grouping: (-len(grouping.means), grouping.unexplained))
-        if best.unexplained == 0 or (len(best.means) == k and best.unexplained <= max_unexplained):
+    best, best_start = None, 0
+    for start in count():
+        grouping = _settled_grouping(shapes, k, start)
+        if best is None or (-len(grouping.means), grouping.unexplained + 1e-3) < (-len(best.means), best.unexplained):
+            best, best_start = grouping, start
+        is_complete = len(best.means) == k or best.unexplained == 0
+        if is_complete and (best.unexplained <= max_unexplained or start - best_start >= PATIENCE):
             break
+        if start - best_start >= PATIENCE:
+            raise RuntimeError(f"k-means keeps finding only {len(best.means)} of {k} clusters")
 
     in_time = sorted(best.means, key=lambda group: np.average(tags.years, weights=np.abs(best.means[group])))
     cluster = F.array_position(F.lit(in_time), F.col("prediction")).cast("int") - 1
     mean = F.get(F.array(*(F.lit(best.means[group]) for group in in_time)), cluster)
-    distance = F.sqrt(arrays.total(F.zip_with("shape", mean, lambda value, centre: F.pow(value - centre, 2))))
-    return best.rows.select("tag", "peak_year", cluster.alias("cluster"), distance.alias("distance"))
+    return best.rows.select("tag", "peak_year", cluster.alias("cluster"), _distance_to(mean).alias("distance"))
 
 
-def _group(shapes: DataFrame, k: int, start: int) -> _Grouping:
+def _distance_to(mean: Column) -> Column:
+    return F.sqrt(arrays.total(F.zip_with("shape", mean, lambda value, centre: F.pow(value - centre, 2))))
+
+
+def _settled_grouping(shapes: DataFrame, k: int, start: int) -> _Grouping:
+    """One start of k-means, run with an ever finer tolerance until nearly all shapes are nearest to their own mean."""
+    for attempt in count():
+        grouping = _group(shapes, k, start, tolerance=0.003 / 10**attempt)
+        distances = F.create_map(
+            *(part for group, mean in grouping.means.items() for part in (F.lit(group), _distance_to(F.lit(mean))))
+        )
+        measured = grouping.rows.select("prediction", evaluated_once(distances).alias("distances"))
+        is_settled = "distances[prediction] <= array_min(map_values(distances))"
+        if measured.selectExpr(f"avg(int({is_settled}))").first()[0] >= MIN_SETTLED_SHARE:
+            return grouping
+
+
+def _group(shapes: DataFrame, k: int, start: int, tolerance: float) -> _Grouping:
     points = shapes.withColumn("features", array_to_vector("shape"))
-    rows = KMeans(k=k, seed=start, initSteps=2 + start, maxIter=100, tol=0.003).fit(points).transform(points)
+    rows = KMeans(k=k, seed=start, initSteps=2 + start, maxIter=2**31 - 1, tol=tolerance).fit(points).transform(points)
     summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
     groups = dict(rows.groupBy("prediction").agg(summary).collect())
     sizes = np.array([group["count"] for group in groups.values()])

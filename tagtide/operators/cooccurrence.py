@@ -39,15 +39,15 @@ def cohort_candidates(
     membership, questions = members(cohorts), gather_questions(events)
     # Each tag of a question is counted once per cohort that the question reaches, and once under a null cohort.
     meetings = (
-        join_members(questions.narrow_events, cohorts, "left")
+        join_members(questions.ordinary_events, cohorts, "left")
         .groupBy(*QUESTION)
         .agg(F.collect_set("tag").alias("tags"), F.collect_set("cohort").alias("cohorts"))
         .select("tags", F.explode(with_null(F.col("cohorts"))).alias("cohort"))
         .select(F.explode("tags").alias("tag"), "cohort")
     )
-    if (wide := questions.wide) is not None:
-        reached = wide.join(membership, "tag").select(*QUESTION, "cohort").distinct()
-        for more in (wide.join(reached, QUESTION).select("tag", "cohort"), wide.select("tag")):
+    if (huge := questions.huge) is not None:
+        reached = huge.join(membership, "tag").select(*QUESTION, "cohort").distinct()
+        for more in (huge.join(reached, QUESTION).select("tag", "cohort"), huge.select("tag")):
             meetings = meetings.unionByName(more, allowMissingColumns=True)
     candidates = (
         meetings.groupBy("cohort", "tag")

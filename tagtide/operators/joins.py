@@ -60,13 +60,15 @@ def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def tiled_pairs(
+    rows: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE, both_orders: bool = True
+) -> DataFrame:
     """The ordered pairs of each group's rows; columns outside ``group`` get the suffixes ``_a`` and ``_b``.
 
     This is for results that are defined on pairs. A group is cut into blocks of about ``block_size`` rows by
     a hash of ``member``, which must be unique within it. Two blocks meet in a tile, and tiles are the join
     key, so a large group becomes many small keys. A filter that the caller adds runs inside the join, before
-    any pair is passed on.
+    any pair is passed on. Without ``both_orders``, two different rows meet once, in either order.
     """
     stored = materialize(rows)
     blocks = stored.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
@@ -81,6 +83,10 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], member: str, block_size:
     def side(suffix: str, block_a: str, block_b: str) -> DataFrame:
         values = (F.col(name).alias(name + suffix) for name in rows.columns if name not in group)
         corner = F.col(block_a).alias("_block_a"), F.col(block_b).alias("_block_b")
-        return spread_by(placed.select(*group, *corner, *values), tile)
+        tiles = placed.select(*group, *corner, *values)
+        return spread_by(tiles if both_orders else tiles.where("_block_a <= _block_b"), tile)
 
-    return side("_a", "_own", "_other").join(side("_b", "_other", "_own"), tile).drop("_block_a", "_block_b")
+    pairs = side("_a", "_own", "_other").join(side("_b", "_other", "_own"), tile)
+    if not both_orders:
+        pairs = pairs.where((F.col("_block_a") < F.col("_block_b")) | (F.col(f"{member}_a") < F.col(f"{member}_b")))
+    return pairs.drop("_block_a", "_block_b")

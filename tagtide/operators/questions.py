@@ -3,9 +3,9 @@
 A question is a distinct (year, post_id). Events without an id belong to none, a tag counts once per
 question, and where a question's events disagree each figure is their maximum.
 
-Nearly every question has a handful of tags and is gathered into one row. But a placeholder id can
-collect any number of events and tags. Such *wide* questions are found first and are never gathered:
-they stay one row per tag, spread over the cluster. Both kinds give exactly the same results.
+Nearly every question has a handful of tags, and one shuffle gathers it into one row. But a placeholder id can
+collect most of the vocabulary. Such *huge* questions are spotted first and are never gathered: they stay one row
+per tag, spread over the cluster. Which way a question takes changes the plan, and never a result.
 """
 
 from dataclasses import dataclass
@@ -18,9 +18,14 @@ from tagtide.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_agg
 from tagtide.sources.scratch import materialize
 
 QUESTION = ["year", "post_id"]
+WIDE_KEY = ["wide_year", "wide_post_id"]
 
+# A *narrow* question has so few tags that it can list their combinations in one task. All others are *wide*.
 MAX_NARROW_TAGS = 10
-MAX_NARROW_EVENTS = 64
+
+# Huge questions are spotted by one in so many of their tags, and need more than ``_MIN_SPOTS`` of those.
+SPOTTING_STRIDE = 256
+_MIN_SPOTS = 16
 _SALTS = 64
 
 
@@ -28,19 +33,25 @@ _SALTS = 64
 class Questions:
     """All questions of an event table.
 
-    ``narrow_events`` are the events of the narrow questions, at most ``MAX_NARROW_EVENTS`` for each. ``wide``
-    has a row per wide question and ``tag``, with the question's figures and ``n_tags``; it is None if no
-    question is wide.
+    ``huge`` has a row per huge question and ``tag``, with the question's figures and ``n_tags``; it is None if
+    there is no such question. ``ordinary_events`` are the events of all others.
     """
 
-    narrow_events: DataFrame
-    wide: DataFrame | None
+    ordinary_events: DataFrame
+    huge: DataFrame | None
 
     @property
-    def narrow(self) -> DataFrame:
-        """A row per narrow question, with its figures and its sorted ``tags``."""
+    def gathered(self) -> DataFrame:
+        """A row per ordinary question, with its figures and its sorted ``tags``."""
         tags = F.sort_array(F.collect_set("tag")).alias("tags")
-        return self.narrow_events.groupBy(*QUESTION).agg(tags, *figures())
+        return self.ordinary_events.groupBy(*QUESTION).agg(tags, *figures())
+
+    def wide(self, gathered_tags: DataFrame) -> DataFrame | None:
+        """A row per wide question and ``tag``, or None, given the tags of the gathered ones with their wide keys."""
+        rows = identified(gathered_tags.select(*WIDE_KEY, "tag").toDF(*QUESTION, "tag"))
+        if self.huge is None:
+            return None if rows.count() == 0 else materialize(rows)
+        return materialize(rows.union(self.huge.select(*rows.columns)))
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -53,44 +64,55 @@ def figures() -> list[Column]:
     return [F.max(name).alias(name) for name in schemas.METRICS]
 
 
-def gather_questions(events: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> Questions:
-    """Split the questions into narrow and wide ones. This counts the events of every question first.
+def wide_key(max_tags: int) -> list[Column]:
+    """The key of a gathered question with more than ``max_tags``, else null.
+
+    An aggregation that also groups by it sums up the narrow questions and keeps the wide ones apart, in one pass.
+    """
+    return [F.when(F.size("tags") > max_tags, F.col(own)).alias(name) for own, name in zip(QUESTION, WIDE_KEY)]
+
+
+def gather_questions(events: DataFrame, min_huge: int = 0, max_broadcast: int = MAX_BROADCAST_ROWS) -> Questions:
+    """Split off the huge questions, each of which has more than ``min_huge`` tags.
 
-    The keys of the wide ones are broadcast if there are at most ``max_broadcast``; otherwise they are
-    joined by a shuffle that is salted by tag.
+    Their keys are broadcast if there are at most ``max_broadcast``; otherwise they are joined by a shuffle
+    that is salted by tag.
     """
     rows = identified(events)
-    wide_keys = _wide_question_keys(rows)
-    fetched = fetch_if_small(wide_keys, max_broadcast)
+    huge_keys = _huge_question_keys(rows, max(min_huge, _MIN_SPOTS))
+    fetched = fetch_if_small(huge_keys, max_broadcast)
     if fetched is not None and len(fetched) == 0:
         return Questions(rows, None)
     if fetched is not None:
-        wide_keys, key = F.broadcast(events.sparkSession.createDataFrame(fetched, wide_keys.schema)), QUESTION
+        huge_keys, key = F.broadcast(events.sparkSession.createDataFrame(fetched, huge_keys.schema)), QUESTION
     else:
         rows = _one_row_per_tag(rows).withColumn("salt", F.pmod(F.hash("tag"), F.lit(_SALTS)))
-        wide_keys = materialize(wide_keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        huge_keys = materialize(huge_keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         key = [*QUESTION, "salt"]
-    wide = materialize(_one_row_per_tag(rows.join(wide_keys, key, "left_semi")))
-    settled = wide.groupBy(*QUESTION).agg(F.count("*").alias("n_tags"), *figures())
+    huge = materialize(_one_row_per_tag(rows.join(huge_keys, key, "left_semi")))
+    settled = huge.groupBy(*QUESTION).agg(F.count("*").alias("n_tags"), *figures())
     return Questions(
-        rows.join(wide_keys, key, "left_anti").drop("salt"),
-        materialize(join_aggregate(wide.select(*QUESTION, "tag"), settled, QUESTION)),
+        rows.join(huge_keys, key, "left_anti").drop("salt"),
+        materialize(join_aggregate(huge.select(*QUESTION, "tag"), settled, QUESTION)),
     )
 
 
 def tagged_questions(events: DataFrame) -> DataFrame:
     """One row per question and distinct ``tag``, with the question's ``n_tags`` and figures."""
     questions = gather_questions(events)
-    counted = questions.narrow.withColumn("n_tags", F.size("tags").cast("bigint"))
+    counted = questions.gathered.withColumn("n_tags", F.size("tags").cast("bigint"))
     rows = counted.select(*QUESTION, F.explode_outer("tags").alias("tag"), "n_tags", *schemas.METRICS)
-    return rows if questions.wide is None else rows.unionByName(questions.wide)
+    return rows if questions.huge is None else rows.unionByName(questions.huge)
 
 
-def _wide_question_keys(rows: DataFrame) -> DataFrame:
-    """Each tag sets one of 64 bits, which counts a question's tags well enough without shuffling them."""
-    tag_bits = F.bit_count(F.bit_or(F.expr("shiftleft(1L, hash(tag) & 63)")))
-    is_wide = (F.count("*") > MAX_NARROW_EVENTS) | (tag_bits > MAX_NARROW_TAGS)
-    return rows.groupBy(*QUESTION).agg(is_wide.alias("is_wide")).where("is_wide").select(*QUESTION)
+def _huge_question_keys(rows: DataFrame, min_spots: int) -> DataFrame:
+    """A question with very many tags shows in any small share of them, so only such a share is shuffled.
+
+    The share is chosen by hash, so repeated events don't make a question look larger.
+    """
+    spots = rows.where(F.pmod(F.xxhash64(*QUESTION, "tag"), F.lit(SPOTTING_STRIDE)) == 0)
+    counted = spots.groupBy(*QUESTION).agg(F.count_distinct("tag").alias("n_spots"))
+    return counted.where(F.col("n_spots") > min_spots).select(*QUESTION)
 
 
 def _one_row_per_tag(rows: DataFrame) -> DataFrame:

@@ -2,64 +2,71 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import presets
-from tagtide.operators.questions import QUESTION, gather_questions
-from tagtide.operators.usage import PAIR, narrow_subsets
+from tagtide.functions.arrays import after
+from tagtide.operators.joins import join_by_frequency
+from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, wide_key
+from tagtide.operators.usage import PAIR
 from tagtide.operators.wide_pairs import WidePairs
 from tagtide.sources.scratch import materialize
 
+_SUPPORT = ["n_questions", "first_year", "last_year"]
+
 
 def frequent_tag_sets(events: DataFrame, min_questions: int = presets.MIN_COUNT, max_size: int = 5) -> DataFrame:
     """All sets of two to ``max_size`` tags that at least ``min_questions`` questions have in common.
 
-    Narrow questions list their subsets in one pass. Wide ones are added size by size, and only ever
-    extend sets that are frequent already.
-    """
-    questions = gather_questions(events)
-    places = [f"tag_{place}" for place in range(max_size)]
-    sets = (
-        narrow_subsets(questions.narrow, places, min_size=2)
-        .groupBy(*places)
-        .agg(F.count("*").alias("n_questions"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-        .withColumn("tags", F.array_compact(F.array(*places)))
-        .drop(*places)
-    )
-    if questions.wide is not None:
-        sets = _add_wide_support(materialize(sets), questions.wide, min_questions, max_size)
-    frequent = sets.where(F.col("n_questions") >= min_questions)
-    return frequent.select("tags", F.size("tags").alias("size"), "n_questions", "first_year", "last_year")
-
-
-def _add_wide_support(narrow_sets: DataFrame, wide: DataFrame, min_questions: int, max_size: int) -> DataFrame:
-    """The frequent sets over narrow and wide questions together.
-
-    A set is a prefix and a last pair of tags. The wide questions that support a frequent set offer its
-    last tag under its prefix, and the next larger sets are the pairs of those offers.
+    Sets grow size by size. A question offers a larger set only if it holds two frequent ones that differ in their
+    last tag, so rare tags and rare pairs are never combined. Narrow questions with the same tags form one *basket*.
     """
-    offers = wide.select(F.array().cast("array<string>").alias("prefix"), *QUESTION, "tag")
+    questions = gather_questions(events, min_huge=MAX_NARROW_TAGS)
+    alike = _support_by(_one_question(questions.gathered), "tags", *wide_key(MAX_NARROW_TAGS))
+    baskets = materialize(alike.withColumn("basket", F.monotonically_increasing_id()))
+    singles = baskets.withColumn("tag", F.explode("tags")).withColumn("tags", F.array("tag"))
+    narrow, wide = singles.where(F.isnull(WIDE_KEY[1])).select("basket", "tags", *_SUPPORT), questions.wide(singles)
+    wide = None if wide is None else wide.select(*QUESTION, F.array("tag").alias("tags"))
+
     found = []
-    for size in range(2, max_size + 1):
-        narrow = narrow_sets.where(F.size("tags") == size)
-        support = _wide_support(materialize(offers), narrow, size, min_questions)
-        counted = support.selectExpr("tags", "1 AS n_questions", "year AS first_year", "year AS last_year")
-        frequent = materialize(
-            narrow.unionByName(counted)
-            .groupBy("tags")
-            .agg(
-                F.sum("n_questions").alias("n_questions"),
-                F.min("first_year").alias("first_year"),
-                F.max("last_year").alias("last_year"),
-            )
-            .where(F.col("n_questions") >= min_questions)
-        )
-        found.append(frequent)
-        offers = support.join(frequent, "tags", "left_semi").select(
-            F.slice("tags", 1, size - 1).alias("prefix"), *QUESTION, F.get("tags", size - 1).alias("tag")
-        )
-    return reduce(DataFrame.unionByName, found)
+    for size in range(1, max_size + 1):
+        if found:
+            narrow = materialize(_larger_sets(_only_frequent(narrow, found[-1])))
+        if found and wide is not None:
+            offers = materialize(_only_frequent(wide, found[-1]).select(*_prefix_and_tag(), *QUESTION))
+            wide = _wide_support(offers, narrow, size, min_questions)
+        held = narrow if wide is None else narrow.unionByName(_one_question(wide), allowMissingColumns=True)
+        found.append(materialize(_support_by(held, "tags").where(F.col("n_questions") >= min_questions)))
+    sets = reduce(DataFrame.union, found).select("tags", F.size("tags").alias("size"), *_SUPPORT)
+    return sets.where(F.col("size") >= 2)
+
+
+def _one_question(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1L AS n_questions", "year AS first_year", "year AS last_year")
+
+
+def _support_by(rows: DataFrame, *key: Column | str) -> DataFrame:
+    return rows.groupBy(*key).agg(*(merge(name).alias(name) for merge, name in zip((F.sum, F.min, F.max), _SUPPORT)))
+
+
+def _only_frequent(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rows whose set is frequent. Sets are matched by hash, which at worst lets a rare one be counted on."""
+    hashes = frequent.groupBy(F.xxhash64("tags").alias("hash")).agg(F.sum("n_questions").alias("frequency"))
+    return join_by_frequency(held.withColumn("hash", F.xxhash64("tags")), hashes, "hash", "frequency")
+
+
+def _prefix_and_tag() -> list[Column]:
+    return [F.slice("tags", 1, F.size("tags") - 1).alias("prefix"), F.element_at("tags", -1).alias("tag")]
+
+
+def _larger_sets(held: DataFrame) -> DataFrame:
+    """For each basket, the union of every two of its sets that have the same prefix."""
+    offers = held.select("basket", *_SUPPORT, *_prefix_and_tag()).groupBy("basket", *_SUPPORT, "prefix")
+    endings = offers.agg(F.sort_array(F.collect_list("tag")).alias("endings"))
+    firsts = endings.select("*", F.posexplode("endings").alias("index", "tag_a"))
+    pairs = firsts.withColumn("tag_b", F.explode(after(F.col("endings"), F.col("index"))))
+    return pairs.select("basket", F.concat("prefix", F.array(*PAIR)).alias("tags"), *_SUPPORT)
 
 
 def _wide_support(offers: DataFrame, narrow: DataFrame, size: int, min_questions: int) -> DataFrame:

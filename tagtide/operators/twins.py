@@ -1,20 +1,27 @@
 """What follows from the pairs that meet only on giant questions, worked out without listing those pairs.
 
 A placeholder id that runs through all years makes a few giant questions, and nearly every two tags meet on one
-of them. But tags with the same *signature*, the set of giants that they stand on, are twins: each shares the
-same giants with any third tag. So it is enough to compare the classes of twins, each through its rarest tag.
-Their number depends on the number of giants, and stops growing with the vocabulary.
+of them. Tags with the same *signature*, the set of giants that they stand on, are twins: each shares the same
+giants with any third tag. But there can be nearly as many classes of twins as tags, so classes aren't paired
+either. They are filed in a tree by the bits of their signatures, and a search goes down only those branches
+whose best possible overlap is still of interest.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import tiled_pairs
+from tagtide.graph.components import connected_components
+from tagtide.operators.joins import MAX_BROADCAST_ROWS, spread_by
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_measured
+
+BITS_PER_LEVEL = 3
 
 _RARITY = ["n_questions", "tag"]
-_LEVEL = ["signature", "n_both"]
+_SEEKER = ["signature", "n_questions"]
 
 
 def jaccard(n_a: str, n_b: str) -> Column:
@@ -29,57 +36,137 @@ class Twins:
         self._tags = materialize(tags)
         leader = F.min(F.struct(*_RARITY)).alias("leader")
         classes = self._tags.groupBy("signature").agg(F.count("*").alias("size"), leader)
-        self._classes = materialize(classes.select("signature", "size", "leader.*", F.lit("all").alias("scope")))
-        self._meetings = (
-            tiled_pairs(self._classes, ["scope"], "signature")
-            .withColumn("n_both", F.bit_count(F.col("signature_a").bitwiseAND(F.col("signature_b"))).cast("bigint"))
-            .where(F.col("n_both") > 0)
-            .withColumnRenamed("signature_a", "signature")
+        self._classes, (self._n_classes, used_bits) = materialize_measured(
+            classes.select("signature", "size", "leader.*"), n_classes=F.count("*"), used_bits=F.bit_or("signature")
         )
+        self._n_bits = ((used_bits or 1) % 2**64).bit_length()
+        self._shifts = range(0, self._n_bits, BITS_PER_LEVEL)
 
     def degrees(self) -> DataFrame:
-        """Per ``tag``, the ``degree``: the number of other tags that it shares a giant with."""
-        reach = self._meetings.groupBy("signature").agg((F.sum("size_b") - 1).alias("degree"))
-        return self._tags.join(materialize(reach), "signature").select("tag", "degree")
+        """Per ``tag``, the ``degree``: the number of other tags that it shares a giant with.
+
+        Those are all tags but the ones with a disjoint signature, a sum over subsets. Level by level, some bits of
+        a count's signature are replaced by each pattern that avoids them, and counts that then agree are added.
+        """
+        counts = self._classes.select("signature", "size")
+        for shift in self._shifts:
+            avoiding = counts.withColumn("bits", self._patterns(shift)).where("(signature & bits) = 0")
+            replaced = F.col("signature").bitwiseAND(_long(~(2**BITS_PER_LEVEL - 1 << shift))).bitwiseOR(F.col("bits"))
+            summed = avoiding.groupBy(replaced.alias("signature")).agg(F.sum("size").alias("size"))
+            asked_for = self._small(self._classes.select(_branch(shift)).distinct(), shift)
+            counts = summed.select("*", _branch(shift)).join(asked_for, "branch", "left_semi").drop("branch")
+        degree = (self._tags.count() - 1 - F.zeroifnull("size")).alias("degree")
+        return self._tags.join(materialize(counts), "signature", "left").select("tag", degree)
 
     def closest_pairs(self, k: int) -> DataFrame:
         """Pairs ``tag_a < tag_b`` with ``n_both`` giants, among them all that giants alone put in a tag's top ``k``.
 
-        Of the tags that share equally many giants with a tag, the rarest overlap most with it. One more than
-        ``k`` is taken, since the tag itself may be among them.
+        A first search follows only the most promising branches. What it finds is the bar for a second one, which
+        follows every branch that could reach it. One more than ``k`` is taken, since a tag finds itself too.
         """
-        rarest = top_per_group(self._tags, ["signature"], _RARITY, k + 1).withColumnRenamed("signature", "signature_b")
-        offers = self._rarest_classes(k + 1).join(materialize(rarest), "signature_b")
-        partners = top_per_group(offers, _LEVEL, _RARITY, k + 1).select(*_LEVEL, F.col("tag").alias("other"))
-        return _in_order(self._tags.join(materialize(partners), "signature"), "n_both")
+        seekers = materialize(self._tags.select(*_SEEKER).distinct())
+        rarest = top_per_group(self._tags, ["signature"], _RARITY, k + 1)
+        offers = materialize(rarest.selectExpr("signature AS branch", "tag AS other", "n_questions AS its_questions"))
+        tree = self._tree(self._classes)
+
+        def best(reached: DataFrame) -> DataFrame:
+            scored = reached.join(offers, "branch").withColumn("overlap", jaccard("n_questions", "its_questions"))
+            return top_per_group(scored, _SEEKER, [F.desc("overlap"), F.desc("n_both"), "other"], k + 1)
+
+        def promising(branches: DataFrame) -> DataFrame:
+            return top_per_group(branches, _SEEKER, [F.desc("bound"), "branch"], 2 * k + 2)
+
+        first_found = best(self._search(seekers, tree, promising)).where(F.col("rank") == k + 1)
+        barred = materialize(seekers.join(first_found.selectExpr(*_SEEKER, "overlap AS bar"), _SEEKER, "left"))
+        found = best(self._search(barred, tree, lambda branches: branches.where("bound >= zeroifnull(bar)")))
+        return _in_order(self._tags.join(materialize(found.select(*_SEEKER, "other", "n_both")), _SEEKER), "n_both")
 
     def connecting_pairs(self, min_shared: int, min_overlap: float) -> DataFrame:
         """Pairs ``tag_a < tag_b`` that connect the same tags as do all strong links that rest on giants alone.
 
-        A link stays strong if either tag gives way to a rarer twin. So linked classes have linked leaders, and a
-        tag with any such link is connected to its own leader.
+        A link stays strong if either tag gives way to a rarer twin, so every tag needs to be tried only against the
+        rarest of each class. Most find theirs at once: the rarest tag on some two of their giants. Only those outside
+        the largest group that this makes search the tree, and they skip the branches that lie in their own group.
         """
-        meetings = self._meetings.where(F.col("n_both") >= min_shared)
-        leaders = meetings.where("tag_a < tag_b").where(jaccard("n_questions_a", "n_questions_b") >= min_overlap)
-        best_offers = meetings.groupBy("signature", "n_both").agg(F.min("n_questions_b").alias("rarest"))
-        followers = (
-            self._tags.join(materialize(best_offers), "signature")
-            .where(jaccard("n_questions", "rarest") >= min_overlap)
-            .join(self._classes.select("signature", F.col("tag").alias("other")), "signature")
+        n_giants = F.bit_count("signature")
+        is_linkable = (n_giants >= min_shared) & (n_giants / F.col("n_questions") >= min_overlap)
+        tags, classes = self._tags.where(is_linkable), self._classes.where(is_linkable)
+        bits = f"filter(transform(sequence(0, {self._n_bits - 1}), i -> 1L << i), bit -> (signature & bit) != 0)"
+        two_giants = "explode(flatten(transform(bits, (a, i) -> transform(slice(bits, 1, i + 1), b -> a | b))))"
+
+        def on_two_giants(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("bits", F.expr(bits)).withColumn("giants", F.expr(two_giants))
+
+        hubs = on_two_giants(classes).groupBy("giants").agg(F.min(F.struct(*_RARITY, "signature")).alias("hub"))
+        tried = on_two_giants(tags).join(F.broadcast(hubs), "giants").selectExpr(
+            "*", "hub.tag AS other", "bit_count(signature & hub.signature) AS n_both"
+        )
+        is_strong = (F.col("n_both") >= min_shared) & (jaccard("n_questions", "hub.n_questions") >= min_overlap)
+        stars = connected_components(_in_order(tried.where(is_strong)).distinct())
+        largest = stars.groupBy("tag_a").count().agg(F.max_by("tag_a", "count")).first()[0]
+
+        def grouped(rows: DataFrame) -> DataFrame:
+            return rows.join(stars.toDF("group", "tag"), "tag", "left").withColumn("group", F.coalesce("group", "tag"))
+
+        def open_branches(branches: DataFrame) -> DataFrame:
+            is_close = (F.col("n_both") >= min_shared) & (F.col("bound") >= min_overlap)
+            return branches.where(is_close & ~F.col("group").eqNullSafe(F.col("only_group")))
+
+        only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+        tree = self._tree(grouped(classes), only_group.alias("only_group"))
+        seekers = grouped(tags).where(~F.col("group").eqNullSafe(largest)).select(*_SEEKER, "group").distinct()
+        leaders = grouped(classes).selectExpr("signature AS branch", "group AS other")
+        bridges = self._search(seekers, tree, open_branches).join(leaders, "branch").withColumnRenamed("group", "tag")
+        return stars.union(_in_order(bridges).distinct())
+
+    def _tree(self, classes: DataFrame, *more: Column) -> DataFrame:
+        """For each level's ``shift`` and ``branch``, what bounds the overlap of its classes with any tag."""
+        levels = F.array(*(F.struct(F.lit(shift).alias("shift"), _branch(shift)) for shift in self._shifts))
+        summaries = classes.select("*", F.inline(levels)).groupBy("shift", "branch").agg(
+            F.bit_or("signature").alias("some_have"),
+            F.bit_and("signature").alias("all_have"),
+            F.min("n_questions").alias("fewest"),
+            F.min(F.col("n_questions") - F.bit_count("signature")).alias("fewest_other"),
+            *more,
         )
-        return leaders.select("tag_a", "tag_b").union(_in_order(followers).distinct())
+        return materialize(summaries)
 
-    def _rarest_classes(self, k: int) -> DataFrame:
-        """Per class and number of shared giants, the ``k`` classes with the rarest leaders.
+    def _search(self, seekers: DataFrame, tree: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The classes, as ``branch``, that the seekers reach if they go on wherever ``choose`` lets them.
 
-        Counting how rare that is comes first, which spares sorting all the meetings.
+        On the way, ``n_both`` and the overlap ``bound`` are the most that a branch can offer. At a class they are
+        exact, for its rarest tag.
         """
-        count = F.col("count")
-        rarer = F.sum(count).over(Window.partitionBy(*_LEVEL).orderBy("n_questions_b")) - count
-        within_reach = self._meetings.groupBy(*_LEVEL, "n_questions_b").count().withColumn("rarer", rarer)
-        limits = within_reach.where(F.col("rarer") < k).groupBy(*_LEVEL).agg(F.max("n_questions_b").alias("limit"))
-        rare = self._meetings.join(materialize(limits), _LEVEL).where(F.col("n_questions_b") <= F.col("limit"))
-        return materialize(top_per_group(rare, _LEVEL, ["n_questions_b", "tag_b"], k).select(*_LEVEL, "signature_b"))
+
+        def descend(places: DataFrame, shift: int) -> DataFrame:
+            level = self._small(tree.where(F.col("shift") == shift), shift)
+            tried = places.select(*seekers.columns, "branch", self._patterns(shift).alias("bits"))
+            branches = tried.withColumn("branch", F.expr("branch | bits")).join(level, "branch")
+            sharing = branches.withColumn("n_both", F.expr("bigint(bit_count(signature & some_have))"))
+            foreign = "greatest(fewest - n_both, fewest_other + bit_count(all_have & ~signature))"
+            bound = F.expr(f"n_both / (n_questions + {foreign})")
+            return choose(sharing.where("n_both > 0").withColumn("bound", bound))
+
+        return reduce(descend, self._shifts, spread_by(seekers, _SEEKER).withColumn("branch", _long(0)))
+
+    def _patterns(self, shift: int) -> Column:
+        """A generator of all settings of one level's bits."""
+        n_patterns = 2 ** min(BITS_PER_LEVEL, self._n_bits - shift)
+        return F.explode(F.array(*(_long(pattern << shift) for pattern in range(n_patterns))))
+
+    def _small(self, level: DataFrame, shift: int) -> DataFrame:
+        """A table with a row per branch of a level, broadcast if there cannot be too many."""
+        fits = min(self._n_classes, 2 ** (shift + BITS_PER_LEVEL)) <= MAX_BROADCAST_ROWS
+        return F.broadcast(level) if fits else level
+
+
+def _branch(shift: int) -> Column:
+    """The bits of a signature down to and including one level."""
+    return F.col("signature").bitwiseAND(_long(2 ** (shift + BITS_PER_LEVEL) - 1)).alias("branch")
+
+
+def _long(bits: int) -> Column:
+    return F.lit((bits + 2**63) % 2**64 - 2**63).cast("bigint")
 
 
 def _in_order(rows: DataFrame, *columns: str) -> DataFrame:

@@ -3,15 +3,14 @@
 A narrow question lists its few pairs itself. For wide ones see :mod:`~tagtide.operators.wide_pairs`.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import after, with_null
 from tagtide.functions.generators import as_rows
-from tagtide.operators.questions import QUESTION, gather_questions
+from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, wide_key
 from tagtide.operators.twins import Twins, jaccard
 from tagtide.operators.wide_pairs import MAX_GIANTS, WidePairs
 from tagtide.sources.scratch import materialize
@@ -68,24 +67,36 @@ class TagUsage:
         return materialize(counted.select(*key, (F.col("n_both") + giants).alias("n_both"), giants.alias("n_giants")))
 
 
-def tag_usage(events: DataFrame, yearly: bool = False) -> TagUsage:
-    """Count questions, tags and pairs of tags in one aggregation, per year or over all years."""
-    scope = ["year"] if yearly else []
-    questions = gather_questions(events)
-    used = narrow_subsets(questions.narrow, PAIR, min_size=0).select(*scope, *PAIR)
-    if questions.wide is not None:
-        singles = questions.wide.select(*scope, F.col("tag").alias("tag_a"))
-        whole = questions.wide.select(*QUESTION).distinct().select(*scope, F.lit(None).alias("tag_a"))
-        used = used.unionByName(singles.unionByName(whole), allowMissingColumns=True)
-    counts = materialize(used.groupBy(*scope, *PAIR).count())
+def tag_usage(
+    events: DataFrame, yearly: bool = False, max_tags: int = MAX_NARROW_TAGS, pair_weight: Column | None = None
+) -> TagUsage:
+    """Count questions, tags and pairs of tags in one aggregation, per year or over all years.
+
+    Questions with more than ``max_tags`` are wide. With a ``pair_weight``, which may use the question's
+    ``n_tags``, a pair's ``n_both`` sums that instead of counting.
+    """
+    scope, questions = ["year"] if yearly else [], gather_questions(events, min_huge=max_tags)
     count, has_a, has_b = F.col("count"), F.isnotnull("tag_a"), F.isnotnull("tag_b")
-    tags = counts.where(has_a & ~has_b).select(*scope, F.col("tag_a").alias("tag"), count.alias("n_questions"))
+
+    # A null stands for no tag, so a question is also counted as a whole and once for each tag alone.
+    firsts = questions.gathered.select(
+        *scope, "tags", *wide_key(max_tags), F.posexplode(with_null(F.col("tags"))).alias("index", "tag_a")
+    )
+    partners = F.when(F.size("tags") <= max_tags, with_null(after(F.col("tags"), F.col("index"))))
+    used = firsts.select("*", F.size("tags").alias("n_tags"), F.explode_outer(partners).alias("tag_b"))
+    if questions.huge is not None:
+        wholes = questions.huge.select(*QUESTION).distinct()
+        for more in (questions.huge.withColumnRenamed("tag", "tag_a"), wholes):
+            used = used.unionByName(more, allowMissingColumns=True)
+    weights = [] if pair_weight is None else [F.sum(F.when(has_b, pair_weight)).alias("weight")]
+    counts = materialize(used.groupBy(*scope, *PAIR, *WIDE_KEY).agg(F.count("*").alias("count"), *weights))
+    singles = counts.where(has_a & ~has_b).withColumnRenamed("tag_a", "tag")
     return TagUsage(
         scope,
-        tags=materialize(tags),
-        totals=counts.where(~has_a).select(*scope, count.alias("all_questions")),
-        narrow_pairs=counts.where(has_b).select(*scope, *PAIR, count.alias("n_both")),
-        wide=None if questions.wide is None else questions.wide.select(*QUESTION, "tag"),
+        tags=materialize(singles.groupBy(*scope, "tag").agg(F.sum(count).alias("n_questions"))),
+        totals=counts.where(~has_a).groupBy(*scope).agg(F.sum(count).alias("all_questions")),
+        narrow_pairs=counts.where(has_b).select(*scope, *PAIR, F.col(counts.columns[-1]).alias("n_both")),
+        wide=questions.wide(singles),
     )
 
 
@@ -93,14 +104,3 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Every pair twice, with each of its tags once as ``first`` and the other as ``second``."""
     a, b = (F.col(name) for name in PAIR)
     return pairs.select("*", as_rows({first: a, second: b}, {first: b, second: a})).drop(*PAIR)
-
-
-def narrow_subsets(narrow: DataFrame, places: Sequence[str], min_size: int) -> DataFrame:
-    """A row per subset of each question's tags: ``places`` are filled in order, the unused ones null."""
-    rows = narrow.withColumnRenamed("tags", "rest")
-    for filled, place in enumerate(places):
-        may_stop = filled >= min_size
-        options = with_null(F.col("rest")) if may_stop else F.col("rest")
-        rows = rows.select("year", *places[:filled], "rest", F.posexplode(options).alias("index", place))
-        rows = rows.withColumn("rest", after(F.col("rest"), F.col("index")))
-    return rows.select("year", *places)

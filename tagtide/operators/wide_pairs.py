@@ -33,8 +33,8 @@ class WidePairs:
         self.signatures = materialize(
             wide.join(self.giants, question).groupBy(*scope, "tag").agg(F.bit_or("bit").alias("signature"))
         )
-        pairs = tiled_pairs(wide.join(self.giants, question, "left_anti"), question, "tag")
-        self.listed = pairs.where(F.col("tag_a") < F.col("tag_b"))
+        pairs = tiled_pairs(wide.join(self.giants, question, "left_anti"), question, "tag", both_orders=False)
+        self.listed = pairs.withColumns({"tag_a": F.least("tag_a", "tag_b"), "tag_b": F.greatest("tag_a", "tag_b")})
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add ``shared_bits``, those of the giants that have both tags of a pair."""

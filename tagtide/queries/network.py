@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import presets
-from tagtide.graph import centrality, communities, components, distances
+from tagtide.graph import centrality, communities, distances, ecosystems
 from tagtide.operators import cooccurrence, tag_sets
 from tagtide.queries import sql_parts as sql
 from tagtide.sources.tables import load_table
@@ -77,7 +77,7 @@ def tag_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_ecosystems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts that the data suggests: the groups of tags connected by strong links."""
-    return components.tag_ecosystems(_events(spark, data_dir))
+    return ecosystems.tag_ecosystems(_events(spark, data_dir))
 
 
 TAG_ECOSYSTEMS_SQL = f"""

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.graph import affinity
 from tagtide.models.embeddings import tag_embeddings
 from tagtide.models.forecast import popularity_forecast
 from tagtide.models.neighbours import nearest_neighbours, similar_trends
@@ -57,6 +58,15 @@ def test_the_blocked_search_finds_near_neighbours_even_if_a_third_are_equal(spar
     assert share_of_good_neighbours(result, pd.DataFrame(points @ points.T, tags, tags), 5, 0.01) >= 0.93
 
 
+def test_the_search_goes_on_until_it_is_good_also_where_vectors_have_no_structure(spark):
+    points = np.random.default_rng(5).normal(size=(1500, 60))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tags = [f"t{number}" for number in range(len(points))]
+    vectors = frame(spark, zip(tags, points.tolist()), "tag string, vector array<double>")
+    result = nearest_neighbours(vectors, 5, block_size=16)
+    assert share_of_good_neighbours(result, pd.DataFrame(points @ points.T, tags, tags), 5, 0.01) >= 0.93
+
+
 def test_fewer_vectors_than_neighbours_give_all_the_others(spark):
     vectors = frame(spark, [("a", [1.0, 0.0]), ("b", [0.0, -1.0])], "tag string, vector array<double>")
     assert_rows(nearest_neighbours(vectors, 5), [("a", 1, "b", 0.0), ("b", 1, "a", 0.0)])
@@ -156,3 +166,22 @@ def test_embeddings_pair_the_tags_that_keep_the_same_company(spark):
         assert (old.substitute, old.successor, new.substitute, new.successor) == (new.tag, new.tag, old.tag, None)
         assert old.substitute_similarity == pytest.approx(np.dot(old.vector, new.vector))
         assert old.substitute_similarity > 0.9
+
+
+def test_a_successor_is_found_behind_many_closer_contemporaries_however_rare_they_are(spark):
+    rivals = [[f"rival-{number}", "x", "y"] for number in range(15)]
+    others = [["x", "y"], ["u", "z"], ["u", "v"], ["v", "z"]] * 9
+    events = event_rows([*rivals, *others], 2012) + event_rows([["heir", *"xyz"]], 2020)
+    result = [row for row in tag_embeddings(events_frame(spark, events)).collect() if row.tag.startswith("rival")]
+    assert len(result) == 15 and {(row.substitute[:5], row.successor) for row in result} == {("rival", "heir")}
+    assert all(row.successor_similarity < row.substitute_similarity for row in result)
+
+
+def test_embeddings_are_the_same_through_pools_and_with_repeated_rows(spark, monkeypatch):
+    rng = random.Random(10)
+    events = event_rows(rng.sample([f"t{n}" for n in range(60)], rng.choice([2, 3, 3, 25, 40])) for _ in range(150))
+    listed = sorted(tag_embeddings(events_frame(spark, events), 8).collect())
+    monkeypatch.setattr(affinity, "MAX_LISTED_TAGS", 21)
+    pooled = sorted(tag_embeddings(events_frame(spark, events * 33), 8).collect())
+    np.testing.assert_allclose([row.vector for row in pooled], [row.vector for row in listed], atol=1e-6)
+    assert [row.substitute for row in pooled] == [row.substitute for row in listed]

@@ -10,6 +10,7 @@ import pytest
 
 from tagtide import presets, schemas
 from tagtide.catalog import all_queries
+from tagtide.graph import affinity
 from tagtide.graph.centrality import tag_centrality
 from tagtide.graph.communities import community_history, tag_communities, yearly_communities
 from tagtide.graph.components import connected_components
@@ -114,23 +115,40 @@ def test_twins_stand_exactly_for_the_pairs_of_giants(spark, placeholder_dir, nam
     assert_matches_sql(query.run(spark, placeholder_dir), query.sql, placeholder_dir)
 
 
-def test_twins_give_the_degrees_and_components_that_all_pairs_would(spark):
+def components(nodes, links) -> set[frozenset]:
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        small, large = sorted((groups[a], groups[b]), key=len)
+        if small is not large:
+            large |= small
+            groups |= dict.fromkeys(small, large)
+    return set(map(frozenset, {id(group): group for group in groups.values()}.values()))
+
+
+@pytest.mark.parametrize(
+    ("giants", "most_giants", "min_overlap"), [(range(13), 3, 0.25), (range(20), 7, 0.30), (range(3, 64, 5), 4, 0.3)]
+)
+def test_twins_give_the_degrees_companions_and_components_that_all_pairs_would(spark, giants, most_giants, min_overlap):
     rng = random.Random(17)
-    tags = {f"t{number}": (rng.randint(4, 9), set(rng.sample(range(13), rng.randint(1, 3)))) for number in range(300)}
-    rows = [(tag, n, sum(1 << giant for giant in giants)) for tag, (n, giants) in tags.items()]
+    tags = {
+        f"t{number}": (most_giants + rng.randint(1, 6), set(rng.sample(giants, rng.randint(1, most_giants))))
+        for number in range(300)
+    }
+    rows = [(tag, n, int(np.bitwise_or.reduce(np.left_shift(1, list(own))))) for tag, (n, own) in tags.items()]
     twins = Twins(frame(spark, rows, "tag string, n_questions bigint, signature bigint"))
-    shared = {(a, b): len(tags[a][1] & tags[b][1]) for a, b in permutations(tags, 2)}
-    assert_rows(twins.degrees(), Counter(a for (a, _), n in shared.items() if n).items())
+    shared = {(a, b): n for a, b in permutations(tags, 2) if (n := len(tags[a][1] & tags[b][1]))}
+    overlaps = {(a, b): n / (tags[a][0] + tags[b][0] - n) for (a, b), n in shared.items()}
+    assert_rows(twins.degrees(), Counter(a for a, _ in shared).items())
 
-    def components(links):
-        groups = {tag: frozenset([tag]) for tag in tags}
-        for a, b in links:
-            groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
-        return set(groups.values())
+    ranked = defaultdict(list)
+    for pair in sorted(shared, key=lambda pair: (-overlaps[pair], -shared[pair], pair)):
+        ranked[pair[0]].append((*sorted(pair), shared[pair]))
+    closest = set(rows_of(twins.closest_pairs(3)))
+    assert {pair for own in ranked.values() for pair in own[:3]} <= closest and len(closest) <= 4 * len(tags)
 
-    strong = [(a, b) for (a, b), n in shared.items() if n >= 2 and n / (tags[a][0] + tags[b][0] - n) >= 0.25]
-    assert sum(len(group) > 2 for group in components(strong)) > 1
-    assert components(rows_of(twins.connecting_pairs(2, 0.25))) == components(strong)
+    expected = components(tags, [pair for pair, n in shared.items() if n >= 2 and overlaps[pair] >= min_overlap])
+    assert sum(len(group) > 2 for group in expected) > 1
+    assert components(tags, rows_of(twins.connecting_pairs(2, min_overlap))) == expected
 
 
 def topic_questions(rng, topics: dict[str, int]) -> list[list[str]]:
@@ -166,6 +184,18 @@ def test_planted_communities_are_found_and_followed(spark):
     }
 
 
+@pytest.mark.parametrize("max_listed", [64, 2])
+def test_neither_repeats_nor_the_width_of_a_question_undo_its_links(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(affinity, "MAX_LISTED_TAGS", max_listed)
+    widths = {"p": 2, "q": 10, "r": 14, "s": 6000}
+    events = event_rows([f"{name}{n}" for n in range(width)] for name, width in widths.items())
+    events += event_rows([["p0", "p1"]]) * 1000
+    events += event_rows(topic_questions(random.Random(2), {"a": 90, "b": 90}), 2021)
+    found = rows_of(yearly_communities(events_frame(spark, events)), "tag", "community")
+    sizes = {**widths, "a": 6, "b": 6}
+    assert_rows(found, [(f"{name}{n}", f"{name}0") for name, size in sizes.items() for n in range(size)])
+
+
 def test_a_lineage_outlives_every_member_and_ends_at_a_missing_year(spark):
     years = [*range(2010, 2016), 2017]
     drifting = [(year, f"t{year + step}", 10, f"t{year}") for year in years for step in range(3)]
@@ -178,11 +208,11 @@ def test_a_lineage_outlives_every_member_and_ends_at_a_missing_year(spark):
     )
 
 
-def test_communities_of_the_sample_data_are_dense_and_cover_every_tag(spark, data_dir):
+def test_communities_of_the_sample_data_are_dense_and_connected_and_cover_every_tag(spark, data_dir):
     events = table_rows(data_dir, "tag_events")
     found = rows_of(yearly_communities(load_table(spark, data_dir, "tag_events")), "year", "tag", "community")
     assert_rows([row[:2] for row in found], {(year, tag) for tag, year, post_id, *_ in events if post_id is not None})
-    for year in (2010, 2016, 2023):
+    for year in range(2009, 2025):
         home = {tag: community for its_year, tag, community in found if its_year == year}
         links = link_weights(event for event in events if event[1] == year)
         volumes = Counter()
@@ -190,3 +220,4 @@ def test_communities_of_the_sample_data_are_dense_and_cover_every_tag(spark, dat
             volumes[home[tag]] += weight / links.total()
         inside = sum(weight for (a, b), weight in links.items() if home[a] == home[b]) / links.total()
         assert inside - sum(volume**2 for volume in volumes.values()) > 0.55
+        assert len(components(home, [(a, b) for a, b in links if home[a] == home[b]])) == len(set(home.values()))
