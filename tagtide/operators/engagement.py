@@ -9,7 +9,7 @@ from tagtide.functions.arrays import with_null
 from tagtide.operators.cohorts import join_members
 from tagtide.operators.joins import join_periods
 from tagtide.operators.questions import QUESTION, figures, identified, tagged_questions
-from tagtide.operators.ranking import top_per_group
+from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.operators.stats import YEAR_TAG, event_totals
 from tagtide.sources.scratch import materialize
 
@@ -80,16 +80,16 @@ def fractional_tag_credit(events: DataFrame) -> DataFrame:
 
 
 def cohort_question_share(events: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """For every cohort and year, the share of the questions that have at least one of its tags."""
-    cohort = F.col("cohort")
-    counts = _questions_by_cohort(events, cohorts).groupBy("year", cohort).count()
-    years = counts.groupBy("year").agg(
-        F.map_from_entries(F.collect_list(F.when(cohort.isNotNull(), F.struct(cohort, "count")))).alias("counts"),
-        F.max(F.when(cohort.isNull(), F.col("count"))).alias("total_questions"),
-    )
-    grid = years.withColumn("names", cohorts.agg(F.collect_set(cohort)).scalar())
-    in_cohort = F.coalesce(F.try_element_at("counts", cohort), F.lit(0))
-    return grid.withColumn("cohort", F.explode("names")).select(
+    """For every cohort and year, the share of the questions that have at least one of its tags.
+
+    The years are numbered and each cohort is given every number, so neither list is ever gathered in one place.
+    """
+    counts = materialize(_questions_by_cohort(events, cohorts).groupBy("cohort", "year").count())
+    years = with_position(counts.where(F.isnull("cohort")).selectExpr("year", "count AS total_questions"), ["year"])
+    positions = F.explode(F.sequence(F.lit(1), F.lit(max(years.count(), 1)))).alias("position")
+    grid = join_periods(cohorts.select("cohort").distinct().select("cohort", positions), years, key="position")
+    in_cohort = F.zeroifnull("count")
+    return grid.join(counts, ["cohort", "year"], "left").select(
         "cohort",
         "year",
         in_cohort.alias("cohort_questions"),

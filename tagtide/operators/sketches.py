@@ -37,8 +37,12 @@ def distinct_counts_between(sketches: DataFrame, first_year: int, last_year: int
 
 
 def approx_view_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each tag's median, 90th and 99th percentile of views, off by at most ``rank_error`` of its events."""
-    quantiles = F.percentile_approx("views", list(VIEW_QUANTILES.values()), round(1 / rank_error))
+    """Each tag's median, 90th and 99th percentile of views, off by about ``rank_error`` of its events at most.
+
+    A KLL sketch keeps 64-bit values as they are, so each result is one of the tag's own, also beyond 2^53.
+    """
+    sketch = F.kll_sketch_agg_bigint("views", min(max(round(3 / rank_error), 8), 2**16 - 1))
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(VIEW_QUANTILES.values())))
     per_tag = events.groupBy("tag").agg(F.count("*").alias("count"), quantiles.alias("quantiles"))
     return per_tag.select("tag", "count", *(F.get("quantiles", i).alias(name) for i, name in enumerate(VIEW_QUANTILES)))
 

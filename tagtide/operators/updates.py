@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions import numbers
+from tagtide.functions.generators import as_rows
+from tagtide.operators.joins import BLOCK_SIZE, spread_by
 from tagtide.operators.posts import filter_questions, parse_tag_lists, tag_occurrences
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.stats import YEAR_TAG, averages, event_totals
@@ -67,14 +69,30 @@ def stats_change_after_updates(posts: DataFrame, updates: DataFrame) -> DataFram
     return restated.where(reduce(or_, (difference != 0 for difference in differences)))
 
 
-def retag_flows(posts: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each removed and each added tag, the number of questions in which editors made both changes."""
+def retag_flows(posts: DataFrame, updates: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For each removed and each added tag, the number of questions in which editors made both changes.
+
+    A post's removed and added tags are cut into blocks, and each two blocks are combined in a task of their own,
+    so a post with very many tags is spread over the cluster.
+    """
+
+    def blocks(tags: str) -> Column:
+        starts = F.sequence(F.lit(1), F.size(tags), F.lit(block_size))
+        return F.when(F.size(tags) > 0, F.transform(starts, lambda start: F.slice(tags, start, block_size)))
+
     old = parse_tag_lists(filter_questions(posts)).select("post_id", F.col("tags").alias("old"))
     new = parse_tag_lists(filter_questions(_live_versions(updates))).select("post_id", F.col("tags").alias("new"))
-    return (
+    changes = as_rows({"removed": F.array_except("old", "new"), "added": F.array_except("new", "old")})
+    tiles = (
         old.join(new, "post_id")
-        .withColumn("from_tag", F.explode(F.array_except("old", "new")))
-        .withColumn("to_tag", F.explode(F.array_except("new", "old")))
+        .select("post_id", changes)
+        .select("post_id", "added", F.posexplode(blocks("removed")).alias("row", "removed"))
+        .select("post_id", "row", "removed", F.posexplode(blocks("added")).alias("column", "added"))
+    )
+    return (
+        spread_by(tiles, ["post_id", "row", "column"])
+        .select(F.explode("removed").alias("from_tag"), "added")
+        .select("from_tag", F.explode("added").alias("to_tag"))
         .groupBy("from_tag", "to_tag")
         .agg(F.count("*").alias("n_posts"))
     )

@@ -2,20 +2,36 @@
 
 import random
 import re
-from itertools import product
+from datetime import datetime, timezone
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.operators import cleaning, cohorts, lines, posts, stats
+from tagtide import schemas
+from tagtide.catalog import all_queries
+from tagtide.operators import cleaning, cohorts, lines, posts, questions, stats, tag_sets
+from tagtide.operators.engagement import cohort_question_share
 from tagtide.operators.joins import join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
-from tagtide.operators.questions import MAX_NARROW_EVENTS, gather_questions
+from tagtide.operators.questions import gather_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
+from tagtide.operators.updates import retag_flows
+from tagtide.operators.usage import tag_usage
 from tagtide.queries import cohorts as cohort_queries, trends as trend_queries
 from tagtide.queries.engagement import MEDIAN_ENGAGEMENT_SQL
 from tagtide.sources.tables import cohort_table, load_table
-from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    event_rows,
+    events_frame,
+    frame,
+    physical_plan,
+    recorded_plans,
+    rows_of,
+    settings,
+)
 
 # With these, even tiny tables are shuffled into several partitions, as large ones would be.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -92,15 +108,70 @@ def test_tiles_hold_every_pair_once_and_spread_a_large_group(spark, broadcast_li
     assert max(map(tasks.count, set(tasks))) < len(pairs) / 3
 
 
-def test_wide_questions_are_split_off_alike_by_broadcast_and_by_shuffle(spark, awkward_dir):
+def test_tiles_can_hold_each_pair_in_one_order_only(spark):
+    rows = frame(spark, [("large", member) for member in range(30)], "team string, member int")
+    pairs = rows_of(tiled_pairs(rows, ["team"], "member", block_size=6, both_orders=False), "member_a", "member_b")
+    assert_rows([tuple(sorted(pair)) for pair in pairs], combinations(range(30), 2))
+
+
+def test_huge_questions_are_split_off_alike_by_broadcast_and_by_shuffle(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(questions, "SPOTTING_STRIDE", 1)
     events = load_table(spark, awkward_dir, "tag_events")
     broadcast, shuffled = gather_questions(events), gather_questions(events, max_broadcast=0)
-    narrow, wide = rows_of(broadcast.narrow), rows_of(broadcast.wide)
-    assert_rows(shuffled.narrow, narrow)
-    assert_rows(shuffled.wide, wide)
-    assert {(2020, 0), (2021, 77_777)} <= {row[:2] for row in wide}
-    assert not {row[:2] for row in wide} & {row[:2] for row in narrow}
-    assert max(len(row[2]) for row in narrow) <= MAX_NARROW_EVENTS
+    gathered, huge = rows_of(broadcast.gathered), rows_of(broadcast.huge)
+    assert_rows(shuffled.gathered, gathered)
+    assert_rows(shuffled.huge, huge)
+    assert (2020, 0) in {row[:2] for row in huge} and (2021, 77_777) in {row[:2] for row in gathered}
+    assert not {row[:2] for row in huge} & {row[:2] for row in gathered}
+    assert max(len(row[2]) for row in gathered) <= 16
+
+
+@pytest.mark.parametrize(
+    "name", ["tag_cooccurrence", "cohort_candidates", "frequent_tag_sets", "fractional_tag_credit"]
+)
+def test_results_are_the_same_when_questions_are_taken_for_huge(spark, monkeypatch, few_tasks, awkward_dir, name):
+    monkeypatch.setattr(questions, "SPOTTING_STRIDE", 1)
+    query = all_queries()[name]
+    assert_matches_sql(query.run(spark, awkward_dir), query.sql, awkward_dir)
+
+
+def test_all_events_are_shuffled_by_question_only_once(spark, data_dir):
+    with recorded_plans() as plans:
+        plans.of_this_thread = []
+        tag_usage(load_table(spark, data_dir, "tag_events"))
+    assert "\n".join(plans.of_this_thread).count("tag_events.parquet") == 1
+
+
+def test_rare_tags_and_rare_pairs_are_never_combined(spark, monkeypatch, few_tasks):
+    combine, n_listed = tag_sets._larger_sets, []
+
+    def count_listed(held):
+        n_listed.append(combine(held).count())
+        return combine(held)
+
+    monkeypatch.setattr(tag_sets, "_larger_sets", count_listed)
+    with_rare_tags = [["a", "b", *(f"rare-{number}-{place}" for place in range(8))] for number in range(10)]
+    result = tag_sets.frequent_tag_sets(events_frame(spark, event_rows([*with_rare_tags, "acde", *"cde" * 9])))
+    assert_rows(result.select("tags", "n_questions"), [(["a", "b"], 10)])
+    assert n_listed == [10 + 6, 0, 0, 0]
+
+
+def test_a_post_with_many_changed_tags_is_combined_in_tiles(spark):
+    removed, added = ([f"{prefix}{number}" for number in range(20)] for prefix in ("old", "new"))
+    state = ("1", "2020", "0", "0", "0")
+    stored = frame(spark, [(1, *state, "|".join(removed))], schemas.POSTS)
+    feed = frame(spark, [(1, 1, datetime.now(timezone.utc), False, *state, "|".join(added))], schemas.POST_UPDATES)
+    flows = retag_flows(stored, feed, block_size=3)
+    plan = physical_plan(flows)
+    assert plan.count("array_except") == 2 and re.search(r"hashpartitioning\(post_id\S+, row\S+, column", plan)
+    assert_rows(flows, product(removed, added, [1]))
+
+
+def test_the_names_of_the_cohorts_are_never_gathered(spark):
+    many = cohort_table(spark, {f"cohort-{number}": ["ab"[number % 2]] for number in range(2000)})
+    shares = cohort_question_share(events_frame(spark, event_rows("a", 2020) + event_rows("c", 2021)), many)
+    assert not re.search("collect_|Subquery", physical_plan(shares))
+    assert_rows(shares.groupBy("cohort_questions").count(), [(0, 3000), (1, 1000)])
 
 
 @pytest.mark.parametrize(("max_small_group", "max_broadcast"), [(40, 1000), (0, 0)])
