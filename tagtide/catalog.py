@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.queries import cohorts, engagement, ingest, learning, network, steps, streams, trends, upkeep
+from tagtide.queries import cohorts, engagement, ingest, learning, network, people, steps, streams, trends, upkeep
 
-_TOPICS = (ingest, upkeep, trends, cohorts, engagement, network, learning, streams, steps)
+_TOPICS = (ingest, upkeep, trends, cohorts, engagement, people, network, learning, streams, steps)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ and a tag has at most one row per year, so no group can grow with the data.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide import presets
@@ -171,6 +171,37 @@ def emerging_tags(stats: DataFrame, k: int = presets.TOP_K, early_years: int = 3
     return top.select("debut_year", "rank", "tag", "debut_count", "early_count")
 
 
+def tag_trend_breaks(points: DataFrame, min_years: int = 3) -> DataFrame:
+    """The year in which each tag's popularity broke from its course, with the slopes before and after.
+
+    A split leaves ``min_years`` points or more on both sides and fits a line to each. The one whose two lines explain
+    the most, ``r_squared``, wins, and among equals the earliest. Gaps are skipped, and a flat series has no break.
+    """
+
+    def line_over(window: WindowSpec) -> Column:
+        slope = F.regr_slope("popularity", "year").over(window)
+        error = F.regr_syy("popularity", "year").over(window) - slope * F.regr_sxy("popularity", "year").over(window)
+        return F.struct(F.count("*").over(window).alias("n"), slope.alias("slope"), error.alias("error"))
+
+    series = Window.partitionBy("tag")
+    fitted = points.withColumns(
+        {
+            "before": line_over(series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)),
+            "after": line_over(series.orderBy(F.desc("year"))),
+            "spread": F.regr_syy("popularity", "year").over(series),
+        }
+    )
+    splits = fitted.where((F.least("before.n", "after.n") >= min_years) & (F.col("spread") > 0)).select(
+        "tag",
+        F.col("year").alias("break_year"),
+        F.col("before.slope").alias("slope_before"),
+        F.col("after.slope").alias("slope_after"),
+        (1 - (F.col("before.error") + F.col("after.error")) / F.col("spread")).alias("r_squared"),
+    )
+    compared = splits.withColumn("shortfall", F.max("r_squared").over(series) - F.col("r_squared"))
+    return top_per_group(compared.where("shortfall <= 1e-9"), ["tag"], ["break_year"], 1).select(*splits.columns)
+
+
 def faded_tags(stats: DataFrame) -> DataFrame:
     """The tags now at half their peak popularity or less, and the first year in which they were so low."""
     tags = yearly_series(stats)

@@ -7,9 +7,11 @@ tables are then computed from those few hundred rows.
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.models.forecast import back_test_errors, popularity_forecast
@@ -51,6 +53,7 @@ def ai_adoption_tables(clean: DataFrame) -> Report:
     )
     return {
         "shares": shares.select("year", "ai_share", "tf_share", "pt_share", "llm_share"),
+        "recent_years": _recent_ai_years(counts),
         "coverage": cohort_operators.cohort_coverage(counts, cohort_table(spark, presets.AI_COHORTS)),
         "framework_trends": trend_matrix(points, presets.ML_FRAMEWORKS),
         "framework_summary": cohort_summaries(points, cohort_table(spark, {"ml_frameworks": presets.ML_FRAMEWORKS})),
@@ -79,6 +82,30 @@ def report_forecast(spark: SparkSession, clean_path: str, output_path: str, back
     return {"forecast": forecast, "errors": errors}
 
 
+def _recent_ai_years(counts: DataFrame) -> DataFrame:
+    """The last five years of three ``series``: AI and LLM tags among all, and pytorch against tensorflow."""
+    pytorch = cohort_operators.cohort_counts(counts, ["pytorch"])
+    contest = cohort_operators.head_to_head(counts, *presets.TF_VS_PYTORCH).join(pytorch, "year", "left")
+    series = {
+        "ai": cohort_operators.cohort_split(counts, presets.AI_ALL, "ai").select("year", "ai_count", "total"),
+        "pytorch": contest.select("year", "cohort_count", "joint_count"),
+        "llm": cohort_operators.cohort_share(counts, presets.AI_LLM, "llm").select("year", "llm_count", "total_count"),
+    }
+    tables = (
+        latest_years(rows.toDF("year", "count", "total")).withColumn("series", F.lit(name))
+        for name, rows in series.items()
+    )
+    return reduce(DataFrame.union, tables).selectExpr(
+        "series",
+        "position",
+        "year",
+        "count",
+        "total - count AS other_count",
+        "total",
+        "try_divide(count, total) AS share",
+    )
+
+
 def _extract(clean: DataFrame, tags: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The counts and the popularity points of a report's tags.
 

@@ -97,6 +97,25 @@ AI_ADOPTION_REPORT_SQL = f"""
     LEFT JOIN ({FRAMEWORK_HEAD_TO_HEAD_SQL}) USING (year) LEFT JOIN ({LLM_SHARE_BY_YEAR}) USING (year)"""
 
 
+def ai_recent_years_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report on AI adoption, and return the last five years of its three series, with their counts."""
+    clean = table_path(data_dir, "yearly_clean")
+    return reports.report_ai_adoption(spark, clean, scratch_path(spark, "report"))["recent_years"]
+
+
+AI_RECENT_YEARS_REPORT_SQL = f"""
+    WITH recent AS (
+        FROM (
+            SELECT 'ai' AS series, year, ai_count AS count, total FROM ({AI_SPLIT_SQL})
+            UNION ALL SELECT 'llm', year, llm_count, total_count FROM ({LLM_SHARE_BY_YEAR})
+            UNION ALL SELECT 'pytorch', year, count, joint_count FROM ({FRAMEWORK_HEAD_TO_HEAD_SQL})
+                LEFT JOIN (FROM yearly_clean WHERE tag = 'pytorch') USING (year))
+        QUALIFY row_number() OVER (PARTITION BY series ORDER BY year DESC) <= 5)
+    SELECT series, (row_number() OVER (PARTITION BY series ORDER BY year))::INT AS position, year, count,
+           total - count AS other_count, total, count / nullif(total, 0) AS share
+    FROM recent"""
+
+
 def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the tags listed in each cohort the statistics know, and which they don't."""
     return cohorts.cohort_coverage(_clean(spark, data_dir), _cohorts(spark, data_dir))

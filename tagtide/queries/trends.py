@@ -242,6 +242,30 @@ TAG_TREND_SLOPES_SQL = f"""
     FROM ({sql.POINTS}) GROUP BY tag HAVING n_years >= 3"""
 
 
+def tag_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each tag's popularity broke from its course: when it took off, stalled or collapsed."""
+    return trends.tag_trend_breaks(_points(spark, data_dir))
+
+
+TAG_TREND_BREAKS_SQL = f"""
+    WITH points AS (
+        SELECT *, regr_syy(popularity, year) OVER (PARTITION BY tag) AS spread FROM ({sql.POINTS})
+        QUALIFY min(popularity) OVER (PARTITION BY tag) < max(popularity) OVER (PARTITION BY tag)),
+    fitted AS (
+        SELECT p.*, cut.year AS break_year, p.year >= cut.year AS is_later,
+               regr_slope(p.popularity, p.year) OVER side AS slope,
+               p.popularity - avg(p.popularity) OVER side - slope * (p.year - avg(p.year) OVER side) AS residual
+        FROM points p JOIN points cut USING (tag)
+        WINDOW side AS (PARTITION BY p.tag, cut.year, p.year >= cut.year)),
+    splits AS (
+        SELECT tag, break_year, max(slope) FILTER (NOT is_later) AS slope_before,
+               max(slope) FILTER (is_later) AS slope_after, 1 - sum(residual * residual) / max(spread) AS r_squared
+        FROM fitted GROUP BY tag, break_year
+        HAVING count(*) FILTER (is_later) >= 3 AND count(*) FILTER (NOT is_later) >= 3
+        QUALIFY r_squared >= max(r_squared) OVER (PARTITION BY tag) - 1e-9)
+    FROM splits QUALIFY break_year = min(break_year) OVER (PARTITION BY tag)"""
+
+
 def python_stack_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The libraries of the AI stack, ranked by how closely their popularity follows that of python."""
     return correlation.anchor_correlation(_points(spark, data_dir), "python", presets.AI_PYTHON_STACK)

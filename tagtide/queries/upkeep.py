@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import presets
+from tagtide.graph import synonyms
 from tagtide.operators import updates
 from tagtide.plans import maintenance
 from tagtide.queries import sql_parts as sql
@@ -77,3 +78,27 @@ RETAG_FLOWS_SQL = f"""
     SELECT removed.tag AS from_tag, added.tag AS to_tag, count(*) AS n_posts
     FROM (FROM old EXCEPT FROM new) removed JOIN (FROM new EXCEPT FROM old) added USING (post_id)
     GROUP BY ALL"""
+
+
+def tag_synonym_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly statistics of the typed events, with renamed and versioned tags folded into their main tag."""
+    events, decisions = load_table(spark, data_dir, "tag_events"), load_table(spark, data_dir, "tag_synonyms")
+    return synonyms.tag_synonym_rollup(events, decisions)
+
+
+TAG_SYNONYM_ROLLUP_SQL = f"""
+    WITH RECURSIVE decided AS MATERIALIZED (
+        FROM tag_synonyms WHERE alias IS NOT NULL AND main_tag IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY alias ORDER BY decided_on DESC NULLS LAST, synonym_id DESC) = 1),
+    walks AS (
+        SELECT DISTINCT tag, tag AS reached, []::VARCHAR[] AS passed FROM tag_events
+        UNION ALL
+        SELECT tag, main_tag, list_append(passed, reached) FROM walks JOIN decided ON alias = reached
+        WHERE NOT list_contains(passed, reached)),
+    ends AS (
+        SELECT tag, coalesce(list_min(passed[list_position(passed, reached):]), reached) AS main_tag FROM walks
+        QUALIFY len(passed) = max(len(passed)) OVER (PARTITION BY tag))
+    SELECT * EXCLUDE (n_tags, n_questions), {sql.AVERAGES}, n_tags, n_questions
+    FROM (SELECT year, main_tag AS tag, {sql.TOTALS}, count(DISTINCT ends.tag) AS n_tags,
+                 count(DISTINCT post_id) AS n_questions
+          FROM tag_events JOIN ends USING (tag) GROUP BY year, main_tag)"""

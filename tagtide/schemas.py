@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -58,3 +59,5 @@ TOP_TAGS = _schema(
 )
 
 COHORT_TAGS = _schema(cohort=StringType(), place=IntegerType(), tag=StringType())
+
+TAG_SYNONYMS = _schema(synonym_id=LongType(), alias=StringType(), main_tag=StringType(), decided_on=DateType())

@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "yearly_stat_lines": schemas.LINES,
     "yearly_clean": schemas.YEARLY_STATS,
     "cohort_tags": schemas.COHORT_TAGS,
+    "tag_synonyms": schemas.TAG_SYNONYMS,
 }
 
 

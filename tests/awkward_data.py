@@ -4,7 +4,7 @@ Everything here is made up for the tests, and much of it is corrupted on purpose
 """
 
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from tagtide import presets
@@ -28,7 +28,7 @@ TAG_TEXTS += ["\t Vue.js ", "two words", "|in\tside|ÉCOLE|", "\xa0nbsp\xa0", "&
 def write_awkward_data(folder: Path) -> str:
     rng = random.Random(7)
     tables = {
-        "dump_lines": _numbered(_dump_lines(rng)),
+        "dump_lines": _numbered(_dump_lines(rng) + _owned_posts(random.Random(8))),
         "posts": [(post_id, *_attributes(rng)) for post_id in range(1, 300)],
         "post_updates": _post_updates(rng),
         "tag_event_lines": _numbered(_event_lines(rng)),
@@ -36,6 +36,7 @@ def write_awkward_data(folder: Path) -> str:
         "yearly_stat_lines": _numbered(_stat_lines(rng)),
         "yearly_clean": _yearly_clean(rng),
         "cohort_tags": _cohort_tags(),
+        "tag_synonyms": _tag_synonyms(rng),
     }
     for name, rows in tables.items():
         write_rows(Path(table_path(str(folder), name)), rows, TABLE_SCHEMAS[name])
@@ -80,6 +81,22 @@ def _dump_lines(rng: random.Random) -> list[str]:
     return [*lines, *lines[-20:], "</posts>"]
 
 
+def _owned_posts(rng: random.Random) -> list[str]:
+    """Questions and answers of a few people, with ids that repeat."""
+    return [
+        f'<row Id="{rng.randrange(100, 300)}" PostTypeId="{rng.choice("12")}" ParentId="{rng.randrange(100, 200)}"'
+        f' OwnerUserId="{_mostly_sound(rng, NUMBER_TEXTS)}" CreationDate="{rng.randrange(2016, 2024)}"'
+        f' Tags="{"|".join(rng.choices(COMMON_TAGS, k=2))}" />'
+        for _ in range(300)
+    ]
+
+
+def _tag_synonyms(rng: random.Random) -> list[tuple]:
+    names = [None, *COMMON_TAGS, *ODD_TAGS, *(f"rare-{number}" for number in range(30))]
+    days = [None, date(2020, 1, 1), date(2021, 1, 1)]
+    return [(number, rng.choice(names), rng.choice(names), rng.choice(days)) for number in range(110)]
+
+
 def _post_updates(rng: random.Random) -> list[tuple]:
     midnight = datetime(2025, 5, 1, tzinfo=timezone.utc)
     moments = [midnight + timedelta(days=day, microseconds=shift) for day in range(-9, 9, 2) for shift in (-1, 0)]

@@ -19,6 +19,10 @@ DATA_DEPENDENT = [
     "rank_movers",
     "faded_tags",
     "ecosystem_report",
+    "tag_synonym_rollup",
+    "cohort_question_share",
+    "frequent_tag_sets",
+    "clean_stats_export",
     "tag_centrality",
     "tag_ecosystems",
     "hops_from_llm_tags",
