@@ -1,14 +1,16 @@
 """Fixtures: one local Spark session, the sample data that TEST_DATA_DIR names, and an awkward data folder."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.catalog import all_queries
+from tagtide.sources.tables import TABLE_SCHEMAS
 from tests.awkward_data import write_awkward_data
-from tests.support import settings
+from tests.support import settings, write_rows
 
 # The tests run thousands of tiny jobs, so compiling quickly matters more than running quickly.
 _QUICK_START = {
@@ -46,9 +48,24 @@ def few_tasks(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Run a query by its name on a new data folder that holds the given rows."""
+
+    def run(query: str, **tables: Iterable[tuple]) -> DataFrame:
+        folder = tmp_path_factory.mktemp("tables")
+        for name, rows in tables.items():
+            write_rows(folder / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
+        return all_queries()[query].run(spark, str(folder))
+
+    return run
