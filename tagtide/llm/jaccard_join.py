@@ -26,7 +26,6 @@ from tagtide.llm.shingle_counts import shared_shingles
 from tagtide.llm.tables import stored_lookup
 from tagtide.llm.texts import shingle_sets
 from tagtide.operators.joins import join_by_frequency, spread_by
-from tagtide.operators.usage import PAIR
 from tagtide.sources.scratch import materialize
 
 # A side of a tile holds about so many differing shingles, and a document counts as so many besides its own.
@@ -74,8 +73,8 @@ def _sets_and_followers(docs: DataFrame, shingle_size: int, threshold: float) ->
         .union(cells.where("is_linked").select("cell.leader", "doc_id"))
         .union(_links_within_cells(cells, exact_threshold))
     )
-    ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF(*PAIR).distinct()
-    return sets, connected_components(ordered).toDF("component_id", "doc_id")
+    ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).distinct()
+    return sets, connected_components(ordered.toDF("component_id", "doc_id"))
 
 
 def _signed_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
