@@ -4,8 +4,7 @@
 2. Each set is indexed by the token combinations of its prefix. Similar sets share such a signature.
 3. The sets under a signature are not paired up. Each is verified against one of them, the *leader*, so a family
    of a million near copies costs a million comparisons. All sets with the same leader form a *cell*.
-4. A set that fails against its leader may still be similar to another of its cell. Two sets differ exactly where
-   their differences from the leader differ, so those short lists settle it, in tiles of bounded size.
+4. Those that fail against their leader are verified within their cell; see :mod:`~tagtide.llm.cells`.
 5. The links are followed to their connected components.
 
 A pair is skipped only if it cannot be similar or is connected already, so the groups are those of all links.
@@ -15,23 +14,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.components import connected_components
 from tagtide.llm.batches import as_lists, offsets_of, run_sums, text_udf
+from tagtide.llm.cells import is_similar, links_within_cells
 from tagtide.llm.prefixes import prefix_signatures
-from tagtide.llm.shingle_counts import shared_shingles
-from tagtide.llm.tables import stored_lookup
+from tagtide.llm.shingle_counts import LEVEL_SHIFT, shared_shingles
+from tagtide.llm.tables import stored_lookup, with_fields
 from tagtide.llm.texts import shingle_sets
-from tagtide.operators.joins import join_by_frequency, spread_by
+from tagtide.operators.joins import join_by_frequency
 from tagtide.sources.scratch import materialize
 
-# A side of a tile holds about so many differing shingles, and a document counts as so many besides its own.
-TILE_WEIGHT = 1 << 18
-_DOCUMENT_WEIGHT = 256
-
 
 def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
@@ -71,30 +66,26 @@ def _sets_and_followers(docs: DataFrame, shingle_size: int, threshold: float) ->
     links = (
         _links_of_copies(linkable, signed)
         .union(cells.where("is_linked").select("cell.leader", "doc_id"))
-        .union(_links_within_cells(cells, exact_threshold))
+        .union(links_within_cells(cells, exact_threshold))
     )
     ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).distinct()
     return sets, connected_components(ordered.toDF("component_id", "doc_id"))
 
 
 def _signed_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per distinct set, under its smallest ``doc_id``, with its ``signatures``."""
+    """One row per distinct set, under its smallest ``doc_id``, with its ``signatures`` and ``mean_level``."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("signatures array<long>, mean_level double")
     def sign(sizes: pa.Array, shared: pa.Array) -> pa.Array:
         pairs = zip(sizes.to_pylist(), shared.to_numpy(zero_copy_only=False))
-        return pa.array([prefix_signatures(size, tokens, threshold) for size, tokens in pairs], pa.list_(pa.int64()))
+        signatures = pa.array([prefix_signatures(size, own, threshold) for size, own in pairs], pa.list_(pa.int64()))
+        levels = run_sums(shared.flatten().to_numpy() >> LEVEL_SHIFT, offsets_of(shared.value_lengths().to_numpy()))
+        return pa.StructArray.from_arrays([signatures, levels / sizes.to_numpy()], ["signatures", "mean_level"])
 
     distinct = sets.groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.first("shared").alias("shared")
     )
-    return distinct.select(
-        "digest",
-        "doc_id",
-        "n_copies",
-        (F.col("n_shingles") - F.size("shared")).alias("n_own"),
-        sign("n_shingles", "shared").alias("signatures"),
-    )
+    return with_fields(distinct, sign("n_shingles", "shared")).drop("n_shingles", "shared")
 
 
 def _links_of_copies(sets: DataFrame, signed: DataFrame) -> DataFrame:
@@ -107,12 +98,12 @@ def _links_of_copies(sets: DataFrame, signed: DataFrame) -> DataFrame:
 def _candidates(signed: DataFrame) -> DataFrame:
     """The distinct pairs of a ``doc_id`` and the ``leader`` of one of its signatures.
 
-    The leader is the set with the fewest shingles of its own, which in a family of near copies is the original.
+    The leader is the set whose shingles are the most frequent, which in a family of near copies is the original.
     """
-    precedence = F.shiftleft("n_own", 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    precedence = F.shiftleft(F.floor(F.col("mean_level") * (1 << 24)), 32) + F.hash("doc_id")
     postings = signed.select("doc_id", precedence.alias("precedence"), F.explode("signatures").alias("signature"))
     leaders = postings.groupBy("signature").agg(
-        F.count("*").alias("n_sets"), F.min_by("doc_id", "precedence").alias("leader")
+        F.count("*").alias("n_sets"), F.max_by("doc_id", "precedence").alias("leader")
     )
     led = join_by_frequency(postings, materialize(leaders.where(F.col("n_sets") > 1)), "signature", "n_sets")
     return materialize(led.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id").distinct())
@@ -145,61 +136,5 @@ def _compare_with_leaders(docs: DataFrame, candidates: DataFrame, shingle_size:
         F.size("base").alias("leader_size"),
         F.concat(F.array_except("own", "base"), F.array_except("base", "own")).alias("difference"),
     )
-    is_linked = _is_similar(F.col("size") + F.col("leader_size"), F.size("difference"), threshold)
-    return compared.withColumn("is_linked", is_linked).drop("leader_size")
-
-
-def _is_similar(total: Column | np.ndarray, n_differing: Column | np.ndarray, threshold: Fraction):
-    """Whether two sets reach the threshold, given the sum of their sizes and the size of their difference."""
-    return (total - n_differing) * threshold.denominator >= (total + n_differing) * threshold.numerator
-
-
-def _links_within_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links that connect every *stray*, a set that failed against its leader, to all it resembles in its cell."""
-    weight = F.size("difference") + _DOCUMENT_WEIGHT
-    layouts = cells.groupBy("cell").agg(
-        F.count("*").alias("n_sets"),
-        F.ceil(F.sum(F.when(~F.col("is_linked"), weight)) / TILE_WEIGHT).alias("n_rows"),
-        F.ceil(F.sum(weight) / TILE_WEIGHT).alias("n_columns"),
-    )
-    unsettled = materialize(layouts.where((F.col("n_sets") > 1) & (F.col("n_rows") > 0)))
-    members = join_by_frequency(cells, unsettled, "cell", "n_sets")
-
-    def dealt(sets: DataFrame, own: str, every: str, is_stray: bool) -> DataFrame:
-        return sets.select(
-            "cell",
-            F.pmod(F.xxhash64("doc_id"), f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-            F.lit(is_stray).alias("is_stray"),
-            "doc_id",
-            "size",
-            "difference",
-        )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold)
-
-    strays = dealt(members.where(~F.col("is_linked")), "row", "column", is_stray=True)
-    tiles, tile = strays.unionByName(dealt(members, "column", "row", is_stray=False)), ["cell", "row", "column"]
-    return spread_by(tiles, tile).groupBy(*tile).applyInArrow(link, "stray long, partner long")
-
-
-def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Verify a tile's strays against its members, and keep only the links that connect something new."""
-    tile = tile.sort_by("is_stray")
-    n_members = len(tile) - pc.sum(tile["is_stray"]).as_py()
-    ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
-    lengths = pc.list_value_length(tile["difference"]).to_numpy()
-    distinct, codes = np.unique(pc.list_flatten(tile["difference"]).to_numpy(), return_inverse=True)
-    offsets, groups, links = offsets_of(lengths), np.arange(n_members), []
-    for stray in range(n_members, len(tile)):
-        differs = np.zeros(len(distinct), bool)
-        differs[codes[offsets[stray] : offsets[stray + 1]]] = True
-        n_alike = run_sums(differs[codes[: offsets[n_members]]], offsets[: n_members + 1])
-        n_differing = lengths[:n_members] + lengths[stray] - 2 * n_alike
-        partners = np.flatnonzero(_is_similar(sizes[:n_members] + sizes[stray], n_differing, threshold))
-        met, firsts = np.unique(groups[partners], return_index=True)
-        links += [(ids[stray], partner) for partner in ids[partners[firsts]] if partner != ids[stray]]
-        groups[np.isin(groups, met)] = stray
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"stray": ends[:, 0].copy(), "partner": ends[:, 1].copy()})
+    is_linked = is_similar(F.col("size") + F.col("leader_size"), F.size("difference"), threshold)
+    return compared.withColumn("is_linked", is_linked)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tagtide.llm import jaccard_join, prefixes, queries, shingle_counts
+from tagtide.llm import cells, prefixes, queries, shingle_counts
 from tagtide.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tagtide.llm.prefixes import prefix_signatures
 from tagtide.llm.shingle_counts import LEVEL_SHIFT, shared_shingles
@@ -53,12 +53,28 @@ def test_the_groups_are_those_of_all_pairs_with_many_blocks_buckets_and_tiles(sp
     monkeypatch.setattr(shingle_counts, "BLOCK_SHINGLES", 900)
     monkeypatch.setattr(shingle_counts, "BUCKET_TEXT_BYTES", 9000)
     monkeypatch.setattr(prefixes, "COMBINATION_LEVELS", (2, 4))
-    monkeypatch.setattr(jaccard_join, "TILE_WEIGHT", 3000)
+    monkeypatch.setattr(cells, "TILE_WEIGHT", 3000)
     texts = families(random.Random(size))
     result = near_duplicate_groups(documents(spark, texts), size, float(threshold))
     assert by_id(result, "n_shingles", "component_id") == groups_of_all_pairs(texts, size, Fraction(threshold))
 
 
+@pytest.mark.parametrize("edits", [[(1, 1)], [(1, 1), (0, 1), (1, 0), (4, 0), (0, 4)]], ids=["replaced", "mixed"])
+def test_a_large_family_around_the_threshold_loses_no_link_when_its_cell_is_split(spark, monkeypatch, edits):
+    monkeypatch.setattr(cells, "TILE_WEIGHT", 2000)
+    rng, original = random.Random(6), [f"w{number}" for number in range(120)]
+    changes = [(place, *rng.choice(edits)) for place in range(115, 0, -2)]
+    texts = [" ".join(original)]
+    for _ in range(500):
+        edited = list(original)
+        for place, n_removed, n_added in sorted(rng.sample(changes, rng.randint(2, 4)), reverse=True):
+            edited[place : place + n_removed] = [f"v{place}-{number}" for number in range(n_added)]
+        texts.append(" ".join(edited))
+    expected = groups_of_all_pairs(texts, 3, Fraction(93, 100))
+    assert 50 < len({group for _, group in expected}) < 450
+    assert by_id(near_duplicate_groups(documents(spark, texts), 3, 0.93), "n_shingles", "component_id") == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (25, 50, 80, 90, 100)], ids=str)
 def test_sets_at_the_very_threshold_share_a_signature(threshold):
     rng = random.Random(3)
