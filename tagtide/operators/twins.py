@@ -8,7 +8,7 @@ whose best possible overlap is still of interest.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tagtide.sources.scratch import materialize, materialize_measured
 
 BITS_PER_LEVEL = 3
 
+_FIRST_SEARCH_WIDTH = 12
 _RARITY = ["n_questions", "tag"]
 _SEEKER = ["signature", "n_questions"]
 
@@ -73,9 +74,7 @@ class Twins:
             scored = reached.join(offers, "branch").withColumn("overlap", jaccard("n_questions", "its_questions"))
             return top_per_group(scored, _SEEKER, [F.desc("overlap"), F.desc("n_both"), "other"], k + 1)
 
-        def promising(branches: DataFrame) -> DataFrame:
-            return top_per_group(branches, _SEEKER, [F.desc("bound"), "branch"], 2 * k + 2)
-
+        promising = partial(_most_promising, seeker=_SEEKER, width=max(_FIRST_SEARCH_WIDTH, 2 * k + 2))
         first_found = best(self._search(seekers, tree, promising)).where(F.col("rank") == k + 1)
         barred = materialize(seekers.join(first_found.selectExpr(*_SEEKER, "overlap AS bar"), _SEEKER, "left"))
         found = best(self._search(barred, tree, lambda branches: branches.where("bound >= zeroifnull(bar)")))
@@ -85,8 +84,8 @@ class Twins:
         """Pairs ``tag_a < tag_b`` that connect the same tags as do all strong links that rest on giants alone.
 
         A link stays strong if either tag gives way to a rarer twin, so every tag needs to be tried only against the
-        rarest of each class. Most find theirs at once: the rarest tag on some two of their giants. Only those outside
-        the largest group that this makes search the tree, and they skip the branches that lie in their own group.
+        rarest of each class. Most find theirs at once: the rarest tag on some two of their giants. The others search
+        the tree, first along their most promising branches, and if that doesn't settle them, along all.
         """
         n_giants = F.bit_count("signature")
         is_linkable = (n_giants >= min_shared) & (n_giants / F.col("n_questions") >= min_overlap)
@@ -102,22 +101,35 @@ class Twins:
             "*", "hub.tag AS other", "bit_count(signature & hub.signature) AS n_both"
         )
         is_strong = (F.col("n_both") >= min_shared) & (jaccard("n_questions", "hub.n_questions") >= min_overlap)
-        stars = connected_components(_in_order(tried.where(is_strong)).distinct())
+        links = _in_order(tried.where(is_strong)).distinct()
+        is_close = (F.col("n_both") >= min_shared) & (F.col("bound") >= min_overlap)
+        for width in (_FIRST_SEARCH_WIDTH, None):
+            stars = connected_components(links)
+            links = stars.union(self._bridges(tags, classes, stars, is_close, width))
+        return links
+
+    def _bridges(
+        self, tags: DataFrame, classes: DataFrame, stars: DataFrame, is_close: Column, width: int | None
+    ) -> DataFrame:
+        """Links between the groups of ``stars``: all there are, or those on each tag's ``width`` best branches.
+
+        One end of such a link lies outside the largest group, so the tags of that group need not search.
+        """
         largest = stars.groupBy("tag_a").count().agg(F.max_by("tag_a", "count")).first()[0]
 
         def grouped(rows: DataFrame) -> DataFrame:
             return rows.join(stars.toDF("group", "tag"), "tag", "left").withColumn("group", F.coalesce("group", "tag"))
 
-        def open_branches(branches: DataFrame) -> DataFrame:
-            is_close = (F.col("n_both") >= min_shared) & (F.col("bound") >= min_overlap)
-            return branches.where(is_close & ~F.col("group").eqNullSafe(F.col("only_group")))
+        def choose(branches: DataFrame) -> DataFrame:
+            foreign = branches.where(is_close & ~F.col("group").eqNullSafe(F.col("only_group")))
+            return foreign if width is None else _most_promising(foreign, [*_SEEKER, "group"], width)
 
         only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
         tree = self._tree(grouped(classes), only_group.alias("only_group"))
         seekers = grouped(tags).where(~F.col("group").eqNullSafe(largest)).select(*_SEEKER, "group").distinct()
         leaders = grouped(classes).selectExpr("signature AS branch", "group AS other")
-        bridges = self._search(seekers, tree, open_branches).join(leaders, "branch").withColumnRenamed("group", "tag")
-        return stars.union(_in_order(bridges).distinct())
+        found = self._search(seekers, tree, choose).join(leaders, "branch").withColumnRenamed("group", "tag")
+        return _in_order(found).distinct()
 
     def _tree(self, classes: DataFrame, *more: Column) -> DataFrame:
         """For each level's ``shift`` and ``branch``, what bounds the overlap of its classes with any tag."""
@@ -160,6 +172,10 @@ class Twins:
         return F.broadcast(level) if fits else level
 
 
+def _most_promising(branches: DataFrame, seeker: list[str], width: int) -> DataFrame:
+    return top_per_group(branches, seeker, [F.desc("bound"), "branch"], width)
+
+
 def _branch(shift: int) -> Column:
     """The bits of a signature down to and including one level."""
     return F.col("signature").bitwiseAND(_long(2 ** (shift + BITS_PER_LEVEL) - 1)).alias("branch")
