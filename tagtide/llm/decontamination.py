@@ -15,7 +15,7 @@ from itertools import chain, islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.batches import bounded_slices, offsets_of, ranges, readable_text, text_udf
@@ -52,12 +52,14 @@ def find_benchmark_items(
     stored, measured = materialize_measured(distinct, n_bytes=F.sum(F.octet_length("text") + 8))
     n_blocks = (measured.n_bytes or 0) // block_bytes + 1
 
-    def matches_of(block: int) -> DataFrame:
+    def matches_of(block: int) -> Column:
         chosen = stored.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        matcher = partial(ItemMatcher, [tuple(item) for item in chosen], error_rate, min_length)
-        return docs.select(document_key().alias("key"), text_udf(matcher, MATCHES).alias("found"))
+        return text_udf(partial(ItemMatcher, [tuple(item) for item in chosen], error_rate, min_length), MATCHES)
 
-    found = reduce(DataFrame.union, map(matches_of, range(n_blocks))).where(F.size("found") > 0)
+    if n_blocks == 1:
+        return docs.withColumn("matches", F.sort_array(matches_of(0)))
+    scans = (docs.select(document_key().alias("key"), matches_of(block).alias("found")) for block in range(n_blocks))
+    found = reduce(DataFrame.union, scans).where(F.size("found") > 0)
     facts = found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_set("found"))).alias("fact"))
     nothing = F.array().cast(MATCHES)
     return attach(docs, document_key(), facts, lambda fact: {"matches": F.coalesce(fact, nothing)}, 48 * F.size("fact"))
