@@ -5,17 +5,30 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
 _BYTES_PER_ROW = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[[pa.Array], pa.Array | np.ndarray | list | dict]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in the session's Arrow batches, unless it has a limit of its own.
+
+    By default a batch of documents is many times what a task works on at once, and the JVM and Python each keep
+    several copies of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_udf(start: Callable[[], TextFunction], result: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A column computed from ``text`` by the function that ``start`` returns once in every task.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.llm.batches import prefer_small_batches
 from tagtide.llm.decontamination import find_benchmark_items
 from tagtide.llm.jaccard_join import near_duplicate_groups
 from tagtide.llm.language_id import fit_language_filters
@@ -121,13 +122,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned without a held-out fifth."""
     held_out = _fold(5) == 0
-    filters = fit_language_filters(load_corpus_table(spark, data_dir, "documents").where(~held_out))
+    filters = fit_language_filters(_texts(spark, data_dir, "lang").where(~held_out))
     identified = filters.identify(_texts(spark, data_dir))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return load_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 
 
 def _fold(n_folds: int) -> Column:
