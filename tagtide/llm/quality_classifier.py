@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.batches import as_lists, text_udf
 from tagtide.llm.document_statistics import STATISTICS, document_statistics
-from tagtide.llm.tables import stored_lookup, with_derived
-from tagtide.sources.scratch import materialize_measured
+from tagtide.llm.tables import with_derived
+from tagtide.operators.joins import MAX_BROADCAST_ROWS
+from tagtide.sources.scratch import materialize_counted, materialize_measured
 
 N_FOLDS = 5
 PENALTIES = (1e-3, 1e-2, 1e-1, 1.0, 10.0)
@@ -131,15 +132,21 @@ def normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarr
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents. Folds go by the text, so copies cannot vouch for each other."""
+    """The labelled documents. Folds go by the text, so copies cannot vouch for each other.
+
+    Few labels are sent to the texts, and only those texts are measured. Many meet the measures of all in a shuffle.
+    """
 
     def measure(texts: pa.Array) -> pa.Array:
         return as_lists(document_statistics(texts).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
 
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(stored_lookup(marks), "doc_id")
-    fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS))
-    return labelled.select("label", fold.alias("fold"), text_udf(lambda: measure, "array<double>").alias("statistics"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    marks, n_marks = materialize_counted(usable.groupBy("doc_id").agg(F.avg("quality").alias("label")))
+    texts, fold = docs.select("doc_id", "text"), F.pmod(F.xxhash64("text"), F.lit(N_FOLDS))
+    measures = [fold.alias("fold"), text_udf(lambda: measure, "array<double>").alias("statistics")]
+    if n_marks <= MAX_BROADCAST_ROWS:
+        return texts.join(F.broadcast(marks), "doc_id").select(*measures, "label")
+    return texts.select("doc_id", *measures).join(marks, "doc_id").drop("doc_id")
 
 
 def _matrix(statistics: pa.Array) -> np.ndarray:

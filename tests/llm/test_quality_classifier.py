@@ -52,7 +52,9 @@ def test_scores_are_calibrated_and_follow_a_boundary_that_no_line_could_draw(spa
     assert scores.groupby(lengths[1800:]).mean().to_dict() == pytest.approx(chances, abs=0.06)
 
 
-def test_odd_texts_and_labels_give_defined_scores(spark):
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_odd_texts_and_labels_give_defined_scores(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(quality_classifier, "MAX_BROADCAST_ROWS", max_broadcast)
     rng = random.Random(4)
     texts = [prose(rng, 80) if n % 2 else "BUY!! " * rng.randint(20, 90) for n in range(40)]
     docs = documents(spark, [*texts, *ODD_TEXTS, prose(rng, 200_000)])
