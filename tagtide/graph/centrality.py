@@ -17,7 +17,7 @@ from tagtide.functions.numbers import checked_sum
 from tagtide.operators.joins import join_aggregate, spread_by
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import TagUsage, both_directions, tag_usage
-from tagtide.sources.scratch import materialize, materialize_counted
+from tagtide.sources.scratch import materialize, materialize_counted, release
 
 MAX_BROADCAST_TAGS = 1_000_000
 
@@ -82,7 +82,9 @@ class _Walk(AbstractContextManager):
 
     def _run(self, scores: DataFrame, relaxations: Sequence[float]) -> DataFrame:
         for start in range(0, len(relaxations), _STEPS_PER_CUT):
+            superseded = scores if start else None
             scores = materialize(reduce(self._step, relaxations[start : start + _STEPS_PER_CUT], scores))
+            release(superseded)
         return scores
 
     def _step(self, scores: DataFrame, relaxation: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_aggregate
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import materialize_measured, release
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -14,13 +14,14 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They halve long paths in every iteration
     and never add to the links.
     """
-    links, previous = pairs.toDF("low", "high"), None
+    links, last_links, previous = pairs.toDF("low", "high"), None, None
     while True:
         digest = F.bit_xor(F.xxhash64("low", "high"))
         links, fingerprint = materialize_measured(links, n_links=F.count("*"), digest=digest)
+        release(last_links)
         if fingerprint == previous or fingerprint.n_links == 0:
             return links.toDF(*pairs.columns)
-        links, previous = _small_star(_large_star(links)), fingerprint
+        links, last_links, previous = _small_star(_large_star(links)), links, fingerprint
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tagtide.graph.affinity import Network
 from tagtide.graph.components import connected_components
 from tagtide.operators.joins import join_aggregate, join_periods
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, release
 
 WARM_UP_RESOLUTIONS = (4.0, 3.0, 2.0, 1.5, 1.2)
 
@@ -30,8 +30,10 @@ def dense_groups(network: Network) -> DataFrame:
         joins = materialize(_best_joins(contracted, strengths, resolution))
         if resolution == 1.0 and joins.isEmpty():
             return _connected_parts(network, materialize(_refine(network, placed, contracted)))
+        superseded = [] if contracted is network else [placed, contracted.links, contracted.pools]
         placed, contracted = materialize(_relabel(placed, "group", joins)), _contract(contracted, joins)
         strengths = _volumes(placed)
+        release(joins, *superseded)
 
 
 def _strengths(network: Network) -> DataFrame:

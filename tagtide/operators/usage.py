@@ -88,14 +88,15 @@ def tag_usage(
         wholes = questions.huge.select(*QUESTION).distinct()
         for more in (questions.huge.withColumnRenamed("tag", "tag_a"), wholes):
             used = used.unionByName(more, allowMissingColumns=True)
-    weights = [] if pair_weight is None else [F.sum(F.when(has_b, pair_weight)).alias("weight")]
-    counts = materialize(used.groupBy(*scope, *PAIR, *WIDE_KEY).agg(F.count("*").alias("count"), *weights))
+    n_both = F.count("*") if pair_weight is None else F.sum(F.when(has_b, pair_weight))
+    alike = used.groupBy(*scope, *PAIR, *WIDE_KEY)
+    counts = materialize(alike.agg(F.count("*").alias("count"), n_both.alias("n_both")))
     singles = counts.where(has_a & ~has_b).withColumnRenamed("tag_a", "tag")
     return TagUsage(
         scope,
         tags=materialize(singles.groupBy(*scope, "tag").agg(F.sum(count).alias("n_questions"))),
         totals=counts.where(~has_a).groupBy(*scope).agg(F.sum(count).alias("all_questions")),
-        narrow_pairs=counts.where(has_b).select(*scope, *PAIR, F.col(counts.columns[-1]).alias("n_both")),
+        narrow_pairs=counts.where(has_b).select(*scope, *PAIR, "n_both"),
         wide=questions.wide(singles),
     )
 

@@ -88,6 +88,10 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self / name
 
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for scratch folders that this application has made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
 

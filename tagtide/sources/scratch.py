@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -10,6 +11,9 @@ from tagtide.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that :func:`materialize` made for each of its results.
+_made_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder. What is written there lasts until the application ends."""
@@ -35,7 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _made_folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if table is not None and table in _made_folders:
+            Folder(table.sparkSession, _made_folders.pop(table)).remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -121,6 +122,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_only_intermediate_results_themselves_can_be_released(spark, stats_path):
+    given = spark.read.parquet(stats_path)
+    first = scratch.materialize(given)
+    second, files = scratch.materialize(first), [Path(urlparse(file).path) for file in first.inputFiles()]
+    scratch.release(given, first.select("tag"), None)
+    assert Path(stats_path).exists() and all(file.exists() for file in files)
+    scratch.release(first, first)
+    assert not any(file.exists() for file in files) and second.count() == 3
+
+
 def test_a_cluster_session_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=cluster)
