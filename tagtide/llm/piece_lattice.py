@@ -13,6 +13,7 @@ from tagtide.llm.texts import code_points
 
 IMPOSSIBLE = -(1 << 60)
 _NO_CHARACTER = (1 << CHARACTER_BITS) - 1
+_SPARE_PATHS = 256
 
 Path = list[list[tuple[int, int]]]
 
@@ -48,28 +49,34 @@ class Lattice:
         nodes = np.flatnonzero(on_path)
         firsts, last_piece = np.searchsorted(nodes, self._starts), self._steps[nodes] - 1
 
-        others = self._arrivals(nodes, self.pieces.shape[1])
-        others[np.arange(len(nodes)), last_piece] = IMPOSSIBLE
-        leads = np.minimum.reduceat(self.forward[nodes] - others.max(axis=1), firsts)
+        second_best = np.full(len(nodes), IMPOSSIBLE)
+        for column, arriving in enumerate(self.pieces[nodes].T):
+            others = np.flatnonzero((arriving >= 0) & (last_piece != column))
+            scores = self.forward[nodes[others] - column - 1] + self._scores[arriving[others]]
+            second_best[others] = np.maximum(second_best[others], scores)
+        leads = np.minimum.reduceat(self.forward[nodes] - second_best, firsts)
         ids, counts = self._model.spelled(self.pieces[nodes, last_piece], self._points[nodes - 1])
         return as_lists(ids, offsets_of(counts)[np.append(firsts, len(nodes))]), self.forward[self._ends], leads
 
-    def ranked_paths(self, chain: Sequence[int]) -> Iterator[tuple[int, Path]]:
-        """All ways through some of the strings in a row, best first: a score, and (node, piece) pairs per string.
+    def best_paths(self, chain: Sequence[int], n: int) -> Iterator[tuple[int, Path]]:
+        """The ``n`` best ways through some of the strings in a row: a score, and (node, piece) pairs per string.
 
         The search grows paths from the end. What a path can still gain is exactly the forward score of the node
-        that it has reached, so every path taken off the heap leads straight to the next result. Among equals
-        the latest goes first, which keeps ties from branching out.
+        that it has reached, so every path on the heap leads straight to a result, and only the best ``n`` need
+        to be kept. Among equals the latest goes first, which keeps ties from branching out.
         """
         starts, ends = self._starts[chain].tolist(), self._ends[chain].tolist()
         forward, scores, latest = memoryview(self.forward), memoryview(self._scores), count(0, -1)
         before = list(accumulate((forward[end] for end in ends), initial=0))
         agenda = [(-before[-1], next(latest), len(chain) - 1, ends[-1], 0, None)]
-        while agenda:
+        while agenda and n:
+            if len(agenda) > n + _SPARE_PATHS:
+                agenda = heapq.nsmallest(n, agenda)
             _, _, string, node, score, rest = heapq.heappop(agenda)
             if node == starts[string]:
                 if string == 0:
                     yield score, _unrolled(rest, len(chain))
+                    n -= 1
                     continue
                 string, node = string - 1, ends[string - 1]
             arriving = self.pieces[node, : node - starts[string]].tolist()
@@ -106,17 +113,13 @@ class Lattice:
         """Find the best score at every node and the length of its last piece; the shortest piece wins a tie."""
         nodes, ends, depth = self._starts + 1, self._ends, 1
         while len(nodes):
-            arrivals = self._arrivals(nodes, min(depth, self.pieces.shape[1]))
+            arriving = self.pieces[nodes, :depth]
+            arrivals = self.forward[nodes[:, None] - 1 - np.arange(arriving.shape[1])] + self._scores[arriving]
             best = arrivals.argmax(axis=1)
             self.forward[nodes], self._steps[nodes] = arrivals[np.arange(len(nodes)), best], best + 1
             goes_on = nodes < ends
             nodes, ends, depth = nodes[goes_on] + 1, ends[goes_on], depth + 1
 
-    def _arrivals(self, nodes: np.ndarray, max_length: int) -> np.ndarray:
-        """The best score of arriving at each node by a piece of each length."""
-        origins = nodes[:, None] - np.arange(1, max_length + 1)
-        return self.forward.take(origins, mode="clip") + self._scores[self.pieces[nodes, :max_length]]
-
 
 def _unrolled(linked: tuple | None, n_strings: int) -> Path:
     path = [[] for _ in range(n_strings)]

@@ -23,6 +23,9 @@ CHARACTER_BITS = 21
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# Model file fields that, appended to one, stop its normalizer from adding a leading space or removing any.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+
 # A text that every normalization rule other than the identity changes.
 _UNTIDY = " A  ﬁ\t "
 
@@ -38,7 +41,7 @@ class PieceModel:
     """The vocabulary of a model file, which only the submitting machine needs to have.
 
     A unigram model's scores are log probabilities and are used as they are. A BPE model has merge ranks instead,
-    which are turned into log probabilities by Zipf's law.
+    known by being whole numbers, which are turned into log probabilities by Zipf's law.
     """
 
     def __init__(self, path: str | None = None):
@@ -51,7 +54,9 @@ class PieceModel:
         bytes_by_id = {i: int(processor.id_to_piece(i)[1:-1], 16) for i in ids if processor.is_byte(i)}
 
         self.unknown = processor.unk_id()
-        self.scores = _scores(processor, list(pieces))
+        given = np.array([processor.get_score(i) for i in pieces])
+        self.has_merge_ranks = np.array_equal(given, np.rint(given))
+        self.scores = _in_units(_zipf_scores(given) if self.has_merge_ranks else given, list(pieces), len(ids))
         self.trie_edges, self.trie_pieces = _trie(pieces)
         self.may_join = _joinable_bytes(pieces.values())
         self._byte_ids = np.array(sorted(bytes_by_id, key=bytes_by_id.get), np.int32)
@@ -61,6 +66,11 @@ class PieceModel:
         surfaces = {i: piece.encode() for i, piece in pieces.items()} | {i: bytes([b]) for i, b in bytes_by_id.items()}
         surfaces[self.unknown] = processor.decode([self.unknown]).encode()
         self._surfaces = pa.array([surfaces.get(i, b"") for i in ids], pa.binary())
+        self._merger = SentencePieceProcessor(model_proto=processor.serialized_model_proto() + _KEEP_SPACES)
+
+    def merged(self, parts: pa.Array) -> pa.ListArray:
+        """The ids that the model's own rule gives to each of some parts of normalized texts."""
+        return pa.array(self._merger.encode(parts.to_pylist(), num_threads=1), pa.list_(pa.int32()))
 
     def normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model segments them: by its own rules, and usually with a space in front."""
@@ -90,14 +100,15 @@ class PieceModel:
         return pa.array(texts, pa.string(), mask=id_lists.is_null().to_numpy(zero_copy_only=False))
 
 
-def _scores(processor: SentencePieceProcessor, pieces: list[int]) -> np.ndarray:
-    """The score of each id in units. Merge ranks are whole numbers, which trained log probabilities never are."""
-    given = np.array([processor.get_score(piece) for piece in pieces])
-    if np.array_equal(given, np.rint(given)):
-        ranks = 1 + np.argsort(np.argsort(-given, kind="stable"))
-        given = -np.log(ranks * (1 / ranks).sum())
-    scores = np.full(processor.vocab_size(), given.min() - _UNKNOWN_PENALTY)
-    scores[pieces] = given
+def _zipf_scores(merge_scores: np.ndarray) -> np.ndarray:
+    ranks = 1 + np.argsort(np.argsort(-merge_scores, kind="stable"))
+    return -np.log(ranks * (1 / ranks).sum())
+
+
+def _in_units(log_probabilities: np.ndarray, pieces: list[int], n_ids: int) -> np.ndarray:
+    """The score of each id; those that are no ordinary piece get that of an unknown character."""
+    scores = np.full(n_ids, log_probabilities.min() - _UNKNOWN_PENALTY)
+    scores[pieces] = log_probabilities
     return np.rint(scores / SCORE_UNIT).astype(np.int64)
 
 

@@ -89,8 +89,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best SentencePiece segmentations of every document, and whether the best decodes to its text."""
-    return encode_documents(_texts(spark, data_dir), PieceModel()).drop("text")
+    """Every document's four best SentencePiece segmentations and the model's own, and whether it decodes again."""
+    return encode_documents(_texts(spark, data_dir), PieceModel(), with_model_ids=True).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

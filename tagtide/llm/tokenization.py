@@ -7,7 +7,6 @@ whose second best costs least, so the search for alternatives runs over just tho
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +27,23 @@ _SLICE_BYTES = 2 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 4, with_model_ids: bool = False) -> DataFrame:
     """The documents with the ``token_ids``, ``n_tokens`` and ``score`` of their best segmentation.
 
     ``alternatives`` holds the next ``n_best - 1`` segmentations, best first, or as many as there are. Each is a
     ``score`` and the ``edits`` that turn ``token_ids`` into it; :func:`segmentation` applies them. ``is_lossless``
     tells whether the ids decode to exactly the text, which fails only for models that normalize it or lack bytes.
 
-    With a BPE model the ids are a valid segmentation, but not always the one that merging would give. A null text
-    counts as empty and has no ids. Each row is encoded on its own, so ids and repeated rows don't matter.
+    With a BPE model the best segmentation is not always the one that merging gives, which a network that was
+    trained on this model expects. ``with_model_ids`` adds that one as ``model_ids``.
+
+    A null text counts as empty and has no ids. Each row is encoded on its own, so repeated rows don't matter.
     """
     if n_best < 1:
         raise ValueError("n_best must be 1 or more")
-    return with_fields(docs, text_udf(lambda: partial(encode_texts, model, n_best), _ENCODING, _SLICE_BYTES))
+    encode = partial(encode_texts, model, n_best, with_model_ids=with_model_ids)
+    fields = f"{_ENCODING}, model_ids array<int>" if with_model_ids else _ENCODING
+    return with_fields(docs, text_udf(lambda: encode, fields, _SLICE_BYTES))
 
 
 def segmentation(rank: Column | int) -> Column:
@@ -73,10 +76,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.arrow_udf(run, "string")(ids)
 
 
-def encode_texts(model: PieceModel, n_best: int, texts: pa.Array) -> dict:
+def encode_texts(model: PieceModel, n_best: int, texts: pa.Array, with_model_ids: bool = False) -> dict:
     """The columns of :func:`encode_documents` for one slice of texts."""
     units, bounds = _units(model, model.normalized(texts))
-    codes, lattice = units.indices.to_numpy(), Lattice(model, units.dictionary.cast(pa.string()))
+    codes, distinct = units.indices.to_numpy(), units.dictionary.cast(pa.string())
+    lattice = Lattice(model, distinct)
     best, scores, leads = lattice.best_segmentations()
     unit_ids = best.take(codes)
     token_offsets, unit_leads = unit_ids.offsets.to_numpy(), leads[codes]
@@ -89,12 +93,13 @@ def encode_texts(model: PieceModel, n_best: int, texts: pa.Array) -> dict:
             return
         starts = (token_offsets[closest] - token_offsets[first]).tolist()
         lengths = (token_offsets[closest + 1] - token_offsets[closest]).tolist()
-        (top_score, top_path), *others = islice(lattice.ranked_paths(codes[closest]), n_best)
+        (top_score, top_path), *others = lattice.best_paths(codes[closest], n_best)
         for score, path in others:
             changes = zip(starts, lengths, path, top_path)
             edits = [(start, length, lattice.ids_of(own)) for start, length, own, usual in changes if own != usual]
             yield (total + score - top_score) * SCORE_UNIT, edits
 
+    own_ids = model.merged(distinct).take(codes) if with_model_ids and model.has_merge_ranks else unit_ids
     spans = zip(bounds[:-1].tolist(), bounds[1:].tolist(), totals.tolist())
     return {
         "token_ids": token_ids,
@@ -102,6 +107,7 @@ def encode_texts(model: PieceModel, n_best: int, texts: pa.Array) -> dict:
         "score": totals * SCORE_UNIT,
         "is_lossless": pc.equal(model.decoded(token_ids), texts),
         "alternatives": [list(alternatives(*span)) for span in spans],
+        "model_ids": as_lists(own_ids.values, own_ids.offsets.to_numpy()[bounds]),
     }
 
 

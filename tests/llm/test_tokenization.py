@@ -101,6 +101,13 @@ def test_every_alternative_decodes_to_its_text_also_for_odd_and_long_texts(spark
     assert by_id(encoded, "token_ids", "n_tokens", "score", "alternatives")[:2] == [([], 0, 0.0, [])] * 2
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab tion\n1é🧩") | st.text(st.characters(codec="utf-8", exclude_characters="▁")), min_size=1))
+def test_the_models_own_ids_are_those_of_the_library(model, library, texts):
+    encoded = encode_texts(model, 1, pa.array(texts), with_model_ids=True)
+    assert encoded["model_ids"].to_pylist() == library.encode(texts)
+
+
 def test_odd_ids_decode_without_an_error(spark, model, library):
     hello, unknown = library.encode("hello"), library.decode([library.unk_id()])
     lists = [None, [], [1, *hello, 2], [*hello, None], [*hello, -1], [*hello, 10**6], [library.piece_to_id("<0xC3>")]]
@@ -109,7 +116,8 @@ def test_odd_ids_decode_without_an_error(spark, model, library):
 
 
 def test_the_query_is_lossless_and_as_short_as_merging(spark, data_dir, library):
-    texts = [text for (text,) in spark.read.parquet(f"{data_dir}/documents.parquet").select("text").collect()]
-    totals = queries.piece_encodings(spark, data_dir).agg(F.count_if("is_lossless"), F.sum("n_tokens")).first()
-    assert totals[0] == len(texts)
-    assert totals[1] == pytest.approx(sum(map(len, library.encode(texts))), rel=0.05)
+    merged = library.encode(by_id(spark.read.parquet(f"{data_dir}/documents.parquet"), "text"))
+    found = by_id(queries.piece_encodings(spark, data_dir), "is_lossless", "n_tokens", "model_ids")
+    is_lossless, n_tokens, model_ids = zip(*found)
+    assert all(is_lossless) and list(model_ids) == merged
+    assert sum(n_tokens) == pytest.approx(sum(map(len, merged)), rel=0.05)
