@@ -5,6 +5,8 @@ the ``labels`` and the ``benchmark``. All but the last return documents with the
 An empty table gives an empty table, a null text is read as an empty one, and repeated rows stay or go together.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tagtide.llm.piece_model import PieceModel
 from tagtide.llm.quality_classifier import fit_quality_model
 from tagtide.llm.tables import boxed, load_corpus_table, unboxed
 from tagtide.llm.tokenization import encode_documents
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +52,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its four best segmentations, and tell whether the best decodes to it."""
+    """Replace each text by its four best segmentations and the model's own, and tell whether it decodes again."""
     prefer_small_batches(spark)
-    return encode_documents(docs, PieceModel()).drop("text")
+    return encode_documents(docs, PieceModel(), with_model_ids=True).drop("text")
 
 
 STAGES = [
@@ -68,5 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line. Spark's settings come from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
