@@ -1,3 +1,3 @@
 """Tag trend analytics for question-and-answer sites, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
