@@ -24,6 +24,9 @@ from tagtide.sources.scratch import materialize
 TILE_WEIGHT = 1 << 18
 _DOCUMENT_WEIGHT = 256
 
+# Up to so many entries, comparing a whole cell costs less than looking for a way to split it.
+MAX_WHOLE_CELL = 128
+
 
 def is_similar(total: Column | np.ndarray, n_differing: Column | np.ndarray, threshold: Fraction):
     """Whether two sets reach the threshold, given the sum of their sizes and the size of their difference."""
@@ -31,22 +34,34 @@ def is_similar(total: Column | np.ndarray, n_differing: Column | np.ndarray, thr
 
 
 def links_within_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of ids that connect every stray to all that it resembles in its cell."""
+    """Pairs of ids that connect every stray to all that it resembles in its cell.
+
+    Every set has an *entry* as a member, and a stray a second one as such.
+    """
+    members = cells.withColumn("member", F.struct("cell", "doc_id", F.xxhash64("difference").alias("digest")))
     roles = F.when(F.col("is_linked"), F.lit([False])).otherwise(F.lit([False, True]))
-    entries = cells.withColumn("is_stray", F.explode(roles))
-    entries = entries.withColumn("entry", F.xxhash64("doc_id", "is_stray", "difference").cast("decimal(19,0)"))
-    whole = entries.withColumn("group", F.struct("cell", F.lit(None).cast("long").alias("shingle")))
+    entries = members.withColumn("is_stray", F.explode(roles))
+    whole = _grouped_by(entries, F.lit(None).cast("long"))
     layouts = materialize(_layouts(whole))
-    large = layouts.where(F.col("n_rows") > 1)
+    large = layouts.where(_is_large()).select("group.cell", "n_entries")
     if large.isEmpty():
-        return _links_in_groups(whole, layouts, threshold)
+        return _links_in_groups(members, whole, layouts, threshold)
 
-    in_large = join_by_frequency(whole, large.select("group", "n_entries"), "group", "n_entries")
-    parts = in_large.withColumn("shingle", F.explode(_telling_shingles(threshold)))
-    parts = parts.withColumn("group", F.struct("cell", "shingle")).select(*whole.columns)
+    in_large = join_by_frequency(entries, large, "cell", "n_entries")
+    parts = _grouped_by(in_large.withColumn("shingle", F.explode(_telling_shingles(threshold))), F.col("shingle"))
     part_layouts = _layouts(parts).withColumn("cell", F.col("group.cell")).dropDuplicates(["cell", "membership"])
     chosen = _cheaper_layouts(layouts.unionByName(materialize(part_layouts.drop("cell"))))
-    return _links_in_groups(whole.union(parts), materialize(chosen), threshold)
+    return _links_in_groups(members, whole.union(parts), materialize(chosen), threshold)
+
+
+def _grouped_by(entries: DataFrame, shingle: Column) -> DataFrame:
+    """Entries without their differences, each in a ``group``: its whole cell, or the part that has a shingle."""
+    group, weight = F.struct("cell", shingle.alias("shingle")), F.size("difference") + _DOCUMENT_WEIGHT
+    return entries.select(group.alias("group"), "member", "is_stray", weight.alias("weight"))
+
+
+def _is_large() -> Column:
+    return F.col("n_entries") > MAX_WHOLE_CELL
 
 
 def _telling_shingles(threshold: Fraction) -> Column:
@@ -63,13 +78,12 @@ def _telling_shingles(threshold: Fraction) -> Column:
 
 def _layouts(entries: DataFrame) -> DataFrame:
     """For each ``group`` with something to compare, the blocks that its strays (rows) and members (columns) fill."""
-    weight = F.size("difference") + _DOCUMENT_WEIGHT
     measured = entries.groupBy("group").agg(
         F.count("*").alias("n_entries"),
-        F.ceil(F.sum(F.when(F.col("is_stray"), weight)) / TILE_WEIGHT).alias("n_rows"),
-        F.ceil(F.sum(F.when(~F.col("is_stray"), weight)) / TILE_WEIGHT).alias("n_columns"),
-        F.sum("entry").alias("membership"),
-        (F.min("doc_id") < F.max("doc_id")).alias("has_pair"),
+        F.ceil(F.sum(F.when(F.col("is_stray"), F.col("weight"))) / TILE_WEIGHT).alias("n_rows"),
+        F.ceil(F.sum(F.when(~F.col("is_stray"), F.col("weight"))) / TILE_WEIGHT).alias("n_columns"),
+        F.sum(F.xxhash64("member", "is_stray").cast("decimal(19,0)")).alias("membership"),
+        (F.min("member.doc_id") < F.max("member.doc_id")).alias("has_pair"),
     )
     return measured.where(F.col("has_pair") & (F.col("n_rows") * F.col("n_columns") > 0)).drop("has_pair")
 
@@ -81,13 +95,13 @@ def _cheaper_layouts(layouts: DataFrame) -> DataFrame:
     priced = layouts.withColumn("cell", F.col("group.cell"))
     choices = priced.groupBy("cell").agg(
         F.count("*").alias("n_layouts"),
-        (F.sum(F.when(is_whole, F.when(F.col("n_rows") > 1, cost)).otherwise(-cost)) > 0).alias("splits"),
+        (F.sum(F.when(is_whole, F.when(_is_large(), cost)).otherwise(-cost)) > 0).alias("splits"),
     )
     decided = join_by_frequency(priced, materialize(choices.fillna(False)), "cell", "n_layouts")
     return decided.where(F.col("splits") != is_whole).select(*layouts.columns)
 
 
-def _links_in_groups(entries: DataFrame, layouts: DataFrame, threshold: Fraction) -> DataFrame:
+def _links_in_groups(members: DataFrame, entries: DataFrame, layouts: DataFrame, threshold: Fraction) -> DataFrame:
     """Send each stray along one row of its group's tiles and each member down one column, and verify every tile."""
     is_stray, tile = F.col("is_stray"), ["group", "row", "column"]
     n_own = F.when(is_stray, F.col("n_rows")).otherwise(F.col("n_columns"))
@@ -95,6 +109,7 @@ def _links_in_groups(entries: DataFrame, layouts: DataFrame, threshold: Fraction
     own, crossed = F.pmod(F.xxhash64("doc_id"), n_own), F.col("crossed")
     tiles = (
         join_by_frequency(entries, layouts, "group", "n_entries")
+        .join(members, "member")
         .withColumn("crossed", F.explode(F.sequence(F.lit(0), n_crossed - 1)))
         .withColumn("row", F.when(is_stray, own).otherwise(crossed))
         .withColumn("column", F.when(is_stray, crossed).otherwise(own))

@@ -54,6 +54,7 @@ def test_the_groups_are_those_of_all_pairs_with_many_blocks_buckets_and_tiles(sp
     monkeypatch.setattr(shingle_counts, "BUCKET_TEXT_BYTES", 9000)
     monkeypatch.setattr(prefixes, "COMBINATION_LEVELS", (2, 4))
     monkeypatch.setattr(cells, "TILE_WEIGHT", 3000)
+    monkeypatch.setattr(cells, "MAX_WHOLE_CELL", 5)
     texts = families(random.Random(size))
     result = near_duplicate_groups(documents(spark, texts), size, float(threshold))
     assert by_id(result, "n_shingles", "component_id") == groups_of_all_pairs(texts, size, Fraction(threshold))
