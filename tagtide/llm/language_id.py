@@ -24,12 +24,12 @@ from tagtide.sources.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 N_PROBES = 3
+SLICE_BYTES = 1 << 17
 
 # Each probe reads its cell number from other bits of an n-gram's hash.
 _BITS_PER_PROBE = 64 // N_PROBES
 _PROBE_SHIFTS = range(0, N_PROBES * _BITS_PER_PROBE, _BITS_PER_PROBE)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-_SLICE_BYTES = 1 << 17
 _MAX_HELD_COUNTS = 1 << 20
 _PREDICTION = "lang_pred string, score double, margin double"
 
@@ -60,7 +60,7 @@ class LanguageFilters:
             names = pa.array([*self.languages, UNDETERMINED]).take(winners)
             return {"lang_pred": names, "score": best, "margin": best - second}
 
-        return with_fields(docs, text_udf(lambda: decide, _PREDICTION, _SLICE_BYTES))
+        return with_fields(docs, text_udf(lambda: decide, _PREDICTION, SLICE_BYTES))
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram that was never put in."""
@@ -69,15 +69,15 @@ class LanguageFilters:
 
     def _count_hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How many n-grams of each text each filter claims, and how many the text has."""
-        grams, owners = ngrams_of(texts, self.orders)
-        probes = [grams >> shift & (self.cells.shape[1] - 1) for shift in _PROBE_SHIFTS]
-        hits = np.zeros((len(texts), len(self.cells), 8))
-        for number, row in enumerate(self.cells):
-            masks = np.bitwise_and.reduce([row.take(probe) for probe in probes])
-            by_mask = np.bincount(owners * 256 + masks, minlength=len(texts) * 256)
-            hits[:, number] = by_mask.reshape(-1, 256) @ _BITS_OF_BYTE
-        by_language = hits.reshape(len(texts), len(self.cells) * 8)[:, : len(self.languages)]
-        return by_language, np.bincount(owners, minlength=len(texts))
+        hits, n_grams = np.zeros((len(texts), len(self.cells), 8)), np.zeros(len(texts), np.int64)
+        for grams, owners in ngrams_of(texts, self.orders):
+            n_grams += np.bincount(owners, minlength=len(texts))
+            probes = [grams >> shift & (self.cells.shape[1] - 1) for shift in _PROBE_SHIFTS]
+            for number, row in enumerate(self.cells):
+                masks = np.bitwise_and.reduce([row.take(probe) for probe in probes])
+                by_mask = np.bincount(owners * 256 + masks, minlength=len(texts) * 256)
+                hits[:, number] += by_mask.reshape(-1, 256) @ _BITS_OF_BYTE
+        return hits.reshape(len(texts), len(self.cells) * 8)[:, : len(self.languages)], n_grams
 
 
 def fit_language_filters(
@@ -120,47 +120,55 @@ def ngram_counts(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
     """How often (``n``) each hashed ``gram`` occurs in each ``lang``. Tasks add up their own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                for counted in _counted_ngrams(batch["text"].filter(pc.equal(batch["lang"], lang)), orders):
-                    yield from counted.append_column("lang", pa.repeat(lang, len(counted))).to_batches()
+        held, n_held = [], 0
+        for counted in (counted for batch in batches for counted in _counted_ngrams(batch, orders)):
+            held.append(counted)
+            n_held += len(counted)
+            if n_held >= _MAX_HELD_COUNTS:
+                yield from _summed(held)
+                held, n_held = [], 0
+        if n_held:
+            yield from _summed(held)
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable_text())
-    partial_counts = labelled.mapInArrow(count, "gram long, n long, lang string")
+    partial_counts = labelled.mapInArrow(count, "lang string, gram long, n long")
     return partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def ngrams_of(texts: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all character n-grams that hold a letter, and the text that each is from.
+def ngrams_of(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all character n-grams that hold a letter, and the text that each is from, a part at a time.
 
     Letters are read in lower case and everything else as a space, which also stands before and after a text.
     """
     points, offsets = code_points(texts)
     points = map_characters(points, lambda character: ord(character.lower()[0]) if character.isalpha() else SPACE)
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
 
     # The space between two texts belongs to both, so an n-gram is filed under its second character.
-    hashes = np.roll(points, 1).astype(np.uint64)
-    has_letter, grams, rows = hashes != SPACE, [], []
-    for order in range(2, max(orders) + 1):
-        last = points[order - 2 :]
-        hashes, has_letter = hashes[: len(last)] * MULTIPLIER + last, has_letter[: len(last)] | (last != SPACE)
-        if order in orders:
-            counts = has_letter & (owners[order - 2 :] == owners[: len(last)])
-            grams.append(mixed(hashes[counts]).view(np.int64))
-            rows.append(owners[: len(last)][counts])
-    return np.concatenate(grams), np.concatenate(rows)
-
-
-def _counted_ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[pa.Table]:
-    held, n_held = [], 0
-    for rows in text_slices(texts, _SLICE_BYTES):
-        held.append(pa.table(pc.value_counts(ngrams_of(texts[rows], orders)[0]).flatten(), ["gram", "n"]))
-        n_held += len(held[-1])
-        if n_held >= _MAX_HELD_COUNTS or rows.stop == len(texts):
-            summed = pa.concat_tables(held).group_by("gram", use_threads=False).aggregate([("n", "sum")])
-            yield pa.table({"gram": summed["gram"], "n": summed["n_sum"]})
-            held, n_held = [], 0
+    firsts = np.roll(points, 1)
+    for start in range(0, len(points), SLICE_BYTES):
+        stop = start + SLICE_BYTES
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, stop + max(orders))))
+        hashes, has_letter = firsts[start:stop].astype(np.uint64), firsts[start:stop] != SPACE
+        for step in range(max(orders) - 1):
+            last = points[start + step : stop + step]
+            hashes, has_letter = hashes[: len(last)] * MULTIPLIER + last, has_letter[: len(last)] | (last != SPACE)
+            if step + 2 in orders:
+                is_whole = has_letter & (owners[step : step + len(last)] == owners[: len(last)])
+                yield mixed(hashes[is_whole]).view(np.int64), owners[: len(last)][is_whole]
+
+
+def _counted_ngrams(batch: pa.RecordBatch, orders: Sequence[int]) -> Iterator[pa.Table]:
+    for lang in batch["lang"].unique():
+        texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+        for rows in text_slices(texts, SLICE_BYTES):
+            for grams, _ in ngrams_of(texts[rows], orders):
+                distinct, counts = pc.value_counts(grams).flatten()
+                yield pa.table({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
+
+
+def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    summed = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns({"n_sum": "n"}).to_batches()
 
 
 def _sliced_cells(bits: DataFrame, n_languages: int, cell_bits: int) -> np.ndarray:

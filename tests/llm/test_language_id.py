@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tagtide.llm import queries
+from tagtide.llm import language_id, queries
 from tagtide.llm.language_id import fit_language_filters, ngrams_of
 from tagtide.sources.tables import table_path
 from tests.llm.corpus import by_id, documents, prose, stored
@@ -26,12 +26,15 @@ def syllables(rng, n, letters="abcdefghijklmnopqrstuvwxyzäßжя"):
     return ["".join(rng.choices(letters, k=2)) for _ in range(n)]
 
 
-def test_no_ngram_reaches_into_another_text():
-    texts = ["a", "", "Ab", "1", "b c!", "é"]
-    grams, owners = ngrams_of(pa.array(texts), (3, 4))
-    for row, text in enumerate(texts):
-        alone = ngrams_of(pa.array([text]), (3, 4))[0]
-        assert grams[owners == row].tolist() == alone.tolist() and len(alone) == len(ngrams(text))
+@pytest.mark.parametrize("part_size", [1, 3, 1000])
+def test_no_ngram_reaches_into_another_text_or_is_lost_between_two_parts(monkeypatch, part_size):
+    def found(texts):
+        return sorted(pair for grams, owners in ngrams_of(pa.array(texts), (3, 4)) for pair in zip(owners, grams))
+
+    texts = ["a", "", "Ab", "1", "b c! Longer text", "é"]
+    alone = [(row, gram) for row, text in enumerate(texts) for _, gram in found([text])]
+    monkeypatch.setattr(language_id, "SLICE_BYTES", part_size)
+    assert found(texts) == alone and len(alone) == sum(len(ngrams(text)) for text in texts)
 
 
 def test_eleven_languages_score_as_plain_sets_would(spark):
