@@ -85,7 +85,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     earlier = [(split.file, split.start, count) for split, count in zip(splits, counts)]
     offsets = literal_table(spark, earlier, StructType.fromDDL("file string, start bigint, earlier bigint"))
 
-    # Only the tag can span lines, so the lines from one that opens a quote to the next that closes it are a record.
+    # The lines from one with an odd number of quotes to the next such line are one record.
     so_far = F.col("earlier") + F.sum("toggles").over(Window.partitionBy(*_SPLIT).orderBy("serial")) - F.col("toggles")
     placed = stored.join(offsets, _SPLIT).withColumn("so_far", so_far)
     spans_lines = (F.col("toggles") == 1) | (F.col("so_far") % 2 == 1)
