@@ -23,16 +23,15 @@ def frequent_tag_sets(events: DataFrame, min_questions: int = presets.MIN_COUNT,
     last tag, so rare tags and rare pairs are never combined. Narrow questions with the same tags form one *basket*.
     """
     questions = gather_questions(events, min_huge=MAX_NARROW_TAGS)
-    alike = _support_by(_one_question(questions.gathered), "tags", *wide_key(MAX_NARROW_TAGS))
-    baskets = materialize(alike.withColumn("basket", F.monotonically_increasing_id()))
-    singles = baskets.withColumn("tag", F.explode("tags")).withColumn("tags", F.array("tag"))
-    narrow, wide = singles.where(F.isnull(WIDE_KEY[1])).select("basket", "tags", *_SUPPORT), questions.wide(singles)
+    baskets = materialize(_support_by(_one_question(questions.gathered), "tags", *wide_key(MAX_NARROW_TAGS)))
+    narrow = _extended(baskets.where(F.isnull(WIDE_KEY[1])).selectExpr("array() AS tags", "tags AS rest", *_SUPPORT))
+    wide = questions.wide(baskets.withColumn("tag", F.explode("tags")))
     wide = None if wide is None else wide.select(*QUESTION, F.array("tag").alias("tags"))
 
     found = []
     for size in range(1, max_size + 1):
         if found:
-            narrow = materialize(_larger_sets(_only_frequent(narrow, found[-1])))
+            narrow = materialize(_larger_sets(narrow, found[-1]))
         if found and wide is not None:
             offers = materialize(_only_frequent(wide, found[-1]).select(*_prefix_and_tag(), *QUESTION))
             wide = _wide_support(offers, narrow, size, min_questions)
@@ -50,23 +49,28 @@ def _support_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.groupBy(*key).agg(*(merge(name).alias(name) for merge, name in zip((F.sum, F.min, F.max), _SUPPORT)))
 
 
-def _only_frequent(held: DataFrame, frequent: DataFrame) -> DataFrame:
+def _only_frequent(held: DataFrame, frequent: DataFrame, tags: Column | str = "tags") -> DataFrame:
     """The rows whose set is frequent. Sets are matched by hash, which at worst lets a rare one be counted on."""
     hashes = frequent.groupBy(F.xxhash64("tags").alias("hash")).agg(F.sum("n_questions").alias("frequency"))
-    return join_by_frequency(held.withColumn("hash", F.xxhash64("tags")), hashes, "hash", "frequency")
+    matched = join_by_frequency(held.withColumn("hash", F.xxhash64(tags)), hashes, "hash", "frequency")
+    return matched.select(*held.columns)
 
 
 def _prefix_and_tag() -> list[Column]:
     return [F.slice("tags", 1, F.size("tags") - 1).alias("prefix"), F.element_at("tags", -1).alias("tag")]
 
 
-def _larger_sets(held: DataFrame) -> DataFrame:
-    """For each basket, the union of every two of its sets that have the same prefix."""
-    offers = held.select("basket", *_SUPPORT, *_prefix_and_tag()).groupBy("basket", *_SUPPORT, "prefix")
-    endings = offers.agg(F.sort_array(F.collect_list("tag")).alias("endings"))
-    firsts = endings.select("*", F.posexplode("endings").alias("index", "tag_a"))
-    pairs = firsts.withColumn("tag_b", F.explode(after(F.col("endings"), F.col("index"))))
-    return pairs.select("basket", F.concat("prefix", F.array(*PAIR)).alias("tags"), *_SUPPORT)
+def _extended(held: DataFrame) -> DataFrame:
+    """Each set of ``tags`` with one more from the ``rest`` of its basket."""
+    added = held.select("*", F.posexplode("rest").alias("index", "tag"))
+    rest = after(F.col("rest"), F.col("index"))
+    return added.select(F.concat("tags", F.array("tag")).alias("tags"), rest.alias("rest"), *_SUPPORT)
+
+
+def _larger_sets(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The extended sets that are frequent without their last tag, and also without the one before it."""
+    without_second_last = F.array_remove("tags", F.element_at("tags", -2))
+    return _only_frequent(_extended(_only_frequent(held, frequent)), frequent, without_second_last)
 
 
 def _wide_support(offers: DataFrame, narrow: DataFrame, size: int, min_questions: int) -> DataFrame:
