@@ -145,9 +145,9 @@ def test_all_events_are_shuffled_by_question_only_once(spark, data_dir):
 def test_rare_tags_and_rare_pairs_are_never_combined(spark, monkeypatch, few_tasks):
     combine, n_listed = tag_sets._larger_sets, []
 
-    def count_listed(held):
-        n_listed.append(combine(held).count())
-        return combine(held)
+    def count_listed(held, frequent):
+        n_listed.append(combine(held, frequent).count())
+        return combine(held, frequent)
 
     monkeypatch.setattr(tag_sets, "_larger_sets", count_listed)
     with_rare_tags = [["a", "b", *(f"rare-{number}-{place}" for place in range(8))] for number in range(10)]
