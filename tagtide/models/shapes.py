@@ -81,7 +81,7 @@ def _settled_grouping(shapes: DataFrame, k: int, start: int) -> _Grouping:
             *(part for group, mean in grouping.means.items() for part in (F.lit(group), _distance_to(F.lit(mean))))
         )
         measured = grouping.rows.select("prediction", evaluated_once(distances).alias("distances"))
-        is_settled = "distances[prediction] <= array_min(map_values(distances))"
+        is_settled = "distances[prediction] <= array_min(map_values(distances)) + 1e-6"
         if measured.selectExpr(f"avg(int({is_settled}))").first()[0] >= MIN_SETTLED_SHARE:
             return grouping
 

@@ -96,6 +96,7 @@ class Twins:
         def on_two_giants(rows: DataFrame) -> DataFrame:
             return rows.withColumn("bits", F.expr(bits)).withColumn("giants", F.expr(two_giants))
 
+        # There is one hub per one or two giants, so 2,080 at most.
         hubs = on_two_giants(classes).groupBy("giants").agg(F.min(F.struct(*_RARITY, "signature")).alias("hub"))
         tried = on_two_giants(tags).join(F.broadcast(hubs), "giants").selectExpr(
             "*", "hub.tag AS other", "bit_count(signature & hub.signature) AS n_both"
