@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.batches import prefer_small_batches
+from tagtide.llm.compression_bands import fit_quality_rules
 from tagtide.llm.decontamination import find_benchmark_items
 from tagtide.llm.jaccard_join import near_duplicate_groups
 from tagtide.llm.language_id import fit_language_filters
@@ -101,8 +102,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word counts and compression ratios, and whether they are those of prose."""
-    return apply_quality_rules(_texts(spark, data_dir)).drop("text")
+    """Every document's word counts and compression ratios, and whether they are those of the corpus's prose."""
+    docs = _texts(spark, data_dir)
+    return apply_quality_rules(docs, fit_quality_rules(docs)).drop("text")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

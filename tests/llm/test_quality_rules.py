@@ -5,13 +5,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import zstandard
 
 from tagtide.llm import queries
+from tagtide.llm.compression_bands import fit_quality_rules
 from tagtide.llm.quality_rules import QualityRules, apply_quality_rules
 from tagtide.sources.tables import table_path
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,6 +36,10 @@ def template_spam(n_lines):
     return "\n".join(f"best-cheap-offer-of-the-day-number-{number}" for number in range(n_lines))
 
 
+def varied_prose(rng, n_texts):
+    return [prose(rng, int(2 ** rng.uniform(7, 11))) for _ in range(n_texts)]
+
+
 def test_base_measures_equal_their_definitions(spark):
     rng = random.Random(1)
     parts = ["a", "A", "b", "é🧩", "#|", "<&>", "\xa0", " ", " ", " ", "\n", "\n", "\r\n", "\x0b"]
@@ -74,7 +80,37 @@ def test_chunks_cover_the_end_and_limits_follow_the_length(spark):
     assert by_id(judged, "compression_ratio")[2] > rules.limits(4096)[1]
 
 
+def test_fitted_limits_reject_padded_text_that_the_fixed_ones_let_pass(spark):
+    rng = random.Random(4)
+    padded = [prose(rng, 250).replace(" ", " &nbsp;| ") for _ in range(20)]
+    docs = documents(spark, padded + varied_prose(rng, 1000))
+    assert all(by_id(apply_quality_rules(docs), "kept"))
+    reasons = by_id(apply_quality_rules(docs, fit_quality_rules(docs)), "reason")
+    assert reasons == ["repetitive"] * 20 + [None] * 1000
+
+
+def test_copies_and_near_copies_do_not_set_the_limits(spark):
+    rng = random.Random(5)
+    clean, dense = varied_prose(rng, 1000), f"{prose(rng, 400)} {noise(rng, 60)}"
+    fitted = fit_quality_rules(documents(spark, [*clean, dense]))
+    assert fit_quality_rules(documents(spark, clean + [dense] * 600)) == fitted
+    family = [f"{dense} {number}" for number in range(600)]
+    docs = documents(spark, clean + family)
+    assert all(by_id(apply_quality_rules(docs, fit_quality_rules(docs)), "kept"))
+
+
+def test_lengths_with_too_few_texts_keep_their_limits(spark):
+    rng, lengths, fixed = random.Random(6), np.array([0, 1, 100, 3000, 10**5, 10**9]), QualityRules(min_words=0)
+    odd = with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(rng, 200_000)]), "kept", "step", "digest")
+    for docs in (odd, odd.limit(0)):
+        assert np.allclose(fit_quality_rules(docs, fixed).limits(lengths), fixed.limits(lengths))
+    lowest, highest = fit_quality_rules(documents(spark, varied_prose(rng, 1000))).limits(lengths)
+    assert np.isclose(lowest, fixed.limits(lengths)[0]).tolist() == [True, True, True, False, True, True]
+    assert np.allclose(highest, fixed.limits(lengths)[1])
+
+
 def test_the_query_keeps_the_good_documents_of_the_sample_data(spark, data_dir):
     judged = queries.quality_verdicts(spark, data_dir).toPandas().merge(pd.read_parquet(table_path(data_dir, "labels")))
     assert judged[(judged.quality == 1) & ~judged.base_failed].kept.mean() > 0.99
     assert not judged[judged.base_failed].kept.any()
+    assert not judged[(judged.quality == 0) & ~judged.base_failed].kept.all()
