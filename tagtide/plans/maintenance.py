@@ -26,19 +26,26 @@ def add_events(spark: SparkSession, stats_path: str, events_path: str, store_pat
 
     Events are known by their files. Those that the store holds already are skipped, however the path is spelled,
     so a folder can be offered again whenever it has grown. A file that has changed since it was added is an error.
-    In the stored table, ``action`` tells what the latest batch did to each row.
+    In the stored table, ``action`` tells what the latest batch did to each row. So the years of this batch and of
+    the one before it are rewritten, and the files of all others stay as they are.
     """
-    store = VersionedTable(spark, store_path, MERGED_STATS)
+    store = VersionedTable(spark, store_path, MERGED_STATS, partition_by="year")
     held = {file: stamp for files in store.sources() for file, stamp in files.items()}
     offered = file_stamps(spark, events_path)
     if changed := [file for file, stamp in offered.items() if held.get(file, stamp) != stamp]:
         raise ValueError(f"{changed[0]} has changed since it was added to {store_path}")
     new = {file: stamp for file, stamp in offered.items() if file not in held}
-    if new or not store.exists():
+    if store.exists() and not new:
+        return store.read()
+    is_new, batch = F.col("_metadata.file_path").isin(list(new)), f"events-{uuid.uuid4().hex}"
+    events = spark.read.schema(schemas.TAG_EVENTS).parquet(events_path).where(is_new)
+    if store.is_partitioned():
+        last_touched = store.read().where(F.col("action") != "unchanged")
+        years = store.partitions_of(events.select("year").union(last_touched.select("year")))
+        store.replace_partitions(updates.add_events_to_stats(store.read(years), events), batch, years, sources=new)
+    else:
         current = store.read() if store.exists() else read_parquet(spark, stats_path, schemas.YEARLY_STATS)
-        events = spark.read.schema(schemas.TAG_EVENTS).parquet(events_path)
-        merged = updates.add_events_to_stats(current, events.where(F.col("_metadata.file_path").isin(list(new))))
-        store.replace(merged, f"events-{uuid.uuid4().hex}", sources=new)
+        store.replace(updates.add_events_to_stats(current, events), batch, sources=new)
     return store.read()
 
 

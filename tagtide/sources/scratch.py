@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import lru_cache
 from weakref import WeakKeyDictionary
 
@@ -14,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder that :func:`materialize` made for each of its results.
 _made_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The folders made for the job that :func:`materialize_job` is running in this thread.
+_job_folders: ContextVar[list[str]] = ContextVar("job_folders")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder. What is written there lasts until the application ends."""
@@ -41,9 +46,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _made_folders[stored] = path
+    _job_folders.get([]).append(path)
     return stored
 
 
+def materialize_job(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Like :func:`materialize` for what a job returns, and free all that the job materialized on its way there."""
+    made, outer = [], _job_folders.get([])
+    token = _job_folders.set(made)
+    try:
+        result = materialize(job(*arguments))
+    finally:
+        _job_folders.reset(token)
+    outer.append(made.pop())
+    for path in made:
+        Folder(result.sparkSession, path).remove()
+    return result
+
+
 def release(*tables: DataFrame | None) -> None:
     """Free the space of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
     for table in tables:

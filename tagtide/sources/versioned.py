@@ -49,6 +49,10 @@ class VersionedTable:
         """Whether any batch has been applied."""
         return self._latest_note() is not None
 
+    def is_partitioned(self) -> bool:
+        """Whether there are current rows, and they lie in a folder per partition."""
+        return any("/" in folder for folder in self.current_folders())
+
     def holds(self, batch: str) -> bool:
         """Whether the named batch has been applied."""
         return self._notes.last_name(f"*@{_digest(batch)}.json") is not None
@@ -79,9 +83,12 @@ class VersionedTable:
         """Make the rows the table's whole content."""
         self._commit(rows, batch, kept=[], sources=sources)
 
-    def replace_partitions(self, rows: DataFrame, batch: str, partitions: Iterable[int | str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, batch: str, partitions: Iterable[int | str], sources: dict | None = None
+    ) -> None:
         """Put the rows in the place of the given partitions. A partition without new rows ends up empty."""
-        self._commit(rows, batch, kept=sorted(set(self.current_folders()) - set(self._folders_of(partitions))))
+        kept = sorted(set(self.current_folders()) - set(self._folders_of(partitions)))
+        self._commit(rows, batch, kept, sources)
 
     def merge(self, changes: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that the changes fall into, as ``combine(stored rows, changes)``."""

@@ -12,6 +12,7 @@ from tagtide import schemas
 from tagtide.plans import maintenance
 from tagtide.sources import scratch
 from tagtide.sources.folders import Folder
+from tagtide.sources.scratch import materialize, materialize_job, release
 from tagtide.sources.versioned import VersionedTable
 from tests.support import assert_rows, data_files, event_rows, stat_rows, write_rows
 
@@ -55,6 +56,38 @@ def test_a_batch_is_added_once_even_after_a_stop_or_a_later_batch(spark, tmp_pat
     assert Path(stats_path).read_bytes() == original
 
 
+def test_added_events_leave_the_files_of_quiet_years_alone(spark, tmp_path, stats_path):
+    store = tmp_path / "store"
+    for year in (2024, 2025, 2026):
+        events = events_file(tmp_path / f"{year}.parquet", ["a"], year)
+        merged = maintenance.add_events(spark, stats_path, events, str(store))
+    assert [len(list(store.glob(f"*/year={year}"))) for year in range(2023, 2027)] == [1, 2, 2, 1]
+    assert_rows(
+        merged.where("tag = 'a'").select("year", "count", "action"),
+        [(2023, 10, "unchanged"), (2024, 21, "unchanged"), (2025, 1, "unchanged"), (2026, 1, "inserted")],
+    )
+
+
+def test_events_can_be_added_to_a_store_without_partitions(spark, tmp_path, stats_path):
+    store, stats = str(tmp_path / "store"), spark.read.parquet(stats_path).selectExpr("*", "'unchanged' AS action")
+    VersionedTable(spark, store, maintenance.MERGED_STATS).replace(stats, "initial")
+    merged = maintenance.add_events(spark, stats_path, events_file(tmp_path / "new.parquet", ["a"], 2024), store)
+    assert_rows(merged.select("year", "tag", "count"), [(2023, "a", 10), (2024, "a", 21), (2024, "gone", 30)])
+
+
+def test_a_job_frees_its_intermediate_tables_but_not_its_input(spark, tmp_path):
+    def doubled(rows):
+        spare = materialize(rows)
+        release(spare)
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    with mock.patch("tagtide.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        numbers = materialize(spark.range(3))
+        result = materialize_job(lambda: doubled(materialize_job(doubled, numbers)))
+    assert_rows(result.union(numbers), [(0,), (4,), (8,), (0,), (1,), (2,)])
+    assert len({file.parent for file in data_files(tmp_path)}) == 2
+
+
 def test_events_are_known_by_their_files_and_not_by_the_text_of_their_path(spark, tmp_path, stats_path):
     inbox = tmp_path / "in box"
 
