@@ -2,13 +2,14 @@
 
 Hosts change hands, so today's list says little about a page fetched years ago. The lists are kept as dated
 entries instead. Each entry becomes an interval of validity, and an as-of join finds the intervals that hold a
-capture's fetch time. All of it is done by built-in expressions.
+capture's fetch time. All of it is done by built-in expressions. Lists that are too large to broadcast are joined
+with salts, since one host, or one URL, may have a large part of all captures.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.tables import attach, stored_lookup
+from tagtide.llm.tables import attach, join_skewed
 from tagtide.operators.joins import join_by_frequency
 from tagtide.operators.ranking import with_position
 from tagtide.sources.scratch import materialize, materialize_measured
@@ -46,7 +47,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
         reasons = {name: verdict[name] for name in ("list_name", "rule", "valid_from")}
         return {"blocked": F.coalesce(verdict["blocked"], F.lit(False)), **reasons}
 
-    return attach(captures, capture, verdicts, columns, _bytes_of("key.url", "fact.rule", "fact.list_name"))
+    verdict_bytes = _bytes_of("key.url", "fact.rule", "fact.list_name")
+    return attach(captures, capture, verdicts, columns, verdict_bytes, is_skewed=True)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -113,9 +115,10 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
 
     dated = join_by_frequency(timed.withColumn("rule_hash", F.xxhash64("rule")), calendars, "rule_hash", "n_periods")
     periods = F.explode(F.sequence(period(F.col("start")), period(F.col("stop") - 1)))
-    by_period = stored_lookup(dated.select(*timed.columns, periods.alias("period")), _bytes_of("rule", "list_name"))
-    listed = probes.withColumn("rule_hash", F.xxhash64("rule")).join(stored_lookup(calendars), "rule_hash")
-    met = listed.select(*probes.columns, period(F.col("at")).alias("period")).join(by_period, ["rule", "period"])
+    by_period = dated.select(*timed.columns, periods.alias("period"))
+    listed = join_skewed(probes.withColumn("rule_hash", F.xxhash64("rule")), calendars, ["rule_hash"])
+    placed = materialize(listed.select(*probes.columns, period(F.col("at")).alias("period")))
+    met = join_skewed(placed, by_period, ["rule", "period"], _bytes_of("rule", "list_name"))
     return met.where((F.col("start") <= F.col("at")) & (F.col("at") < F.col("stop")))
 
 

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.llm import tables
 from tagtide.llm.url_filter import ACTIONS, filter_urls, validity_intervals
@@ -45,6 +46,7 @@ def replayed_verdict(entries, host, path, day):
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_every_capture_gets_the_verdict_of_its_day(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 20)
     rng, hosts, paths = random.Random(1), ["a.test", "x.a.test", "y.x.a.test", "ba.test"], ["", "/p", "/p/q", "/pq"]
     entries = [
         (rng.choice("AB"), rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), day, rng.choice([None, day + 3]))
@@ -59,6 +61,28 @@ def test_every_capture_gets_the_verdict_of_its_day(spark, monkeypatch, max_broad
         assert by_id(judged, "blocked", "list_name", "rule") == [replayed_verdict(entries, *visit) for visit in visits]
 
 
+def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 100)
+    rows = spark.range(0, 3200, 1, 16).selectExpr("id", "if(id % 2 = 0, 0, id) AS host")
+    lookup = spark.range(3000).selectExpr("id AS host", "-id AS value")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**unaided, "spark.sql.shuffle.partitions": "16"}):
+        joined = tables.join_skewed(rows, lookup, ["host"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined.id) == [number for number in range(3200) if number < 3000 or number % 2 == 0]
+    assert (joined.value == -joined.host).all() and joined.task.value_counts().max() < 700
+
+
+def test_a_url_with_a_third_of_all_captures_and_as_many_null_ones(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 20)
+    visits = [visit for day in range(100) for visit in [("a.test/hot", 70), (None, None), (f"a.test/{day}", day)]]
+    captures = with_clashing_columns(captures_of(spark, visits), "blocked")
+    judged = filter_urls(captures, entries_of(spark, [("A", "a.test", "block", 50, None)]))
+    assert by_id(judged, "blocked", "key") == [(url is not None and day >= 50, "key") for url, day in visits]
+    assert judged.columns == [*captures.columns, "list_name", "rule", "valid_from"]
+
+
 def test_entries_end_when_they_expire_or_are_replaced(spark):
     entries = [
         ("A", "a.test", "block", 1, None),
