@@ -22,7 +22,7 @@ from tagtide.llm.batches import bounded_slices, offsets_of, ranges, readable_tex
 from tagtide.llm.edit_distance import WORD_BITS, ShortPatterns, closest_substring
 from tagtide.llm.tables import attach, boxed, document_key, unboxed
 from tagtide.llm.texts import SPACE, code_points, map_characters, string_of
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import materialize, materialize_measured
 
 MATCHES = "array<struct<item_id: long, start: long, end: long, distance: long>>"
 BLOCK_BYTES = 2 << 20
@@ -42,9 +42,10 @@ def find_benchmark_items(
     ``distance`` and the passage's ``start`` and ``end`` as character offsets from 0 in the original text. Passages
     of one item that nearly touch are reported as the closest of them.
 
-    The items are sent to all tasks in blocks of about ``block_bytes``, and each block reads the corpus once. Null
-    items, and those under ``min_length`` characters, which any text could hold by chance, match nothing. A null
-    or empty document has no matches. Repeated items count once, and repeated documents get the same matches.
+    The items are sent to all tasks in blocks of about ``block_bytes``. Each block reads the corpus once, and only
+    one is in memory at a time. Null items, and those under ``min_length`` characters, which any text could hold by
+    chance, match nothing. A null or empty document has no matches. Repeated items count once, and repeated
+    documents get the same matches.
     """
     if not 0 <= error_rate < 1 or min_length < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_length 1 or more")
@@ -59,7 +60,7 @@ def find_benchmark_items(
     if n_blocks == 1:
         return docs.withColumn("matches", F.sort_array(matches_of(0)))
     scans = (docs.select(document_key().alias("key"), matches_of(block).alias("found")) for block in range(n_blocks))
-    found = reduce(DataFrame.union, scans).where(F.size("found") > 0)
+    found = reduce(DataFrame.union, (materialize(scan.where(F.size("found") > 0)) for scan in scans))
     facts = found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_set("found"))).alias("fact"))
     nothing = F.array().cast(MATCHES)
     return attach(docs, document_key(), facts, lambda fact: {"matches": F.coalesce(fact, nothing)}, 48 * F.size("fact"))
@@ -71,6 +72,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.1
     return unboxed(checked.where(F.size("matches") == 0))
 
 
+def item_excerpts(items: DataFrame, n_words: int = 50) -> DataFrame:
+    """The items cut into runs of ``n_words`` that overlap by half, to search for where long items leak in part.
+
+    Any quotation of one and a half times that many words holds a whole excerpt. Each excerpt has its item's
+    ``item_id``, and the last one reaches back to be of full length. A shorter item stays whole, a null one becomes
+    empty, repeated items give repeated excerpts, and other columns are left out.
+    """
+    if n_words < 2:
+        raise ValueError("n_words must be 2 or more")
+    words = F.array_remove(F.split(readable_text(), r"(?U)\s+"), "")
+    stride, last = n_words // 2, F.greatest(F.size("words") - n_words + 1, F.lit(1))
+    starts = F.sequence(F.lit(1), last + stride - 1, F.lit(stride))
+    excerpts = F.transform(starts, lambda start: F.array_join(F.slice("words", F.least(start, last), n_words), " "))
+    return items.select("item_id", words.alias("words")).select("item_id", F.explode(excerpts).alias("text"))
+
+
 class ItemMatcher:
     """One block of items, cut into pieces and ready to be searched for."""
 

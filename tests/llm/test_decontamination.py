@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tagtide.llm import queries
-from tagtide.llm.decontamination import drop_contaminated, find_benchmark_items
+from tagtide.llm.decontamination import drop_contaminated, find_benchmark_items, item_excerpts
 from tagtide.llm.edit_distance import ShortPatterns, closest_substring
 from tagtide.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
@@ -84,6 +84,23 @@ def test_odd_items_and_rows(spark):
     assert_rows(drop_contaminated(stored(spark, rows), items.limit(0)), rows)
 
 
+def test_excerpts_overlap_by_half_and_cover_the_end(spark):
+    items = frame(spark, enumerate(["a b c d e f g", " a\tb\xa0c\nd e f ", "a b", None]), ITEMS)
+    assert_rows(
+        item_excerpts(items, n_words=4),
+        [(0, "a b c d"), (0, "c d e f"), (0, "d e f g"), (1, "a b c d"), (1, "c d e f"), (2, "a b"), (3, "")],
+    )
+
+
+def test_excerpts_find_every_long_enough_quotation_of_a_long_item(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 100).split()
+    quotations = [edited(rng, " ".join(passage[start : start + 30]), 3) for start in range(71)]
+    docs, items = documents(spark, [*quotations, prose(rng, 500)]), frame(spark, [(1, " ".join(passage))], ITEMS)
+    assert drop_contaminated(docs, items).count() == 72
+    assert by_id(drop_contaminated(docs, item_excerpts(items, n_words=20)), "doc_id") == [71]
+
+
 def test_an_item_that_is_cut_across_two_documents_is_in_neither(spark):
     halves = frame(spark, enumerate([QUESTION[:24], QUESTION[25:]]), "doc_id bigint, text string").coalesce(1)
     assert drop_contaminated(halves, frame(spark, [(1, QUESTION)], ITEMS)).count() == 2
