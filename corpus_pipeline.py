@@ -18,7 +18,7 @@ from tagtide.llm.piece_model import PieceModel
 from tagtide.llm.quality_classifier import fit_quality_model
 from tagtide.llm.tables import boxed, load_corpus_table, unboxed
 from tagtide.llm.tokenization import encode_documents
-from tagtide.sources.scratch import materialize, release
+from tagtide.sources.scratch import materialize_job, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    Once a stage is stored, its intermediate tables and the result before it are freed.
+    """
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize_job(stage, spark, docs, sf_dir)
         release(superseded)
     return docs
 

@@ -1,6 +1,8 @@
 """The corpus pipeline on a made-up corpus in which every stage has something to remove."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
@@ -9,9 +11,9 @@ import corpus_pipeline
 from tagtide.llm.piece_model import PieceModel
 from tagtide.llm.tables import CORPUS_TABLES, load_corpus_table
 from tagtide.llm.tokenization import decode
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashing_columns
-from tests.support import write_rows
+from tests.support import data_files, write_rows
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -31,7 +33,10 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_stay_whole(spark, t
     texts += [clean[20], clean[21] + " Extra words.", *[clean[22]] * 15, f"{prose(rng, 90)} {item} {prose(rng, 90)}"]
     labels = [(number, int(number < 60), 0) for number in range(0, 90, 2)]
 
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier_files = data_files(scratch).keys()
     encoded = corpus_pipeline.run(spark, corpus_folder(tmp_path, enumerate(texts), labels, [(1, item)]))
+    assert len({file.parent for file in data_files(scratch).keys() - earlier_files}) == 1
     found = by_id(encoded.withColumn("text", decode("token_ids", PieceModel())), "doc_id", "text", "n_chars")
     assert found == [(number, text, len(text)) for number, text in enumerate([texts[0], *clean[1:]])]
 
