@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from weakref import WeakKeyDictionary
@@ -16,8 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder that :func:`materialize` made for each of its results.
 _made_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-# The folders made for the job that :func:`materialize_job` is running in this thread.
-_job_folders: ContextVar[list[str]] = ContextVar("job_folders")
+# The results of :func:`materialize` within this thread's innermost :func:`scratch_scope`.
+_scoped_tables: ContextVar[list[DataFrame]] = ContextVar("scoped_tables")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -46,22 +47,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _made_folders[stored] = path
-    _job_folders.get([]).append(path)
+    _scoped_tables.get([]).append(stored)
     return stored
 
 
 def materialize_job(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Like :func:`materialize` for what a job returns, and free all that the job materialized on its way there."""
-    made, outer = [], _job_folders.get([])
-    token = _job_folders.set(made)
+    with scratch_scope() as made:
+        materialize(job(*arguments))
+        result = made.pop()
+    _scoped_tables.get([]).append(result)
+    return result
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """List all that this thread materializes within a block, and free it at the block's end."""
+    made = []
+    token = _scoped_tables.set(made)
     try:
-        result = materialize(job(*arguments))
+        yield made
     finally:
-        _job_folders.reset(token)
-    outer.append(made.pop())
-    for path in made:
-        Folder(result.sparkSession, path).remove()
-    return result
+        _scoped_tables.reset(token)
+        release(*made)
 
 
 def release(*tables: DataFrame | None) -> None:
