@@ -6,6 +6,9 @@ An empty table gives an empty table, a null text is read as an empty one, and re
 """
 
 import argparse
+import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,12 @@ from tagtide.llm.piece_model import PieceModel
 from tagtide.llm.quality_classifier import fit_quality_model
 from tagtide.llm.tables import boxed, load_corpus_table, unboxed
 from tagtide.llm.tokenization import encode_documents
-from tagtide.sources.scratch import materialize_job, release
+from tagtide.plans.steps import RestartableOutput
+from tagtide.sources.folders import file_stamps
+from tagtide.sources.scratch import materialize_job, release, scratch_scope
+from tagtide.sources.tables import table_path
+
+logger = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,14 +86,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_restartable(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in a subfolder of its name, and log its number of documents.
+
+    Run it again after a stop to finish the missing stages. An output folder of other input files is an error.
+    """
+
+    def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
+        with scratch_scope():
+            stage(spark, docs, data_dir).write.parquet(path)
+
+    side_inputs = {name: file_stamps(spark, table_path(data_dir, name)) for name in ("labels", "benchmark")}
+    output = RestartableOutput(spark, output_path, table_path(data_dir, "documents"), **side_inputs)
+    docs = load_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = spark.read.parquet(output.step(name, partial(write, stage, docs)))
+        logger.info("%d documents are left after %s", docs.count(), name)
+    return docs
+
+
 def main() -> None:
     """Run the pipeline from the command line. Spark's settings come from ``spark-submit``."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("output", help="a folder for the result of every stage; give it again to resume a run")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.output)
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
+    run_restartable(spark, arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,6 @@
 
 import random
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
@@ -11,7 +10,7 @@ import corpus_pipeline
 from tagtide.llm.piece_model import PieceModel
 from tagtide.llm.tables import CORPUS_TABLES, load_corpus_table
 from tagtide.llm.tokenization import decode
-from tagtide.sources.scratch import materialize, shared_folder
+from tagtide.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashing_columns
 from tests.support import data_files, write_rows
 
@@ -25,7 +24,7 @@ def corpus_folder(folder, texts, labels=(), items=()):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_kind_and_clean_documents_stay_whole(spark, tmp_path):
+def test_each_stage_removes_its_own_kind_and_clean_documents_stay_whole(spark, tmp_path, monkeypatch):
     rng, footer = random.Random(1), "\nSubscribe to our letter for more."
     clean, item = [prose(rng, rng.randint(80, 300)) for _ in range(60)], prose(rng, 30)
     texts = [text + footer * (number < 12) for number, text in enumerate(clean)]
@@ -33,10 +32,9 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_stay_whole(spark, t
     texts += [clean[20], clean[21] + " Extra words.", *[clean[22]] * 15, f"{prose(rng, 90)} {item} {prose(rng, 90)}"]
     labels = [(number, int(number < 60), 0) for number in range(0, 90, 2)]
 
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    earlier_files = data_files(scratch).keys()
+    monkeypatch.setattr("tagtide.sources.scratch.shared_folder", lambda spark: str(tmp_path / "scratch"))
     encoded = corpus_pipeline.run(spark, corpus_folder(tmp_path, enumerate(texts), labels, [(1, item)]))
-    assert len({file.parent for file in data_files(scratch).keys() - earlier_files}) == 1
+    assert len({file.parent for file in data_files(tmp_path / "scratch")}) == 1
     found = by_id(encoded.withColumn("text", decode("token_ids", PieceModel())), "doc_id", "text", "n_chars")
     assert found == [(number, text, len(text)) for number, text in enumerate([texts[0], *clean[1:]])]
 
@@ -52,5 +50,27 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, tmp_path):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("is_lossless").count() == len(expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output, calls = corpus_folder(tmp_path / "in", enumerate("abc")), str(tmp_path / "out"), []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise KeyboardInterrupt
+            return materialize(docs).where(f"doc_id <> {doc_id}")
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(0)), ("second", without(1))])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run_restartable(spark, folder, output)
+    assert by_id(corpus_pipeline.run_restartable(spark, folder, output), "text") == ["c"]
+    assert calls == [0, 1, 1]
+    write_rows(Path(folder) / "benchmark.parquet", [(1, "new")], StructType.fromDDL(CORPUS_TABLES["benchmark"]))
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run_restartable(spark, folder, output)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [])).isEmpty()
