@@ -1,17 +1,61 @@
 """Joins that hold up when one key has a large part of all rows."""
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_SALT = 1 << 18
 BLOCK_SIZE = 512
 
 
+class HotKeys(NamedTuple):
+    """The hashes of the keys that are too frequent for one task, each with its number of ``salts``, if any are."""
+
+    salts: DataFrame | None = None
+
+    def join(self, rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or any left join that deals a hot key's rows to its salts, and copies its lookup rows to each.
+
+        A row's salt follows from its partition. That parts even equal rows, and a repeated task deals the same way.
+        """
+        if self.salts is None:
+            return rows.join(lookup, list(key), how)
+        digest, needed, salt = private_name(), private_name(), private_name()
+
+        def salted(side: DataFrame, salts: Column) -> DataFrame:
+            marked = side.join(F.broadcast(self.salts.toDF(digest, needed)), F.xxhash64(*key) == F.col(digest), "left")
+            return marked.withColumn(salt, salts).drop(digest, needed)
+
+        n_salts = F.coalesce(needed, F.lit(1))
+        copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted(rows, F.spark_partition_id() % n_salts).join(copies, [*key, salt], how).drop(salt)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], max_per_key: int | None = None) -> HotKeys:
+    """Count the rows of every key right away, and give it a salt per ``ROWS_PER_SALT``.
+
+    Only the ``MAX_BROADCAST_ROWS`` most frequent keys are salted; all others are joined as they are. A known
+    ``max_per_key`` spares the count where no key can need a second salt.
+    """
+    if max_per_key is not None and max_per_key <= ROWS_PER_SALT:
+        return HotKeys()
+    counts = rows.groupBy(F.xxhash64(*key).alias("digest")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
+    hottest = counts.where("n_salts > 1").orderBy(F.desc("n_salts"), "digest").limit(MAX_BROADCAST_ROWS).toArrow()
+    return HotKeys(rows.sparkSession.createDataFrame(hottest) if len(hottest) else None)
+
+
+def private_name() -> str:
+    """A column name that no table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """Compute a table whose rows are a few numbers each, and return it unless it has more than ``max_rows``."""
     fetched = rows.limit(max_rows + 1).toArrow()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.catalog import all_queries
-from tagtide.operators import cleaning, cohorts, lines, posts, questions, stats, tag_sets
+from tagtide.operators import cleaning, cohorts, joins, lines, posts, questions, stats, tag_sets
 from tagtide.operators.engagement import cohort_question_share
-from tagtide.operators.joins import join_aggregate, join_by_frequency, join_periods, tiled_pairs
+from tagtide.operators.joins import hot_keys, join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
 from tagtide.operators.questions import gather_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
@@ -98,6 +98,24 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     assert len({task for key, count, task, _ in placed if key == 0 and count == 20_000}) > 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salts_spread_hot_keys_without_adaptive_execution_and_change_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    rows = spark.range(0, 2400, 1, 16).selectExpr("array(0, -1, null, id)[id % 4] AS key", "id")
+    lookup = spark.range(2000).selectExpr("id div 2 AS key", "id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        salted = hot_keys(rows, ["key"]).join(rows, lookup, ["key"], how)
+        found = rows_of(salted.withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:-1] for row in found], rows_of(rows.join(lookup, "key", how)))
+    assert len({row[-1] for row in found if row[0] in (0, -1)}) > 6
+
+
+def test_keys_are_not_counted_where_none_can_be_hot(spark):
+    unreadable = spark.range(1).select(F.raise_error("the rows were read").alias("key"))
+    assert hot_keys(unreadable, ["key"], joins.ROWS_PER_SALT).salts is None
+    assert hot_keys(spark.range(0), ["id"]).salts is None
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
 def test_tiles_hold_every_pair_once_and_spread_a_large_group(spark, broadcast_limit):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
