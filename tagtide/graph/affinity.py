@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_aggregate
+from tagtide.operators.joins import HotKeys, hot_keys, join_aggregate
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import both_directions, tag_usage
 from tagtide.sources.scratch import materialize
@@ -27,11 +27,17 @@ class Network:
 
     ``links`` holds ``node``, ``other`` and ``weight``, with every link in both directions. ``pools``, if there are
     any, holds a ``pool``, a ``node``, the ``mass`` with which it stands in the pool, and the pool's ``pair_weight``.
-    Two of a pool's nodes are linked by that weight times both their masses.
+    Two of a pool's nodes are linked by that weight times both their masses. There are at most ``max_nodes``, if that
+    is known.
     """
 
     links: DataFrame
     pools: DataFrame | None
+    max_nodes: int | None = None
+
+    def hubs(self, rows: DataFrame, *columns: str) -> HotKeys:
+        """The nodes that are hot in any of these columns of a table with one row per node, or per two nodes."""
+        return hot_keys(rows.select(F.explode(F.array(*columns)).alias("node")), ["node"], self.max_nodes)
 
     def strengths(self, *key: str) -> DataFrame:
         """The summed weight, as ``strength``, of the links from each value of the key."""

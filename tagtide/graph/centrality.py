@@ -138,7 +138,8 @@ def _links(usage: TagUsage, tags: DataFrame) -> DataFrame:
     Pools hand a tag's score back to the tag itself too; the loop's share takes that out again.
     """
     targets = tags.select(F.col("tag").alias("neighbour"), F.col("id").alias("target"))
-    links = both_directions(usage.narrow_pairs, "tag", "neighbour").join(tags, "tag").join(targets, "neighbour")
+    links, hubs = both_directions(usage.narrow_pairs, "tag", "neighbour"), usage.hubs(usage.narrow_pairs)
+    links = hubs.join(hubs.join(links, tags, ["tag"]), targets, ["neighbour"])
     return _shares(links, "target", "n_both / strength").union(_shares(tags, "id", "-n_wide / strength"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.affinity import Network, yearly_network
 from tagtide.graph.modularity import dense_groups
-from tagtide.operators.joins import join_periods
+from tagtide.operators.joins import hot_keys, join_periods
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def tag_communities(events: DataFrame) -> DataFrame:
     """
     membership = yearly_communities(events)
     history = community_history(membership)
-    return membership.join(history, _COMMUNITY).select("year", "tag", *history.drop("year").columns)
+    members = hot_keys(membership, _COMMUNITY).join(membership, history, _COMMUNITY)
+    return members.select("year", "tag", *history.drop("year").columns)
 
 
 def yearly_communities(events: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def yearly_communities(events: DataFrame) -> DataFrame:
     tags, network = yearly_network(events)
     numbers = {name: F.xxhash64("year", name) for name in ("node", "other")}
     pools = None if network.pools is None else network.pools.withColumn("node", numbers["node"])
-    groups = dense_groups(Network(network.links.withColumns(numbers), pools))
-    tags = tags.withColumn("node", F.xxhash64("year", "tag")).join(groups, "node", "left")
+    numbered = Network(network.links.withColumns(numbers), pools, tags.count())
+    tags = tags.withColumn("node", F.xxhash64("year", "tag")).join(dense_groups(numbered), "node", "left")
     placed = materialize(tags.withColumn("group", F.coalesce("group", "node")))
     leaders = top_per_group(placed, ["group"], [F.desc("n_questions"), "tag"], 1)
     names = materialize(leaders.select("group", F.col("tag").alias("community")))
-    return materialize(placed.join(names, "group").select("year", "tag", "n_questions", "community"))
+    named = numbered.hubs(placed, "group").join(placed, names, ["group"])
+    return materialize(named.select("year", "tag", "n_questions", "community"))
 
 
 def community_history(membership: DataFrame) -> DataFrame:

@@ -1,39 +1,45 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_aggregate
-from tagtide.sources.scratch import materialize_measured, release
+from tagtide.operators import joins
+from tagtide.sources.scratch import materialize, release
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Rewire links from a smaller to a larger node until each larger one has a single link, from its component's least.
+    """Rewire links until they form stars: each node has a single link, from its component's least, which comes first.
 
-    The two columns may have any names and any ordered type. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They halve long paths in every iteration
-    and never add to the links.
+    The two columns may have any names and any ordered type. Links to a null or from a node to itself are ignored.
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). They halve long paths in every iteration and never add to the links. The centre of a large star
+    is a hot key, and is salted.
     """
-    links, last_links, previous = pairs.toDF("low", "high"), None, None
+    given = pairs.toDF("a", "b")
+    links = materialize(given.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").where("low < high"))
     while True:
-        digest = F.bit_xor(F.xxhash64("low", "high"))
-        links, fingerprint = materialize_measured(links, n_links=F.count("*"), digest=digest)
-        release(last_links)
-        if fingerprint == previous or fingerprint.n_links == 0:
+        ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+        most_links, is_unsettled = nodes.agg(F.max("degree"), F.expr("bool_or(is_high = 1 AND degree > 1)")).first()
+        if not is_unsettled:
             return links.toDF(*pairs.columns)
-        links, last_links, previous = _small_star(_large_star(links)), links, fingerprint
+        join = joins.hot_keys(ends, ["node"]).join if most_links > joins.ROWS_PER_SALT else joins.join_aggregate
+        superseded, links = links, materialize(_small_star(_large_star(links, join), join))
+        release(superseded)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Move each link from its smaller node to that node's smallest neighbour, if this is smaller still."""
     lowest = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-    moved = join_aggregate(links.withColumnRenamed("low", "via"), lowest, ["via"], "left")
+    moved = join(links.withColumnRenamed("low", "via"), lowest, ["via"], "left")
     return moved.select(F.coalesce("lowest", "via").alias("low"), "high")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = join_aggregate(links, lowest, ["high"]).select(F.col("lowest").alias("low"), other.alias("high"))
+    moved = join(links, lowest, ["high"]).select(F.col("lowest").alias("low"), other.alias("high"))
     return moved.distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cohorts import select_tags
+from tagtide.operators.joins import HotKeys
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import both_directions, tag_usage
 from tagtide.sources.scratch import materialize, scratch_path
@@ -30,21 +31,22 @@ def hops_from(events: DataFrame, start_tags: Sequence[str]) -> DataFrame:
         return spark.read.schema("tag string, hops int").parquet(rings)
 
     links = both_directions(usage.narrow_pairs, "tag", "neighbour").drop("n_both")
+    hubs = usage.hubs(usage.narrow_pairs)
     ring, inner = select_tags(usage.tags, start_tags).select("tag"), None
     for hops in count():
         ring = store_parquet(ring, f"{rings}/hops={hops}")
         if ring.isEmpty():
             break
         if (hops + 1) % _HOPS_PER_PRUNING == 0:
-            links = materialize(links.join(reached().withColumnRenamed("tag", "neighbour"), "neighbour", "left_anti"))
+            links = materialize(hubs.join(links, reached().selectExpr("tag AS neighbour"), ["neighbour"], "left_anti"))
         known = ring if inner is None else ring.union(inner)
-        ring, inner = _neighbours(ring, links, usage.wide).subtract(known), ring
+        ring, inner = _neighbours(ring, links, hubs, usage.wide).subtract(known), ring
     return usage.tags.select("tag").join(reached(), "tag", "left")
 
 
-def _neighbours(ring: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFrame:
+def _neighbours(ring: DataFrame, links: DataFrame, hubs: HotKeys, wide: DataFrame | None) -> DataFrame:
     """A wide question is entered from any of its tags and left by all, so its pairs are never listed."""
-    neighbours = links.join(ring, "tag", "left_semi").select(F.col("neighbour").alias("tag"))
+    neighbours = hubs.join(links, ring, ["tag"], "left_semi").select(F.col("neighbour").alias("tag"))
     if wide is None:
         return neighbours
     entered = materialize(wide.join(ring, "tag", "left_semi").select(*QUESTION).distinct())

@@ -5,7 +5,8 @@ contracted, and so on until no join gains anything. When all groups move at the
 the hubs, so the first levels use a higher resolution, under which only close ties are worth joining. At the end
 each node may still change sides, and a group that has come apart is split into its connected parts.
 
-The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share.
+The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share. Hubs and
+large groups are salted in the joins of links and members.
 """
 
 from itertools import chain, repeat
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.affinity import Network
 from tagtide.graph.components import connected_components
-from tagtide.operators.joins import join_aggregate, join_periods
+from tagtide.operators.joins import HotKeys, join_aggregate, join_periods
 from tagtide.operators.ranking import top_per_group
 from tagtide.sources.scratch import materialize, release
 
@@ -31,8 +32,8 @@ def dense_groups(network: Network) -> DataFrame:
         if resolution == 1.0 and joins.isEmpty():
             return _connected_parts(network, materialize(_refine(network, placed, contracted)))
         superseded = [] if contracted is network else [placed, contracted.links, contracted.pools]
-        placed, contracted = materialize(_relabel(placed, "group", joins)), _contract(contracted, joins)
-        strengths = _volumes(placed)
+        placed = materialize(_relabel(placed, "group", joins, network.hubs(placed, "group")))
+        contracted, strengths = _contract(contracted, joins), _volumes(placed)
         release(joins, *superseded)
 
 
@@ -49,12 +50,13 @@ def _volumes(placed: DataFrame) -> DataFrame:
 
 def _contract(network: Network, joins: DataFrame) -> Network:
     """The network between the groups that the joins make."""
-    links = _relabel(_relabel(network.links, "node", joins), "other", joins).where("node != other")
+    hubs = network.hubs(network.links, "node")
+    links = _relabel(_relabel(network.links, "node", joins, hubs), "other", joins, hubs).where("node != other")
     links = materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
     if network.pools is None:
-        return Network(links, None)
+        return Network(links, None, network.max_nodes)
     pools = _relabel(network.pools, "node", joins).groupBy("pool", "node", "pair_weight")
-    return Network(links, materialize(pools.agg(F.sum("mass").alias("mass"))))
+    return Network(links, materialize(pools.agg(F.sum("mass").alias("mass"))), network.max_nodes)
 
 
 def _best_joins(network: Network, strengths: DataFrame, resolution: float) -> DataFrame:
@@ -63,15 +65,20 @@ def _best_joins(network: Network, strengths: DataFrame, resolution: float) -> Da
     A node whose target would rather move on itself waits for a later level, so that none is left behind alone.
     """
     options = (
-        _weighed_options(network.links, network, network, strengths)
-        .join(strengths, "node")
-        .join(strengths.selectExpr("node AS other", "strength AS volume"), "other")
+        _with_ends(_weighed_options(network.links, network, network, strengths), network, strengths, strengths)
         .where(F.struct("volume", "other") > F.struct("strength", "node"))
         .select("node", F.col("other").alias("target"), _gain(resolution * F.col("volume")).alias("gain"))
         .where(F.col("gain") > 0)
     )
     wishes = materialize(top_per_group(options, ["node"], [F.desc("gain"), F.desc("target")], 1))
-    return wishes.join(wishes.selectExpr("node AS target"), "target", "left_anti").select("node", "target")
+    granted = network.hubs(wishes, "target").join(wishes, wishes.selectExpr("node AS target"), ["target"], "left_anti")
+    return granted.select("node", "target")
+
+
+def _with_ends(options: DataFrame, network: Network, nodes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The options with all columns of their ``node``, and the ``volume`` of their ``other`` end."""
+    hubs, others = network.hubs(options, "node", "other"), volumes.selectExpr("node AS other", "strength AS volume")
+    return hubs.join(hubs.join(options, nodes, ["node"]), others, ["other"])
 
 
 def _weighed_options(ties: DataFrame, network: Network, groups: Network, volumes: DataFrame) -> DataFrame:
@@ -92,11 +99,10 @@ def _weighed_options(ties: DataFrame, network: Network, groups: Network, volumes
 def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
     """Move each node to the group that suits it best, unless it carries half of its own group."""
     volumes, homes = materialize(_volumes(placed)), placed.selectExpr("node", "group AS target")
-    ties = _relabel(network.links, "other", homes).select("node", "other", "weight")
-    staying = homes.withColumn("weight", F.lit(0))
-    ties = ties.union(staying).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-    options = _weighed_options(ties, network, groups, volumes).join(placed, "node")
-    options = options.join(volumes.selectExpr("node AS other", "strength AS volume"), "other")
+    ties = _relabel(network.links, "other", homes, network.hubs(network.links, "node"))
+    ties = ties.select("node", "other", "weight").union(homes.withColumn("weight", F.lit(0)))
+    ties = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    options = _with_ends(_weighed_options(ties, network, groups, volumes), network, placed, volumes)
     stays = F.col("other") == F.col("group")
     if network.pools is not None:
         to_itself = network.pools.groupBy("node").agg(F.expr("sum(pair_weight * mass * mass)").alias("to_itself"))
@@ -110,8 +116,9 @@ def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
 
 def _connected_parts(network: Network, placed: DataFrame) -> DataFrame:
     """Make each connected part of a group a group of its own, which can only raise modularity."""
-    inner = network.links.where("node < other").join(placed, "node")
-    inner = inner.join(placed.withColumnRenamed("node", "other"), ["other", "group"]).select("node", "other")
+    hubs, others = network.hubs(network.links, "node"), placed.selectExpr("node AS other", "group AS other_group")
+    links = hubs.join(hubs.join(network.links.where("node < other"), placed, ["node"]), others, ["other"])
+    inner = links.where("group = other_group").select("node", "other")
     if network.pools is not None:
         members = network.pools.join(placed, "node")
         firsts = members.groupBy("pool", "group").agg(F.min("node").alias("first"))
@@ -125,6 +132,6 @@ def _gain(volume: Column) -> Column:
     return 2 * (F.col("weight") - F.col("strength") / F.col("total") * volume) / F.col("total")
 
 
-def _relabel(rows: DataFrame, column: str, joins: DataFrame) -> DataFrame:
-    moved = rows.join(joins.select(F.col("node").alias(column), "target"), column, "left")
+def _relabel(rows: DataFrame, column: str, joins: DataFrame, hubs: HotKeys = HotKeys()) -> DataFrame:
+    moved = hubs.join(rows, joins.select(F.col("node").alias(column), "target"), [column], "left")
     return moved.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.arrays import after, with_null
 from tagtide.functions.generators import as_rows
+from tagtide.operators.joins import HotKeys, hot_keys
 from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, wide_key
 from tagtide.operators.twins import Twins, jaccard
 from tagtide.operators.wide_pairs import MAX_GIANTS, WidePairs
@@ -52,11 +53,16 @@ class TagUsage:
         wide = WidePairs(self.wide, self.scope, MAX_GIANTS)
         return self._count_pairs(wide), Twins(wide.signatures.join(self.tags, "tag"))
 
+    def hubs(self, pairs: DataFrame) -> HotKeys:
+        """The tags, each within its scope, that stand in too many of some distinct pairs for one task to join."""
+        return hot_keys(both_directions(pairs, "tag", "neighbour"), [*self.scope, "tag"], self.tags.count())
+
     def with_tag_counts(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_a`` and ``n_b``, the two tags' questions, and ``jaccard``, the overlap of those."""
+        hubs = self.hubs(pairs)
         for side in "ab":
             counts = self.tags.withColumnsRenamed({"tag": f"tag_{side}", "n_questions": f"n_{side}"})
-            pairs = pairs.join(counts, [*self.scope, f"tag_{side}"])
+            pairs = hubs.join(pairs, counts, [*self.scope, f"tag_{side}"])
         return pairs.withColumn("jaccard", jaccard("n_a", "n_b"))
 
     def _count_pairs(self, wide: WidePairs) -> DataFrame:

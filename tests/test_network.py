@@ -15,7 +15,7 @@ from tagtide.graph.centrality import tag_centrality
 from tagtide.graph.communities import community_history, tag_communities, yearly_communities
 from tagtide.graph.components import connected_components
 from tagtide.graph.distances import hops_from
-from tagtide.operators import cooccurrence, wide_pairs
+from tagtide.operators import cooccurrence, joins, wide_pairs
 from tagtide.operators.twins import Twins
 from tagtide.sources.tables import load_table
 from tests.support import (
@@ -32,6 +32,11 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
 
+@pytest.fixture(params=[joins.ROWS_PER_SALT, 4], ids=["plain", "salted"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", request.param)
+
+
 def link_weights(events) -> Counter:
     questions = defaultdict(set)
     for tag, year, post_id, *_ in events:
@@ -53,7 +58,7 @@ def assert_is_pagerank(result, events):
     np.testing.assert_allclose(scores, np.linalg.solve(walk, np.full(len(index), 0.15 / len(index))), rtol=1e-7)
 
 
-def test_centrality_solves_its_equations_on_the_networks_that_mix_slowest(spark):
+def test_centrality_solves_its_equations_on_the_networks_that_mix_slowest(spark, either_join):
     star = [["hub", f"leaf-{leaf}"] for leaf in range(40)]
     path = [[f"step-{step}", f"step-{step + 1}"] for step in range(9)]
     events = event_rows([*star, *path, ["hub", "leaf-0"], ["alone"]])
@@ -65,7 +70,7 @@ def test_centrality_holds_through_wide_questions_and_without_a_broadcast(spark,
     assert_is_pagerank(result, table_rows(awkward_dir, "tag_events"))
 
 
-def test_hops_agree_with_a_plain_search(spark, awkward_dir):
+def test_hops_agree_with_a_plain_search(spark, awkward_dir, either_join):
     events = table_rows(awkward_dir, "tag_events")
     tags, links = {tag for tag, _, post_id, *_ in events if post_id is not None}, link_weights(events)
     expected, ring, hops = {}, tags & set(presets.AI_LLM), 0
@@ -86,6 +91,21 @@ def test_components_close_long_paths(spark):
     assert_rows(stars, [(min(path), tag) for path in paths for tag in path if tag != min(path)])
 
 
+def test_components_gather_around_hubs_and_ignore_loops_nulls_and_repeats(spark, either_join):
+    hubs = [(20, leaf) for leaf in range(41)] + [(leaf, 99) for leaf in range(40, 80)]
+    odd = [(101, 100), (100, 101), (100, 101), (102, 102), (None, 103), (None, None)]
+    stars = connected_components(frame(spark, hubs + odd, "a int, b int"))
+    assert_rows(stars, [(0, node) for node in [*range(1, 80), 99]] + [(100, 101)])
+    assert connected_components(frame(spark, odd[3:], "a int, b int")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["tag_cooccurrence", "related_tags"])
+def test_salted_hubs_keep_all_their_pairs(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    query = all_queries()[name]
+    assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+
+
 def test_a_question_with_twenty_thousand_tags_counts_without_its_pairs_being_listed(spark):
     everything = [f"tag-{number:05}" for number in range(20_000)]
     events = events_frame(spark, event_rows([everything, *[everything[:3]] * 9, *[everything[3:5]] * 8]))
@@ -160,7 +180,7 @@ def topic_questions(rng, topics: dict[str, int]) -> list[list[str]]:
     return questions + [[rng.choice(rng.choice(questions)) for _ in range(2)] for _ in range(30)]
 
 
-def test_planted_communities_are_found_and_followed(spark):
+def test_planted_communities_are_found_and_followed(spark, either_join):
     rng = random.Random(11)
     before = {"a": 150, "b": 120, "cd": 300, "e": 150, "f": 300, "h": 150}
     after = {"ab": 270, "c": 120, "d": 120, "e": 270, "f": 120, "g": 120, "h": 150}
