@@ -68,8 +68,7 @@ def _sets_and_followers(docs: DataFrame, shingle_size: int, threshold: float) ->
         .union(cells.where("is_linked").select("cell.leader", "doc_id"))
         .union(links_within_cells(cells, exact_threshold))
     )
-    ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).distinct()
-    return sets, connected_components(ordered.toDF("component_id", "doc_id"))
+    return sets, connected_components(links.distinct().toDF("component_id", "doc_id"))
 
 
 def _signed_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:

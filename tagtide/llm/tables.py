@@ -1,18 +1,16 @@
 """The tables of a corpus, and ways to put results back beside its texts without moving them."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.operators.joins import MAX_BROADCAST_ROWS
+from tagtide.operators.joins import hot_keys, private_name
 from tagtide.sources.scratch import materialize, materialize_measured
 from tagtide.sources.tables import read_parquet, table_path
 
 MAX_BROADCAST_BYTES = 16 << 20
-ROWS_PER_SALT = 1 << 18
 _BYTES_PER_ROW = 64
 
 # The tables of a corpus folder, each stored as ``<name>.parquet``.
@@ -46,7 +44,7 @@ def unboxed(docs: DataFrame) -> DataFrame:
 
 def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Compute a value once per row, and add or replace the columns that are derived from it."""
-    name = _private_name()
+    name = private_name()
     return rows.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
@@ -69,11 +67,12 @@ def attach(
     ``facts`` has one row per ``key``, with a ``fact`` of about ``fact_bytes``. A key that ``is_skewed`` is joined
     as in :func:`join_skewed`.
     """
-    key_name, fact_name = _private_name(), _private_name()
+    key_name, fact_name = private_name(), private_name()
     stored, is_small = _measured(facts.select("key", "fact"), fact_bytes)
     named = stored.toDF(key_name, fact_name)
     if is_skewed and not is_small:
-        joined = _salted_join(rows.withColumn(key_name, key), named, [key_name], "left")
+        keyed = rows.withColumn(key_name, key)
+        joined = hot_keys(keyed, [key_name]).join(keyed, named, [key_name], "left")
     else:
         joined = rows.join(F.broadcast(named) if is_small else named, key == F.col(key_name), "left")
     return joined.withColumns(dict(derive(F.col(fact_name)))).drop(key_name, fact_name)
@@ -96,31 +95,9 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: Sequence[str], extra_by
     more to count their keys, and the hot ones are salted.
     """
     stored, is_small = _measured(lookup, extra_bytes)
-    return rows.join(F.broadcast(stored), list(key)) if is_small else _salted_join(rows, stored, key, "inner")
+    return rows.join(F.broadcast(stored), list(key)) if is_small else hot_keys(rows, key).join(rows, stored, key)
 
 
 def _measured(lookup: DataFrame, extra_bytes: Column | int) -> tuple[DataFrame, bool]:
     stored, measured = materialize_measured(lookup, n_bytes=F.sum(F.lit(extra_bytes) + _BYTES_PER_ROW))
     return stored, (measured.n_bytes or 0) <= MAX_BROADCAST_BYTES
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Deal a key's rows to one salt per ``ROWS_PER_SALT``, and copy its rows of the lookup to each.
-
-    A row's salt follows from its partition. That parts even equal rows, and a repeated task deals the same way.
-    """
-    digest, needed, salt = _private_name(), _private_name(), _private_name()
-    counts = rows.groupBy(F.xxhash64(*key).alias(digest)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(needed))
-    hot = materialize(counts.where(F.col(needed) > 1).orderBy(F.desc(needed), digest).limit(MAX_BROADCAST_ROWS))
-
-    def salted(side: DataFrame, salts: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*key) == F.col(digest), "left")
-        return marked.withColumn(salt, salts).drop(digest, needed)
-
-    n_salts = F.coalesce(needed, F.lit(1))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted(rows, F.spark_partition_id() % n_salts).join(copies, [*key, salt], how).drop(salt)
-
-
-def _private_name() -> str:
-    return f"_{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import tables
 from tagtide.llm.url_filter import ACTIONS, filter_urls, validity_intervals
+from tagtide.operators import joins
 from tests.llm.corpus import CLASHING_NAMES, by_id, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, settings
 
@@ -46,7 +47,7 @@ def replayed_verdict(entries, host, path, day):
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_every_capture_gets_the_verdict_of_its_day(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
-    monkeypatch.setattr(tables, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     rng, hosts, paths = random.Random(1), ["a.test", "x.a.test", "y.x.a.test", "ba.test"], ["", "/p", "/p/q", "/pq"]
     entries = [
         (rng.choice("AB"), rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), day, rng.choice([None, day + 3]))
@@ -63,7 +64,7 @@ def test_every_capture_gets_the_verdict_of_its_day(spark, monkeypatch, max_broad
 
 def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(tables, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     rows = spark.range(0, 3200, 1, 16).selectExpr("id", "if(id % 2 = 0, 0, id) AS host")
     lookup = spark.range(3000).selectExpr("id AS host", "-id AS value")
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -75,7 +76,7 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_too_large_to_broadcas
 
 def test_a_url_with_a_third_of_all_captures_and_as_many_null_ones(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(tables, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     visits = [visit for day in range(100) for visit in [("a.test/hot", 70), (None, None), (f"a.test/{day}", day)]]
     captures = with_clashing_columns(captures_of(spark, visits), "blocked")
     judged = filter_urls(captures, entries_of(spark, [("A", "a.test", "block", 50, None)]))
