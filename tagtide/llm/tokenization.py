@@ -3,10 +3,12 @@
 A text falls into *units*, mostly words, between which no piece can reach. Its best segmentation is the best of each
 unit, so a slice of texts solves every distinct unit once. Its N best can differ from that only in the N - 1 units
 whose second best costs least, so the search for alternatives runs over just those and is exact for the whole text.
+A lattice takes some hundred bytes per character, so it is built for one block of units at a time.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import as_lists, bounded_slices, offsets_of, pack, run_sums, text_udf
+from tagtide.llm.batches import as_lists, bounded_slices, offsets_of, pack, run_sums, text_slices, text_udf
 from tagtide.llm.piece_lattice import IMPOSSIBLE, Lattice
 from tagtide.llm.piece_model import SCORE_UNIT, PieceModel
 from tagtide.llm.tables import with_fields
@@ -24,6 +26,7 @@ _ENCODING = """
     alternatives array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>
 """
 _SLICE_BYTES = 2 << 20
+_LATTICE_BYTES = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -80,27 +83,30 @@ def encode_texts(model: PieceModel, n_best: int, texts: pa.Array, with_model_ids
     """The columns of :func:`encode_documents` for one slice of texts."""
     units, bounds = _units(model, model.normalized(texts))
     codes, distinct = units.indices.to_numpy(), units.dictionary.cast(pa.string())
-    lattice = Lattice(model, distinct)
-    best, scores, leads = lattice.best_segmentations()
+    blocks = [distinct[rows] for rows in text_slices(distinct, _LATTICE_BYTES)] or [distinct]
+    best, scores, leads = _best_segmentations(model, blocks)
     unit_ids = best.take(codes)
     token_offsets, unit_leads = unit_ids.offsets.to_numpy(), leads[codes]
     token_ids, totals = as_lists(unit_ids.values, token_offsets[bounds]), run_sums(scores[codes], bounds)
 
-    def alternatives(first: int, stop: int, total: int) -> Iterator[tuple]:
-        closest = first + np.sort(_smallest(unit_leads[first:stop], n_best - 1))
-        closest = closest[unit_leads[closest] < -IMPOSSIBLE // 2]
+    contested = [first + _contested(unit_leads[first:stop], n_best - 1) for first, stop in pairwise(bounds.tolist())]
+    searched = np.unique(codes[np.concatenate(contested)])
+    lattice = Lattice(model, distinct.take(searched))
+
+    def alternatives(first: int, closest: np.ndarray, total: int) -> Iterator[tuple]:
         if not len(closest):
             return
         starts = (token_offsets[closest] - token_offsets[first]).tolist()
         lengths = (token_offsets[closest + 1] - token_offsets[closest]).tolist()
-        (top_score, top_path), *others = lattice.best_paths(codes[closest], n_best)
+        (top_score, top_path), *others = lattice.best_paths(searched.searchsorted(codes[closest]), n_best)
         for score, path in others:
             changes = zip(starts, lengths, path, top_path)
             edits = [(start, length, lattice.ids_of(own)) for start, length, own, usual in changes if own != usual]
             yield (total + score - top_score) * SCORE_UNIT, edits
 
-    own_ids = model.merged(distinct).take(codes) if with_model_ids and model.has_merge_ranks else unit_ids
-    spans = zip(bounds[:-1].tolist(), bounds[1:].tolist(), totals.tolist())
+    needs_merging = with_model_ids and model.has_merge_ranks
+    own_ids = pa.concat_arrays([model.merged(block) for block in blocks]).take(codes) if needs_merging else unit_ids
+    spans = zip(bounds[:-1].tolist(), contested, totals.tolist())
     return {
         "token_ids": token_ids,
         "n_tokens": token_ids.value_lengths(),
@@ -122,6 +128,18 @@ def _units(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArray, np.n
     return pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
 
+def _best_segmentations(model: PieceModel, blocks: list[pa.Array]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The best ids of the units of all blocks, their scores and their leads. One lattice is held at a time."""
+    ids, scores, leads = zip(*(Lattice(model, block).best_segmentations() for block in blocks))
+    return pa.concat_arrays(ids), np.concatenate(scores), np.concatenate(leads)
+
+
+def _contested(leads: np.ndarray, n: int) -> np.ndarray:
+    """The places, ascending, of the ``n`` units whose second best costs least, as far as they have one."""
+    closest = np.sort(_smallest(leads, n))
+    return closest[leads[closest] < -IMPOSSIBLE // 2]
+
+
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     """The places of the ``n`` smallest values; the earlier place wins a tie."""
     if not 0 < n < len(values):

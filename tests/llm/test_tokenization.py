@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 from itertools import product
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tagtide.llm import queries
+from tagtide.llm import queries, tokenization
 from tagtide.llm.piece_model import SCORE_UNIT, PieceModel, default_model_path
 from tagtide.llm.tokenization import decode, encode_documents, encode_texts, segmentation
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -108,6 +109,23 @@ def test_the_models_own_ids_are_those_of_the_library(model, library, texts):
     assert encoded["model_ids"].to_pylist() == library.encode(texts)
 
 
+def test_small_lattices_give_the_same_result_in_less_memory(model, monkeypatch):
+    rng = random.Random(7)
+    texts = pa.array([prose(rng, 30_000), "", prose(rng, 40), "🧩"])
+
+    def encoded_and_peak(lattice_bytes):
+        monkeypatch.setattr(tokenization, "_LATTICE_BYTES", lattice_bytes)
+        tracemalloc.start()
+        try:
+            encoded = encode_texts(model, 5, texts, with_model_ids=True)
+            return encoded | {"score": encoded["score"].tolist()}, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (whole, whole_peak), (in_blocks, block_peak) = map(encoded_and_peak, (1 << 30, 1 << 16))
+    assert in_blocks == whole and block_peak < whole_peak / 2
+
+
 def test_odd_ids_decode_without_an_error(spark, model, library):
     hello, unknown = library.encode("hello"), library.decode([library.unk_id()])
     lists = [None, [], [1, *hello, 2], [*hello, None], [*hello, -1], [*hello, 10**6], [library.piece_to_id("<0xC3>")]]
