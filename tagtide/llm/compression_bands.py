@@ -17,6 +17,11 @@ _STEPS_PER_DOUBLING = 4
 _N_STEPS = 31 * _STEPS_PER_DOUBLING + 1
 _RATIO_BINS = 1_000
 _NEIGHBOURS = 2
+_STEPS = np.arange(_N_STEPS)
+_LENGTHS = 2 ** (_STEPS / _STEPS_PER_DOUBLING)
+
+# How the ratio of any prose falls with its length. Only the shape matters: level and slope are fitted to the corpus.
+_TREND = QualityRules().limits(_LENGTHS)[0]
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SCALE = 1.4826
@@ -33,8 +38,10 @@ def fit_quality_rules(
 
     Every distinct text that ``rules`` keep counts once; null and empty texts don't count. For each length, the limit
     lies ``max_deviations`` robust standard deviations below the median ratio, and at least ``min_margin`` of that
-    median. Neighbouring lengths outvote one that a family of near copies has taken over. A length with fewer than
-    ``min_docs`` texts, or without such neighbours, keeps its limits, and so do all lengths of an empty table.
+    median. Every length gets such a limit: a rare one is pooled with its neighbours until they hold ``min_docs`` texts,
+    or all that there are, and one robust curve of ratio against length carries the limits between the pools and on to
+    any longer text. Below the shortest pool its limit stays, since shorter texts scatter more. Other lengths outvote
+    one that junk or a family of near copies has taken over. If no text counts, the limits stay as they are.
 
     Scripts and kinds of text that compress differently, such as Chinese and English or prose and source code, should
     each get rules of their own.
@@ -42,15 +49,10 @@ def fit_quality_rules(
     if max_deviations <= 0 or not 0 <= min_margin < 1 or min_docs < 1:
         raise ValueError("max_deviations and min_docs must be positive, and min_margin at least 0 and below 1")
     counts = _histogram(docs, rules)
-    fitted = np.zeros(_N_STEPS)
-    for step in np.flatnonzero(counts.sum(axis=1) >= min_docs):
-        fitted[step] = _lowest_usual_ratio(counts[step], max_deviations, min_margin)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(fitted, _NEIGHBOURS), 2 * _NEIGHBOURS + 1)
-    agreed = np.minimum(fitted, np.median(windows, axis=1))
-
-    lengths = 2 ** (np.arange(_N_STEPS) / _STEPS_PER_DOUBLING)
-    lowest, highest = rules.limits(lengths)
-    return replace(rules, bands=tuple(zip(lengths.tolist(), np.maximum(lowest, agreed).tolist(), highest.tolist())))
+    lowest, highest = rules.limits(_LENGTHS)
+    if counts.any():
+        lowest = np.maximum(lowest, _lowest_usual_ratios(counts, max_deviations, min_margin, min_docs))
+    return replace(rules, bands=tuple(zip(_LENGTHS.tolist(), lowest.tolist(), highest.tolist())))
 
 
 def _histogram(docs: DataFrame, rules: QualityRules) -> np.ndarray:
@@ -67,10 +69,57 @@ def _histogram(docs: DataFrame, rules: QualityRules) -> np.ndarray:
     return counts
 
 
-def _lowest_usual_ratio(counts: np.ndarray, max_deviations: float, min_margin: float) -> float:
-    def median(values: np.ndarray) -> float:
-        return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")
+def _lowest_usual_ratios(counts: np.ndarray, max_deviations: float, min_margin: float, min_docs: int) -> np.ndarray:
+    """The fitted lower limit of every step of length."""
+
+    def usual_and_margin(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float]:
+        usual = _median(values, weights)
+        return usual, max(max_deviations * _NORMAL_SCALE * _median(np.abs(values - usual), weights), min_margin * usual)
+
+    def relative_to(shape: np.ndarray) -> np.ndarray:
+        ratios = np.arange(_RATIO_BINS + 1) / _RATIO_BINS
+        return np.transpose([usual_and_margin(ratios / shape[pool, None], counts[pool]) for pool in pools])
+
+    n_docs = counts.sum(axis=1)
+    pools = _pools(n_docs, min_docs)
+    centres = np.array([_median(_STEPS[pool], n_docs[pool]) for pool in pools], int)
+    curve = _curve(centres, relative_to(_TREND)[0] * _TREND[centres])
+    levels, margins = relative_to(curve)
+
+    # A pool that lies far off the curve has been taken over, and its lengths follow the other pools.
+    level, tolerance = usual_and_margin(levels)
+    is_usual = np.abs(levels - level) <= tolerance
+    centres, levels, margins = centres[is_usual], levels[is_usual], margins[is_usual]
+
+    # Prose scatters less the longer it is, so a margin beyond that of most shorter pools was widened by junk.
+    widest = [np.quantile(margins[: place + 1], 0.5, method="higher") for place in range(len(margins))]
+    fitted = (levels - np.minimum(margins, widest)) * curve[centres]
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(fitted, _NEIGHBOURS, "reflect"), 2 * _NEIGHBOURS + 1)
+    agreed = np.minimum(fitted, np.median(windows, axis=1))
+    return np.interp(_STEPS, centres, agreed / curve[centres]) * curve[np.maximum(_STEPS, centres[0])]
+
+
+def _pools(n_docs: np.ndarray, min_docs: int) -> list[slice]:
+    """All steps, cut into runs of ``min_docs`` or more texts. Texts that are too few for two runs make one."""
+    cuts = [_N_STEPS]
+    for step in reversed(range(_N_STEPS)):
+        if min(n_docs[:step].sum(), n_docs[step : cuts[0]].sum()) >= min_docs:
+            cuts.insert(0, step)
+    return [slice(start, stop) for start, stop in zip([0, *cuts], cuts)]
+
+
+def _curve(centres: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The usual ratio of every step: a Theil-Sen line through the pools' medians, against the trend of prose.
+
+    The origin is one of the points, so that a single pool follows the trend in proportion. The curve never rises with
+    the length, and never falls faster than the trend.
+    """
+    x, y = np.append(_TREND[centres], 0), np.append(usual, 0)
+    runs, rises = x[:, None] - x, y[:, None] - y
+    apart = runs > 0
+    slope = np.clip(_median(rises[apart] / runs[apart]), 0, _median(usual / _TREND[centres]))
+    return _median(usual - slope * _TREND[centres]) + slope * _TREND
+
 
-    ratios = np.arange(len(counts)) / _RATIO_BINS
-    usual = median(ratios)
-    return usual - max(max_deviations * _NORMAL_SCALE * median(np.abs(ratios - usual)), min_margin * usual)
+def _median(values: np.ndarray, weights: np.ndarray | None = None) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")

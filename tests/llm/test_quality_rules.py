@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 import zstandard
 
 from tagtide.llm import queries
@@ -40,6 +41,11 @@ def varied_prose(rng, n_texts):
     return [prose(rng, int(2 ** rng.uniform(7, 11))) for _ in range(n_texts)]
 
 
+def padded_prose(rng, n_bytes):
+    # Made up for the test: prose that is corrupted on purpose, with symbols behind every word.
+    return prose(rng, n_bytes // 5).replace(" ", "**** ")[:n_bytes]
+
+
 def test_base_measures_equal_their_definitions(spark):
     rng = random.Random(1)
     parts = ["a", "A", "b", "é🧩", "#|", "<&>", "\xa0", " ", " ", " ", "\n", "\n", "\r\n", "\x0b"]
@@ -99,14 +105,36 @@ def test_copies_and_near_copies_do_not_set_the_limits(spark):
     assert all(by_id(apply_quality_rules(docs, fit_quality_rules(docs)), "kept"))
 
 
-def test_lengths_with_too_few_texts_keep_their_limits(spark):
+@pytest.mark.parametrize("n_rows", [18, 200, 10_000])
+def test_the_same_junk_is_rejected_at_every_length_in_tables_of_any_size(spark, n_rows):
+    rng, lengths = random.Random(7), (2_000, 50_000, 1_000_000)
+    padded = [padded_prose(rng, n_bytes) for n_bytes in lengths]
+    clean = [prose(rng, n_bytes // 5)[:n_bytes] for n_bytes in lengths]
+    docs = documents(spark, padded + clean + varied_prose(rng, n_rows - 6))
+    assert all(by_id(apply_quality_rules(docs), "kept"))
+    reasons = by_id(apply_quality_rules(docs, fit_quality_rules(docs)), "reason")
+    assert reasons == ["repetitive"] * 3 + [None] * (n_rows - 3)
+
+
+def test_junk_that_has_the_longest_lengths_to_itself_does_not_set_their_limits(spark):
+    rng = random.Random(8)
+    padded = [padded_prose(rng, int(2 ** rng.uniform(15, 17))) for _ in range(100)]
+    docs = documents(spark, padded + varied_prose(rng, 1000))
+    reasons = by_id(apply_quality_rules(docs, fit_quality_rules(docs)), "reason")
+    assert reasons == ["repetitive"] * 100 + [None] * 1000
+
+
+def test_no_limit_gets_wider_and_an_empty_table_keeps_them_all(spark):
     rng, lengths, fixed = random.Random(6), np.array([0, 1, 100, 3000, 10**5, 10**9]), QualityRules(min_words=0)
     odd = with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(rng, 200_000)]), "kept", "step", "digest")
-    for docs in (odd, odd.limit(0)):
-        assert np.allclose(fit_quality_rules(docs, fixed).limits(lengths), fixed.limits(lengths))
-    lowest, highest = fit_quality_rules(documents(spark, varied_prose(rng, 1000))).limits(lengths)
-    assert np.isclose(lowest, fixed.limits(lengths)[0]).tolist() == [True, True, True, False, True, True]
-    assert np.allclose(highest, fixed.limits(lengths)[1])
+    assert np.allclose(fit_quality_rules(odd.limit(0), fixed).limits(lengths), fixed.limits(lengths))
+    fitted, texts = fit_quality_rules(odd, fixed), odd.select("doc_id", "text")
+    assert by_id(apply_quality_rules(texts, fitted), "reason") == by_id(apply_quality_rules(texts, fixed), "reason")
+    for rules in (fitted, fit_quality_rules(documents(spark, varied_prose(rng, 1000)))):
+        lowest, highest = rules.limits(lengths)
+        assert (lowest >= fixed.limits(lengths)[0] - 1e-12).all()
+        assert np.allclose(highest, fixed.limits(lengths)[1])
+    assert np.isclose(lowest, fixed.limits(lengths)[0]).tolist() == [True, True, False, False, False, False]
 
 
 def test_the_query_keeps_the_good_documents_of_the_sample_data(spark, data_dir):
