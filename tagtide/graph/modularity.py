@@ -5,20 +5,24 @@ contracted, and so on until no join gains anything. When all groups move at the
 the hubs, so the first levels use a higher resolution, under which only close ties are worth joining. At the end
 each node may still change sides, and a group that has come apart is split into its connected parts.
 
+Pools lead to the same choices as their listed links would. Nodes of equal strength and with equal masses in the same
+pools are of one *kind*: pools cannot tell them apart. So kinds are compared in place of nodes, and each node weighs
+the best partners of its kind against its listed neighbours. The work is quadratic in the number of kinds in a pool.
+
 The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share. Hubs and
 large groups are salted in the joins of links and members.
 """
 
 from itertools import chain, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.graph.affinity import Network
 from tagtide.graph.components import connected_components
-from tagtide.operators.joins import HotKeys, join_aggregate, join_periods
+from tagtide.operators.joins import HotKeys, join_aggregate, join_periods, tiled_pairs
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize, release
+from tagtide.sources.scratch import materialize, materialize_job, release
 
 WARM_UP_RESOLUTIONS = (4.0, 3.0, 2.0, 1.5, 1.2)
 
@@ -28,7 +32,7 @@ def dense_groups(network: Network) -> DataFrame:
     nodes = materialize(_strengths(network))
     placed, contracted, strengths = nodes.withColumn("group", F.col("node")), network, nodes
     for resolution in chain(WARM_UP_RESOLUTIONS, repeat(1.0)):
-        joins = materialize(_best_joins(contracted, strengths, resolution))
+        joins = materialize_job(_best_joins, contracted, strengths, resolution)
         if resolution == 1.0 and joins.isEmpty():
             return _connected_parts(network, materialize(_refine(network, placed, contracted)))
         superseded = [] if contracted is network else [placed, contracted.links, contracted.pools]
@@ -64,8 +68,11 @@ def _best_joins(network: Network, strengths: DataFrame, resolution: float) -> Da
 
     A node whose target would rather move on itself waits for a later level, so that none is left behind alone.
     """
+    ties = network.links
+    if network.pools is not None:
+        ties = _weighed_options(ties, _offers_to_join(network, strengths, resolution), network, network)
     options = (
-        _with_ends(_weighed_options(network.links, network, network, strengths), network, strengths, strengths)
+        _with_ends(ties, network, strengths, strengths)
         .where(F.struct("volume", "other") > F.struct("strength", "node"))
         .select("node", F.col("other").alias("target"), _gain(resolution * F.col("volume")).alias("gain"))
         .where(F.col("gain") > 0)
@@ -81,28 +88,71 @@ def _with_ends(options: DataFrame, network: Network, nodes: DataFrame, volumes:
     return hubs.join(hubs.join(options, nodes, ["node"]), others, ["other"])
 
 
-def _weighed_options(ties: DataFrame, network: Network, groups: Network, volumes: DataFrame) -> DataFrame:
-    """The listed ``ties`` of nodes to groups, and those through pools, each with its whole weight.
-
-    A pool links a node to all its groups alike, so it puts forward the heaviest group of every size class.
-    """
-    if network.pools is None:
-        return ties
-    size_class = F.floor(F.log(4.0, "strength"))
-    heads = groups.pools.join(volumes, "node").groupBy("pool", size_class)
-    heads = materialize(heads.agg(F.max(F.struct("strength", "node"))["node"].alias("other")).select("pool", "other"))
-    offered = network.pools.join(heads, "pool").selectExpr("node", "other", "0D AS weight")
+def _weighed_options(ties: DataFrame, offers: DataFrame, network: Network, groups: Network) -> DataFrame:
+    """The listed ``ties`` of nodes to groups, and the ``offers`` of the pools, each with its whole weight."""
+    offered = offers.selectExpr("node", "other", "0D AS weight")
     options = ties.select(*offered.columns).union(offered).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
     return network.with_pooled_weight(materialize(options), groups.pools)
 
 
+def _offers_to_join(network: Network, strengths: DataFrame, resolution: float) -> DataFrame:
+    """For each ``node`` a few ``other`` ones, among them the heavier one that it gains most by through pools alone.
+
+    Of equally strong nodes, the one with the higher number counts as heavier. So a kind is offered its best stronger
+    partner, and every equally strong one that has a higher number than all better ones.
+    """
+    kinds = _kinds(network, strengths)
+    heads = network.pools.join(top_per_group(kinds, ["kind"], [F.desc("node")], 1), "node")
+    by_gain = Window.partitionBy("kind", F.isnull("peer_gain")).orderBy(F.desc("peer_gain"))
+    offers = (
+        _pooled_ties(heads, heads)
+        .withColumn("gain", _gain(resolution * F.col("volume")))
+        .where("volume >= strength AND gain > 0")
+        .groupBy("kind", F.when(F.col("volume") == F.col("strength"), F.col("gain")).alias("peer_gain"))
+        .agg(F.max(F.struct("gain", "other"))["other"].alias("other"))
+        .withColumn("highest", F.max("other").over(by_gain))
+        .where("other = highest")
+    )
+    return network.hubs(kinds, "kind").join(kinds, offers.select("kind", "other"), ["kind"])
+
+
+def _offers_to_move(network: Network, placed: DataFrame, groups: Network, volumes: DataFrame) -> DataFrame:
+    """For each ``node``, the two ``other`` groups that suit it best through pools alone, since one may be its own."""
+    kinds = _kinds(network, placed)
+    heads = network.pools.join(top_per_group(kinds, ["kind"], ["node"], 1), "node")
+    targets = groups.pools.join(top_per_group(_kinds(groups, volumes), ["kind"], ["node"], 2), "node")
+    offers = top_per_group(_pooled_ties(heads, targets), ["kind"], [_gain(F.col("volume")).desc(), "other"], 2)
+    return network.hubs(kinds, "kind").join(kinds, offers.select("kind", "other"), ["kind"])
+
+
+def _kinds(network: Network, strengths: DataFrame) -> DataFrame:
+    """The strengths of the nodes that stand in pools, with a hash of the strength and all masses as their ``kind``."""
+    masses = network.pools.groupBy("node").agg(F.bit_xor(F.xxhash64("pool", "mass")).alias("masses"))
+    kind = F.xxhash64("masses", "strength").alias("kind")
+    return materialize(masses.join(strengths, "node").select("node", "strength", "total", kind))
+
+
+def _pooled_ties(heads: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``weight`` that pools put between each head's ``kind`` and every ``other`` target, with its ``volume``."""
+    columns = ["pool", "pair_weight", "mass", "kind", "strength", "total"]
+    ends = heads.selectExpr(*columns, "struct(node, true AS is_head) AS member")
+    ends = ends.union(targets.selectExpr(*columns, "struct(node, false AS is_head) AS member"))
+    pairs = tiled_pairs(ends, ["pool"], "member").where("member_a.is_head AND NOT member_b.is_head")
+    weights = pairs.groupBy("kind_a", "strength_a", "total_a", "member_b.node", "strength_b").agg(
+        F.expr("sum(pair_weight_a * mass_a * mass_b)")
+    )
+    return weights.toDF("kind", "strength", "total", "other", "volume", "weight")
+
+
 def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
     """Move each node to the group that suits it best, unless it carries half of its own group."""
     volumes, homes = materialize(_volumes(placed)), placed.selectExpr("node", "group AS target")
     ties = _relabel(network.links, "other", homes, network.hubs(network.links, "node"))
     ties = ties.select("node", "other", "weight").union(homes.withColumn("weight", F.lit(0)))
     ties = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-    options = _with_ends(_weighed_options(ties, network, groups, volumes), network, placed, volumes)
+    if network.pools is not None:
+        ties = _weighed_options(ties, _offers_to_move(network, placed, groups, volumes), network, groups)
+    options = _with_ends(ties, network, placed, volumes)
     stays = F.col("other") == F.col("group")
     if network.pools is not None:
         to_itself = network.pools.groupBy("node").agg(F.expr("sum(pair_weight * mass * mass)").alias("to_itself"))

@@ -216,6 +216,24 @@ def test_neither_repeats_nor_the_width_of_a_question_undo_its_links(spark, monke
     assert_rows(found, [(f"{name}{n}", f"{name}0") for name, size in sizes.items() for n in range(size)])
 
 
+def overlapping_wide_events() -> list[tuple]:
+    """Years of overlapping questions with 65 tags each, with and without narrow questions beside them."""
+    rng, events = random.Random(3), []
+    for year, (n_tags, n_wide, n_narrow) in enumerate([(130, 3, 0), (200, 6, 0), (160, 4, 40)], 2020):
+        tags = [f"t{number}" for number in range(n_tags)]
+        events += event_rows([rng.sample(tags, width) for width in [65] * n_wide + [2] * n_narrow], year)
+    return events
+
+
+def test_pooled_and_listed_questions_give_the_same_communities(spark, monkeypatch, few_tasks):
+    events = events_frame(spark, overlapping_wide_events())
+    assert affinity.yearly_network(events)[1].pools is not None
+    pooled = rows_of(yearly_communities(events))
+    monkeypatch.setattr(affinity, "MAX_LISTED_TAGS", 65)
+    assert affinity.yearly_network(events)[1].pools is None
+    assert_rows(yearly_communities(events), pooled)
+
+
 def test_a_lineage_outlives_every_member_and_ends_at_a_missing_year(spark):
     years = [*range(2010, 2016), 2017]
     drifting = [(year, f"t{year + step}", 10, f"t{year}") for year in years for step in range(3)]
