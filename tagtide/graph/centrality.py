@@ -1,7 +1,7 @@
 """Weighted PageRank of the tags.
 
-The links are partitioned once and stay in place, so a step moves only one number per tag. Steps are over-
-and under-relaxed by the roots of a Chebyshev polynomial, which takes a third of the steps that plain
+The links are partitioned once and stay in place, so a step moves only scores and their partial sums. Steps are
+over- and under-relaxed by the roots of a Chebyshev polynomial, which takes a third of the steps that plain
 iteration does.
 """
 
@@ -9,66 +9,81 @@ import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import checked_sum
-from tagtide.operators.joins import join_aggregate, spread_by
+from tagtide.operators.joins import frequency_bar, join_aggregate, spread_by
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import TagUsage, both_directions, tag_usage
 from tagtide.sources.scratch import materialize, materialize_counted, release
 
-MAX_BROADCAST_TAGS = 1_000_000
+MAX_BROADCAST_HUBS = 20_000
 
 # A long first cycle nearly reaches the default tolerance; short ones do the rest.
 _CYCLE_LENGTHS = (32, *[8] * 100)
 _STEPS_PER_CUT = 4
 
+_IS_HUB = "id % 2 = 0"
+
 
 def tag_centrality(
-    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_broadcast: int = MAX_BROADCAST_TAGS
+    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_broadcast: int = MAX_BROADCAST_HUBS
 ) -> DataFrame:
     """Every linked tag's ``degree``, ``strength`` and PageRank ``centrality``; links weigh shared questions.
 
-    Iteration ends when every tag's own equation holds to the relative ``tolerance``. Up to ``max_broadcast``
-    tags, scores are broadcast to the links. Beyond that they are shuffled to them, and a tag with more links
-    than that has them cut into parts, so that no task gets more.
+    Iteration ends when every tag's own equation holds to the relative ``tolerance``. Only the scores of the *hubs*,
+    at most ``max_broadcast`` tags and as many wide questions, are broadcast to their links. All others are shuffled
+    to theirs, and have too few links to overload a task.
     """
     usage = tag_usage(events)
-    parts = F.greatest(F.ceil(F.col("degree") / max_broadcast), F.lit(1))
-    serial = F.monotonically_increasing_id()
-    tags, n_tags = materialize_counted(_linked_tags(usage).withColumns({"id": serial, "parts": parts}))
+    tags, n_tags = _numbered(_linked_tags(usage), max_broadcast, sign=1)
     scores = tags.select("id", F.lit(1 / max(n_tags, 1)).alias("centrality"))
     if n_tags > 0:
-        nodes, stages, n_pools = tags.select("id", "parts"), [_links(usage, tags)], 0
+        stages, n_pools = [_links(usage, tags)], 0
         if usage.wide is not None:
             widths = usage.wide.groupBy(*QUESTION).agg(F.count("*").alias("degree"))
-            pools, n_pools = materialize_counted(widths.withColumns({"id": -1 - serial, "parts": parts}))
+            pools, n_pools = _numbered(widths, max_broadcast, sign=-1)
             inward, outward = _pool_links(usage.wide, tags, pools)
-            nodes, stages = nodes.union(pools.select("id", "parts")), [inward, stages[0].union(outward)]
-        with _Walk(nodes, stages, damping, n_tags, broadcast=n_tags + n_pools <= max_broadcast) as walk:
+            stages = [inward, stages[0].union(outward)]
+        with _Walk(stages, damping, n_tags, only_hubs=max(n_tags, n_pools) <= max_broadcast) as walk:
             scores = walk.settle(scores, tolerance)
     return tags.join(scores, "id").select("tag", "degree", "strength", "centrality")
 
 
+class _Stage(NamedTuple):
+    """Links by their source: those from hubs are placed by target, and the others, if any, by source."""
+
+    from_hubs: DataFrame
+    from_others: DataFrame | None
+
+
 class _Walk(AbstractContextManager):
     """The random walk, applied to ``(id, centrality)`` scores. Its links stay cached while it is open.
 
     A step sends the scores along each table of ``stages`` in turn; the last one leads back to the tags.
     """
 
-    def __init__(self, nodes: DataFrame, stages: list[DataFrame], damping: float, n_tags: int, broadcast: bool):
-        self._parts = nodes.select("id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        placement = ["target"] if broadcast else ["id", "part"]
-        self._stages = [spread_by(materialize(links), placement).persist() for links in stages]
+    def __init__(self, stages: list[DataFrame], damping: float, n_tags: int, only_hubs: bool):
+        self._stages = [
+            _Stage(
+                spread_by(links.where(_IS_HUB), ["target"]).persist(),
+                None if only_hubs else spread_by(links.where(f"NOT {_IS_HUB}"), ["id"]).persist(),
+            )
+            for links in map(materialize, stages)
+        ]
         self._damping = damping
         self._teleport = (1 - damping) / n_tags
-        self._broadcast = broadcast
+        # A step that also shuffles reads the scores twice, so they are stored each time.
+        self._steps_per_cut = _STEPS_PER_CUT if only_hubs else 1
 
     def __exit__(self, *_) -> None:
-        for links in self._stages:
-            links.unpersist()
+        for links in chain(*self._stages):
+            if links is not None:
+                links.unpersist()
 
     def settle(self, scores: DataFrame, tolerance: float) -> DataFrame:
         """Step until a plain step changes no score by more than the relative tolerance."""
@@ -81,25 +96,24 @@ class _Walk(AbstractContextManager):
         raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
 
     def _run(self, scores: DataFrame, relaxations: Sequence[float]) -> DataFrame:
-        for start in range(0, len(relaxations), _STEPS_PER_CUT):
+        for start in range(0, len(relaxations), self._steps_per_cut):
             superseded = scores if start else None
-            scores = materialize(reduce(self._step, relaxations[start : start + _STEPS_PER_CUT], scores))
+            scores = materialize(reduce(self._step, relaxations[start : start + self._steps_per_cut], scores))
             release(superseded)
         return scores
 
     def _step(self, scores: DataFrame, relaxation: float) -> DataFrame:
-        for links in self._stages[:-1]:
-            scores = self._send(scores, links, "share * centrality")
+        for stage in self._stages[:-1]:
+            scores = self._send(scores, stage, "share * centrality")
         # A literal number would be compiled into the code. Looked up in an array, all steps share their code.
         factor = f"array({relaxation}D, {relaxation}D)[is_loop]"
         residual = f"{self._damping}D * share * centrality + is_loop * ({self._teleport}D - centrality)"
         return self._send(scores, self._stages[-1], f"is_loop * centrality + {factor} * ({residual})")
 
-    def _send(self, scores: DataFrame, links: DataFrame, flow: str) -> DataFrame:
-        if self._broadcast:
-            sent = links.join(F.broadcast(scores), "id")
-        else:
-            sent = links.join(scores.join(self._parts, "id").hint("shuffle_hash"), ["id", "part"])
+    def _send(self, scores: DataFrame, stage: _Stage, flow: str) -> DataFrame:
+        sent = stage.from_hubs.join(F.broadcast(scores.where(_IS_HUB)), "id")
+        if stage.from_others is not None:
+            sent = sent.union(stage.from_others.join(scores.hint("shuffle_hash"), "id"))
         return sent.groupBy("target").agg(F.expr(f"sum({flow})")).toDF("id", "centrality")
 
 
@@ -111,6 +125,13 @@ def _chebyshev_relaxations(length: int, damping: float) -> list[float]:
     return [1 / (1 - damping * math.cos(math.pi * root / (2 * length))) for root in roots]
 
 
+def _numbered(nodes: DataFrame, max_hubs: int, sign: int) -> tuple[DataFrame, int]:
+    """The nodes with an ``id`` of the given sign, which is even for the hubs, and their number."""
+    stored, n_nodes = materialize_counted(nodes.withColumn("id", F.monotonically_increasing_id() + 1))
+    bar = frequency_bar(stored, "degree", max_hubs) if n_nodes > max_hubs else 0
+    return stored.withColumn("id", sign * (2 * F.col("id") + (F.col("degree") <= bar).cast("int"))), n_nodes
+
+
 def _linked_tags(usage: TagUsage) -> DataFrame:
     """The tags with their degree, their strength and the number ``n_wide`` of their wide questions.
 
@@ -148,17 +169,11 @@ def _pool_links(wide: DataFrame, tags: DataFrame, pools: DataFrame) -> tuple[Dat
 
     That takes two links per tag instead of one per pair. On the way in, every tag also keeps its score.
     """
-    pooled = wide.join(tags, "tag").join(pools.selectExpr(*QUESTION, "id AS pool", "parts AS pool_parts"), QUESTION)
+    pooled = wide.join(tags, "tag").join(pools.selectExpr(*QUESTION, "id AS pool"), QUESTION)
     inward = _shares(pooled, "pool", "1 / strength").union(_shares(tags, "id", "1D"))
-    return inward, _shares(pooled.selectExpr("pool AS id", "pool_parts AS parts", "id AS target"), "target", "1D")
+    return inward, _shares(pooled.selectExpr("pool AS id", "id AS target"), "target", "1D")
 
 
 def _shares(sources: DataFrame, target: str, share: str) -> DataFrame:
     """Links on which the node ``id`` passes a ``share`` of its score to a ``target``."""
-    return sources.selectExpr(
-        "id",
-        f"pmod(xxhash64({target}), parts) AS part",
-        f"{target} AS target",
-        f"{share} AS share",
-        f"int(id = {target}) AS is_loop",
-    )
+    return sources.selectExpr("id", f"{target} AS target", f"{share} AS share", f"int(id = {target}) AS is_loop")

@@ -9,36 +9,60 @@ Pools lead to the same choices as their listed links would. Nodes of equal stren
 pools are of one *kind*: pools cannot tell them apart. So kinds are compared in place of nodes, and each node weighs
 the best partners of its kind against its listed neighbours. The work is quadratic in the number of kinds in a pool.
 
-The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share. Hubs and
-large groups are salted in the joins of links and members.
+The rows of a network also hold their ``year``, and its nodes are 64-bit numbers that no two years share. Each link is
+kept once and stays in place; see :mod:`~tagtide.graph.link_store`.
 """
 
+from contextlib import ExitStack
 from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.generators import as_rows
 from tagtide.graph.affinity import Network
 from tagtide.graph.components import connected_components
-from tagtide.operators.joins import HotKeys, join_aggregate, join_periods, tiled_pairs
+from tagtide.graph.link_store import LinkStore
+from tagtide.operators.joins import join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize, materialize_job, release
+from tagtide.sources.scratch import materialize, materialize_counted, materialize_job, release
 
 WARM_UP_RESOLUTIONS = (4.0, 3.0, 2.0, 1.5, 1.2)
 
+_NODE = ["node", "strength", "total"]
+
 
 def dense_groups(network: Network) -> DataFrame:
     """Every linked ``node`` with the ``group`` that it belongs to. Each group is connected."""
     nodes = materialize(_strengths(network))
-    placed, contracted, strengths = nodes.withColumn("group", F.col("node")), network, nodes
-    for resolution in chain(WARM_UP_RESOLUTIONS, repeat(1.0)):
-        joins = materialize_job(_best_joins, contracted, strengths, resolution)
-        if resolution == 1.0 and joins.isEmpty():
-            return _connected_parts(network, materialize(_refine(network, placed, contracted)))
-        superseded = [] if contracted is network else [placed, contracted.links, contracted.pools]
-        placed = materialize(_relabel(placed, "group", joins, network.hubs(placed, "group")))
-        contracted, strengths = _contract(contracted, joins), _volumes(placed)
-        release(joins, *superseded)
+    with LinkStore(network.links.where("node < other"), nodes) as links:
+        placed, groups, volumes = _merge(network, links, nodes)
+        return _connected_parts(network, links, materialize(_refine(network, links, placed, groups, volumes)))
+
+
+def _merge(network: Network, links: LinkStore, strengths: DataFrame) -> tuple[DataFrame, Network, DataFrame]:
+    """Join groups until none gains: the nodes with their ``group``, the network of groups, and their volumes."""
+    levels = []
+    with ExitStack() as level:
+        for resolution in chain(WARM_UP_RESOLUTIONS, repeat(1.0)):
+            placed = materialize_job(_best_joins, network, links, strengths, resolution)
+            if placed.where("node != group").isEmpty():
+                if resolution == 1.0:
+                    break
+                continue
+            superseded = [network.links, network.pools, strengths] if levels else []
+            strengths, n_groups = materialize_counted(_volumes(placed))
+            network = _contract(network, links, placed, n_groups)
+            level.close()
+            release(*superseded)
+            links = level.enter_context(LinkStore(network.links, strengths))
+            levels.append(placed)
+    for finer in reversed(levels):
+        homes = placed.selectExpr("node AS group", "strength AS volume", "group AS home")
+        followed = join_by_frequency(finer, homes, "group", "volume")
+        superseded, placed = placed, materialize(followed.selectExpr(*_NODE, "home AS group"))
+        release(superseded, finer)
+    return placed, network, strengths
 
 
 def _strengths(network: Network) -> DataFrame:
@@ -52,40 +76,62 @@ def _volumes(placed: DataFrame) -> DataFrame:
     return placed.groupBy(F.col("group").alias("node"), "total").agg(F.sum("strength").alias("strength"))
 
 
-def _contract(network: Network, joins: DataFrame) -> Network:
-    """The network between the groups that the joins make."""
-    hubs = network.hubs(network.links, "node")
-    links = _relabel(_relabel(network.links, "node", joins, hubs), "other", joins, hubs).where("node != other")
-    links = materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+def _contract(network: Network, links: LinkStore, placed: DataFrame, n_groups: int) -> Network:
+    """The network between the groups, with each link in one direction only."""
+    between = _pairs_of(links.with_ends(placed.drop("total")), "group")
+    summed = materialize(between.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
     if network.pools is None:
-        return Network(links, None, network.max_nodes)
-    pools = _relabel(network.pools, "node", joins).groupBy("pool", "node", "pair_weight")
-    return Network(links, materialize(pools.agg(F.sum("mass").alias("mass"))), network.max_nodes)
+        return Network(summed, None, n_groups)
+    pools = network.pools.join(placed, "node").groupBy("pool", F.col("group").alias("node"), "pair_weight")
+    return Network(summed, materialize(pools.agg(F.sum("mass").alias("mass"))), n_groups)
+
+
+def _pairs_of(ends: DataFrame, label: str) -> DataFrame:
+    """The links whose ends differ in a label, as links from the lower label to the higher one."""
+    both = f"{label}, other_{label}"
+    return ends.selectExpr(f"least({both}) AS node", f"greatest({both}) AS other", "weight").where("node < other")
+
+
+def _upward(ends: DataFrame) -> DataFrame:
+    """The links from their lighter ``node`` to the heavier ``other``, whose strength is the ``volume``."""
+    rises = "strength < other_strength OR strength = other_strength AND node < other"
+    return ends.selectExpr(
+        f"if({rises}, node, other) AS node",
+        f"if({rises}, other, node) AS other",
+        "least(strength, other_strength) AS strength",
+        "greatest(strength, other_strength) AS volume",
+        "total",
+        "weight",
+    )
 
 
-def _best_joins(network: Network, strengths: DataFrame, resolution: float) -> DataFrame:
-    """For each ``node``, the heavier neighbour ``target`` that it gains most by joining, if there is one.
+def _best_joins(network: Network, links: LinkStore, strengths: DataFrame, resolution: float) -> DataFrame:
+    """The nodes with their ``group``: the heavier neighbour that each gains most by joining, or else itself.
 
     A node whose target would rather move on itself waits for a later level, so that none is left behind alone.
     """
-    ties = network.links
+    options = _upward(links.with_ends(strengths))
     if network.pools is not None:
-        ties = _weighed_options(ties, _offers_to_join(network, strengths, resolution), network, network)
-    options = (
-        _with_ends(ties, network, strengths, strengths)
-        .where(F.struct("volume", "other") > F.struct("strength", "node"))
-        .select("node", F.col("other").alias("target"), _gain(resolution * F.col("volume")).alias("gain"))
-        .where(F.col("gain") > 0)
-    )
-    wishes = materialize(top_per_group(options, ["node"], [F.desc("gain"), F.desc("target")], 1))
-    granted = network.hubs(wishes, "target").join(wishes, wishes.selectExpr("node AS target"), ["target"], "left_anti")
-    return granted.select("node", "target")
+        ties = _weighed_options(options, _offers_to_join(network, strengths, resolution), network, network)
+        options = _with_ends(materialize(ties), network, strengths, strengths)
+        options = options.where(F.struct("volume", "other") > F.struct("strength", "node"))
+    gains = options.select("node", "other", _gain(resolution * F.col("volume")).alias("gain")).where("gain > 0")
+    best = top_per_group(gains, ["node"], [F.desc("gain"), F.desc("other")], 1)
+    wishes = materialize(_with_choices(strengths, best))
+    answered = links.with_other(wishes, wishes.selectExpr("node", "strength", "node = other AS stays"))
+    return answered.selectExpr(*_NODE, "if(other_stays, other, node) AS group")
+
+
+def _with_choices(nodes: DataFrame, choices: DataFrame) -> DataFrame:
+    """The nodes with the ``other`` that each has chosen, or with itself as that."""
+    chosen = nodes.join(choices.select("node", "other").hint("merge"), "node", "left")
+    return chosen.withColumn("other", F.coalesce("other", "node"))
 
 
-def _with_ends(options: DataFrame, network: Network, nodes: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The options with all columns of their ``node``, and the ``volume`` of their ``other`` end."""
-    hubs, others = network.hubs(options, "node", "other"), volumes.selectExpr("node AS other", "strength AS volume")
-    return hubs.join(hubs.join(options, nodes, ["node"]), others, ["other"])
+def _with_ends(options: DataFrame, groups: Network, nodes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The options with all columns of their ``node``, and the ``volume`` of the ``other``, one of the groups."""
+    known = groups.hubs(options, "node").join(options, nodes, ["node"])
+    return join_by_frequency(known, volumes.selectExpr("node AS other", "strength AS volume"), "other", "volume")
 
 
 def _weighed_options(ties: DataFrame, offers: DataFrame, network: Network, groups: Network) -> DataFrame:
@@ -144,15 +190,16 @@ def _pooled_ties(heads: DataFrame, targets: DataFrame) -> DataFrame:
     return weights.toDF("kind", "strength", "total", "other", "volume", "weight")
 
 
-def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
+def _refine(network: Network, links: LinkStore, placed: DataFrame, groups: Network, volumes: DataFrame) -> DataFrame:
     """Move each node to the group that suits it best, unless it carries half of its own group."""
-    volumes, homes = materialize(_volumes(placed)), placed.selectExpr("node", "group AS target")
-    ties = _relabel(network.links, "other", homes, network.hubs(network.links, "node"))
-    ties = ties.select("node", "other", "weight").union(homes.withColumn("weight", F.lit(0)))
+    forth = {"node": F.col("node"), "other": F.col("other_group")}
+    back = {"node": F.col("other"), "other": F.col("group")}
+    ties = links.with_ends(placed.drop("total")).select(as_rows(forth, back), "weight")
+    ties = ties.union(placed.select("node", "group", F.lit(0)))
     ties = ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
     if network.pools is not None:
         ties = _weighed_options(ties, _offers_to_move(network, placed, groups, volumes), network, groups)
-    options = _with_ends(ties, network, placed, volumes)
+    options = _with_ends(ties, groups, placed, volumes)
     stays = F.col("other") == F.col("group")
     if network.pools is not None:
         to_itself = network.pools.groupBy("node").agg(F.expr("sum(pair_weight * mass * mass)").alias("to_itself"))
@@ -161,27 +208,28 @@ def _refine(network: Network, placed: DataFrame, groups: Network) -> DataFrame:
     volume_of_others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     is_pillar = stays & (volume_of_others <= F.col("strength"))
     preference = [is_pillar.desc(), _gain(volume_of_others).desc(), stays.desc(), "other"]
-    return top_per_group(options, ["node"], preference, 1).selectExpr("node", "other AS group")
+    return top_per_group(options, ["node"], preference, 1).selectExpr(*_NODE, "other AS group")
 
 
-def _connected_parts(network: Network, placed: DataFrame) -> DataFrame:
-    """Make each connected part of a group a group of its own, which can only raise modularity."""
-    hubs, others = network.hubs(network.links, "node"), placed.selectExpr("node AS other", "group AS other_group")
-    links = hubs.join(hubs.join(network.links.where("node < other"), placed, ["node"]), others, ["other"])
-    inner = links.where("group = other_group").select("node", "other")
+def _connected_parts(network: Network, links: LinkStore, placed: DataFrame) -> DataFrame:
+    """Make each connected part of a group a group of its own, which can only raise modularity.
+
+    A node is in the part of its *anchor*, the heaviest of itself and its neighbours in the group. So only the far
+    fewer links between anchors need to be followed.
+    """
+    upward = _upward(links.with_ends(placed).where("group = other_group")).select("node", "other", "volume")
+    heaviest = top_per_group(upward, ["node"], [F.desc("volume"), F.desc("other")], 1)
+    anchored = materialize(_with_choices(placed.drop("total"), heaviest).withColumnRenamed("other", "anchor"))
+    inner = _pairs_of(links.with_ends(anchored).where("group = other_group"), "anchor").drop("weight")
     if network.pools is not None:
-        members = network.pools.join(placed, "node")
-        firsts = members.groupBy("pool", "group").agg(F.min("node").alias("first"))
-        inner = inner.union(join_aggregate(members, firsts, ["pool", "group"]).select("first", "node"))
-    parts = connected_components(inner.where("node < other")).toDF("part", "node")
-    return placed.join(parts, "node", "left").select("node", F.coalesce("part", "node").alias("group"))
+        members = network.pools.join(anchored, "node")
+        firsts = members.groupBy("pool", "group").agg(F.min("anchor").alias("first"))
+        inner = inner.union(join_aggregate(members, firsts, ["pool", "group"]).select("first", "anchor"))
+    parts = connected_components(inner.distinct()).toDF("part", "anchor")
+    found = network.hubs(anchored, "anchor").join(anchored, parts, ["anchor"], "left")
+    return found.select("node", F.coalesce("part", "anchor").alias("group"))
 
 
 def _gain(volume: Column) -> Column:
     """What modularity gains when a node of ``strength`` joins a group of that volume, tied by ``weight``."""
     return 2 * (F.col("weight") - F.col("strength") / F.col("total") * volume) / F.col("total")
-
-
-def _relabel(rows: DataFrame, column: str, joins: DataFrame, hubs: HotKeys = HotKeys()) -> DataFrame:
-    moved = hubs.join(rows, joins.select(F.col("node").alias(column), "target"), [column], "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -27,6 +27,9 @@ _DOCUMENT_WEIGHT = 256
 # Up to so many entries, comparing a whole cell costs less than looking for a way to split it.
 MAX_WHOLE_CELL = 128
 
+# Looking for a split makes a row of every telling shingle, which costs about as much as so many shingles in a tile.
+_TELLING_WEIGHT = 16
+
 
 def is_similar(total: Column | np.ndarray, n_differing: Column | np.ndarray, threshold: Fraction):
     """Whether two sets reach the threshold, given the sum of their sizes and the size of their difference."""
@@ -41,6 +44,7 @@ def links_within_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
     members = cells.withColumn("member", F.struct("cell", "doc_id", F.xxhash64("difference").alias("digest")))
     roles = F.when(F.col("is_linked"), F.lit([False])).otherwise(F.lit([False, True]))
     entries = members.withColumn("is_stray", F.explode(roles))
+    entries = entries.withColumn("n_telling", F.size(_telling_shingles(threshold)))
     whole = _grouped_by(entries, F.lit(None).cast("long"))
     layouts = materialize(_layouts(whole))
     large = layouts.where(_is_large()).select("group.cell", "n_entries")
@@ -57,11 +61,12 @@ def links_within_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
 def _grouped_by(entries: DataFrame, shingle: Column) -> DataFrame:
     """Entries without their differences, each in a ``group``: its whole cell, or the part that has a shingle."""
     group, weight = F.struct("cell", shingle.alias("shingle")), F.size("difference") + _DOCUMENT_WEIGHT
-    return entries.select(group.alias("group"), "member", "is_stray", weight.alias("weight"))
+    return entries.select(group.alias("group"), "member", "is_stray", "n_telling", weight.alias("weight"))
 
 
 def _is_large() -> Column:
-    return F.col("n_entries") > MAX_WHOLE_CELL
+    """Whether a split could pay: the cell's tiles copy more than it would cost to look for one."""
+    return (F.col("n_entries") > MAX_WHOLE_CELL) & (F.col("copied_weight") > _TELLING_WEIGHT * F.col("n_telling"))
 
 
 def _telling_shingles(threshold: Fraction) -> Column:
@@ -77,11 +82,18 @@ def _telling_shingles(threshold: Fraction) -> Column:
 
 
 def _layouts(entries: DataFrame) -> DataFrame:
-    """For each ``group`` with something to compare, the blocks that its strays (rows) and members (columns) fill."""
+    """For each ``group`` with something to compare, the blocks that its strays (rows) and members (columns) fill.
+
+    Its ``copied_weight`` is what the tiles hold beyond one copy of each entry.
+    """
+    strays, members = (F.sum(F.when(F.col("is_stray") == role, F.col("weight"))) for role in (True, False))
+    n_rows, n_columns = F.ceil(strays / TILE_WEIGHT), F.ceil(members / TILE_WEIGHT)
     measured = entries.groupBy("group").agg(
         F.count("*").alias("n_entries"),
-        F.ceil(F.sum(F.when(F.col("is_stray"), F.col("weight"))) / TILE_WEIGHT).alias("n_rows"),
-        F.ceil(F.sum(F.when(~F.col("is_stray"), F.col("weight"))) / TILE_WEIGHT).alias("n_columns"),
+        F.sum("n_telling").alias("n_telling"),
+        n_rows.alias("n_rows"),
+        n_columns.alias("n_columns"),
+        (strays * (n_columns - 1.0) + members * (n_rows - 1.0)).alias("copied_weight"),
         F.sum(F.xxhash64("member", "is_stray").cast("decimal(19,0)")).alias("membership"),
         (F.min("member.doc_id") < F.max("member.doc_id")).alias("has_pair"),
     )

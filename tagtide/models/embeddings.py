@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.affinity import MAX_LISTED_TAGS, Network, yearly_network
 from tagtide.models.neighbours import nearest_neighbours
-from tagtide.operators.joins import join_aggregate, join_by_frequency
+from tagtide.operators.joins import join_aggregate, join_by_frequency, spread_by
+from tagtide.operators.usage import PAIR, both_directions
 from tagtide.sources.scratch import materialize, materialize_measured
 
 DIMENSIONS = 32
@@ -45,8 +46,7 @@ def tag_embeddings(
     if max_link_share * MAX_LISTED_TAGS < 1:
         raise ValueError(f"max_link_share must be at least 1/{MAX_LISTED_TAGS}")
     yearly_tags, yearly = yearly_network(events)
-    links = materialize(yearly.links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-    network = Network(links, yearly.pools)
+    network = Network(_links_of_all_years(yearly), yearly.pools)
     strengths = materialize(network.strengths("node"))
 
     questions = F.sum("n_questions")
@@ -57,7 +57,7 @@ def tag_embeddings(
     weight = f"sqrt(n_questions / (n_questions + {_NOISE_QUESTIONS})) AS weight"
     seekers = seekers.selectExpr("tag", "vector", "coalesce(avoid, array()) AS avoid", "mean_year AS time", weight)
 
-    result, seekers = tags, materialize(seekers)
+    result, seekers = tags, materialize(spread_by(seekers, ["tag"]))
     for name, min_lead in (("substitute", None), ("successor", min_years_later)):
         nearest = nearest_neighbours(seekers, 1, min_similarity=min_similarity, min_lead=min_lead)
         weighed = join_by_frequency(nearest, seekers.selectExpr("tag AS neighbour", "weight"), "neighbour", "weight")
@@ -82,6 +82,12 @@ def embed_nodes(network: Network, strengths: DataFrame, dimensions: int = DIMENS
     return _unit_vectors(projections, _orthonormalizer(basis, coordinates))
 
 
+def _links_of_all_years(yearly: Network) -> DataFrame:
+    """The summed links, stored by node, so that a task adds up what a node receives before it shuffles a vector."""
+    pairs = yearly.links.where("node < other").groupBy("node", "other").agg(F.sum("weight")).toDF(*PAIR, "weight")
+    return materialize(both_directions(materialize(pairs), "node", "other").repartitionByRange("node", "other"))
+
+
 def _companions(network: Network, strengths: DataFrame, max_link_share: float) -> DataFrame:
     """For each ``tag``, the few others to ``avoid``. Pools alone give a pair too little weight to be among them."""
     links = join_by_frequency(network.with_pooled_weight(network.links), strengths, "node", "strength")

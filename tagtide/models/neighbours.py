@@ -25,7 +25,9 @@ from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured
 
 BLOCK_SIZE = 1024
+MAX_FIRST_BLOCK_SIZE = 1 << 14
 MAX_BLOCK_SIZE = 1 << 16
+FIRST_BLOCKS = 32
 PROBES = 512
 MAX_PIVOTS = 256
 PIVOTS_PER_BLOCK = 6
@@ -33,7 +35,8 @@ PREFIX_LENGTH = 7
 ORDERINGS_PER_ATTEMPT = 4
 
 _MATCHES = "tag string, neighbour string, similarity double"
-_SIMILARITIES_AT_ONCE = 1 << 22
+_CANDIDATES_AT_ONCE = 1024
+_SEEKERS_AT_ONCE = 64
 
 Matcher = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -63,10 +66,13 @@ def nearest_neighbours(
 
     If there is a column ``weight``, from 0 to 1, similarities are multiplied by that of the neighbour. The heaviest
     vectors are then often the nearest, so every vector is also compared with them.
+
+    Among many vectors small blocks would only fail, so the first ones may be larger than ``block_size``.
     """
     avoid = F.array_append("avoid", F.col("tag")) if "avoid" in vectors.columns else F.array("tag")
     more = [name for name in ("time", "weight") if name in vectors.columns]
-    stored, n_vectors = materialize_counted(vectors.select("tag", "vector", avoid.alias("avoid"), *more))
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored, n_vectors = materialize_counted(vectors.select("tag", "vector", avoid.alias("avoid"), *more, serial))
     match, block_size = _matcher(k, min_similarity, min_lead), max(block_size, 2 * k + 2)
     if n_vectors <= block_size:
         return _best(_search_blocks(stored.withColumn("block", F.lit(0)), match), k)
@@ -79,16 +85,21 @@ def nearest_neighbours(
     )
 
     random, points, best = np.random.default_rng(0), np.array(sample["vector"].to_pylist()), None
+    block_size = max(block_size, min(n_vectors // FIRST_BLOCKS, MAX_FIRST_BLOCK_SIZE))
     if "weight" in more:
-        heaviest = stored.orderBy(F.desc("weight"), "tag").limit(BLOCK_SIZE).toArrow()
-        best = _best(_search_batches(stored, lambda seekers: match(seekers, heaviest)), k)
+        chosen = stored.select("weight", "tag").orderBy(F.desc("weight"), "tag").limit(max(block_size, BLOCK_SIZE))
+        heaviest = stored.join(F.broadcast(chosen), ["tag", "weight"], "left_semi").toArrow()
+        heaviest = heaviest.sort_by([("weight", "descending"), ("tag", "ascending")])
+        best = materialize(_best(_search_batches(stored, lambda seekers: match(seekers, heaviest)), k))
     while True:
         n_blocks = math.ceil(n_vectors / block_size)
         n_pivots = min(MAX_PIVOTS, PIVOTS_PER_BLOCK * n_blocks, len(points))
         pivots = np.stack([random.choice(points, n_pivots, replace=False) for _ in range(ORDERINGS_PER_ATTEMPT)])
         ordered = with_position(_with_prefixes(stored, pivots), ["ordering", "prefix", "closeness", "tag"])
         block = F.expr(f"CAST(position - 1 AS DECIMAL(19, 0)) * {n_blocks} DIV {n_vectors}")
-        found = _search_blocks(ordered.select(*stored.columns, block.alias("block")), match)
+        blocks = ordered.groupBy("serial").agg(F.collect_list(block).alias("blocks"))
+        placed = _with_floors(stored, best, k).join(blocks, "serial").withColumn("block", F.explode("blocks"))
+        found = _search_blocks(placed.drop("serial", "blocks"), match)
         best = materialize(_best(found if best is None else found.unionByName(best.drop("rank")), k))
         if n_blocks == 1 or best.join(bars, "tag").where("similarity >= bar").count() >= target * (n_wanted or 0):
             return best
@@ -101,8 +112,15 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return best.select("tag", "rank", "neighbour", "similarity")
 
 
+def _with_floors(vectors: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """The vectors with the ``floor`` that a new neighbour must reach, where ``k`` have been found already."""
+    if best is None:
+        return vectors
+    return vectors.join(best.where(F.col("rank") == k).selectExpr("tag", "similarity AS floor"), "tag", "left")
+
+
 def _with_prefixes(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Every vector once per ordering, with its nearest pivots packed into one number, a byte for each."""
+    """Every vector's keys once per ordering, with its nearest pivots packed into one number, a byte for each."""
     length = min(PREFIX_LENGTH, pivots.shape[1])
     place_values = 256 ** np.arange(length - 1, -1, -1, dtype=np.int64)
 
@@ -116,9 +134,10 @@ def _with_prefixes(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                     "prefix": np.argsort(-closeness, axis=1)[:, :length] @ place_values,
                     "closeness": closeness.max(axis=1),
                 }
-                yield pa.record_batch({**dict(zip(batch.column_names, batch.columns)), **keys})
+                yield pa.record_batch({"serial": batch["serial"], "tag": batch["tag"], **keys})
 
-    return vectors.mapInArrow(add_prefixes, f"{vectors.schema.toDDL()}, ordering int, prefix bigint, closeness double")
+    schema = "serial bigint, tag string, ordering int, prefix bigint, closeness double"
+    return materialize(vectors.select("serial", "tag", "vector").mapInArrow(add_prefixes, schema))
 
 
 def _search_blocks(vectors: DataFrame, match: Matcher) -> DataFrame:
@@ -137,36 +156,67 @@ def _search_batches(vectors: DataFrame, match_batch: Callable[[pa.Table], pa.Tab
 
 
 def _matcher(k: int, min_similarity: float, min_lead: float | None) -> Matcher:
-    """A function that gives each of some seekers its ``k`` nearest among some candidates."""
+    """A function that gives each of some seekers its ``k`` nearest among some candidates.
+
+    No similarity exceeds the candidate's weight. So the heaviest candidates come first, and a seeker stops once the
+    rest can reach neither its ``floor``, if it has one, nor the ``k`` that it has found.
+    """
 
     def matrix(rows: pa.Table) -> np.ndarray:
         return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
-    def strike_out(similarity: np.ndarray, rows: pa.Table, columns: pa.Table) -> None:
+    def numbers(rows: pa.Table, name: str, default: float) -> np.ndarray:
+        return rows[name].to_numpy() if name in rows.column_names else np.full(len(rows), default)
+
+    def avoided(rows: pa.Table, columns: pa.Table) -> np.ndarray:
         avoid = rows["avoid"].combine_chunks()
         places = pc.index_in(avoid.flatten(), columns["tag"])
         owners = pc.list_parent_indices(avoid).filter(places.is_valid())
-        similarity[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
-
-    def match_some(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        similarity = (matrix(seekers) @ matrix(candidates).T).clip(-1, 1)
-        is_too_far = similarity < min_similarity
-        if "weight" in candidates.column_names:
-            similarity *= candidates["weight"].to_numpy()
-        similarity[is_too_far] = -np.inf
-        strike_out(similarity, seekers, candidates)
-        strike_out(similarity.T, candidates, seekers)
-        if min_lead is not None:
-            similarity[candidates["time"].to_numpy() - seekers["time"].to_numpy()[:, None] < min_lead] = -np.inf
-        wanted = min(k, len(candidates))
-        rows = np.repeat(np.arange(len(seekers)), wanted)
-        columns = np.argpartition(-similarity, wanted - 1, axis=1)[:, :wanted].ravel()
-        values = similarity[rows, columns]
-        matches = {"tag": seekers["tag"].take(rows), "neighbour": candidates["tag"].take(columns), "similarity": values}
-        return pa.table(matches).filter(np.isfinite(values))
+        return np.stack([owners.to_numpy(), places.drop_null().to_numpy()])
+
+    def renumbered(pairs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = pairs[:, np.isin(pairs[0], rows) & np.isin(pairs[1], columns)]
+        return np.searchsorted(rows, pairs[0]), np.searchsorted(columns, pairs[1])
+
+    def highest(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wanted, rows = min(k, values.shape[1]), np.arange(len(values))[:, None]
+        columns = values.argmax(axis=1)[:, None] if k == 1 else np.argpartition(-values, wanted - 1, axis=1)[:, :wanted]
+        return values[rows, columns], np.broadcast_to(places, values.shape)[rows, columns]
 
     def match(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        step, candidates = max(1, _SIMILARITIES_AT_ONCE // len(candidates)), candidates.combine_chunks()
-        return pa.concat_tables(match_some(seekers.slice(at, step), candidates) for at in range(0, len(seekers), step))
+        points, targets, weights = matrix(seekers), matrix(candidates), numbers(candidates, "weight", 1.0)
+        times, target_times = numbers(seekers, "time", 0.0), numbers(candidates, "time", 0.0)
+        banned = np.hstack([avoided(seekers, candidates), avoided(candidates, seekers)[::-1]])
+
+        def match_some(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            banned_rows, banned_columns = renumbered(banned, rows, columns)
+            its_targets, its_weights, its_times = targets[columns].T.copy(), weights[columns], target_times[columns]
+            for start in range(0, len(rows), _SEEKERS_AT_ONCE):
+                some = rows[start : start + _SEEKERS_AT_ONCE]
+                similarity = points[some] @ its_targets
+                is_out = similarity.clip(-1, 1, out=similarity) < min_similarity
+                if min_lead is not None:
+                    is_out |= its_times - times[some, None] < min_lead
+                is_here = (banned_rows >= start) & (banned_rows < start + len(some))
+                is_out[banned_rows[is_here] - start, banned_columns[is_here]] = True
+                similarity *= its_weights
+                np.putmask(similarity, is_out, -np.inf)
+                yield highest(similarity, columns)
+
+        values, places = np.full((len(seekers), k), -np.inf), np.zeros((len(seekers), k), np.int64)
+        floors, by_weight = numbers(seekers, "floor", -np.inf), np.argsort(-weights, kind="stable")
+        for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+            columns = np.sort(by_weight[start : start + _CANDIDATES_AT_ONCE])
+            is_done = np.fmax(floors, values.min(axis=1)) > weights[columns].max()
+            if min_lead is not None:
+                is_done |= target_times[columns].max() - times < min_lead
+            rows = np.flatnonzero(~is_done)
+            if len(rows):
+                new_values, new_places = map(np.vstack, zip(*match_some(rows, columns)))
+                both = np.hstack([values[rows], new_values]), np.hstack([places[rows], new_places])
+                values[rows], places[rows] = highest(*both)
+        found = np.nonzero(np.isfinite(values))
+        tags, neighbours = seekers["tag"].take(found[0]), candidates["tag"].take(places[found])
+        return pa.table({"tag": tags, "neighbour": neighbours, "similarity": values[found]})
 
     return match

@@ -99,6 +99,13 @@ def join_by_frequency(
     return rows.join(frequent, key).unionByName(rows.join(frequent, key, "left_anti").join(lookup, key))
 
 
+def frequency_bar(rows: DataFrame, frequency: str, max_rows: int) -> float | None:
+    """The lowest ``frequency`` that at most ``max_rows`` exceed, or None if there are no more rows than that."""
+    highest = rows.select(frequency).orderBy(F.desc(frequency)).limit(max_rows + 1)
+    n_rows, bar = highest.agg(F.count("*"), F.min(frequency)).first()
+    return bar if n_rows > max_rows else None
+
+
 def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition by a key into a fixed number of tasks, which Spark won't merge for being small in bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
