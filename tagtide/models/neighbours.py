@@ -5,6 +5,10 @@ which puts similar ones next to each other. The sorted list is cut into blocks o
 crowd of near-equal vectors can overload a task, and each block is searched exactly. Several orderings make
 up for the cuts, and more are added until the result passes a check against an exact search for some probes.
 
+Where neighbours are weighted or must come later, the best one is often far off, and blocks would have to grow to a
+large part of the whole. Such a search takes one pass through an inverted file instead: every vector lies in the *cell*
+of its nearest centre, and a seeker visits as many cells as the probes show to be needed.
+
 The functions that run in tasks are nested and use only NumPy and Arrow, so executors need no copy of this
 package.
 """
@@ -33,10 +37,20 @@ MAX_PIVOTS = 256
 PIVOTS_PER_BLOCK = 6
 PREFIX_LENGTH = 7
 ORDERINGS_PER_ATTEMPT = 4
+HEAVIEST = 1 << 14
+CENTRE_SAMPLE = 1 << 14
+MAX_CELLS = 1024
+MIN_VISITS = 3
+TILE_SIDE = 1 << 14
 
 _MATCHES = "tag string, neighbour string, similarity double"
 _CANDIDATES_AT_ONCE = 1024
 _SEEKERS_AT_ONCE = 64
+_SCREENED_AT_ONCE = 128
+_CENTRE_STEPS = 8
+
+# More than single precision can be off in the inner product of two unit vectors.
+_ROUNDING = 1e-4
 
 Matcher = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -65,7 +79,8 @@ def nearest_neighbours(
     in its list are never each other's neighbours. With ``min_lead``, a neighbour's ``time`` must be so much later.
 
     If there is a column ``weight``, from 0 to 1, similarities are multiplied by that of the neighbour. The heaviest
-    vectors are then often the nearest, so every vector is also compared with them.
+    vectors are then often the nearest, so every vector is also compared with them. With weights or ``min_lead``, cells
+    take the place of blocks, and only the true neighbours count towards the ``target``.
 
     Among many vectors small blocks would only fail, so the first ones may be larger than ``block_size``.
     """
@@ -80,17 +95,15 @@ def nearest_neighbours(
     sample = stored.orderBy(F.xxhash64("tag")).limit(PROBES + MAX_PIVOTS * ORDERINGS_PER_ATTEMPT).toArrow()
     probes = sample.slice(0, PROBES)
     exact = _best(_search_batches(stored, lambda candidates: match(probes, candidates)), k)
+    if "weight" in more or min_lead is not None:
+        weighted = stored if "weight" in more else stored.withColumn("weight", F.lit(1.0))
+        return _search_far(weighted.drop("serial"), n_vectors, exact, probes, match, k, target)
     bars, (n_wanted,) = materialize_measured(
         exact.groupBy("tag").agg((F.min("similarity") - tolerance).alias("bar"), F.count("*").alias("n")), n=F.sum("n")
     )
 
     random, points, best = np.random.default_rng(0), np.array(sample["vector"].to_pylist()), None
     block_size = max(block_size, min(n_vectors // FIRST_BLOCKS, MAX_FIRST_BLOCK_SIZE))
-    if "weight" in more:
-        chosen = stored.select("weight", "tag").orderBy(F.desc("weight"), "tag").limit(max(block_size, BLOCK_SIZE))
-        heaviest = stored.join(F.broadcast(chosen), ["tag", "weight"], "left_semi").toArrow()
-        heaviest = heaviest.sort_by([("weight", "descending"), ("tag", "ascending")])
-        best = materialize(_best(_search_batches(stored, lambda seekers: match(seekers, heaviest)), k))
     while True:
         n_blocks = math.ceil(n_vectors / block_size)
         n_pivots = min(MAX_PIVOTS, PIVOTS_PER_BLOCK * n_blocks, len(points))
@@ -106,6 +119,93 @@ def nearest_neighbours(
         block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
 
 
+def _search_far(
+    vectors: DataFrame, n_vectors: int, exact: DataFrame, probes: pa.Table, match: Matcher, k: int, target: float
+) -> DataFrame:
+    """Compare all vectors with the heaviest, and those that could still do better with the rest in their nearest cells.
+
+    The centres are fitted on ``CENTRE_SAMPLE`` vectors, chosen by hash. The ``exact`` matches are those of the probes.
+    """
+    chosen = materialize(vectors.select("weight", "tag").orderBy(F.desc("weight"), "tag").limit(HEAVIEST))
+    heavy = F.broadcast(chosen.select("tag"))
+    heaviest = vectors.join(heavy, "tag", "left_semi").toArrow()
+    heaviest = heaviest.sort_by([("weight", "descending"), ("tag", "ascending")])
+    best = materialize(_best(_search_batches(vectors, lambda seekers: match(seekers, heaviest)), k))
+    if n_vectors <= HEAVIEST:
+        return best
+
+    rest = vectors.join(heavy, "tag", "left_anti")
+    centres = _centres(rest, min(math.ceil(math.sqrt(n_vectors - HEAVIEST) / 8), MAX_CELLS))
+    wanted = exact.toArrow()
+    located = rest.where(F.col("tag").isin(wanted["neighbour"].to_pylist())).select("tag", "vector").toArrow()
+    n_visits = _visits_needed(wanted, probes, located, centres, target)
+    unsettled = F.isnull("floor") | (F.col("floor") <= pc.min(heaviest["weight"]).as_py())
+    seekers = _with_cells(_with_floors(vectors, best, k).where(unsettled), centres, n_visits)
+    found = _search_cells(seekers, _with_cells(rest, centres, 1), match)
+    return materialize(_best(found.unionByName(best.drop("rank")), k))
+
+
+def _centres(vectors: DataFrame, n_cells: int) -> np.ndarray:
+    """Unit centres, by spherical k-means on a sample."""
+    chosen = vectors.select("tag").orderBy(F.xxhash64("tag")).limit(CENTRE_SAMPLE)
+    sample = vectors.join(F.broadcast(chosen), "tag", "left_semi").select(F.xxhash64("tag").alias("order"), "vector")
+    points = np.array(sample.toArrow().sort_by("order")["vector"].to_pylist())
+    centres = points[:n_cells]
+    for _ in range(_CENTRE_STEPS):
+        sums = _ROUNDING * centres
+        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def _visits_needed(wanted: pa.Table, probes: pa.Table, located: pa.Table, centres: np.ndarray, target: float) -> int:
+    """In how many of their nearest cells the probes find the share ``target`` of the ``wanted`` matches.
+
+    Only the ``located`` neighbours lie in cells; the others are found without a visit.
+    """
+    points = {row["tag"]: row["vector"] for rows in (probes, located) for row in rows.to_pylist()}
+    visits = np.ones(len(wanted), np.int64)
+    for place, pair in enumerate(wanted.to_pylist()):
+        if pc.index(located["tag"], pair["neighbour"]).as_py() >= 0:
+            closeness, home = centres @ points[pair["tag"]], np.argmax(centres @ points[pair["neighbour"]])
+            visits[place] = np.count_nonzero(closeness >= closeness[home])
+    needed = np.quantile(visits, min(target, 1), method="higher") if len(visits) else 0
+    return min(max(int(needed), MIN_VISITS), len(centres))
+
+
+def _with_cells(vectors: DataFrame, centres: np.ndarray, n_nearest: int) -> DataFrame:
+    """Every vector once for each ``cell`` among its nearest."""
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(column: pa.Array) -> pa.Array:
+        closeness = column.flatten().to_numpy().reshape(-1, centres.shape[1]) @ centres.T
+        cells = np.argsort(-closeness, axis=1, kind="stable")[:, :n_nearest].astype(np.int32)
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * n_nearest, cells.ravel())
+
+    return materialize(vectors.withColumn("cell", nearest_cells("vector"))).withColumn("cell", F.explode("cell"))
+
+
+def _search_cells(seekers: DataFrame, candidates: DataFrame, match: Matcher) -> DataFrame:
+    """Each seeker's nearest among all candidates of its ``cell``. A crowded cell is cut into tiles of bounded size."""
+    seeks, tile = F.col("seeks"), ["cell", "row", "column"]
+    both = seekers.withColumn("seeks", F.lit(True))
+    both = both.unionByName(candidates.withColumn("seeks", F.lit(False)), allowMissingColumns=True)
+    layouts = both.groupBy("cell").agg(
+        F.ceil(F.count_if(seeks) / TILE_SIDE).alias("n_rows"), F.ceil(F.count_if(~seeks) / TILE_SIDE).alias("n_columns")
+    )
+    tiles = (
+        both.join(F.broadcast(layouts.where("n_rows * n_columns > 0")), "cell")
+        .withColumn("own", F.expr("pmod(xxhash64(tag), if(seeks, n_rows, n_columns))"))
+        .withColumn("crossed", F.expr("explode(sequence(0, if(seeks, n_columns, n_rows) - 1))"))
+        .selectExpr(*both.columns, "if(seeks, own, crossed) AS row", "if(seeks, crossed, own) AS column")
+    )
+
+    def search(rows: pa.Table) -> pa.Table:
+        return match(rows.filter(rows["seeks"]), rows.filter(pc.invert(rows["seeks"])))
+
+    return spread_by(tiles, tile).groupBy(*tile).applyInArrow(search, _MATCHES)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     distinct = matches.repartition("tag").groupBy("tag", "neighbour").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(distinct, ["tag"], [F.desc("similarity"), "neighbour"], k)
@@ -159,7 +259,8 @@ def _matcher(k: int, min_similarity: float, min_lead: float | None) -> Matcher:
     """A function that gives each of some seekers its ``k`` nearest among some candidates.
 
     No similarity exceeds the candidate's weight. So the heaviest candidates come first, and a seeker stops once the
-    rest can reach neither its ``floor``, if it has one, nor the ``k`` that it has found.
+    rest can reach neither its ``floor``, if it has one, nor the ``k`` that it has found. Seekers are screened in single
+    precision, and only those that may gain from some candidates are compared with them in full.
     """
 
     def matrix(rows: pa.Table) -> np.ndarray:
@@ -184,10 +285,23 @@ def _matcher(k: int, min_similarity: float, min_lead: float | None) -> Matcher:
         return values[rows, columns], np.broadcast_to(places, values.shape)[rows, columns]
 
     def match(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        if len(seekers) == 0 or len(candidates) == 0:
+            return pa.table({"tag": seekers["tag"][:0], "neighbour": seekers["tag"][:0], "similarity": np.zeros(0)})
         points, targets, weights = matrix(seekers), matrix(candidates), numbers(candidates, "weight", 1.0)
         times, target_times = numbers(seekers, "time", 0.0), numbers(candidates, "time", 0.0)
         banned = np.hstack([avoided(seekers, candidates), avoided(candidates, seekers)[::-1]])
 
+        def ceilings(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            columns = columns[np.argsort(target_times[columns])]
+            its_targets = (targets[columns] * weights[columns, None]).astype(np.float32)
+            its_times, by_time, reached = target_times[columns], np.argsort(times[rows]), np.empty(len(rows))
+            for start in range(0, len(rows), _SCREENED_AT_ONCE):
+                some = by_time[start : start + _SCREENED_AT_ONCE]
+                n_early = 0 if min_lead is None else np.count_nonzero(its_times - times[rows[some]].min() < min_lead)
+                similarity = its_targets[n_early:] @ points[rows[some]].astype(np.float32).T
+                reached[some] = similarity.max(axis=0, initial=-np.inf)
+            return reached + _ROUNDING
+
         def match_some(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             banned_rows, banned_columns = renumbered(banned, rows, columns)
             its_targets, its_weights, its_times = targets[columns].T.copy(), weights[columns], target_times[columns]
@@ -207,10 +321,12 @@ def _matcher(k: int, min_similarity: float, min_lead: float | None) -> Matcher:
         floors, by_weight = numbers(seekers, "floor", -np.inf), np.argsort(-weights, kind="stable")
         for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
             columns = np.sort(by_weight[start : start + _CANDIDATES_AT_ONCE])
-            is_done = np.fmax(floors, values.min(axis=1)) > weights[columns].max()
+            bars = np.fmax(floors, values.min(axis=1)).clip(min=(min_similarity * weights[columns]).min())
+            is_done = bars > weights[columns].max()
             if min_lead is not None:
                 is_done |= target_times[columns].max() - times < min_lead
             rows = np.flatnonzero(~is_done)
+            rows = rows[ceilings(rows, columns) >= bars[rows]]
             if len(rows):
                 new_values, new_places = map(np.vstack, zip(*match_some(rows, columns)))
                 both = np.hstack([values[rows], new_values]), np.hstack([places[rows], new_places])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.graph import affinity
+from tagtide.models import neighbours
 from tagtide.models.embeddings import tag_embeddings
 from tagtide.models.forecast import popularity_forecast
 from tagtide.models.neighbours import nearest_neighbours, similar_trends
@@ -15,7 +16,7 @@ from tagtide.models.shapes import trend_shape_clusters
 from tagtide.models.unanswered import score_unanswered
 from tagtide.plans.reports import report_forecast
 from tagtide.sources.tables import load_table, table_path
-from tests.support import assert_rows, event_rows, events_frame, frame, rows_of, stats_frame
+from tests.support import assert_rows, event_rows, events_frame, frame, recorded_plans, rows_of, stats_frame
 
 
 def popularity_matrix(data_dir: str) -> pd.DataFrame:
@@ -67,6 +68,31 @@ def test_the_search_goes_on_until_it_is_good_also_where_vectors_have_no_structur
     assert share_of_good_neighbours(result, pd.DataFrame(points @ points.T, tags, tags), 5, 0.01) >= 0.93
 
 
+@pytest.mark.parametrize(("target", "min_recall"), [(0.96, 0.93), (1.0, 0.99)])
+def test_weighted_later_neighbours_take_one_pass_even_if_a_third_are_equal(spark, monkeypatch, target, min_recall):
+    monkeypatch.setattr(neighbours, "HEAVIEST", 50)
+    monkeypatch.setattr(neighbours, "TILE_SIDE", 400)
+    rng = np.random.default_rng(6)
+    points, weights, times = rng.normal(size=(3000, 24)), rng.uniform(0.8, 1, 3000), rng.uniform(0, 10, 3000)
+    points[:1000] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tags, avoided = [str(number) for number in range(3000)], [[str(number // 2)] for number in range(3000)]
+    rows = zip(tags, points.tolist(), weights.tolist(), times.tolist(), avoided)
+    vectors = frame(spark, rows, "tag string, vector array<double>, weight double, time double, avoid array<string>")
+    with recorded_plans() as plans:
+        plans.of_this_thread = []
+        found = rows_of(nearest_neighbours(vectors, 1, target=target, block_size=16, min_similarity=0.3, min_lead=2))
+    assert "".join(plans.of_this_thread).count("FlatMapGroupsInArrow") == 1
+
+    allowed, numbers = (points @ points.T >= 0.3) & (times - times[:, None] >= 2), np.arange(3000)
+    allowed[numbers, numbers // 2] = allowed[numbers // 2, numbers] = False
+    scores = np.where(allowed, points @ points.T * weights, -np.inf)
+    seekers, _, chosen, values = map(np.array, zip(*found))
+    np.testing.assert_allclose(values, scores[seekers.astype(int), chosen.astype(int)], atol=1e-12)
+    assert len(set(seekers)) == len(seekers)
+    assert np.sum(scores.argmax(axis=1)[seekers.astype(int)] == chosen.astype(int)) >= min_recall * allowed.any(1).sum()
+
+
 def test_fewer_vectors_than_neighbours_give_all_the_others(spark):
     vectors = frame(spark, [("a", [1.0, 0.0]), ("b", [0.0, -1.0])], "tag string, vector array<double>")
     assert_rows(nearest_neighbours(vectors, 5), [("a", 1, "b", 0.0), ("b", 1, "a", 0.0)])
