@@ -5,7 +5,7 @@ differ exactly where their differences from the leader differ, so those short li
 in tiles of bounded size, and only links that connect something new leave a tile.
 
 A table of cells has a ``cell``, a ``doc_id``, its set's ``size``, the ``leader_size``, the ``difference`` with the
-set's own shingles first, and whether it ``is_linked`` to the leader.
+set's own shingles first and each part sorted, and whether it ``is_linked`` to the leader.
 """
 
 from fractions import Fraction
@@ -73,12 +73,15 @@ def _telling_shingles(threshold: Fraction) -> Column:
     """The shingles by which a large cell is split: similar entries have one of them in common.
 
     A stray is too far from the leader to be close to a member unless it shares about half of that member's
-    difference. So a stray offers all of its own, and a member just enough that the rest would not do.
+    difference. So a member offers just enough that the rest would not do. All differences in a cell follow one order,
+    so a stray offers one more than it can have apart from a similar set: the first that they share is among these.
     """
     tolerance = float((1 - threshold) / (1 + threshold))
     n_differing = F.size("difference")
     not_enough = F.floor((n_differing + tolerance * (F.col("leader_size") - F.col("size"))) / 2)
-    return F.slice("difference", 1, F.when(F.col("is_stray"), n_differing).otherwise(n_differing - not_enough))
+    most_apart = F.floor(F.col("size") * (threshold.denominator - threshold.numerator) / threshold.numerator)
+    n_offered = F.when(F.col("is_stray"), n_differing).otherwise(n_differing - not_enough)
+    return F.slice("difference", 1, F.least(n_offered, most_apart + 1))
 
 
 def _layouts(entries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tagtide.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tagtide.llm.prefixes import prefix_signatures
 from tagtide.llm.shingle_counts import LEVEL_SHIFT, shared_shingles
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sql_rows, stored, words
-from tests.support import assert_rows
+from tests.support import assert_rows, frame, recorded_plans, rows_of
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -76,6 +76,32 @@ def test_a_large_family_around_the_threshold_loses_no_link_when_its_cell_is_spli
     assert by_id(near_duplicate_groups(documents(spark, texts), 3, 0.93), "n_shingles", "component_id") == expected
 
 
+def cell_of_twins(spark, n_sets):
+    """Strays that share ten shingles with their leader. Each resembles one other, at the very threshold."""
+    rows = []
+    for number in range(n_sets):
+        own = list(range(1000 * (number // 2 + 1) + 20 * (number % 2), 1000 * (number // 2 + 1) + 90))
+        rows.append((0, number, len(own) + 10, 100, own + list(range(90)), False))
+    columns = "cell long, doc_id long, size long, leader_size int, difference array<long>, is_linked boolean"
+    return frame(spark, rows, columns)
+
+
+@pytest.mark.parametrize(("tile_weight", "is_split"), [(cells.TILE_WEIGHT, False), (2000, True)])
+def test_only_a_cell_of_many_tiles_is_taken_apart_by_shingle(spark, monkeypatch, tile_weight, is_split):
+    monkeypatch.setattr(cells, "TILE_WEIGHT", tile_weight)
+    with recorded_plans() as plans:
+        plans.of_this_thread = []
+        links = rows_of(cells.links_within_cells(cell_of_twins(spark, 200), Fraction(4, 5)))
+    assert {tuple(sorted(link)) for link in links} == {(number, number + 1) for number in range(0, 200, 2)}
+    assert any("explode(slice(difference" in plan for plan in plans.of_this_thread) == is_split
+
+
+def test_a_stray_far_from_its_leader_offers_only_a_prefix_of_its_difference(spark):
+    strays = cell_of_twins(spark, 2).selectExpr("*", "true AS is_stray")
+    offered = rows_of(strays.select("size", cells._telling_shingles(Fraction(4, 5))))
+    assert {size: len(own) for size, own in offered} == {100: 26, 80: 21}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (25, 50, 80, 90, 100)], ids=str)
 def test_sets_at_the_very_threshold_share_a_signature(threshold):
     rng = random.Random(3)
