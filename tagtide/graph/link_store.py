@@ -18,8 +18,8 @@ class LinkStore(AbstractContextManager):
     shuffled again.
     """
 
-    def __init__(self, links: DataFrame, nodes: DataFrame):
-        self._bar = frequency_bar(nodes, "strength", MAX_HUBS)
+    def __init__(self, links: DataFrame, nodes: DataFrame, max_hubs: int | None = None):
+        self._bar = frequency_bar(nodes, "strength", MAX_HUBS if max_hubs is None else max_hubs)
         self._links = links.select("node", "other", "weight")
         if self._bar is not None:
             hubs, marked = nodes.where(F.col("strength") > self._bar).select("node", "strength"), self._links

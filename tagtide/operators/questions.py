@@ -8,9 +8,11 @@ collect most of the vocabulary. Such *huge* questions are spotted first and are
 per tag, spread over the cluster. Which way a question takes changes the plan, and never a result.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
@@ -28,6 +30,9 @@ SPOTTING_STRIDE = 256
 _MIN_SPOTS = 16
 _SALTS = 64
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Questions:
@@ -97,6 +102,23 @@ def gather_questions(events: DataFrame, min_huge: int = 0, max_broadcast: int =
     )
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within a block, read files in splits of ``SPLIT_BYTES``, unless the session names a size of its own.
+
+    A task that gathers questions sorts all its events. A split of Spark's default size holds some 20 million, and
+    those would spill to disk.
+    """
+    if spark.conf.get(SPLIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SPLIT_SETTING)
+
+
 def tagged_questions(events: DataFrame) -> DataFrame:
     """One row per question and distinct ``tag``, with the question's ``n_tags`` and figures."""
     questions = gather_questions(events)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.arrays import after, with_null
 from tagtide.functions.generators import as_rows
 from tagtide.operators.joins import HotKeys, hot_keys
-from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, wide_key
+from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, small_splits, wide_key
 from tagtide.operators.twins import Twins, jaccard
 from tagtide.operators.wide_pairs import MAX_GIANTS, WidePairs
 from tagtide.sources.scratch import materialize
@@ -96,7 +96,8 @@ def tag_usage(
             used = used.unionByName(more, allowMissingColumns=True)
     n_both = F.count("*") if pair_weight is None else F.sum(F.when(has_b, pair_weight))
     alike = used.groupBy(*scope, *PAIR, *WIDE_KEY)
-    counts = materialize(alike.agg(F.count("*").alias("count"), n_both.alias("n_both")))
+    with small_splits(events.sparkSession):
+        counts = materialize(alike.agg(F.count("*").alias("count"), n_both.alias("n_both")))
     singles = counts.where(has_a & ~has_b).withColumnRenamed("tag_a", "tag")
     return TagUsage(
         scope,

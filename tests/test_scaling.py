@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.catalog import all_queries
-from tagtide.operators import cleaning, cohorts, joins, lines, posts, questions, stats, tag_sets
+from tagtide.operators import cleaning, cohorts, joins, lines, posts, questions, stats, tag_sets, usage
 from tagtide.operators.engagement import cohort_question_share
 from tagtide.operators.joins import hot_keys, join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
@@ -160,6 +160,23 @@ def test_all_events_are_shuffled_by_question_only_once(spark, data_dir):
     assert "\n".join(plans.of_this_thread).count("tag_events.parquet") == 1
 
 
+def test_questions_are_gathered_from_small_splits_and_the_session_is_left_as_it_was(spark, monkeypatch, data_dir):
+    events, n_splits, materialize = load_table(spark, data_dir, "tag_events"), [], usage.materialize
+
+    def record(rows):
+        n_splits.append(events.select("tag").rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(questions, "SPLIT_BYTES", 1 << 16)
+    monkeypatch.setattr(usage, "materialize", record)
+    tag_usage(events)
+    assert n_splits[0] > n_splits[1] == 1 and spark.conf.get(questions.SPLIT_SETTING, None) is None
+    own = spark.newSession()
+    own.conf.set(questions.SPLIT_SETTING, "1g")
+    with questions.small_splits(own):
+        assert own.conf.get(questions.SPLIT_SETTING) == "1g"
+
+
 def test_rare_tags_and_rare_pairs_are_never_combined(spark, monkeypatch, few_tasks):
     combine, n_listed = tag_sets._larger_sets, []
 
