@@ -3,6 +3,9 @@
 The links are partitioned once and stay in place, so a step moves only scores and their partial sums. Steps are
 over- and under-relaxed by the roots of a Chebyshev polynomial, which takes a third of the steps that plain
 iteration does.
+
+Tables with a row per tag are joined with a hint to shuffle. They look small on disk, so Spark would otherwise pass
+them whole through the driver to broadcast them.
 """
 
 import math
@@ -15,13 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.generators import as_rows
 from tagtide.functions.numbers import checked_sum
-from tagtide.operators.joins import frequency_bar, join_aggregate, spread_by
+from tagtide.graph.link_store import LinkStore
+from tagtide.operators.joins import frequency_bar, join_aggregate
 from tagtide.operators.questions import QUESTION
 from tagtide.operators.usage import TagUsage, both_directions, tag_usage
 from tagtide.sources.scratch import materialize, materialize_counted, release
 
 MAX_BROADCAST_HUBS = 20_000
+LINKS_PER_TASK = 2_000_000
 
 # A long first cycle nearly reaches the default tolerance; short ones do the rest.
 _CYCLE_LENGTHS = (32, *[8] * 100)
@@ -43,7 +49,7 @@ def tag_centrality(
     tags, n_tags = _numbered(_linked_tags(usage), max_broadcast, sign=1)
     scores = tags.select("id", F.lit(1 / max(n_tags, 1)).alias("centrality"))
     if n_tags > 0:
-        stages, n_pools = [_links(usage, tags)], 0
+        stages, n_pools = [_links(usage, tags, max_broadcast)], 0
         if usage.wide is not None:
             widths = usage.wide.groupBy(*QUESTION).agg(F.count("*").alias("degree"))
             pools, n_pools = _numbered(widths, max_broadcast, sign=-1)
@@ -51,7 +57,7 @@ def tag_centrality(
             stages = [inward, stages[0].union(outward)]
         with _Walk(stages, damping, n_tags, only_hubs=max(n_tags, n_pools) <= max_broadcast) as walk:
             scores = walk.settle(scores, tolerance)
-    return tags.join(scores, "id").select("tag", "degree", "strength", "centrality")
+    return tags.join(scores.hint("shuffle_hash"), "id").select("tag", "degree", "strength", "centrality")
 
 
 class _Stage(NamedTuple):
@@ -70,8 +76,8 @@ class _Walk(AbstractContextManager):
     def __init__(self, stages: list[DataFrame], damping: float, n_tags: int, only_hubs: bool):
         self._stages = [
             _Stage(
-                spread_by(links.where(_IS_HUB), ["target"]).persist(),
-                None if only_hubs else spread_by(links.where(f"NOT {_IS_HUB}"), ["id"]).persist(),
+                _cached_by(links.where(_IS_HUB), "target"),
+                None if only_hubs else _cached_by(links.where(f"NOT {_IS_HUB}"), "id"),
             )
             for links in map(materialize, stages)
         ]
@@ -90,7 +96,7 @@ class _Walk(AbstractContextManager):
         for length in _CYCLE_LENGTHS:
             before = self._run(scores, _chebyshev_relaxations(length, self._damping))
             scores = self._run(before, [1.0])
-            both = scores.join(before.toDF("id", "before"), "id")
+            both = scores.join(before.toDF("id", "before").hint("shuffle_hash"), "id")
             if both.where(F.abs(F.col("centrality") - F.col("before")) > tolerance * F.col("centrality")).isEmpty():
                 return scores
         raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
@@ -117,6 +123,16 @@ class _Walk(AbstractContextManager):
         return sent.groupBy("target").agg(F.expr(f"sum({flow})")).toDF("id", "centrality")
 
 
+def _cached_by(links: DataFrame, key: str) -> DataFrame:
+    """Cache stored links in no more partitions than their number and the cores call for.
+
+    Every partition is a task in each of dozens of steps, and every task reports to the driver.
+    """
+    spark = links.sparkSession
+    n_cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return links.repartition(max(n_cores, math.ceil(links.count() / LINKS_PER_TASK)), key).persist()
+
+
 def _chebyshev_relaxations(length: int, damping: float) -> list[float]:
     """The factors of a cycle whose length is a power of two, in an order that keeps rounding errors small."""
     roots = [1]
@@ -153,15 +169,18 @@ def _linked_tags(usage: TagUsage) -> DataFrame:
     return tags.where(F.col("strength") > 0)
 
 
-def _links(usage: TagUsage, tags: DataFrame) -> DataFrame:
+def _links(usage: TagUsage, tags: DataFrame, max_hubs: int) -> DataFrame:
     """The links of narrow questions, and for each tag a loop that carries its own score through a step.
 
     Pools hand a tag's score back to the tag itself too; the loop's share takes that out again.
     """
-    targets = tags.select(F.col("tag").alias("neighbour"), F.col("id").alias("target"))
-    links, hubs = both_directions(usage.narrow_pairs, "tag", "neighbour"), usage.hubs(usage.narrow_pairs)
-    links = hubs.join(hubs.join(links, tags, ["tag"]), targets, ["neighbour"])
-    return _shares(links, "target", "n_both / strength").union(_shares(tags, "id", "-n_wide / strength"))
+    nodes = tags.selectExpr("tag AS node", "id", "strength")
+    forth = {"id": F.col("id"), "target": F.col("other_id"), "strength": F.col("strength")}
+    back = {"id": F.col("other_id"), "target": F.col("id"), "strength": F.col("other_strength")}
+    with LinkStore(usage.narrow_pairs.toDF("node", "other", "weight"), nodes, max_hubs) as pairs:
+        ends = materialize(pairs.with_ends(nodes).drop("node", "other"))
+    links = ends.select(as_rows(forth, back), "weight")
+    return _shares(links, "target", "weight / strength").union(_shares(tags, "id", "-n_wide / strength"))
 
 
 def _pool_links(wide: DataFrame, tags: DataFrame, pools: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,7 +188,7 @@ def _pool_links(wide: DataFrame, tags: DataFrame, pools: DataFrame) -> tuple[Dat
 
     That takes two links per tag instead of one per pair. On the way in, every tag also keeps its score.
     """
-    pooled = wide.join(tags, "tag").join(pools.selectExpr(*QUESTION, "id AS pool"), QUESTION)
+    pooled = wide.join(tags.hint("shuffle_hash"), "tag").join(pools.selectExpr(*QUESTION, "id AS pool"), QUESTION)
     inward = _shares(pooled, "pool", "1 / strength").union(_shares(tags, "id", "1D"))
     return inward, _shares(pooled.selectExpr("pool AS id", "id AS target"), "target", "1D")
 

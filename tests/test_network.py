@@ -1,6 +1,7 @@
 """Network analyses against brute force and on networks whose structure is planted."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from unittest import mock
@@ -24,7 +25,10 @@ from tests.support import (
     event_rows,
     events_frame,
     frame,
+    physical_plan,
+    recorded_plans,
     rows_of,
+    settings,
     table_rows,
     write_rows,
 )
@@ -70,6 +74,19 @@ def test_centrality_holds_through_wide_questions_and_without_a_broadcast(spark,
     assert_is_pagerank(result, table_rows(awkward_dir, "tag_events"))
 
 
+def test_centrality_broadcasts_only_hubs_and_takes_no_more_tasks_than_cores(spark):
+    events = event_rows([["hub", f"leaf-{leaf}", f"leaf-{leaf // 2}"] for leaf in range(40)])
+    n_cores = spark.sparkContext.defaultParallelism
+    with recorded_plans() as plans, settings(spark, {"spark.sql.shuffle.partitions": str(n_cores + 1)}):
+        plans.of_this_thread = []
+        result = tag_centrality(events_frame(spark, events), max_broadcast=5)
+    assert_is_pagerank(result, events)
+    written = "\n".join([*plans.of_this_thread, physical_plan(result)])
+    broadcasts = re.findall(r"BroadcastExchange.*?FileScan", written, re.DOTALL)
+    assert broadcasts and all(re.search(r"% 2\) = 0|strength#\d+L > \d", plan) for plan in broadcasts)
+    assert set(re.findall(r"\((?:id|target)#\d+L, (\d+)\), REPARTITION_BY_NUM", written)) == {str(n_cores)}
+
+
 def test_hops_agree_with_a_plain_search(spark, awkward_dir, either_join):
     events = table_rows(awkward_dir, "tag_events")
     tags, links = {tag for tag, _, post_id, *_ in events if post_id is not None}, link_weights(events)
