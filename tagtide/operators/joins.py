frequent_tag_sets: stop storing and rereading candidates

Symptom: frequent_tag_sets read 32.2 million rows for 9 million events, in plans with 33 scans and 34 exchanges.
Evidence: Every candidate set was written out and read back twice (4.2 million pairs alone), and each pruning join regrouped and recounted the same table of frequent sets.
Fix: Count candidates as they are listed, store only the frequent ones that can still grow, and prepare each size's lookup once for semi joins; counting tasks take one file each and group by plain columns, so they hold no more than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 895 -> 923 s, shuffle 3.40 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.90 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 228 MB; at 6 GB of input CPU 3996 -> 3350 s, shuffle 27.06 -> 27.09 GB, spill 0.54 -> 0.00 GB, read 26.37 -> 17.87 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 906 -> 315 MB.

@@ -85,18 +85,33 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: Sequence[str], ho
     return rows.join(aggregate.hint("rebalance"), list(key), how)
 
 
+def most_frequent(lookup: DataFrame, key: str, frequency: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The ``max_rows`` most frequent keys of a stored table, found right away: the table itself if it has no more."""
+    if lookup.count() <= max_rows:
+        return lookup
+    return materialize(lookup.orderBy(F.desc(frequency), key).limit(max_rows))
+
+
 def join_by_frequency(
-    rows: DataFrame, lookup: DataFrame, key: str, frequency: str, max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    frequency: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner join to a stored table of a few numbers per key, one of which tells how frequent the key is.
+    """An inner or semi join to a stored table of a few numbers per key, one of which tells how frequent the key is.
 
     The ``max_rows`` most frequent keys are broadcast. Only the rows of the others are shuffled, and none of
-    those keys can be hot.
+    those keys can be hot. Several joins to one table can share its :func:`most_frequent` keys as ``frequent``.
     """
-    if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), key)
-    frequent = F.broadcast(materialize(lookup.orderBy(F.desc(frequency), key).limit(max_rows)))
-    return rows.join(frequent, key).unionByName(rows.join(frequent, key, "left_anti").join(lookup, key))
+    if frequent is None:
+        frequent = most_frequent(lookup, key, frequency, max_rows)
+    matched = rows.join(F.broadcast(frequent), key, how)
+    if frequent is lookup:
+        return matched
+    return matched.unionByName(rows.join(F.broadcast(frequent), key, "left_anti").join(lookup, key, how))
 
 
 def frequency_bar(rows: DataFrame, frequency: str, max_rows: int) -> float | None:

@@ -1,44 +1,59 @@
 """Sets of tags that are often used together."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import presets
 from tagtide.functions.arrays import after
-from tagtide.operators.joins import join_by_frequency
+from tagtide.operators.joins import MAX_BROADCAST_ROWS, join_by_frequency, most_frequent
 from tagtide.operators.questions import MAX_NARROW_TAGS, QUESTION, WIDE_KEY, gather_questions, wide_key
 from tagtide.operators.usage import PAIR
 from tagtide.operators.wide_pairs import WidePairs
 from tagtide.sources.scratch import materialize
+from tagtide.sources.settings import one_file_per_task
 
 _SUPPORT = ["n_questions", "first_year", "last_year"]
 
 
+class _FrequentSets(NamedTuple):
+    """The ``hash`` and ``frequency`` of all frequent sets of one size, and of those few that may be broadcast."""
+
+    hashes: DataFrame
+    commonest: DataFrame
+
+
 def frequent_tag_sets(events: DataFrame, min_questions: int = presets.MIN_COUNT, max_size: int = 5) -> DataFrame:
     """All sets of two to ``max_size`` tags that at least ``min_questions`` questions have in common.
 
     Sets grow size by size. A question offers a larger set only if it holds two frequent ones that differ in their
     last tag, so rare tags and rare pairs are never combined. Narrow questions with the same tags form one *basket*.
+    Its offers are counted as they are listed. Only its frequent *stems* are stored: sets with tags left to add.
     """
     questions = gather_questions(events, min_huge=MAX_NARROW_TAGS)
     baskets = materialize(_support_by(_one_question(questions.gathered), "tags", *wide_key(MAX_NARROW_TAGS)))
-    narrow = _extended(baskets.where(F.isnull(WIDE_KEY[1])).selectExpr("array() AS tags", "tags AS rest", *_SUPPORT))
+    stems = baskets.where(F.isnull(WIDE_KEY[1])).selectExpr("array() AS tags", "tags AS rest", *_SUPPORT)
     wide = questions.wide(baskets.withColumn("tag", F.explode("tags")))
     wide = None if wide is None else wide.select(*QUESTION, F.array("tag").alias("tags"))
 
-    found = []
-    for size in range(1, max_size + 1):
-        if found:
-            narrow = materialize(_larger_sets(narrow, found[-1]))
-        if found and wide is not None:
-            offers = materialize(_only_frequent(wide, found[-1]).select(*_prefix_and_tag(), *QUESTION))
-            wide = _wide_support(offers, narrow, size, min_questions)
-        held = narrow if wide is None else narrow.unionByName(_one_question(wide), allowMissingColumns=True)
-        found.append(materialize(_support_by(held, "tags").where(F.col("n_questions") >= min_questions)))
-    sets = reduce(DataFrame.union, found).select("tags", F.size("tags").alias("size"), *_SUPPORT)
-    return sets.where(F.col("size") >= 2)
+    found = [_count_frequent(_extended(stems), wide, 1, min_questions)]
+    for size in range(2, max_size + 1):
+        frequent = _hashed(found[-1])
+        stems = _extended(stems).where(F.size("rest") > 0)
+        frequent_stems = _only_frequent(stems, frequent)
+        # Stems of one tag outnumber their baskets, so those are listed again rather than stored.
+        if size > 2:
+            stems = frequent_stems = materialize(frequent_stems)
+        narrow = _larger_sets(frequent_stems, frequent)
+        with one_file_per_task(events.sparkSession):
+            if wide is not None:
+                offers = materialize(_only_frequent(wide, frequent).select(*_prefix_and_tag(), *QUESTION))
+                wide = _wide_support(offers, narrow, size, min_questions)
+            found.append(_count_frequent(narrow, wide, size, min_questions))
+    sets = reduce(DataFrame.union, found[1:], found[0].limit(0))
+    return sets.select("tags", F.size("tags").alias("size"), *_SUPPORT)
 
 
 def _one_question(rows: DataFrame) -> DataFrame:
@@ -49,11 +64,23 @@ def _support_by(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.groupBy(*key).agg(*(merge(name).alias(name) for merge, name in zip((F.sum, F.min, F.max), _SUPPORT)))
 
 
-def _only_frequent(held: DataFrame, frequent: DataFrame, tags: Column | str = "tags") -> DataFrame:
+def _count_frequent(narrow: DataFrame, wide: DataFrame | None, size: int, min_questions: int) -> DataFrame:
+    """The frequent ones among sets of one size, stored. A column per tag makes a smaller key than an array."""
+    held = narrow if wide is None else narrow.unionByName(_one_question(wide), allowMissingColumns=True)
+    places = {f"tag_{index}": F.col("tags")[index] for index in range(size)}
+    counted = _support_by(held.withColumns(places), *places).where(F.col("n_questions") >= min_questions)
+    return materialize(counted.select(F.array(*places).alias("tags"), *_SUPPORT))
+
+
+def _hashed(sets: DataFrame) -> _FrequentSets:
+    hashes = sets.select(F.xxhash64("tags").alias("hash"), F.col("n_questions").alias("frequency"))
+    return _FrequentSets(hashes, most_frequent(hashes, "hash", "frequency", MAX_BROADCAST_ROWS))
+
+
+def _only_frequent(held: DataFrame, frequent: _FrequentSets, tags: Column | str = "tags") -> DataFrame:
     """The rows whose set is frequent. Sets are matched by hash, which at worst lets a rare one be counted on."""
-    hashes = frequent.groupBy(F.xxhash64("tags").alias("hash")).agg(F.sum("n_questions").alias("frequency"))
-    matched = join_by_frequency(held.withColumn("hash", F.xxhash64(tags)), hashes, "hash", "frequency")
-    return matched.select(*held.columns)
+    rows, (hashes, commonest) = held.withColumn("hash", F.xxhash64(tags)), frequent
+    return join_by_frequency(rows, hashes, "hash", "frequency", how="left_semi", frequent=commonest).drop("hash")
 
 
 def _prefix_and_tag() -> list[Column]:
@@ -67,10 +94,10 @@ def _extended(held: DataFrame) -> DataFrame:
     return added.select(F.concat("tags", F.array("tag")).alias("tags"), rest.alias("rest"), *_SUPPORT)
 
 
-def _larger_sets(held: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The extended sets that are frequent without their last tag, and also without the one before it."""
+def _larger_sets(stems: DataFrame, frequent: _FrequentSets) -> DataFrame:
+    """The extensions of frequent sets that are also frequent without their second last tag."""
     without_second_last = F.array_remove("tags", F.element_at("tags", -2))
-    return _only_frequent(_extended(_only_frequent(held, frequent)), frequent, without_second_last)
+    return _only_frequent(_extended(stems), frequent, without_second_last)
 
 
 def _wide_support(offers: DataFrame, narrow: DataFrame, size: int, min_questions: int) -> DataFrame:

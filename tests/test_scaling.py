@@ -20,6 +20,8 @@ from tagtide.operators.updates import retag_flows
 from tagtide.operators.usage import tag_usage
 from tagtide.queries import cohorts as cohort_queries, trends as trend_queries
 from tagtide.queries.engagement import MEDIAN_ENGAGEMENT_SQL
+from tagtide.queries.network import FREQUENT_TAG_SETS_SQL
+from tagtide.sources.settings import one_file_per_task
 from tagtide.sources.tables import cohort_table, load_table
 from tests.support import (
     assert_matches_sql,
@@ -191,6 +193,60 @@ def test_rare_tags_and_rare_pairs_are_never_combined(spark, monkeypatch, few_tas
     assert n_listed == [10 + 6, 0, 0, 0]
 
 
+def test_offered_sets_are_counted_without_being_stored(spark, monkeypatch, few_tasks):
+    materialize, stored = tag_sets.materialize, []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(tag_sets, "materialize", record)
+    rare_pairs = list(combinations("abcdefghijkl", 2))
+    result = tag_sets.frequent_tag_sets(events_frame(spark, event_rows([*rare_pairs, *["xyz"] * 10])))
+    assert_rows(result.select("tags", "n_questions"), [(list(tags), 10) for tags in ("xy", "xz", "yz", "xyz")])
+    stems = [row for table in stored if "rest" in table.columns for row in rows_of(table, "tags", "rest")]
+    assert stems == [(["x", "y"], ["z"])]
+
+
+def test_frequent_sets_too_many_to_broadcast_are_ranked_once_per_size(spark, monkeypatch, few_tasks, data_dir):
+    monkeypatch.setattr(tag_sets, "MAX_BROADCAST_ROWS", 5)
+    with recorded_plans() as plans:
+        plans.of_this_thread = []
+        result = tag_sets.frequent_tag_sets(load_table(spark, data_dir, "tag_events"))
+    assert_matches_sql(result, FREQUENT_TAG_SETS_SQL, data_dir)
+    assert sum("TakeOrdered" in plan for plan in plans.of_this_thread) == 4
+
+
+def test_frequent_sets_skip_null_tags_and_ids_and_count_repeats_once(spark, few_tasks):
+    # Made up for the test: repeated rows, and rows without a tag, a year or an id.
+    rows = event_rows([["a", "b", None], ["a", None], [None], ["", "a"]] * 2) * 2 + event_rows(["ab"], None)
+    events = events_frame(spark, [*rows, *((tag, 2020, None, 0, 0, 0) for tag in "ab")])
+    expected = [(["a", "b"], 2, 3, 2020, 2020), (["", "a"], 2, 2, 2020, 2020)]
+    assert_rows(tag_sets.frequent_tag_sets(events, min_questions=2), expected)
+    assert_rows(tag_sets.frequent_tag_sets(events, min_questions=2, max_size=1), [])
+
+
+@pytest.mark.parametrize("max_rows", [1, 4])
+def test_a_key_that_stands_twice_in_a_lookup_doubles_no_row_of_a_semi_join(spark, max_rows):
+    rows = frame(spark, [("a",), ("b",), ("c",), (None,)], "tag string")
+    lookup = frame(spark, [("a", 9), ("a", 1), ("b", 2), ("b", 2)], "tag string, count int")
+    assert_rows(join_by_frequency(rows, lookup, "tag", "count", max_rows, how="left_semi"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("open_cost", [None, "1k"])
+def test_files_get_a_task_each_and_the_session_is_left_as_it_was(spark, tmp_path, open_cost):
+    own, path = spark.newSession(), str(tmp_path / "rows")
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    own.conf.unset("spark.sql.files.openCostInBytes")
+    if open_cost:
+        own.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    own.range(0, 6, 1, 6).write.parquet(path)
+    with one_file_per_task(own):
+        assert own.read.parquet(path).rdd.getNumPartitions() == 6
+    assert own.read.parquet(path).rdd.getNumPartitions() < 6
+    assert own.conf.get("spark.sql.files.openCostInBytes", None) == open_cost
+
+
 def test_a_post_with_many_changed_tags_is_combined_in_tiles(spark):
     removed, added = ([f"{prefix}{number}" for number in range(20)] for prefix in ("old", "new"))
     state = ("1", "2020", "0", "0", "0")
