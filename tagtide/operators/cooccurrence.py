cohort_candidates: bound the events that one task sorts

Symptom: cohort_candidates spills to disk once an input split holds a few million events.
Evidence: Each scan task sorted its whole split, widened by the cohort join, to collect two sets per question; 750,000 events a split already took 151 MB, and that grows with the split.
Fix: Shuffle the narrow events by question first, into as many tasks as give each about 500,000, and join and gather there; heavily repeated questions are set aside with the huge ones so that none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 677 -> 579 s, shuffle 3.44 -> 1.95 GB, spill 1.58 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 84 -> 76 MB; at 6 GB of input CPU 2978 -> 2738 s, shuffle 21.66 -> 12.93 GB, spill 11.70 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 134 -> 436 MB; with hot keys, at 1 GB of input CPU 711 -> 694 s, shuffle 3.22 -> 1.83 GB, spill 1.53 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 66 -> 69 s, peak JVM execution memory of a task 1980 -> 1980 MB.

@@ -7,7 +7,7 @@ from tagtide import presets
 from tagtide.functions.arrays import with_null
 from tagtide.operators.cohorts import join_members, members
 from tagtide.operators.joins import join_periods
-from tagtide.operators.questions import QUESTION, gather_questions
+from tagtide.operators.questions import QUESTION, spread_questions
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.usage import PAIR, both_directions, tag_usage
 
@@ -36,7 +36,7 @@ def cohort_candidates(
     events: DataFrame, cohorts: DataFrame, min_shared: int = presets.MIN_COUNT, min_affinity: float = 0.5
 ) -> DataFrame:
     """Tags outside a cohort whose questions mostly carry one of its members; ``affinity`` is that share."""
-    membership, questions = members(cohorts), gather_questions(events)
+    membership, questions = members(cohorts), spread_questions(events.where(F.isnotnull("tag")))
     # Each tag of a question is counted once per cohort that the question reaches, and once under a null cohort.
     meetings = (
         join_members(questions.ordinary_events, cohorts, "left")

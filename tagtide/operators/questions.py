@@ -8,6 +8,7 @@ collect most of the vocabulary. Such *huge* questions are spotted first and are
 per tag, spread over the cluster. Which way a question takes changes the plan, and never a result.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_aggregate
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_measured
 
 QUESTION = ["year", "post_id"]
 WIDE_KEY = ["wide_year", "wide_post_id"]
@@ -33,6 +34,10 @@ _SALTS = 64
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SPLIT_BYTES = 16 << 20
 
+# Sorting so many events takes a task some 200 MB. A smaller table is still cut into a few tasks for each core.
+EVENTS_PER_TASK = 500_000
+_MIN_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Questions:
@@ -77,14 +82,18 @@ def wide_key(max_tags: int) -> list[Column]:
     return [F.when(F.size("tags") > max_tags, F.col(own)).alias(name) for own, name in zip(QUESTION, WIDE_KEY)]
 
 
-def gather_questions(events: DataFrame, min_huge: int = 0, max_broadcast: int = MAX_BROADCAST_ROWS) -> Questions:
+def gather_questions(
+    events: DataFrame, min_huge: int = 0, max_broadcast: int = MAX_BROADCAST_ROWS, spots: DataFrame | None = None
+) -> Questions:
     """Split off the huge questions, each of which has more than ``min_huge`` tags.
 
     Their keys are broadcast if there are at most ``max_broadcast``; otherwise they are joined by a shuffle
-    that is salted by tag.
+    that is salted by tag. To judge them by something other than tags, pass ``spots``: questions with ``n_spots``.
     """
     rows = identified(events)
-    huge_keys = _huge_question_keys(rows, max(min_huge, _MIN_SPOTS))
+    if spots is None:
+        spots = _count_spots(rows, F.col("tag"))
+    huge_keys = _huge_question_keys(spots, max(min_huge, _MIN_SPOTS))
     fetched = fetch_if_small(huge_keys, max_broadcast)
     if fetched is not None and len(fetched) == 0:
         return Questions(rows, None)
@@ -102,6 +111,20 @@ def gather_questions(events: DataFrame, min_huge: int = 0, max_broadcast: int =
     )
 
 
+def spread_questions(events: DataFrame) -> Questions:
+    """Like :func:`gather_questions`, with the ordinary events dealt by question to tasks of ``EVENTS_PER_TASK``.
+
+    Grouping them by question then sorts no more than about that many in a task, however large the table is. As
+    they are dealt before repeats are merged, a question is huge here by its number of events rather than of tags.
+    """
+    counted = _count_spots(identified(events), F.monotonically_increasing_id())
+    spots, total = materialize_measured(counted, n_events=F.zeroifnull(F.sum("n_spots")) * SPOTTING_STRIDE)
+    min_tasks = _MIN_TASKS_PER_CORE * events.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(total.n_events / EVENTS_PER_TASK), min_tasks)
+    questions = gather_questions(events, spots=spots)
+    return Questions(questions.ordinary_events.repartition(n_tasks, *QUESTION), questions.huge)
+
+
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Within a block, read files in splits of ``SPLIT_BYTES``, unless the session names a size of its own.
@@ -127,14 +150,18 @@ def tagged_questions(events: DataFrame) -> DataFrame:
     return rows if questions.huge is None else rows.unionByName(questions.huge)
 
 
-def _huge_question_keys(rows: DataFrame, min_spots: int) -> DataFrame:
-    """A question with very many tags shows in any small share of them, so only such a share is shuffled.
+def _count_spots(rows: DataFrame, value: Column) -> DataFrame:
+    """A question with very many distinct values shows in any small share of them, so only such a share is shuffled.
 
-    The share is chosen by hash, so repeated events don't make a question look larger.
+    The share is chosen by hash, so repeats of a value don't make a question look larger.
     """
-    spots = rows.where(F.pmod(F.xxhash64(*QUESTION, "tag"), F.lit(SPOTTING_STRIDE)) == 0)
-    counted = spots.groupBy(*QUESTION).agg(F.count_distinct("tag").alias("n_spots"))
-    return counted.where(F.col("n_spots") > min_spots).select(*QUESTION)
+    values = rows.select(*QUESTION, value.alias("value"))
+    spots = values.where(F.pmod(F.xxhash64(*QUESTION, "value"), F.lit(SPOTTING_STRIDE)) == 0)
+    return spots.groupBy(*QUESTION).agg(F.count_distinct("value").alias("n_spots"))
+
+
+def _huge_question_keys(spots: DataFrame, min_spots: int) -> DataFrame:
+    return spots.where(F.col("n_spots") > min_spots).select(*QUESTION)
 
 
 def _one_row_per_tag(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.catalog import all_queries
 from tagtide.operators import cleaning, cohorts, joins, lines, posts, questions, stats, tag_sets, usage
+from tagtide.operators.cooccurrence import cohort_candidates
 from tagtide.operators.engagement import cohort_question_share
 from tagtide.operators.joins import hot_keys, join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
-from tagtide.operators.questions import gather_questions
+from tagtide.operators.questions import gather_questions, spread_questions
 from tagtide.operators.ranking import first_rows, top_per_group, with_position
 from tagtide.operators.updates import retag_flows
 from tagtide.operators.usage import tag_usage
@@ -179,6 +180,33 @@ def test_questions_are_gathered_from_small_splits_and_the_session_is_left_as_it_
         assert own.conf.get(questions.SPLIT_SETTING) == "1g"
 
 
+def test_candidates_gather_nothing_before_events_are_dealt_by_question(spark, data_dir):
+    result = cohort_candidates(*(load_table(spark, data_dir, name) for name in ("tag_events", "cohort_tags")))
+    later, earlier = physical_plan(result).split("Exchange hashpartitioning(year")
+    assert "collect_set" in later and "collect_set" not in earlier
+    assert "views" not in earlier
+
+
+@pytest.mark.parametrize("n_events", [100_000, 400_000])
+def test_tasks_get_no_more_events_from_a_larger_table_or_a_repeated_row(spark, monkeypatch, n_events):
+    monkeypatch.setattr(questions, "EVENTS_PER_TASK", 10_000)
+    events = spark.range(n_events).selectExpr("'a' AS tag", "2020 AS year", "if(id % 5 = 0, -1, id div 3) AS post_id")
+    spread = spread_questions(events.withColumns({name: F.lit(0) for name in schemas.METRICS}))
+    loads = [load for _, load in rows_of(spread.ordinary_events.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == n_events * 4 // 5 and max(loads) < 13_000
+    assert_rows(spread.huge.select("post_id", "tag"), [(-1, "a")])
+
+
+@pytest.mark.parametrize("n_copies", [0, 1, 40])
+def test_candidates_skip_null_tags_and_ids_and_count_repeats_once(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(questions, "SPOTTING_STRIDE", 1)
+    # Made up for the test: repeated rows, and rows without a tag, a year or an id.
+    rows = event_rows([["a", "b", "x", None], ["b", "x", ""], ["x"], [None]]) + event_rows(["ax"], None)
+    events = events_frame(spark, [*rows, *((tag, 2020, None, 0, 0, 0) for tag in "ay")] * n_copies)
+    result = cohort_candidates(events, cohort_table(spark, {"ab": ["a", "b", "a"]}), min_shared=1)
+    assert_rows(result, [("ab", "x", 4, 3, 0.75), ("ab", "", 1, 1, 1.0)] if n_copies else [])
+
+
 def test_rare_tags_and_rare_pairs_are_never_combined(spark, monkeypatch, few_tasks):
     combine, n_listed = tag_sets._larger_sets, []
 
