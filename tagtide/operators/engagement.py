repeated_event_audit: shuffle post ids in sets

Symptom: repeated_event_audit wrote and read 151 MB of shuffle for 57 MB of input.
Evidence: Grouping by year, tag and post id merges almost nothing before the shuffle: 8.86 million rows were sent for 9 million events, each with its own copy of the tag and year.
Fix: Send one set of ids per year, tag and bucket, with as many buckets as shuffle partitions so that a hot tag is spread, and add up the set sizes; sets are built one at a time from sorted rows, and the result is now computed when the function is called.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 356 -> 349 s, shuffle 1.63 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.36 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 705 -> 604 MB; at 6 GB of input CPU 1442 -> 1230 s, shuffle 10.28 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.15 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 328 -> 320 s, shuffle 1.32 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -12,21 +12,37 @@ from tagtide.operators.questions import QUESTION, figures, identified, tagged_qu
 from tagtide.operators.ranking import top_per_group, with_position
 from tagtide.operators.stats import YEAR_TAG, event_totals
 from tagtide.sources.scratch import materialize
+from tagtide.sources.settings import sorted_aggregation
+
+# Post ids are dealt to buckets in ranges of 2**18, so that the few posts of a rare tag tend to stay together.
+_ID_RANGE_BITS = 18
 
 
 def repeated_event_audit(events: DataFrame) -> DataFrame:
-    """The (year, tag) counts that are inflated by a tag repeated on a question or a repeated question."""
-    per_post = events.groupBy(*YEAR_TAG, "post_id").count()
-    audited = per_post.groupBy(*YEAR_TAG).agg(
-        F.sum("count").alias("count"),
-        F.sum(F.when(F.isnull("post_id"), F.col("count")).otherwise(0)).alias("n_without_id"),
-        F.count("post_id").alias("n_questions"),
+    """The (year, tag) counts that are inflated by a tag repeated on a question or a repeated question.
+
+    Post ids are shuffled in sets, so that their year and tag are not sent with each. A set holds one bucket of ids,
+    and there are as many buckets as shuffle partitions, which spreads a hot tag. An id lies in one bucket only, so
+    the distinct counts add up. The result is computed right away.
+    """
+    spark = events.sparkSession
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(F.shiftright("post_id", _ID_RANGE_BITS)), F.lit(n_buckets))
+    per_bucket = events.groupBy("tag", "year", bucket.alias("bucket")).agg(
+        F.count("*").alias("count"),
+        (F.count("*") - F.count("post_id")).alias("n_without_id"),
+        F.size(F.collect_set("post_id")).alias("n_questions"),
     )
-    return (
-        audited.withColumn("n_repeats", F.col("count") - F.col("n_without_id") - F.col("n_questions"))
+    sums = (F.sum(name).alias(name) for name in ("count", "n_without_id", "n_questions"))
+    audited = (
+        per_bucket.groupBy(*YEAR_TAG)
+        .agg(*sums)
+        .withColumn("n_repeats", F.col("count") - F.col("n_without_id") - F.col("n_questions"))
         .where(F.col("n_repeats") > 0)
         .withColumn("repeat_share", F.col("n_repeats") / F.col("count"))
     )
+    with sorted_aggregation(spark):
+        return materialize(audited)
 
 
 def engagement_rollup(events: DataFrame) -> DataFrame:

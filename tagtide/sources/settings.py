@@ -11,6 +11,14 @@ def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
     return _overridden(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
 
+def sorted_aggregation(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, sets and lists are collected from sorted rows, one group at a time.
+
+    Spark sorts anyway once a task has met 128 groups, but then holds a second copy of the key beside every row.
+    """
+    return _overridden(spark, "spark.sql.execution.useObjectHashAggregateExec", "false")
+
+
 @contextmanager
 def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(name, None)

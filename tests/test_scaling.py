@@ -12,7 +12,7 @@ from tagtide import schemas
 from tagtide.catalog import all_queries
 from tagtide.operators import cleaning, cohorts, joins, lines, posts, questions, stats, tag_sets, usage
 from tagtide.operators.cooccurrence import cohort_candidates
-from tagtide.operators.engagement import cohort_question_share
+from tagtide.operators.engagement import cohort_question_share, repeated_event_audit
 from tagtide.operators.joins import hot_keys, join_aggregate, join_by_frequency, join_periods, tiled_pairs
 from tagtide.operators.medians import median_engagement
 from tagtide.operators.questions import gather_questions, spread_questions
@@ -275,6 +275,30 @@ def test_files_get_a_task_each_and_the_session_is_left_as_it_was(spark, tmp_path
     assert own.conf.get("spark.sql.files.openCostInBytes", None) == open_cost
 
 
+@pytest.mark.parametrize("post_id", ["id % 100000 * 100", "xxhash64(id % 100000)"])
+def test_the_audit_shuffles_a_hot_tag_as_sets_of_ids_by_bucket(spark, post_id):
+    events = spark.range(0, 200_000, 1, 2).selectExpr("'a' AS tag", "2020 AS year", f"{post_id} AS post_id")
+    with recorded_plans() as plans:
+        plans.of_this_thread = []
+        result = repeated_event_audit(events)
+    assert_rows(result, [(2020, "a", 200_000, 0, 100_000, 100_000, 0.5)])
+    plan = "\n".join([*plans.of_this_thread, physical_plan(result)])
+    assert not re.search("Exchange.*post_id", plan)
+    assert re.search(r"Exchange.*\n.*SortAggregate.*partial_collect_set", plan) and plan.count("Exchange") == 2
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
+def test_the_audit_keeps_null_keys_and_tells_extreme_ids_apart(spark):
+    # Made up for the test: ids at the ends of their ranges, and rows without a tag, a year or an id.
+    ids = [-(2**63), -1, 0, 2**18 - 1, 2**18, 2**32, 2**63 - 1, None]
+    keys = [("a", 2020), ("", 2020), (None, 2020), ("a", None)]
+    rows = [(*key, post_id, 0, 0, views) for key in keys for post_id in ids for views in (1, 2)]
+    unrepeated = [("b", 2020, post_id, 0, 0, 0) for post_id in (None, None, 1)]
+    result = repeated_event_audit(events_frame(spark, rows + unrepeated).repartition(5))
+    assert_rows(result, [(year, tag, 16, 2, 7, 7, 7 / 16) for tag, year in keys])
+    assert_rows(repeated_event_audit(events_frame(spark, [])), [])
+
+
 def test_a_post_with_many_changed_tags_is_combined_in_tiles(spark):
     removed, added = ([f"{prefix}{number}" for number in range(20)] for prefix in ("old", "new"))
     state = ("1", "2020", "0", "0", "0")
